@@ -1,0 +1,113 @@
+"""Loading only what is new since a saved cursor.
+
+A cursor is saved only after its rows are written, and rows are upserted. A load that stops in
+between therefore fetches some rows again, but loses and doubles none. Incremental tables never
+have stale rows deleted.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import functions as F
+
+from instep.filesystem import SavedState
+from instep.frames import checkpoint, column
+from instep.model import ColumnSpec, Table, TableSpec
+from instep.operators.lineage import Run, stamp
+from instep.plans.steps import Step, apply_steps
+from instep.session import concurrently
+from instep.sinks.warehouse import Warehouse
+from instep.sources.id_api import Fetch, IdRange, loaded_records, scan_ids
+
+
+@dataclass(frozen=True)
+class IdLoader:
+    """Loads an API with rising ids into a table. Its cursor is the last id that it dealt with.
+
+    Ids that failed for good are listed in `<table>_failures`, and the cursor moves past them.
+
+    Attributes:
+        spec: the table; its first column is the id.
+        first_id: where the first run starts.
+        time_column: the column by which a start time is turned into an id.
+    """
+
+    fetch: Fetch
+    spec: TableSpec
+    warehouse: Warehouse
+    first_id: int = 1
+    time_column: str | None = None
+
+    def cursor(self, source_name: str) -> int:
+        saved = self._state(source_name).value
+        return self.first_id - 1 if saved is None else saved
+
+    def load(
+        self,
+        run: Run,
+        last_id: int,
+        start_time: datetime | None = None,
+        ids_per_commit: int | None = None,
+        steps: Sequence[Step] = (),
+    ) -> None:
+        """Load the ids above the cursor, up to `last_id`.
+
+        Args:
+            start_time: skips ahead to the first record at or after it. The cursor never moves
+                back, so an earlier time loads nothing again.
+            ids_per_commit: how many ids to load between two saves of the cursor.
+        """
+        state = self._state(run.source_name)
+        first = self.cursor(run.source_name) + 1
+        if start_time and first <= last_id:
+            (found,) = self.first_ids_since([start_time], IdRange(first, last_id))
+            first = last_id + 1 if found is None else found
+        while first <= last_id:
+            last = min(first + ids_per_commit - 1, last_id) if ids_per_commit else last_id
+            self._load_range(IdRange(first, last), run, steps)
+            state.save(last)
+            first = last + 1
+
+    def first_ids_since(self, times: Sequence[datetime], ids: IdRange) -> list[int | None]:
+        """Find the lowest id of a record at or after each time. Ids need not follow time."""
+        records = loaded_records(scan_ids(self.fetch, ids), self.spec).rows
+        record_id, record_time = column(self.spec.names[0]), column(self.time_column)
+        return list(records.agg(*(F.min(F.when(record_time >= t, record_id)) for t in times)).first())
+
+    def _load_range(self, ids: IdRange, run: Run, steps: Sequence[Step]) -> None:
+        answers = checkpoint(scan_ids(self.fetch, ids))
+        records = apply_steps(stamp(loaded_records(answers, self.spec), run), steps)
+        failed = answers.where("outcome IN ('failed', 'gave_up')").drop("body")
+        failures = Table.of(f"{self.spec.name}_failures", failed, key=["id"])
+        concurrently(self.warehouse.spark, self.warehouse.upsert, [records, stamp(failures, run)])
+
+    def _state(self, source_name: str) -> SavedState:
+        return self.warehouse.state(f"{source_name}.{self.spec.name}.cursor")
+
+
+def load_since_cursors(
+    served: Table,
+    warehouse: Warehouse,
+    scope: str,
+    time_column: str,
+    order_by: Sequence[str] = (),
+) -> None:
+    """Upsert the rows at or after their scope's cursor, then move each cursor to the newest.
+
+    Every `scope` value, such as a parent row's id, has its own cursor in `<table>_cursors`, so a
+    busy scope cannot make a quiet one skip rows. Rows at the cursor are fetched again, because
+    more may share its time. A row without a time, or that first appears behind the cursor, never
+    loads.
+    """
+    columns = [ColumnSpec(name, served.spec[name].data_type) for name in (scope, time_column)]
+    cursors = TableSpec(f"{served.name}_cursors", columns, key=[scope], version=[time_column])
+    warehouse.migrate([served.spec, cursors])
+
+    saved = warehouse.read(cursors.name).withColumnRenamed(time_column, "_cursor")
+    time = column(time_column)
+    is_due = time.isNotNull() & (F.isnull("_cursor") | (time >= F.col("_cursor")))
+    due = served.rows.join(saved, scope, "left").where(is_due).drop("_cursor")
+    fetched = served.with_rows(checkpoint(due)).select(*served.spec.names)
+    warehouse.upsert(fetched, order_by)
+    warehouse.upsert(Table(cursors, fetched.select(scope, time_column).rows))
