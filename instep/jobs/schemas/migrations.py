@@ -1,11 +1,14 @@
 """Carrying stored tables into a new schema between two loads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from instep.frames import metadata_frame
 from instep.jobs.datasets import INSTANCES, Landed, open_warehouse, two_loads
 from instep.model import Table
 from instep.operators.lineage import Run, stamp
+from instep.operators.merge import latest_rows
 from instep.session import concurrently
 
 
@@ -16,13 +19,11 @@ def migrate_safe(spark: SparkSession, data_dir: str, output_dir: str | None = No
     and the added one is null until a row is loaded again.
     """
     warehouse = open_warehouse(spark, output_dir)
-    first, second = _loads(spark, data_dir)
     shared = ["arn", "seq", "region", "state_name"]
-    warehouse.upsert(first.select(*shared, "note"), order_by=["seq"])
-
-    second = second.select(*shared, "cpu_count")
+    first, second = _loads(spark, data_dir, [*shared, "note"], [*shared, "cpu_count"])
+    warehouse.upsert(first)
     warehouse.migrate([second.spec])
-    warehouse.upsert(second, order_by=["seq"])
+    warehouse.upsert(second)
     return warehouse.read(second.name).select(*shared, "note", "cpu_count")
 
 
@@ -33,24 +34,24 @@ def migrate_forced(spark: SparkSession, data_dir: str, output_dir: str | None =
     table is logged in `migrations`.
     """
     warehouse = open_warehouse(spark, output_dir)
-    first, second = _loads(spark, data_dir)
     old_columns = ["arn", "seq", "account_id", "state_name"]
     new_columns = [*old_columns, "cpu_count"]
+    first, second = _loads(spark, data_dir, old_columns, new_columns)
     keys = {"rekeyed": ["arn", "account_id"], "widened": ["arn"]}
+    concurrently(spark, warehouse.upsert, [first.declare(name=name) for name in keys])
 
-    def load(table: Table) -> None:
-        warehouse.upsert(table, order_by=["seq"])
-
-    concurrently(spark, load, [first.select(*old_columns).declare(name=name) for name in keys])
-    changed = [second.select(*new_columns).declare(name=n, key=key) for n, key in keys.items()]
+    changed = [second.declare(name=name, key=key) for name, key in keys.items()]
     actions = warehouse.migrate([table.spec for table in changed], forced=True)
-    log = metadata_frame(spark, actions.items(), "table_name string, action string")
-    warehouse.append(stamp(Table.of("migrations", log), Run("migration")))
-    concurrently(spark, load, changed)
+    done = metadata_frame(spark, actions.items(), "table_name string, action string")
+    log = stamp(Table.of("migrations", done), Run("upgrade"))
+    concurrently(spark, warehouse.upsert, [*changed, log])
     return warehouse.read_all(list(keys), new_columns).select("table_name", *new_columns)
 
 
-def _loads(spark: SparkSession, data_dir: str) -> tuple[Table, Table]:
-    """Return two loads of machines, of which the later one wins whatever its rows' order."""
+def _loads(spark: SparkSession, data_dir: str, *columns: Sequence[str]) -> list[Table]:
+    """Return two loads with these columns and one row per machine. The later load wins."""
     machines = Landed(spark, data_dir).table(INSTANCES).where("arn IS NOT NULL")
-    return two_loads(machines.declare(name="instances", version=[]))
+    return [
+        latest_rows(load.select(*names)).declare(name="instances", version=[])
+        for load, names in zip(two_loads(machines), columns, strict=True)
+    ]

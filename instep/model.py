@@ -33,6 +33,7 @@ class ColumnSpec:
         cursor: whether incremental loads resume from this column.
         path: where a raw record holds the value, if not in the member named like the column.
         members: for a JSON column, the declared types of its first-level keys.
+        retired: whether the source has dropped the column, which a store keeps all the same.
     """
 
     name: str
@@ -42,6 +43,7 @@ class ColumnSpec:
     cursor: bool = False
     path: str | None = None
     members: Mapping[str, Any] | None = None
+    retired: bool = False
 
     @property
     def spark_type(self) -> str:

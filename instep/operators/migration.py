@@ -38,10 +38,10 @@ def plan_migration(stored: TableSpec | None, new: TableSpec) -> Migration:
         return Migration(Action.CREATE, new)
     if hazards := tuple(_hazards(stored, new)):
         return Migration(Action.RECREATE, new, hazards)
-    left_over = [replace(c, unique=False) for c in stored.columns if c.name not in new]
+    left_over = [replace(c, unique=False, retired=True) for c in stored.columns if c.name not in new]
     migrated = replace(new, columns=[*new.columns, *left_over])
     is_altered = (
-        len(migrated.columns) > len(stored.columns)
+        set(new.names) != {c.name for c in stored.columns if not c.retired}
         or _moves_to_row_id(stored, new)
         or any(c.unique and not migrated[c.name].unique for c in stored.columns)
     )

@@ -7,6 +7,7 @@ import urllib.error
 import urllib.request
 import zlib
 from collections.abc import Callable, Mapping
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from instep.functions.batched import map_values
 from instep.operators.embeddings import EmbeddingModel
 from instep.sources.retries import DEFAULT_RETRIES, OK, Response, Retries
 
-# Words are hashed into this many slots, which bounds the trained weights at 1 MiB.
+# Words and word pairs are hashed into this many slots, which bounds the trained weights at 1 MiB.
 WORD_SLOTS = 1 << 18
 
 REQUEST_TIMEOUT_SECONDS = 60
@@ -70,7 +71,7 @@ def train_word_model(rows: DataFrame, text: Column, dimensions: int = 1536) -> E
     """Learn word weights from some texts, for searching where no hosted model can be reached.
 
     A vector is the text's TF-IDF weights, hashed with random signs into `dimensions` components
-    and scaled to length 1. Texts that share rare words lie close; synonyms are not recognised.
+    and scaled to length 1. Texts that share rare wording lie close; synonyms go unnoticed.
     """
     # Every text also counts towards one extra slot, which so holds the number of texts.
     slots = map_values(lambda t: [*set(_word_slots(t)), WORD_SLOTS], "array<int>", text)
@@ -90,6 +91,7 @@ def train_word_model(rows: DataFrame, text: Column, dimensions: int = 1536) -> E
 
 
 def _word_slots(text: str) -> list[int]:
-    """Hash a text's words. One without any counts as a word itself, to get a usable vector."""
+    """Hash a text's words and word pairs. A text without words counts as one itself."""
     words = _WORD.findall(text.lower()) or [text]
-    return [zlib.crc32(word.encode()) % WORD_SLOTS for word in words]
+    terms = [*words, *map(" ".join, pairwise(words))]
+    return [zlib.crc32(term.encode()) % WORD_SLOTS for term in terms]

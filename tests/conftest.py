@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 from instep.session import build_session
 from instep.sinks.warehouse import Warehouse
+from tests.odd_tables import write_odd_tables
+
+DEFAULT_TABLES = "built,sf0.01"
 
 # Every example starts Spark jobs, so each property gets a few large ones instead of many small.
 settings.register_profile(
@@ -22,6 +25,17 @@ settings.register_profile(
 settings.load_profile("spark")
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    about = "comma-separated folders of TEST_DATA_DIR to try the jobs on; `built` is hand-written"
+    parser.addoption("--tables", default=DEFAULT_TABLES, help=about)
+
+
+def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
+    if "data_dir" in metafunc.fixturenames:
+        folders = metafunc.config.getoption("tables", DEFAULT_TABLES).split(",")
+        metafunc.parametrize("data_dir", folders, indirect=True)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
@@ -37,18 +51,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Ordinary landed tables, and a copy with extra nulls, repeated rows and repeated keys."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
-    if request.param == "odd" and not folder.is_dir():
-        pytest.skip("TEST_DATA_DIR has no folder of odd tables")
+@pytest.fixture(scope="session")
+def built_dir(tmp_path_factory: pytest.TempPathFactory, spark: SparkSession) -> str:
+    """A few hand-written odd rows for every landed table."""
+    folder = tmp_path_factory.mktemp("built")
+    write_odd_tables(folder)
     return str(folder)
 
 
 @pytest.fixture(scope="session")
-def small_data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each folder of landed tables that the jobs are tried on."""
+    if request.param == "built":
+        return request.getfixturevalue("built_dir")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 
 @pytest.fixture

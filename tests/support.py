@@ -62,12 +62,20 @@ def landed(data_dir: str, name: str) -> list[dict[str, Any]]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+@cache
+def readable_inserts(data_dir: str) -> list[dict[str, Any]]:
+    """List the inserts whose payload is a JSON object, with that object as `record`."""
+    messages = landed(data_dir, "sync_messages")
+    decoded = ({**m, "record": decode(m["payload"])} for m in messages if m["kind"] == "insert")
+    return [message for message in decoded if isinstance(message["record"], dict)]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def newest(rows: Iterable[dict], key: Sequence[str], version: str) -> list[dict]:
