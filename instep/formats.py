@@ -52,9 +52,11 @@ class Csv:
 
     def read_options(self) -> dict[str, str]:
         # Spark turns an empty field into `nullValue`, and then every field equal to that into
-        # null. Only a value that no file contains keeps empty text apart from null.
+        # null. Only a value that no file contains keeps empty text apart from null. The second
+        # escape character defaults to U+0000, which the parser would then drop from the data.
         return self._dialect() | {
             "nullValue": uuid.uuid4().hex,
+            "charToEscapeQuoteEscaping": '"',
             "multiLine": "true",
             "mode": "FAILFAST",
         }

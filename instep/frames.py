@@ -56,13 +56,29 @@ def route(
     return dict(zip(names, shares, strict=True)), others
 
 
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters and lambdas use without computing it again.
+def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Deal a scan that has too few splits out to all cores. A larger scan is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *by) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join rows that may have hot keys to a smaller frame, which may be an aggregate.
+
+    Spark splits a hot key over many tasks only if both sides come straight from a shuffle. An
+    aggregate on the join's key would not, so the lookup is shuffled afresh.
+    """
+    return rows.join(lookup.hint("rebalance"), list(on), how)
+
+
+def evaluate_once(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add costly columns that later filters and lambdas use without computing them again.
 
     Spark copies the expression of an ordinary column into every filter that mentions it, but
     leaves the output of a generator alone.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    fields = F.struct(*(value.alias(name) for name, value in values.items()))
+    return rows.select("*", F.inline(F.array(fields)))
 
 
 def collect_metadata(rows: DataFrame, what: str) -> list[Row]:

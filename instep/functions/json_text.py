@@ -17,19 +17,21 @@ from instep.functions.times import EXACT_TIME_OPTIONS
 # Options that make `to_json` write every field, nulls included, with exact times.
 LOSSLESS_OPTIONS = {"ignoreNullFields": "false", **EXACT_TIME_OPTIONS}
 
-# Possessive quantifiers keep matching linear and off the call stack, however long a text is.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Quantifiers that never give back keep matching linear and off the call stack for any length.
+_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 _NUMBER = r"-?\d[\d.eE+-]*+"
 
 
 def compact(text: Column) -> Column:
     """Remove the white space outside strings."""
-    return F.regexp_replace(text, rf'((?:{_STRING}|[^"\s]++)*+)\s*+', "$1")
+    has_space = F.greatest(*(F.contains(text, F.lit(space)) for space in " \n\t\r"))
+    squeezed = F.regexp_replace(text, rf'((?:{_STRING}|(?>[^"\s]+))*+)\s*+', "$1")
+    return F.when(has_space, squeezed).otherwise(text)
 
 
 def keys_at_any_depth(text: Column) -> Column:
     """List a document's distinct decoded keys in code point order; null for invalid JSON."""
-    next_key = rf'\G(?:[^"]++|{_STRING}(?!\s*+:))*+({_STRING})'
+    next_key = rf'\G(?:(?>[^"]+)|{_STRING}(?!\s*+:))*+({_STRING})'
     quoted = F.array_join(F.regexp_extract_all(text, F.lit(next_key)), ",")
     keys = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>")
     return F.when(json_values.is_json(text), F.sort_array(F.array_distinct(keys)))
@@ -69,8 +71,10 @@ def object_of_documents(documents: Mapping[str, Column]) -> Column:
 
 def concat_objects(first: Column, second: Column) -> Column:
     """Append the members of one compact, non-empty object to another compact object."""
-    opened = F.regexp_replace(first, r"(?s)\A\{(.+)\}\z", "{$1,")
-    return F.concat(F.rtrim(opened, F.lit("}")), F.substr(second, F.lit(2)))
+    # Compact JSON has no line end, so one can mark the seam.
+    joined = F.concat(F.lit("\n"), first, F.lit("\n"), second)
+    without_empty = F.replace(joined, F.lit("\n{}\n"))
+    return F.ltrim(F.replace(without_empty, F.lit("}\n{"), F.lit(",")), F.lit("\n"))
 
 
 def without_members(text: Column, names: Collection[str]) -> Column:

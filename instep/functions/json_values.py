@@ -17,7 +17,7 @@ from instep.functions.times import from_unix_seconds, parse_rfc3339, whole
 Path = Sequence[str | int]
 
 _END_MARK = "end of document"
-_SIGNED_TYPES = ("int8", "int16", "int32", "int64", "time")
+_SIGNED_TYPES = ("int8", "int16", "int32", "int64", "uint64_bits", "time")
 _UNSIGNED_BITS = {"uint8": 8, "uint16": 16, "uint32": 32, "uint64": 64}
 
 
@@ -60,7 +60,10 @@ def is_present(value: Column) -> Column:
 
 
 def read(document: Column, path: Path = (), data_type: str = "utf8") -> Column:
-    """Read the value at a path as a declared type; null if it is missing or of another kind."""
+    """Read the value at a path as a declared type; null if it is missing or of another kind.
+
+    `document` is used twice, so pass a column that holds it rather than the call that parses it.
+    """
     if element := element_type(data_type):
         return F.transform(elements(document, path), lambda item: read(item, (), element))
     if is_record_type(data_type):
@@ -127,4 +130,6 @@ def _from_string(text: Column, data_type: str) -> Column:
         return F.when(text.rlike(whole(r"\d{4}-\d\d-\d\d")), text.try_cast("date"))
     if data_type == "binary":
         return F.try_to_binary(text, F.lit("base64"))
+    if data_type in ("duration", "month_interval"):
+        return text.try_cast(spark_type(data_type))
     raise ValueError(f"type {data_type} cannot be read from JSON")

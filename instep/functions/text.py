@@ -48,21 +48,20 @@ def snake_case(name: Column) -> Column:
 
 def snake_case_key(key: Column) -> Column:
     """Turn a camel-case or Pascal-case key into snake case, leaving punctuation alone."""
-    return F.lower(F.regexp_replace(key, _HUMP, "_"))
+    return F.lower(F.regexp_replace(key, "([a-z0-9])([A-Z])", "$1_$2"))
 
 
 def snake_case_name(key: str) -> str:
     """Do to a declared name what `snake_case_key` does to data."""
-    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", key).lower()
+    return re.sub("([a-z0-9])([A-Z])", r"\1_\2", key).lower()
 
 
 def utf8_prefix(text: Column, max_bytes: int) -> Column:
     """Cut a text to the whole characters that fit in `max_bytes` of UTF-8."""
-    encoded = text.cast("binary")
     lengths = range(max_bytes, max(max_bytes - 4, -1), -1)
-    return F.coalesce(
-        *(F.try_validate_utf8(F.substring(encoded, 1, length).cast("string")) for length in lengths)
-    )
+    cuts = (F.substring(text.cast("binary"), 1, length).cast("string") for length in lengths)
+    shortened = F.coalesce(*map(F.try_validate_utf8, cuts))
+    return F.when(F.octet_length(text) <= max_bytes, text).otherwise(shortened)
 
 
 def base64_text(data: Column) -> Column:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from instep.frames import spread
 from instep.functions.times import utc
 from instep.model import SOURCE_NAME, SYNC_TIME, ColumnSpec, Table, TableSpec
 from instep.session import scratch_dir
@@ -195,6 +196,10 @@ class Landed:
         reader = self.spark.read.schema(spec.ddl)
         return Table(spec, reader.parquet(f"{self.folder}/{spec.name}.parquet"))
 
+    def spread_table(self, spec: TableSpec) -> Table:
+        """Read a table for work that is heavy per row, using all cores even if it is small."""
+        return Table(spec, spread(self.rows(spec)))
+
     def rows(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).rows
 

@@ -46,11 +46,11 @@ def store_nested_documents(
     members = [*RESPONSES.key, "metadata", "answers", "hidden"]
     concurrently(spark, warehouse.upsert, nested_documents(responses, members))
 
-    document = F.parse_json("document")
-    return warehouse.read(RESPONSES.name).select(
-        "*",
-        json_values.read(document, ["metadata", "platform"]).alias("platform"),
-        F.array_size(json_values.elements(document, ["answers"])).alias("answer_count"),
+    stored, parsed = warehouse.read(RESPONSES.name), F.col("parsed")
+    return stored.withColumn("parsed", F.parse_json("document")).select(
+        *stored.columns,
+        json_values.read(parsed, ["metadata", "platform"]).alias("platform"),
+        F.array_size(json_values.elements(parsed, ["answers"])).alias("answer_count"),
     )
 
 
@@ -59,6 +59,7 @@ def load_graph_vertices(
 ) -> DataFrame:
     """Merge the rows of all declared tables into labelled vertices, each by its table's own key."""
     data, warehouse = Landed(spark, data_dir), open_warehouse(spark, output_dir)
-    vertices, rejected = to_vertices(inserts(data.rows(MESSAGES)), data.declared_tables())
+    records = inserts(data.spread_table(MESSAGES).rows)
+    vertices, rejected = to_vertices(records, data.declared_tables())
     concurrently(spark, warehouse.upsert, [vertices, rejected])
     return warehouse.read(vertices.name).drop("id")

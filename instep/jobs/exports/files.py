@@ -46,7 +46,7 @@ def export_csv(
     csv, folder = Csv(delimiter, header, gzip=True), output_folder(spark, output_dir)
     identity = ["seq", "source_name", "sync_time", "account_id", "arn"]
     values = ["cpu_count", "hourly_cost", "is_spot", "owner_email", "user_data", "note", "tags"]
-    machines = Landed(spark, data_dir).table(INSTANCES).select(*identity, *values)
+    machines = Landed(spark, data_dir).spread_table(INSTANCES).select(*identity, *values)
     machines = conform_types(machines, csv.profile)
     write_files(machines, folder, csv)
     return read_files(spark, folder, machines.spec, csv).rows
@@ -58,7 +58,7 @@ def export_json_lines(
     """Write the machines, with nested and binary columns, as gzip JSON lines and read them back."""
     json_lines, folder = JsonLines(gzip=True), output_folder(spark, output_dir)
     scalars = ["seq", "sync_time", "arn", "net_bytes", "is_spot", "user_data", "note"]
-    machines = Landed(spark, data_dir).table(INSTANCES)
+    machines = Landed(spark, data_dir).spread_table(INSTANCES)
     machines = machines.select(*scalars, "security_groups", "placement", "details")
     write_files(machines, folder, json_lines)
     return read_files(spark, folder, machines.spec, json_lines).rows
@@ -68,7 +68,7 @@ def export_parquet_lake(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    layout: str = DAILY_FOLDERS,
+    layout: str | None = None,
     max_file_rows: int | None = DEFAULT_FILE_ROWS,
 ) -> DataFrame:
     """Write every table of the feed as typed Parquet files in dated folders.
@@ -77,6 +77,7 @@ def export_parquet_lake(
     With `max_file_rows` None, each table is one file. Returns the figures of each folder.
     """
     root = output_folder(spark, output_dir)
+    layout = layout or (DAILY_FOLDERS if max_file_rows else "{{TABLE}}")
     lake = FileLake(spark, f"{root}/lake", layout, max_rows=max_file_rows, write_empty=True)
     specs = _append_feed(Landed(spark, data_dir), lake, root)
 

@@ -1,5 +1,7 @@
 """Publishing rows to brokers and delivery streams, and reading them back."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from instep.functions import json_values
 from instep.jobs.datasets import MESSAGES, RUNS, Landed, columns, output_folder, report
 from instep.model import SYNC_TIME, Table, TableSpec
 from instep.operators.quarantine import split_rejects
+from instep.session import together
 from instep.sinks.delivery import DeliveryLimits, pack_batches, write_batches
 from instep.sinks.messages import record_messages, write_outbox
 from instep.sinks.warehouse import Warehouse
@@ -41,8 +44,11 @@ def publish_messages(
     checks = {"unknown run": F.isnull(SYNC_TIME), **defects(row_id=False)}
     readable, rejected = split_rejects(Table.of("messages", records), checks)
 
-    Warehouse(spark, f"{root}/log").upsert(rejected)
-    outbox = write_outbox(record_messages(readable.rows), f"{root}/outbox")
+    outbox, _ = together(
+        spark,
+        partial(write_outbox, record_messages(readable.rows), f"{root}/outbox"),
+        partial(Warehouse(spark, f"{root}/log").upsert, rejected),
+    )
     member_count = "size(json_object_keys(value)) AS member_count"
     return outbox.selectExpr("seq", "topic", "key message_key", "value message_value", member_count)
 

@@ -25,4 +25,4 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every column name to three kinds of sink, and find the names that would collide."""
-    return catalog.name_clashes(Landed(spark, data_dir).rows(CATALOG), NAME_PROFILES)
+    return catalog.name_clashes(Landed(spark, data_dir).spread_table(CATALOG).rows, NAME_PROFILES)

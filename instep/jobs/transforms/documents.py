@@ -1,13 +1,14 @@
 """Transforms inside JSON columns."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instep.functions import json_text, json_values
 from instep.jobs.datasets import INSTANCES, MESSAGES, Landed, open_warehouse
-from instep.model import Table
+from instep.model import ColumnSpec, Table
 from instep.operators import casing, cleaning, flatten, masking
 from instep.operators.columns import remove_columns
+from instep.operators.records import project
 from instep.sources.feed import inserts
 
 PRIVATE_TAGS = ("tags.owner", r"tags.deploy\.example/last-applied")
@@ -33,7 +34,7 @@ def mask_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask in every insert of the feed exactly what its table declares sensitive."""
     data = Landed(spark, data_dir)
-    records = inserts(data.rows(MESSAGES)).select("seq", "table_name", "payload")
+    records = inserts(data.spread_table(MESSAGES).rows).select("seq", "table_name", "payload")
     return masking.obfuscate_sensitive_records(records, data.declared_tables())
 
 
@@ -48,12 +49,9 @@ def change_case_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change the case of single strings inside JSON, and show those strings afterwards."""
     machines = casing.lowercase(_documents(spark, data_dir), ["tags.env"])
     machines = casing.uppercase(machines, ["details.monitoring.mode", FIRST_ALARM])
-    return machines.rows.select(
-        "*",
-        _string_at("tags", "env").alias("env"),
-        _string_at("details", "monitoring", "mode").alias("monitoring_mode"),
-        _string_at("details", "monitoring", "alarms", 0).alias("first_alarm"),
-    )
+    rows = _with_strings(machines.rows, "tags", env="env")
+    shown = {"monitoring_mode": "monitoring.mode", "first_alarm": "monitoring.alarms.0"}
+    return _with_strings(rows, "details", **shown)
 
 
 def flatten_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +59,7 @@ def flatten_json(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Details that are no JSON object give nulls, and are listed in `unflattened_documents`.
     """
-    machines = Landed(spark, data_dir).table(INSTANCES).select("seq", "details")
+    machines = Landed(spark, data_dir).spread_table(INSTANCES).select("seq", "details")
     schemas = {"details": DETAIL_TYPES}
     unflattened = Table.of("unflattened_documents", flatten.non_object_documents(machines, schemas))
     open_warehouse(spark, output_dir).replace(unflattened)
@@ -72,8 +70,8 @@ def flatten_json_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the machines' boot times, which come in many layouts, into a timestamp column."""
     schemas = {"details": {"booted": "timestamp"}}
     machines = flatten.flatten_json(_documents(spark, data_dir), schemas, any_key_style=False)
-    booted_text = _string_at("details", "booted").alias("booted_text")
-    return machines.rows.select("seq", booted_text, "details__booted")
+    rows = _with_strings(machines.rows, "details", booted_text="booted")
+    return rows.select("seq", "booted_text", "details__booted")
 
 
 def sanitize_json_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +87,15 @@ def strip_nul(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove U+0000, which databases refuse, from the machines' text, lists and JSON values."""
     machines = Landed(spark, data_dir).table(INSTANCES)
     cleaned = cleaning.strip_nul(machines.select("seq", "note", "security_groups", "tags"))
-    return cleaned.rows.withColumn("tag_note", _string_at("tags", "note"))
+    return _with_strings(cleaned.rows, "tags", tag_note="note")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> Table:
-    return Landed(spark, data_dir).table(INSTANCES).select("seq", "tags", "details")
+    return Landed(spark, data_dir).spread_table(INSTANCES).select("seq", "tags", "details")
 
 
-def _string_at(name: str, *path: str | int) -> Column:
-    return json_values.read(json_values.parse(F.col(name)), path)
+def _with_strings(rows: DataFrame, document: str, **paths: str) -> DataFrame:
+    """Add the strings at some paths of a JSON column, parsing it once."""
+    strings = project(F.col("parsed"), [ColumnSpec(name, path=p) for name, p in paths.items()])
+    parsed = rows.withColumn("parsed", json_values.parse(F.col(document)))
+    return parsed.select(*rows.columns, *strings)

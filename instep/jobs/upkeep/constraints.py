@@ -10,4 +10,5 @@ from instep.sources.feed import inserts
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per run and table, the rows that break a primary-key, unique or not-null rule."""
     data = Landed(spark, data_dir)
-    return constraint_violations(inserts(data.rows(MESSAGES)), data.declared_tables(), ["run_id"])
+    records = inserts(data.spread_table(MESSAGES).rows)
+    return constraint_violations(records, data.declared_tables(), within=["run_id"])

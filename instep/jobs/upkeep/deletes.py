@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from instep.frames import checkpoint, stage, union_all
+from instep.frames import checkpoint, evaluate_once, stage, union_all
 from instep.functions import json_values
 from instep.functions.times import utc
 from instep.jobs.datasets import MESSAGES, SECOND_LOAD, Landed, open_warehouse, report
@@ -85,10 +85,11 @@ def cascade_delete(
     rows = stage(current_records(inserts(data.rows(MESSAGES))))
 
     def member(name: str) -> Column:
-        return json_values.read(F.parse_json("payload"), [name])
+        return json_values.read(F.col("record"), [name])
 
+    parsed = evaluate_once(rows, record=F.parse_json("payload"))
     requested = union_all(
-        rows.where((F.col("table_name") == name) & matches(groups, member))
+        parsed.where((F.col("table_name") == name) & matches(groups, member))
         for name, groups in requests.items()
     )
     depths = checkpoint(deletion_depths(rows, requested, data.declared_tables()))

@@ -13,12 +13,13 @@ def chunk_fixed(
     """Cut each document, headed by its source, into overlapping chunks of a fixed size."""
     chunker = FixedChunks(size, overlap)
     content = joined_text(DOCUMENTS, ["source", "text"], skip_nulls=False)
-    return chunk_rows(Landed(spark, data_dir).rows(DOCUMENTS), content, chunker, DOCUMENTS.key)
+    documents = Landed(spark, data_dir).spread_table(DOCUMENTS).rows
+    return chunk_rows(documents, content, chunker, DOCUMENTS.key)
 
 
 def chunk_recursive(
     spark: SparkSession, data_dir: str, size: int = 1000, overlap: int = 500
 ) -> DataFrame:
     """Cut each document at paragraph, line or word borders into overlapping chunks."""
-    documents = Landed(spark, data_dir).rows(DOCUMENTS)
+    documents = Landed(spark, data_dir).spread_table(DOCUMENTS).rows
     return chunk_rows(documents, F.col("text"), RecursiveChunks(size, overlap), DOCUMENTS.key)

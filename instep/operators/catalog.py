@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from instep.frames import evaluate_once
+from instep.frames import checkpoint, evaluate_once, join_lookup
 from instep.model import ROW_ID
 from instep.operators.conform import NameProfile
 from instep.operators.migration import Action
@@ -50,13 +50,12 @@ def plan_migrations(catalog: DataFrame) -> DataFrame:
         .when(key_moved | F.exists("pairs", is_altered), Action.ALTER.value)
         .otherwise(Action.NONE.value)
     )
-    plans = paired.select(
-        *_TABLE, action.alias("action"), lacking("old").alias("added"), lacking("new").alias("removed")
-    )
+    counts = [lacking("old").alias("added"), lacking("new").alias("removed")]
+    plans = checkpoint(paired.select(*_TABLE, action.alias("action"), *counts))
     releases = plans.groupBy(_RELEASE).agg(
         F.some(F.col("action") == Action.RECREATE.value).alias("release_blocked")
     )
-    return plans.join(releases, _RELEASE)
+    return join_lookup(plans, releases, _RELEASE, "inner")
 
 
 def schema_changes(catalog: DataFrame) -> DataFrame:
@@ -98,10 +97,9 @@ def name_clashes(catalog: DataFrame, profiles: Mapping[str, NameProfile]) -> Dat
     Returns the table's identity, `column_name`, each `<label>_name` and each `<label>_clash`.
     """
     names = F.col("column_specs.name")
-    fitted = {f"{label}_name": profile for label, profile in profiles.items()}
-    for name, profile in fitted.items():
-        catalog = evaluate_once(catalog, name, F.transform(names, profile.fit_column))
-        catalog = evaluate_once(catalog, f"repeated_{name}", _repeated(F.col(name)))
+    fitted = {f"{label}_name": F.transform(names, p.fit_column) for label, p in profiles.items()}
+    catalog = evaluate_once(catalog, **fitted)
+    catalog = evaluate_once(catalog, **{f"repeated_{n}": _repeated(F.col(n)) for n in fitted})
 
     def clashes(label: str) -> Column:
         repeated = F.col(f"repeated_{label}_name")
@@ -113,9 +111,11 @@ def name_clashes(catalog: DataFrame, profiles: Mapping[str, NameProfile]) -> Dat
 
 
 def _repeated(names: Column) -> Column:
+    """List the names that occur more than once. Only a list that has any needs sorting."""
     ordered = F.sort_array(names)
     following = F.slice(ordered, 2, F.size(names))
-    return F.array_compact(F.zip_with(ordered, following, lambda a, b: F.when(a == b, a)))
+    twins = F.array_compact(F.zip_with(ordered, following, lambda a, b: F.when(a == b, a)))
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), twins).otherwise(F.array())
 
 
 def _upgrades(catalog: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.frames import checkpoint
+from instep.frames import checkpoint, stage
 from instep.functions.batched import map_values
+from instep.session import concurrently
 
 # A list of up to this many links is walked inside one task. Longer ones are ranked by joins.
-MAX_WALKED_LINKS = 50_000
+MAX_WALKED_LINKS = 100_000
 
 
 def rank_chains(
@@ -28,7 +29,7 @@ def rank_chains(
     long_lists = links.groupBy(by).count().where(F.col("count") > max_walked)
     if long_lists.isEmpty():
         return _walk(links, by)
-    long_lists = checkpoint(long_lists.select(by))
+    long_lists = stage(long_lists.select(by))
     walked = _walk(links.join(long_lists, by, "left_anti"), by)
     return walked.unionByName(_rank_by_doubling(links.join(long_lists, by, "left_semi"), by))
 
@@ -71,13 +72,11 @@ def _rank_by_doubling(links: DataFrame, by: list[str]) -> DataFrame:
     jumps = links.where(F.col("next_token").isNotNull()).select(*node, "next_token")
     reached = links.where("is_first").select(*node, F.lit(0).cast("bigint").alias("position"))
     stride = 1
-    while True:
+    while not reached.where(F.col("position") == stride - 1).isEmpty():
         ahead = reached.join(jumps, node).selectExpr(*by, "next_token", f"position + {stride}")
         first_visits = reached.union(ahead).groupBy(node).agg(F.min("position").alias("position"))
-        reached = checkpoint(first_visits)
-        stride *= 2
-        if reached.where(F.col("position") == stride - 1).isEmpty():
-            return links.join(reached, node, "left")
         onward = jumps.toDF(*by, "next_token", "beyond")
         doubled = jumps.join(onward, [*by, "next_token"]).selectExpr(*node, "beyond AS next_token")
-        jumps = checkpoint(doubled)
+        reached, jumps = concurrently(links.sparkSession, checkpoint, [first_visits, doubled])
+        stride *= 2
+    return links.join(reached, node, "left")

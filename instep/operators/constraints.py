@@ -43,7 +43,7 @@ def constraint_violations(
     about_nulls = F.col("rule") == "not_null"
     identity = [*within, "table_name", "rule", "column_names"]
     return (
-        evaluate_once(records, "members", members)
+        evaluate_once(records, members=members)
         .where(F.col("members").isNotNull())
         .join(metadata_frame(records.sparkSession, rules, _RULES), "table_name")
         .select(*within, "table_name", "seq", F.inline(F.transform("rules", checked)))

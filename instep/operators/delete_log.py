@@ -31,8 +31,9 @@ def apply_delete_log(
             with a `column_name` and the `match_text` that this string member must equal.
     """
     alternatives = stage(_alternatives(deletes, max_alternatives))
-    exposed = records.join(alternatives.select("table_name").distinct(), "table_name", "left_semi")
-    candidates = evaluate_once(exposed, "texts", _string_members(F.col("payload")))
+    shapes = stage(_usable_shapes(alternatives, records))
+    exposed = records.join(shapes, "table_name", "left_semi")
+    candidates = evaluate_once(exposed, texts=_string_members(F.col("payload")))
     candidates = candidates.select("table_name", "seq", "texts")
 
     def text_of(name: Column) -> Column:
@@ -42,7 +43,7 @@ def apply_delete_log(
         return F.exists(terms, lambda term: text_of(term["column_name"]) == term["match_text"])
 
     deleted = (
-        candidates.join(_usable_shapes(alternatives, exposed), "table_name")
+        candidates.join(shapes, "table_name")
         .withColumn("wanted", F.transform("shape", text_of))
         .where(F.forall("wanted", lambda text: text.isNotNull()))
         .join(alternatives, ["table_name", "shape", "wanted"])
@@ -94,7 +95,7 @@ def _alternatives(deletes: DataFrame, max_alternatives: int) -> DataFrame:
     expanded = F.aggregate(_clauses(F.col("where_groups")), match_all, multiply)
     terms = F.sort_array(F.array_distinct("way"))
     return (
-        evaluate_once(deletes, "expanded", expanded)
+        evaluate_once(deletes, expanded=expanded)
         .withColumn("way", F.explode("expanded.ways"))
         .groupBy(
             "table_name",

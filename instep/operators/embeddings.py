@@ -93,7 +93,7 @@ class VectorIndex:
             ),
         )
         rows = (
-            evaluate_once(table.rows, "_texts", texts)
+            evaluate_once(table.rows, _texts=texts)
             .withColumn("_vectors", self.model.vectors(F.col("_texts")))
             .select(*map(quote, self._carried(table.spec)), chunks.alias("chunks"))
         )

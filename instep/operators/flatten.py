@@ -20,9 +20,6 @@ _OPAQUE_TYPES = ("any", "binary")
 # In a type schema this key stands for an open map, whose real keys are not known.
 _OPEN_MAP_KEY = "utf8"
 
-_MEMBERS = "_flattened_members"
-_KEYS = "_flattened_keys"
-
 
 def flatten_json(
     table: Table, type_schemas: TypeSchemas | None = None, any_key_style: bool = True
@@ -78,21 +75,29 @@ def _column_type(key: str, declared: Any) -> str:
 
 def _flatten_column(table: Table, name: str, types: Mapping[str, str], any_style: bool) -> Table:
     document = column(name)
-    rows = evaluate_once(
-        table.rows, _MEMBERS, F.when(json_values.is_object(document), _ordered_members(document))
-    )
-    keys, declared = F.map_keys(_MEMBERS), F.lit(list(types))
-    rows = evaluate_once(rows, _KEYS, _best_spelling(keys, declared) if any_style else keys)
-
-    specs, values = list(table.spec.columns), {}
-    for key, data_type in types.items():
+    parsed = F.when(json_values.is_object(document), _ordered_members(document))
+    rows = evaluate_once(table.rows, _members=parsed)
+    rows = _with_keys(rows, list(types) if any_style else [])
+    places = {key: _last_place(key) for key in types}
+    picked = {f"_value_{n}": _member_at(F.col("_members"), places[k]) for n, k in enumerate(types)}
+    rows = evaluate_once(rows, **picked)
+
+    specs, values = list(table.spec.columns), []
+    for (key, data_type), value in zip(types.items(), map(F.col, picked), strict=True):
         new_name = f"{name}__{snake_case_name(key)}"
-        while new_name in values or new_name in table.spec:
+        while any(spec.name == new_name for spec in specs):
             new_name += "_"
-        from_end = F.nullif(F.array_position(F.reverse(_KEYS), key), F.lit(0)).cast("int")
         specs.append(ColumnSpec(new_name, data_type))
-        values[new_name] = _typed_member(document, -from_end, data_type)
-    return table.declare(columns=specs).with_rows(rows.withColumns(values).drop(_MEMBERS, _KEYS))
+        if data_type == "int64":
+            digits = _member_at(_ordered_members(json_text.quote_numbers(document)), places[key])
+            values.append(_truncated(value, digits))
+        else:
+            values.append(json_values.read(value, (), data_type.replace("timestamp", "utf8")))
+
+    spec = table.spec.with_only(specs)
+    flattened = Table(spec, rows.select(*map(column, table.spec.names), *values).toDF(*spec.names))
+    times = [c.name for c in specs[-len(types) :] if c.data_type == "timestamp"]
+    return flattened.with_values({time: parse_timestamp(column(time)) for time in times})
 
 
 def _ordered_members(document: Column) -> Column:
@@ -100,26 +105,33 @@ def _ordered_members(document: Column) -> Column:
     return F.from_json(document, "map<string,variant>")
 
 
-def _best_spelling(keys: Column, declared: Column) -> Column:
-    def hits(spelling: Column) -> Column:
-        return F.size(F.array_intersect(declared, spelling))
+def _with_keys(rows: DataFrame, declared: list[str]) -> DataFrame:
+    """Add the members' `_keys`: snake-cased if that finds more declared ones, else as written."""
+    written, snake_cased = F.map_keys("_members"), F.col("_snake_cased")
+    if not declared:
+        return rows.withColumn("_keys", written)
+
+    def hits(keys: Column) -> Column:
+        return F.size(F.array_intersect(F.lit(declared), keys))
+
+    rows = rows.withColumn("_snake_cased", F.transform(written, snake_case_key))
+    best = F.when(hits(snake_cased) > hits(written), snake_cased).otherwise(written)
+    return evaluate_once(rows, _keys=best)
+
+
+def _last_place(key: str) -> Column:
+    """Find a key, counting from the end: of two keys that became equal, the last one counts."""
+    return -F.nullifzero(F.array_position(F.reverse("_keys"), key)).cast("int")
 
-    snake_cased = F.transform(keys, snake_case_key)
-    is_better = (hits(keys) < F.size(declared)) & (hits(snake_cased) > hits(keys))
-    return F.when(is_better, snake_cased).otherwise(keys)
 
+def _member_at(members: Column, place: Column) -> Column:
+    return F.element_at(F.map_values(members), place)
 
-def _typed_member(document: Column, place: Column, data_type: str) -> Column:
-    value = F.element_at(F.map_values(_MEMBERS), place)
-    if data_type == "timestamp":
-        return parse_timestamp(json_values.read(value))
-    if data_type != "int64":
-        return json_values.read(value, (), data_type)
 
-    # A number with an exponent was parsed as a double, so its digits are read from the text.
-    spelled = F.element_at(F.map_values(_ordered_members(json_text.quote_numbers(document))), place)
-    exact = json_values.read(spelled).try_cast("decimal(38,19)")
-    kind = F.schema_of_variant(value)
+def _truncated(number: Column, digits: Column) -> Column:
+    """Drop a number's fraction. One with an exponent was parsed as a double, so use its digits."""
+    kind = F.schema_of_variant(number)
+    exact = digits.try_cast("string").try_cast("decimal(38,19)")
     return F.when(kind == "DOUBLE", exact.try_cast("bigint")).when(
-        (kind == "BIGINT") | kind.startswith("DECIMAL"), value.try_cast("bigint")
+        (kind == "BIGINT") | kind.startswith("DECIMAL"), number.try_cast("bigint")
     )

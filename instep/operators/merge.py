@@ -19,7 +19,7 @@ _IS_NEW = "_merge_is_new"
 def latest(rows: DataFrame, key: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
     """Keep per key the row that is greatest in `order_by`. Null key parts equal each other.
 
-    Without an order the winner is picked by a hash of its values: arbitrary, but the same on
+    Of rows that tie, the winner is picked by a hash of its values: arbitrary, but the same on
     every run and however the rows are partitioned.
     """
     values = [name for name in rows.columns if name not in key]
@@ -50,9 +50,8 @@ def upsert(
     names = [name for name in rows.columns if name != _IS_NEW]
     supplied = [name for name in batch.columns if name not in key]
     left_over = [name for name in stored.columns if name not in batch.columns]
-    tie_break = _rank(batch, order_by) if order_by or not version else []
     choices = [
-        (supplied, [*map(quote, version), _IS_NEW, *tie_break]),
+        (supplied, [*map(quote, version), _IS_NEW, *_rank(batch, order_by)]),
         (left_over, [f"NOT {_IS_NEW}"]),
     ]
     return _pick(rows, key, choices, names)
@@ -84,10 +83,8 @@ def _marked(rows: DataFrame, is_new: bool) -> DataFrame:
 
 
 def _rank(rows: DataFrame, order_by: Sequence[str]) -> list[str]:
-    if order_by:
-        return [quote(name) for name in order_by]
     hashable = [f"string({quote(n)})" if "map<" in t else quote(n) for n, t in rows.dtypes]
-    return [f"xxhash64({', '.join(hashable)})"]
+    return [*map(quote, order_by), f"xxhash64({', '.join(hashable)})"]
 
 
 def _pick(

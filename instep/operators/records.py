@@ -36,23 +36,26 @@ def project(record: Column, columns: Iterable[ColumnSpec]) -> list[Column]:
     return [value(spec) for spec in columns]
 
 
-def row_json(table: Table, names: Sequence[str], nest_json: bool = True) -> Column:
-    """Write columns as one compact JSON object, nulls included.
+def row_json(table: Table, names: Sequence[str]) -> Column:
+    """Write columns as one compact JSON object, nulls included, with JSON columns nested.
 
-    JSON columns become nested values, or stay strings if not `nest_json`. Text in them that is
-    not valid JSON always stays a string, so the object is valid.
+    These must hold valid JSON; see `quote_invalid_json`.
     """
-    table.spec.require(*names)
-    nested = [name for name in names if nest_json and table.spec[name].data_type == "json"]
+    nested = {name: column(name) for name in names if table.spec[name].data_type == "json"}
     plain = json_text.object_of({name: column(name) for name in names if name not in nested})
     if not nested:
         return plain
+    return json_text.concat_objects(plain, json_text.object_of_documents(nested))
 
-    def document(text: Column) -> Column:
+
+def quote_invalid_json(table: Table) -> Table:
+    """Turn text in JSON columns that is not JSON into a JSON string, so that it can be nested."""
+
+    def valid(text: Column) -> Column:
         return F.when(json_values.is_json(text), text).otherwise(F.to_json(text.cast("variant")))
 
-    documents = json_text.object_of_documents({name: document(column(name)) for name in nested})
-    return json_text.concat_objects(plain, documents)
+    names = [spec.name for spec in table.spec.columns if spec.data_type == "json"]
+    return table.with_values({name: valid(column(name)) for name in names})
 
 
 def to_records(tables: Iterable[Table]) -> DataFrame:
@@ -62,6 +65,6 @@ def to_records(tables: Iterable[Table]) -> DataFrame:
         lineage = [F.col(c).alias(name) for c, name in RECORD_FIELDS.items() if c in table.spec]
         payload = row_json(table, [name for name in table.spec.names if name not in RECORD_FIELDS])
         table_name = F.lit(table.name).alias("table_name")
-        return table.rows.select(table_name, *lineage, payload.alias("payload"))
+        return quote_invalid_json(table).rows.select(table_name, *lineage, payload.alias("payload"))
 
     return union_all(map(records, tables))

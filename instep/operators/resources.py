@@ -72,7 +72,7 @@ class ResourceView:
 
         rows = records.where(table_name.isin([spec.name for spec in chosen]))
         rows = rows.withColumnRenamed("row_id", ROW_ID)
-        rows = evaluate_once(rows, "_record", F.try_parse_json("payload"))
+        rows = evaluate_once(rows, _record=F.try_parse_json("payload"))
         values = [value(name, default) for name, default in self._defaults().items()]
         return self._publish(rows.select("table_name", *_LINEAGE, *values))
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from instep.frames import checkpoint, column
+from instep.frames import column, stage
 from instep.functions import json_values
 from instep.functions.text import contains_term
 from instep.model import Table
@@ -74,7 +74,7 @@ def without_match(
     null is kept only if there are no values. Spark's own NOT IN would broadcast the values
     whatever their size, so the two null cases are settled first and a plain anti join follows.
     """
-    values = checkpoint(values.toDF("_match").distinct())
+    values = stage(values.toDF("_match").distinct())
     if null_aware:
         total, known = values.agg(F.count("*"), F.count("_match")).first()
         if known < total:

@@ -60,7 +60,12 @@ class Destination:
         return self.write_mode is WriteMode.OVERWRITE_DELETE_STALE
 
     def shape(self, table: Table, sync_id: str) -> Table:
-        """Turn an extracted table into the one that this destination is sent."""
+        """Turn an extracted table into the one that this destination is sent.
+
+        Unless the source orders versions itself, a later run wins, however late the other arrives.
+        """
+        if not table.spec.version and SYNC_TIME in table.spec:
+            table = table.declare(version=[SYNC_TIME])
         if self.row_id_key and not self.appends:
             table = key_on_row_id(table)
         if self.group_template:

@@ -9,7 +9,7 @@ stale rows are fused. Tables are written side by side.
 
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -24,7 +24,7 @@ from instep.operators.retention import latest_syncs
 from instep.plans.destination import Destination
 from instep.plans.selection import ALL_TABLES, Selection
 from instep.plans.summary import figures_of, summarize
-from instep.session import concurrently
+from instep.session import concurrently, together
 from instep.sources.source import Extract, Source
 
 # A destination remembers how far each source has got, so that a late or repeated delivery of an
@@ -119,21 +119,23 @@ def _load(
     reports = _combine([*(report for e in extracts for report in e.reports), *rejects])
     completed = _completed_syncs(extracts, final_names, destination)
 
-    writes = [partial(destination.write, table, completed) for table in tables]
-    _run(spark, writes + [partial(destination.write_report, report) for report in reports])
+    tasks = [partial(destination.write, table, completed) for table in tables]
+    tasks += [partial(destination.write_report, report) for report in reports]
+    if destination.summary:
+        tasks.insert(0, partial(_summary, extracts, final_names, sync_id))
+    summary, *_ = together(spark, *tasks)
 
-    # Only now, with all rows in place, do the runs count as done.
-    records = []
+    # Only now, with all rows in place, are the runs recorded as done.
+    records = [partial(destination.write_report, summary)] if destination.summary else []
     if completed is not None:
         records.append(partial(destination.store.upsert, Table(COMPLETED_SYNCS, completed)))
-    if destination.summary:
-        figures = _renamed(union_all(figures_of(e, sync_id) for e in extracts), final_names)
-        records.append(partial(destination.write_report, summarize(figures)))
-    _run(spark, records)
+    together(spark, *records)
 
 
-def _run(spark: SparkSession, writes: Sequence[Callable[[], None]]) -> None:
-    concurrently(spark, lambda write: write(), writes)
+def _summary(extracts: Sequence[Extract], final_names: Mapping[str, str], sync_id: str) -> Table:
+    figures = union_all(figures_of(extract, sync_id) for extract in extracts)
+    summary = summarize(_renamed(figures, final_names))
+    return summary.with_rows(checkpoint(summary.rows))
 
 
 def _screen(

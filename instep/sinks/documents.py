@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from instep.frames import column
-from instep.functions import json_values
+from instep.functions import json_text, json_values
 from instep.functions.identifiers import fnv1a_64, name_uuid
 from instep.functions.text_forms import text_form
 from instep.functions.times import period_label
@@ -40,7 +40,7 @@ def search_documents(
     else:
         doc_id = F.lit(None).cast("string")
         index_name = F.concat_ws("-", F.lit(table.name), period_label(F.col(SYNC_TIME), "day"))
-    body = row_json(table, body_columns or table.spec.names, nest_json=False)
+    body = json_text.object_of({name: column(name) for name in body_columns or table.spec.names})
     added = {DOC_ID: doc_id, "index_name": index_name, "body": body}
     kept = [name for name in dict.fromkeys([*keep, *table.spec.version]) if name not in added]
     documents = table.with_columns([(ColumnSpec(name), value) for name, value in added.items()])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from instep.filesystem import Folder, SavedState, folder_name
 from instep.formats import FileFormat, Parquet
+from instep.frames import spread
 from instep.functions.templates import TIME_PLACEHOLDERS, fill, placeholders, render
 from instep.model import SYNC_TIME, Table, TableSpec
 from instep.operators.conform import conform_types
@@ -58,7 +59,8 @@ def write_into_folders(
     if written.value is None:
         attempt = f"{load}/{uuid.uuid4().hex}"
         rows = conform_types(table, file_format.profile).rows.withColumn(FOLDER, folder)
-        _writer(rows, file_format, max_rows).partitionBy(FOLDER).save(f"{root}/{attempt}")
+        writer = _writer(spread(rows, FOLDER), file_format, max_rows)
+        writer.partitionBy(FOLDER).save(f"{root}/{attempt}")
         written.save(attempt)
 
     def publish(partition: str) -> None:

@@ -32,11 +32,11 @@ def to_vertices(records: DataFrame, specs: Sequence[TableSpec]) -> tuple[Table,
         return F.array_contains("property_names", name) & json_values.is_present(value)
 
     rows = (
-        evaluate_once(records.select("table_name", "seq", "payload"), "members", members)
+        evaluate_once(records.select("table_name", "seq", "payload"), members=members)
         .where(F.col("members").isNotNull())
         .join(metadata_frame(records.sparkSession, declared, _DECLARED), "table_name")
     )
-    rows = evaluate_once(rows, "key", F.transform("key_names", key_value))
+    rows = evaluate_once(rows, key=F.transform("key_names", key_value))
     incomplete = F.exists("key", lambda value: value.isNull())
     keys = Table.of("vertices", rows.select("table_name", "seq", "key"))
     _, rejected = split_rejects(keys, {"incomplete key": incomplete})

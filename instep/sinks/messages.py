@@ -7,7 +7,7 @@ from instep.formats import Csv
 from instep.functions import json_text
 from instep.model import PARENT_ID, ROW_ID, SOURCE_NAME, SYNC_TIME, Table
 from instep.operators.conform import conform_types
-from instep.operators.records import RECORD_FIELDS, row_json
+from instep.operators.records import RECORD_FIELDS, quote_invalid_json, row_json
 
 _LINEAGE = (ROW_ID, PARENT_ID, SOURCE_NAME, SYNC_TIME)
 
@@ -28,6 +28,7 @@ def table_messages(table: Table, csv: Csv | None = None) -> DataFrame:
         table = conform_types(table, csv.profile)
         value = F.to_csv(F.struct("*"), csv.write_options())
     else:
+        table = quote_invalid_json(table)
         value = row_json(table, table.spec.names)
     return table.rows.select(_message(F.lit(table.name), value))
 

@@ -6,7 +6,7 @@ succeeded. A job that stops halfway leaves the table as it was. Each table takes
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from instep.filesystem import Folder, SavedState, folder_name
 from instep.frames import union_all
 from instep.model import Table, TableSpec
 from instep.operators import merge
+from instep.operators.deletes import Group, delete_records
 from instep.operators.migration import Action, Migration, plan_migration, refuse_unsafe
 from instep.operators.retention import delete_stale_by
 from instep.session import concurrently
@@ -95,7 +96,7 @@ class Warehouse:
     def append(self, table: Table) -> None:
         """Add all rows without reading or rewriting the stored ones."""
         stored = self._open_for(table.spec.without_constraints())
-        stored.loads.append(stored.write(table.rows))
+        stored.loads |= stored.write(table.rows)
         stored.publish()
 
     def upsert(
@@ -113,7 +114,8 @@ class Warehouse:
             return
         stored = self._open_for(table.spec)
         has_all_columns = len(table.spec.columns) == len(stored.spec.columns)
-        if cutoffs is None and has_all_columns and stored.size() > self._large_table_bytes:
+        is_large = sum(stored.loads.values()) > self._large_table_bytes
+        if is_large and has_all_columns and cutoffs is None:
             stored.add_pending(merge.latest(table.rows, key, [*version, *order_by]))
             return
         merged = merge.upsert(stored.rows(), table.rows, key, version, order_by)
@@ -124,6 +126,10 @@ class Warehouse:
         stored = self._open(name)
         stored.rewrite(delete_stale_by(stored.rows(), cutoffs))
 
+    def delete_records(self, name: str, groups: Sequence[Group]) -> None:
+        """Delete the rows that satisfy all groups."""
+        self.replace(delete_records(self.table(name), groups))
+
     def compact(self, name: str) -> None:
         """Fold pending upserts in, so that any Parquet reader finds one row per key."""
         self._open(name).fold()
@@ -152,34 +158,34 @@ class Warehouse:
 
 
 class _StoredTable:
-    """One table's pointer: its spec, its `loads` and the upserts still `pending` on them."""
+    """One table's pointer: its spec, and the bytes of its `loads` and `pending` upserts."""
 
     def __init__(self, spark: SparkSession, root: Folder, relative: str) -> None:
         self._spark, self._root, self._data = spark, root, f"{relative}/data"
         self._pointer = SavedState(root, f"{relative}/pointer")
         saved = self._pointer.value
         self.spec = TableSpec.from_dict(saved["spec"]) if saved else None
-        self.loads: list[str] = saved["loads"] if saved else []
-        self.pending: list[str] = saved["pending"] if saved else []
+        self.loads: dict[str, int] = saved["loads"] if saved else {}
+        self.pending: dict[str, int] = saved["pending"] if saved else {}
 
     def publish(self) -> None:
         spec = self.spec.to_dict()
         self._pointer.save({"spec": spec, "loads": self.loads, "pending": self.pending})
 
-    def write(self, rows: DataFrame) -> str:
+    def write(self, rows: DataFrame) -> dict[str, int]:
         """Write rows to a new folder, whose name sorts after all published ones."""
         load = f"{_LOAD}={self._pointer.edition + 1:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*self.spec.partition_by).parquet(self._uri(load))
-        return load
+        return {load: self._root.size(f"{self._data}/{load}")}
 
     def rewrite(self, rows: DataFrame) -> None:
-        self.loads, self.pending = [self.write(rows)], []
+        self.loads, self.pending = self.write(rows), {}
         self.publish()
 
     def add_pending(self, rows: DataFrame) -> None:
-        self.pending.append(self.write(rows))
+        self.pending |= self.write(rows)
         self.publish()
-        too_large = self.size(self.pending) > MAX_PENDING_SHARE * self.size()
+        too_large = sum(self.pending.values()) > MAX_PENDING_SHARE * sum(self.loads.values())
         if too_large or len(self.pending) > MAX_PENDING_LOADS:
             self.fold()
 
@@ -195,7 +201,7 @@ class _StoredTable:
 
     def migrate(self, migration: Migration) -> None:
         if migration.action is Action.RECREATE:
-            self.loads, self.pending = [], []
+            self.loads, self.pending = {}, {}
         if migration.spec != self.spec:
             self.adopt(migration.spec)
             self.publish()
@@ -213,18 +219,15 @@ class _StoredTable:
         merged = merge.upsert(replaced, self._latest(self.pending), key, version)
         return settled.join(touched, same_key, "left_anti").unionByName(merged)
 
-    def size(self, loads: Sequence[str] | None = None) -> int:
-        return sum(self._root.size(f"{self._data}/{load}") for load in loads or self.loads)
-
     def folders(self) -> dict[str, bool]:
         in_use = {*self.loads, *self.pending}
         return {self._uri(load): load in in_use for load in self._root.names(self._data)}
 
-    def _latest(self, loads: Sequence[str]) -> DataFrame:
+    def _latest(self, loads: Collection[str]) -> DataFrame:
         rows = self._scan(loads, _LOAD)
         return merge.latest(rows, self.spec.key, [*self.spec.version, _LOAD]).drop(_LOAD)
 
-    def _scan(self, loads: Sequence[str], *extra: str) -> DataFrame:
+    def _scan(self, loads: Collection[str], *extra: str) -> DataFrame:
         """Read folders with the current schema; a column added since they were written is null."""
         if not loads:
             return Table.empty(self._spark, self.spec).rows

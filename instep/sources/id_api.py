@@ -98,7 +98,7 @@ def scan_ids(fetch: Fetch, ids: IdRange, retries: Retries = DEFAULT_RETRIES) ->
         .when((status == OK) & body.rlike(r"\A\s*null\s*\z") | (status == NOT_FOUND), "missing")
         .otherwise("failed")
     )
-    answers = evaluate_once(latest(attempts, ["id"], ["final", "preference"]), "outcome", outcome)
+    answers = evaluate_once(latest(attempts, ["id"], ["final", "preference"]), outcome=outcome)
     loaded_body = F.when(F.col("outcome") == "loaded", body).alias("body")
     return answers.select("id", "outcome", "attempt", "http_status", loaded_body)
 

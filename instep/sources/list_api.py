@@ -8,7 +8,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.frames import checkpoint, column, metadata_frame, union_all
+from instep.frames import checkpoint, column, join_lookup, metadata_frame, union_all
 from instep.model import (
     PARENT_ID,
     ROW_ID,
@@ -69,7 +69,9 @@ def link_children(parents: Table, children: Table, on: str) -> Table:
         key=dict.fromkeys([*parents.spec.key, *(k for k in children.spec.key if k != on)]),
         parent=parents.name,
     )
-    return Table(spec, owners.rows.join(children.rows, on)).select(*spec.names)
+    linked = join_lookup(children.rows, owners.rows, [on], "inner")
+    # Left partitioned by parent, a following merge would keep a popular one in a single task.
+    return Table(spec, linked.repartition(*map(column, spec.key))).select(*spec.names)
 
 
 @dataclass(frozen=True)

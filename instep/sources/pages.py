@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.frames import evaluate_once
+from instep.frames import evaluate_once, join_lookup
 from instep.functions import json_values
 from instep.operators.chains import rank_chains
 from instep.sources.retries import OK
@@ -74,7 +74,9 @@ def walk_lists(
         F.array_size(_by_endpoint(paging, lambda p: p.elements(members))).alias("records"),
     )
     links = links.distinct()
-    return rank_chains(links if only is None else links.join(only, LIST, "left_semi"), LIST)
+    if only is not None:
+        links = join_lookup(links, only, LIST, "left_semi")
+    return rank_chains(links, LIST)
 
 
 def list_outcomes(walked: DataFrame) -> DataFrame:
@@ -118,7 +120,7 @@ def list_records(pages: DataFrame, walked: DataFrame, paging: Mapping[str, Pagin
 
 def _with_members(pages: DataFrame) -> DataFrame:
     body = F.when(F.col("http_status") == OK, json_values.parse_object(F.col("body")))
-    return evaluate_once(pages, "members", json_values.members(body))
+    return evaluate_once(pages, members=json_values.members(body))
 
 
 def _by_endpoint(paging: Mapping[str, Paging], build: Callable[[Paging], Column]) -> Column:

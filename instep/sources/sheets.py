@@ -89,7 +89,7 @@ def field_coverage(records: DataFrame, fields: DataFrame) -> DataFrame:
 def _cells(records: DataFrame, fields: DataFrame) -> DataFrame:
     members = json_values.members(json_values.parse_object(F.col("cells")))
     return (
-        evaluate_once(records.dropDuplicates(["record_id"]), "members", members)
+        evaluate_once(records.dropDuplicates(["record_id"]), members=members)
         .where(F.col("members").isNotNull())
         .join(fields, "sheet_id")
         .withColumn("cell", F.try_element_at("members", "field_name"))

@@ -10,6 +10,7 @@ from instep.jobs import exports
 from instep.sinks.delivery import DeliveryLimits
 from instep.sinks.warehouse import Warehouse
 from tests.json_tokens import removed
+from tests.plain import fnv1a
 from tests.support import (
     INVALID,
     assert_same_rows,
@@ -26,13 +27,6 @@ def by(name, rows):
     return {row[name]: row for row in rows}
 
 
-def fnv1a(text):
-    value = 0xCBF29CE484222325
-    for byte in text.encode():
-        value = (value ^ byte) * 0x100000001B3 % 2**64
-    return str(value)
-
-
 def test_index_search_documents(spark, data_dir):
     key = ["account_id", "region", "instance_id"]
     body = [*key, "arn", "state_name", "security_groups", "placement", "tags"]

@@ -6,7 +6,7 @@ from itertools import pairwise
 from instep.jobs import schemas
 from instep.model import ColumnSpec, TableSpec
 from instep.operators.migration import plan_migration
-from tests.jobs.test_transforms import upper
+from tests.plain import upper
 from tests.support import assert_same_rows, landed
 
 

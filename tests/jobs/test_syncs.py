@@ -1,16 +1,14 @@
 """Sync and upkeep jobs whose results have open values, and what a second start does."""
 
-import re
 from collections import defaultdict
 from datetime import timedelta
 
 import pytest
 
 from instep.jobs import streams, syncs, upkeep
+from tests.plain import UUID
 from tests.support import assert_same_rows, bag, landed, newest, records
 
-UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
-
 
 def test_shards_together_give_the_unsharded_table(spark, data_dir):
     unsharded = syncs.sync_fan_out(spark, data_dir).where("destination = 'live'")

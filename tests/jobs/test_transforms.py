@@ -8,12 +8,12 @@ from decimal import Decimal
 from instep.functions.times import utc
 from instep.jobs import transforms
 from tests.json_tokens import masked, removed, rewritten, sha256
+from tests.plain import UUID, is_sanitized_form, keys_of, lower, upper, without_nul
 from tests.support import INVALID, assert_same_rows, decode, landed, member, records
 
 PRIVATE_TAGS = [("owner",), ("deploy.example/last-applied",)]
 FIRST_ALARM = ("monitoring", "alarms", 0)
 ENVIRONMENT = ("containers", "#", "env", "#", "value")
-UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 
 def machines(data_dir):
@@ -28,14 +28,6 @@ def with_inputs(result, data_dir):
     return zip(rows, inputs)
 
 
-def upper(text):
-    return text and "".join(c.upper() if len(c.upper()) == 1 else c for c in text.replace("ᾳ", "ᾼ"))
-
-
-def lower(text):
-    return text and "".join("i" if c == "İ" else c.lower() for c in text)
-
-
 def test_reshape_columns(spark, data_dir):
     started = datetime.now(UTC)
     rows = records(transforms.reshape_columns(spark, data_dir))
@@ -176,22 +168,6 @@ def test_flatten_json_timestamps(spark, data_dir):
     assert_same_rows(transforms.flatten_json_timestamps(spark, data_dir), expected)
 
 
-def is_sanitized_form(new, old):
-    if isinstance(old, list):
-        return isinstance(new, list) and len(new) == len(old) and all(map(is_sanitized_form, new, old))
-    if not (isinstance(old, dict) and isinstance(new, dict)):
-        return new == old
-    renamed = [(re.sub("[^A-Za-z0-9_]", "_", key), value) for key, value in old.items()]
-    kept = {key for key, value in renamed if key in new and is_sanitized_form(new[key], value)}
-    return set(new) == kept == set(dict(renamed))
-
-
-def keys_of(value):
-    if isinstance(value, dict):
-        return set(value).union(*map(keys_of, value.values()))
-    return set().union(*map(keys_of, value)) if isinstance(value, list) else set()
-
-
 def test_sanitize_json_keys(spark, data_dir):
     for row, machine in with_inputs(transforms.sanitize_json_keys(spark, data_dir), data_dir):
         for name, listed in (("tags", "tag_keys"), ("details", "detail_keys")):
@@ -202,14 +178,6 @@ def test_sanitize_json_keys(spark, data_dir):
                 assert row[listed] == ",".join(sorted(keys_of(decode(row[name]))))
 
 
-def without_nul(value):
-    if isinstance(value, dict):
-        return {key: without_nul(inner) for key, inner in value.items()}
-    if isinstance(value, list):
-        return list(map(without_nul, value))
-    return value.replace("\0", "") if isinstance(value, str) else value
-
-
 def test_strip_nul(spark, data_dir):
     for row, machine in with_inputs(transforms.strip_nul(spark, data_dir), data_dir):
         tags = without_nul(decode(machine["tags"]))

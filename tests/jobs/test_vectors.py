@@ -8,27 +8,10 @@ from instep.jobs import vectors
 from instep.jobs.datasets import POSTS, Landed
 from instep.operators.chunking import joined_text
 from instep.operators.models import train_word_model
+from tests.plain import recursive_chunks
 from tests.support import assert_same_rows, landed, records
 
 
-def recursive_chunks(text, size, overlap):
-    """Split by the definition, measuring the window afresh at every step."""
-    separator = next((s for s in ("\n\n", "\n", " ") if s in text), "")
-    chunks, window = [], []
-    for piece in filter(None, text.split(separator) if separator else text):
-        if len(piece) >= size:
-            chunks += [separator.join(window), *recursive_chunks(piece, size, overlap)]
-            window = []
-            continue
-        if len(separator.join([*window, piece])) > size:
-            chunks.append(separator.join(window))
-            while len(separator.join(window)) > overlap or len(separator.join([*window, piece])) > size:
-                del window[0]
-        window.append(piece)
-    trimmed = (chunk.strip(" \t\r\n") for chunk in [*chunks, separator.join(window)])
-    return [chunk for chunk in trimmed if chunk]
-
-
 def test_chunk_recursive(spark, data_dir):
     expected = [
         (document["doc_id"], *chunk)
