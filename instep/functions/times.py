@@ -80,11 +80,13 @@ def parse_timestamp(text: Column) -> Column:
 
 
 def _parse_spelled(text: Column) -> Column:
+    """Bring the parts into one order, fill in the century and the zone, and parse that."""
     reordered = "${year} ${month} ${day} ${time} ${offset}"
-    layouts = map(whole, _SPELLED_LAYOUTS)
-    uniform = F.coalesce(
-        *(F.when(text.rlike(layout), F.regexp_replace(text, layout, reordered)) for layout in layouts)
-    )
+    attempts = [
+        F.when(text.rlike(layout), F.regexp_replace(text, layout, reordered))
+        for layout in map(whole, _SPELLED_LAYOUTS)
+    ]
+    uniform = F.coalesce(*attempts)
     for gap, filler in ((r"\A(?=(?:69|[7-9]\d) )", "19"), (r"\A(?=\d\d )", "20"), (r" \z", " Z")):
         uniform = F.regexp_replace(uniform, gap, filler)
     return F.try_to_timestamp(uniform, F.lit("yyyy MMM d HH:mm[:ss] XX"))

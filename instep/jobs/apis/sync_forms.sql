@@ -21,7 +21,8 @@ forms AS (
            TRY_CAST(regexp_extract(r ->> 'created_at', '^[\d-]{10}T[\d:.]{8,}(Z|[+-][\d:]{5})$')
                     AS TIMESTAMPTZ) AS created_at
     FROM elements WHERE json_type(r, 'id') = 'VARCHAR'
-    QUALIFY row_number() OVER (PARTITION BY account_id, form_id ORDER BY page_no DESC, place DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY account_id, form_id ORDER BY page_no DESC, place DESC) = 1
 ),
 newest AS (
     SELECT form_id, response_id, submitted_at FROM form_responses

@@ -56,7 +56,8 @@ def publish_messages(
 def read_messages(spark: SparkSession, data_dir: str, spec: TableSpec = VOLUMES) -> DataFrame:
     """Read one table's topic from its oldest offset, and decode it with the declared schema."""
     records = inserts(Landed(spark, data_dir).rows(MESSAGES))
-    table = read_topic(records.selectExpr("table_name topic", "seq `offset`", "payload value"), spec)
+    messages = records.select("table_name", "seq", "payload").toDF("topic", "offset", "value")
+    table = read_topic(messages, spec)
     return report(table.rows.withColumnRenamed("_offset", "seq"), "seq", "_readable", *spec.names)
 
 

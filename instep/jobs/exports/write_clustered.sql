@@ -1,6 +1,7 @@
 -- The partitions that the rules give each table, and the table's default sort key.
 SELECT table_name,
-       CASE WHEN table_name GLOB 'cloud_volume*' THEN strftime(sync_time AT TIME ZONE 'UTC', '%Y%m%d')
+       CASE WHEN table_name GLOB 'cloud_volume*'
+           THEN strftime(sync_time AT TIME ZONE 'UTC', '%Y%m%d')
             WHEN table_name GLOB 'dns_*' OR is_incremental THEN 'all'
             ELSE strftime(sync_time AT TIME ZONE 'UTC', '%Y%m') END AS partition_key,
        array_to_string([c.name FOR c IN column_specs

@@ -17,7 +17,8 @@ compared AS (
     SELECT source_name, sync_time, arn,
            CASE WHEN o.seq IS NULL THEN 'added' WHEN n.seq IS NULL THEN 'removed'
                 ELSE 'changed' END AS change,
-           concat_ws(',', if(o.instance_type IS DISTINCT FROM n.instance_type, 'instance_type', NULL),
+           concat_ws(',',
+               if(o.instance_type IS DISTINCT FROM n.instance_type, 'instance_type', NULL),
                      if(o.state_name IS DISTINCT FROM n.state_name, 'state_name', NULL),
                      if(o.owner_email IS DISTINCT FROM n.owner_email, 'owner_email', NULL),
                      if(o.tags IS DISTINCT FROM n.tags, 'tags', NULL)) AS differing,

@@ -15,6 +15,7 @@ unassigned AS (
            if(json_type(doc, 'region') = 'VARCHAR', doc ->> 'region', NULL) AS region,
            if(json_type(doc, 'public_ip') = 'VARCHAR', doc ->> 'public_ip', NULL) AS public_ip
     FROM newest
-    WHERE table_name = 'cloud_addresses' AND json_type(doc, 'instance_id') IS DISTINCT FROM 'VARCHAR'
+    WHERE table_name = 'cloud_addresses'
+        AND json_type(doc, 'instance_id') IS DISTINCT FROM 'VARCHAR'
 )
 FROM unassigned WHERE public_ip NOT IN (FROM in_gateways)

@@ -7,5 +7,6 @@ chunks AS (
     FROM (SELECT *, unnest(range(0, length(body_text), 900)) AS start FROM newest)
 )
 SELECT post_id, (start // 900)::INTEGER AS chunk_id, seq, chunk_text,
-       [('0x' || substr(digest, 2 * n + 1, 2))::INTEGER / 256 FOR n IN range(8)]::FLOAT[] AS embedding
+       [('0x' || substr(digest, 2 * n + 1, 2))::INTEGER / 256 FOR n IN range(8)]::FLOAT[]
+           AS embedding
 FROM chunks

@@ -9,7 +9,8 @@ winners AS (
     FROM sync_messages m JOIN sync_runs r USING (run_id) JOIN table_specs USING (table_name)
     WHERE kind = 'insert' AND row_id IS NOT NULL AND json_type(doc) = 'OBJECT'
       AND starts_with(table_name, 'cloud_') AND NOT ends_with(table_name, '_grants')
-    QUALIFY row_number() OVER (PARTITION BY table_name, row_id ORDER BY sync_time DESC, seq DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY table_name, row_id ORDER BY sync_time DESC, seq DESC) = 1
 )
 SELECT table_name, row_id, parent_id, seq, source_name, sync_time,
        if(json_type(doc, 'account_id') = 'VARCHAR', doc ->> 'account_id', NULL) AS account_id

@@ -1,6 +1,7 @@
 -- Five columns in the forms that a sink with only plain types can hold.
 SELECT seq,
-       (net_bytes::HUGEINT + if(net_bytes < 0, 18446744073709551616, 0))::DECIMAL(20, 0) AS net_bytes,
+       (net_bytes::HUGEINT + if(net_bytes < 0, 18446744073709551616, 0))::DECIMAL(20, 0)
+           AS net_bytes,
        if(placement IS NULL, NULL, to_json(placement)::VARCHAR) AS placement,
        to_base64(user_data) AS user_data,
        unhex(replace(nullif(regexp_extract(

@@ -5,7 +5,8 @@ WITH sent AS (
 ),
 cells AS (
     SELECT seq, run_id, table_name, c.*, nullif(json_extract(doc, c.name)::VARCHAR, 'null') AS found
-    FROM sent JOIN (SELECT table_name, unnest(column_specs) AS c FROM table_specs) USING (table_name)
+    FROM sent JOIN (SELECT table_name, unnest(column_specs) AS c FROM table_specs)
+        USING (table_name)
 ),
 checked AS (
     SELECT run_id, table_name, 'unique' AS rule, name AS column_names, [found] AS parts

@@ -46,7 +46,7 @@ def upsert_by_row_id(
 
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give keyless rows a `random_id` that tells copies apart and a `content_id` that they share."""
+    """Give keyless rows a `random_id` that tells copies apart and a `content_id` they share."""
     responses = Landed(spark, data_dir).table(RESPONSES).declare(key=[])
     shown = ["form_id", "response_id", "visible_at"]
     hashed = with_content_id(responses, "content_id").select(*shown, "content_id")

@@ -86,8 +86,9 @@ class NameProfile:
 
 def conform_types(table: Table, profile: TypeProfile) -> Table:
     """Convert every column that the sink cannot hold as it is."""
-    values = [_store(column(c.name), c.data_type, profile).alias(c.name) for c in table.spec.columns]
-    return Table(profile.stored_spec(table.spec), table.rows.select(values))
+    spec = table.spec
+    values = [_store(column(c.name), c.data_type, profile).alias(c.name) for c in spec.columns]
+    return Table(profile.stored_spec(spec), table.rows.select(values))
 
 
 def restore_types(rows: DataFrame, spec: TableSpec, profile: TypeProfile) -> Table:

@@ -68,7 +68,8 @@ class VectorIndex:
     def vector_spec(self, spec: TableSpec) -> TableSpec:
         """Describe `<name>_vectors`, which has one row per chunk."""
         carried = [spec.without_constraints()[name] for name in self._carried(spec)]
-        return TableSpec(f"{spec.name}_vectors", [*carried, *CHUNK_COLUMNS], [*spec.key, "chunk_id"])
+        key = [*spec.key, "chunk_id"]
+        return TableSpec(f"{spec.name}_vectors", [*carried, *CHUNK_COLUMNS], key)
 
     def embed(self, table: Table) -> Table:
         """Build the vector table of a table that has one row per key."""

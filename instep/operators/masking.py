@@ -77,7 +77,8 @@ def obfuscate_sensitive_records(
     All tables are handled in one pass, before any is decoded or stored.
     """
     edits = {spec.name: _payload_edits(spec, mask) for spec in specs if spec.sensitive}
-    return records.withColumn("payload", edit_paths_by(F.col("table_name"), F.col("payload"), edits))
+    masked = edit_paths_by(F.col("table_name"), F.col("payload"), edits)
+    return records.withColumn("payload", masked)
 
 
 def _payload_edits(spec: TableSpec, mask: Mask) -> list[Edit]:

@@ -38,7 +38,8 @@ def plan_migration(stored: TableSpec | None, new: TableSpec) -> Migration:
         return Migration(Action.CREATE, new)
     if hazards := tuple(_hazards(stored, new)):
         return Migration(Action.RECREATE, new, hazards)
-    left_over = [replace(c, unique=False, retired=True) for c in stored.columns if c.name not in new]
+    removed = [column for column in stored.columns if column.name not in new]
+    left_over = [replace(column, unique=False, retired=True) for column in removed]
     migrated = replace(new, columns=[*new.columns, *left_over])
     is_altered = (
         set(new.names) != {c.name for c in stored.columns if not c.retired}

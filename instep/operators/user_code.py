@@ -64,7 +64,7 @@ def expand_children(
     """Build a child table from a parent column that lists structs, without leaving the JVM."""
     handed_down = _handed_down(parents, inherit)
     spec = _child_spec(child, parents, handed_down)
-    rows = parents.rows.select(*map(column, handed_down), F.explode(column(elements)).alias("_child"))
+    rows = parents.rows.withColumn("_child", F.explode(column(elements)))
     own = [F.col("_child")[c.name].cast(c.spark_type) for c in child.columns]
     return Table(spec, rows.select(*map(column, handed_down), *own).toDF(*spec.names))
 
@@ -95,5 +95,7 @@ def _handed_down(parents: Table, inherit: Sequence[str]) -> dict[str, ColumnSpec
     return columns
 
 
-def _child_spec(child: TableSpec, parents: Table, handed_down: Mapping[str, ColumnSpec]) -> TableSpec:
+def _child_spec(
+    child: TableSpec, parents: Table, handed_down: Mapping[str, ColumnSpec]
+) -> TableSpec:
     return replace(child, columns=[*handed_down.values(), *child.columns], parent=parents.name)

@@ -73,7 +73,8 @@ class IdLoader:
         """Find the lowest id of a record at or after each time. Ids need not follow time."""
         records = loaded_records(scan_ids(self.fetch, ids), self.spec).rows
         record_id, record_time = column(self.spec.names[0]), column(self.time_column)
-        return list(records.agg(*(F.min(F.when(record_time >= t, record_id)) for t in times)).first())
+        firsts = (F.min(F.when(record_time >= time, record_id)) for time in times)
+        return list(records.agg(*firsts).first())
 
     def _load_range(self, ids: IdRange, run: Run, steps: Sequence[Step]) -> None:
         answers = checkpoint(scan_ids(self.fetch, ids))

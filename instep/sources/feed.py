@@ -175,12 +175,13 @@ class MessageFeed:
         shares, rejected = route(records, F.when(F.isnull(REASON), table_name), names)
 
         spark = self.messages.sparkSession
+        screened_ids = [ROW_ID] if self.needs_row_id else []
         return Extract(
             tables=concurrently(spark, lambda spec: self._decode(shares[spec.name], spec), wanted),
             completed=completed_tables(self.runs).where(is_wanted),
             reports=[self._quarantine(rejected)],
             figures=run_figures(self.messages, self.runs).where(is_wanted),
-            never_null=frozenset([SOURCE_NAME, SYNC_TIME, *([ROW_ID] if self.needs_row_id else [])]),
+            never_null=frozenset([SOURCE_NAME, SYNC_TIME, *screened_ids]),
             is_staged=True,
         )
 
@@ -189,8 +190,8 @@ class MessageFeed:
         if self.declared is not None and not self.needs_object:
             columns.append(ColumnSpec(UNREADABLE))
             sensitive += [UNREADABLE] if sensitive else []
-        key = spec.key or [ROW_ID]
-        return replace(spec, columns=columns, key=key, version=[SYNC_TIME, SEQ], sensitive=sensitive)
+        key, version = spec.key or [ROW_ID], [SYNC_TIME, SEQ]
+        return replace(spec, columns=columns, key=key, version=version, sensitive=sensitive)
 
     def _decode(self, records: DataFrame, spec: TableSpec) -> Table:
         lineage = [RECORD_FIELDS[column.name] for column in _LINEAGE]

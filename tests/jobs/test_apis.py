@@ -66,7 +66,7 @@ def test_bad_lists_and_records_are_reported(spark, built_dir, warehouse):
 
 
 def sheet_cells(data_dir):
-    """Yield each readable record's id, each of its sheet's fields, the field's type and the cell."""
+    """Yield a readable record's id, each of its sheet's fields, that one's type and the cell."""
     for record in {r["record_id"]: r for r in landed(data_dir, "sheet_records")}.values():
         cells = decode(record["cells"])
         for field in landed(data_dir, "sheet_fields"):

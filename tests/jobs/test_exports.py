@@ -88,10 +88,8 @@ def test_load_graph_vertices(spark, data_dir, warehouse):
     rows = records(exports.load_graph_vertices(spark, data_dir, warehouse.folder.uri))
 
     assert len(rows) == len(expected)
-    assert expected == {
-        row["seq"]: [row["label"], row["vertex_key"], decode(row["properties"]), row["property_count"]]
-        for row in rows
-    }
+    for label, seq, key, properties, count in (row.values() for row in rows):
+        assert [label, key, decode(properties), count] == expected[seq]
     assert_same_rows(warehouse.read("vertices_quarantine").select("seq"), incomplete)
 
 

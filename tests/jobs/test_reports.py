@@ -16,7 +16,8 @@ def test_resource_view(spark, data_dir):
     }
     expected = {}
     for m in newest(readable_inserts(data_dir), ["table_name", "row_id"], "seq"):
-        names, record, run = declared.get(m["table_name"], set()), m["record"], runs.get(m["run_id"])
+        names = declared.get(m["table_name"], set())
+        record, run = m["record"], runs.get(m["run_id"])
         if m["row_id"] is not None and {"account_id", "arn"} <= names:
             tags = record.get("tags") if "tags" in names else {}
             expected[m["table_name"], m["row_id"]] = {
@@ -72,4 +73,5 @@ def test_table_duration_percentiles(spark, data_dir):
         assert (row["observations"], row["max_ms"]) == (len(values), values[-1])
         for percent in (50, 95, 99):
             first = max(floor((percent - 1) * len(values) / 100), 1)
-            assert row[f"p{percent}_ms"] in values[first - 1 : ceil((percent + 1) * len(values) / 100)]
+            last = ceil((percent + 1) * len(values) / 100)
+            assert row[f"p{percent}_ms"] in values[first - 1 : last]

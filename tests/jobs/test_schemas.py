@@ -102,7 +102,7 @@ def test_conform_names(spark, data_dir):
 
     expected = []
     for table in landed(data_dir, "table_catalog"):
-        fitted = {name: (cut(name), cut(name.lstrip("_")), upper(name)) for name in columns_of(table)}
+        fitted = {c: (cut(c), cut(c.lstrip("_")), upper(c)) for c in columns_of(table)}
         uses = Counter(form for forms in fitted.values() for form in enumerate(forms))
         identity = table["connector"], table["release_no"], table["table_name"]
         for name, forms in fitted.items():

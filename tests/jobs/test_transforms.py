@@ -136,7 +136,7 @@ def test_flatten_json(spark, data_dir, warehouse):
 
 
 def parse_boot_time(text):
-    """Try each layout's shape, then let `strptime` judge the values."""
+    """Try each layout's shape, then let `strptime` check the values."""
     clock, zone = r"\d\d:\d\d:\d\d", "[A-Z]{3,5}"
     layouts = {
         rf"\d{{4}}-\d\d-\d\dT{clock}(Z|[+-]\d\d:\d\d)": "%Y-%m-%dT%H:%M:%S%z",

@@ -27,7 +27,8 @@ def test_trained_vectors_cover_all_chunks_and_have_unit_length(spark, data_dir):
     matrix = np.array([row["embedding"] for row in records(result)])
     assert matrix.shape[1] == 1536
     assert np.allclose(np.linalg.norm(matrix, axis=1), 1, atol=1e-5)
-    assert_same_rows(result.drop("embedding"), vectors.embed_posts(spark, data_dir).drop("embedding"))
+    all_chunks = vectors.embed_posts(spark, data_dir)
+    assert_same_rows(result.drop("embedding"), all_chunks.drop("embedding"))
 
 
 def test_a_passage_finds_its_post_among_posts_held_out_from_training(spark):

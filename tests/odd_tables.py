@@ -47,7 +47,8 @@ TAGS = [
     '{"\\u006fwner":null,"env":7,"deploy":{"example/last-applied":1}}',
     '{"owner":1e2}',
     '{"a-b":1,"a_b":1,"a b":1,"🙂":[{"x.y":{"":"{\\"p-q\\":1}"}}]}',
-    '{"note":"a\\u0000b\\\\u0000c\\\\\\u0000","no\\u0000te":["\\u0000"],"big":1234567890123456789012}',
+    '{"note":"a\\u0000b\\\\u0000c\\\\\\u0000","no\\u0000te":["\\u0000"],'
+    '"big":1234567890123456789012}',
 ]
 BOOT_TIMES = [
     "2024-01-05T15:04:05Z",
@@ -223,7 +224,7 @@ def messages():
     nothing = (None, None, None, None)
     rows += [(s, utc(2024, 3, 1), 5, "delete", n, *nothing, g, None) for s, n, g in deletes]
     errors = [(9100, 5, "cloud_volumes"), (9110, 6, "cloud_queues"), (9120, 3, "cloud_queues")]
-    rows += [(s, utc(2024, 3, 1), run, "error", n, *nothing, None, "denied") for s, run, n in errors]
+    rows += [(s, utc(2024, 3, 1), r, "error", n, *nothing, None, "denied") for s, r, n in errors]
     return rows + rows[::17]
 
 
@@ -405,8 +406,9 @@ def sheet_fields():
         ("Seen", "dateTime", None, None, None, None, None, None, "Europe/Berlin"),
         ("Made", "formula", "dateTime", None, None, None, "M/D/YYYY", "h:mma", "Mars/Olympus"),
     ]
-    rows = [(f"f{n}", "appX", "My Base", "s1", "unitList", *field) for n, field in enumerate(fields)]
-    return [*rows, ("g1", "appX", "My Base", "s2", "Empty", *fields[0])]
+    base = ("appX", "My Base")
+    rows = [(f"f{n}", *base, "s1", "unitList", *field) for n, field in enumerate(fields)]
+    return [*rows, ("g1", *base, "s2", "Empty", *fields[0])]
 
 
 def sheet_records():

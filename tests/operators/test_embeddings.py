@@ -28,8 +28,9 @@ def test_fixed_chunks_overlap_and_keep_short_tails(spark):
 @given(st.lists(st.text("ab \n\t🙂", max_size=80), min_size=50), st.integers(2, 12), st.data())
 def test_recursive_chunks_follow_their_definition(texts, size, data):
     overlap = data.draw(st.integers(0, size - 1))
+    chunker = RecursiveChunks(size, overlap)
     for text in texts:
-        assert RecursiveChunks(size, overlap).split_text(text) == recursive_chunks(text, size, overlap)
+        assert chunker.split_text(text) == recursive_chunks(text, size, overlap)
 
 
 @pytest.mark.parametrize("chunker", [FixedChunks, RecursiveChunks])
@@ -39,7 +40,8 @@ def test_the_overlap_must_be_below_the_size(chunker):
 
 
 def test_unknown_columns_are_refused(spark):
-    for index in VectorIndex(["nope"], digest_model()), VectorIndex(["text"], digest_model(), ["nope"]):
+    model = digest_model()
+    for index in (VectorIndex(["nope"], model), VectorIndex(["text"], model, ["nope"])):
         with pytest.raises(ValueError, match="no column nope"):
             index.embed(posts(spark))
 

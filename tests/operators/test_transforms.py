@@ -109,7 +109,8 @@ def test_rows_are_dropped_by_their_text_form(spark, data_type, value, text):
 def test_stamps_go_in_front_and_existing_ones_stay_unless_overwritten(sample):
     stamped, other = stamp(sample, RUN), Run("other")
 
-    assert stamped.rows.columns == stamped.spec.names == [SYNC_TIME, SOURCE_NAME, *sample.spec.names]
+    assert stamped.rows.columns == stamped.spec.names
+    assert stamped.spec.names == [SYNC_TIME, SOURCE_NAME, *sample.spec.names]
     assert only(stamp(stamped, other), SYNC_TIME) == RUN.sync_time
     assert only(stamp(stamped, other, overwrite=True), SOURCE_NAME) == "other"
 

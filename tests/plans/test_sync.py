@@ -123,7 +123,7 @@ def test_a_load_by_id_resumes_after_a_stop_between_write_and_cursor(spark, wareh
     assert_same_rows(warehouse.read("items").select("id"), zip(range(1, 11)))
 
 
-def test_a_load_by_time_resumes_after_a_stop_between_write_and_cursor(spark, warehouse, monkeypatch):
+def test_a_load_by_time_survives_a_stop_between_write_and_cursor(spark, warehouse, monkeypatch):
     def load(*rows):
         types = {"form": "utf8", "id": "int32", "at": "timestamp"}
         load_since_cursors(table(spark, types, rows, key=["id"]), warehouse, "form", "at")

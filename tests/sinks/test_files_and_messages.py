@@ -20,7 +20,7 @@ from instep.sources.topics import read_csv_topic, read_topic
 from tests.sinks.all_types import all_types
 from tests.support import assert_same_rows, physical_plan, records, table
 
-AWKWARD_TEXT = st.none() | st.text(' ,;"\\\r\n\t\0#N﻿é', max_size=5)
+AWKWARD_TEXT = st.none() | st.text(' ,;"\\\r\n\t\0#N\ufeffé', max_size=5)
 TIMES = [utc(2021, 3, 5, 4, 1), utc(2021, 3, 5, 5), utc(2022, 1, 1)]
 
 
@@ -108,7 +108,7 @@ def test_bad_layouts_are_refused(spark, template, complaint):
         FileLake(spark, "nowhere", template, max_rows=None)
 
 
-def test_a_load_that_stopped_while_moving_files_is_finished_not_doubled(spark, tmp_path, monkeypatch):
+def test_a_half_moved_load_is_finished_and_not_doubled(spark, tmp_path, monkeypatch):
     rows = table(spark, {"name": "utf8"}, zip(["a", "../b", "_c d", "a"]))
     move = Folder.move
 
@@ -132,7 +132,12 @@ def test_a_load_that_stopped_while_moving_files_is_finished_not_doubled(spark, t
 
 @pytest.mark.parametrize(
     ("grain", "period", "count"),
-    [("hour", "2021-03-05-04", 1), ("day", "2021-03-05", 2), ("month", "2022-01", 1), ("year", "2021", 2)],
+    [
+        ("hour", "2021-03-05-04", 1),
+        ("day", "2021-03-05", 2),
+        ("month", "2022-01", 1),
+        ("year", "2021", 2),
+    ],
 )
 def test_a_time_partition_is_read_without_the_others(spark, tmp_path, grain, period, count):
     rows = timed(spark)

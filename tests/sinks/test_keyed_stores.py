@@ -233,8 +233,8 @@ def test_the_postgresql_statements_run_on_a_compatible_engine():
     spec = TableSpec("t", [ColumnSpec("k"), ColumnSpec("v", "int64")], key=["k"], version=["v"])
     with duckdb.connect() as engine:
         engine.execute(POSTGRESQL.create_table(spec))
-        engine.execute("CREATE TABLE one AS FROM (VALUES ('a', 2), ('b', 2)) AS given(k, v)")
-        engine.execute("CREATE TABLE two AS FROM (VALUES ('a', 1), ('b', 3), ('c', 0)) AS given(k, v)")
+        engine.execute("CREATE TABLE one AS FROM (VALUES ('a', 2), ('b', 2)) AS x(k, v)")
+        engine.execute("CREATE TABLE two AS FROM (VALUES ('a', 1), ('b', 3), ('c', 0)) AS x(k, v)")
         engine.execute(POSTGRESQL.insert_from(spec, "one"))
         priced = spec.with_only([*spec.columns, ColumnSpec("price", "decimal(9,2)")])
         engine.execute(*POSTGRESQL.alter_table(spec, priced, None))

@@ -40,10 +40,9 @@ def test_ids_are_retried_a_bounded_number_of_times(spark):
 
     answers = scan_ids(live_fetch(spark, request, IMPATIENT), IdRange(1, 6, skip=[6]))
 
-    assert_same_rows(
-        answers.select("id", "outcome", "attempt"),
-        [(1, "loaded", 1), (2, "loaded", 2), (3, "missing", 1), (4, "gave_up", 3), (5, "failed", 1)],
-    )
+    loaded = [(1, "loaded", 1), (2, "loaded", 2)]
+    others = [(3, "missing", 1), (4, "gave_up", 3), (5, "failed", 1)]
+    assert_same_rows(answers.select("id", "outcome", "attempt"), loaded + others)
 
 
 def shop_api(spark, run, shops, broken=None):

@@ -28,7 +28,11 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
 
 
 def table(
-    spark: SparkSession, types: dict[str, str], rows: Iterable[Sequence], name: str = "t", **declared
+    spark: SparkSession,
+    types: dict[str, str],
+    rows: Iterable[Sequence],
+    name: str = "t",
+    **declared: Any,
 ) -> Table:
     spec = TableSpec(name, [ColumnSpec(*column) for column in types.items()], **declared)
     return Table(spec, frame(spark, spec.ddl, rows))
