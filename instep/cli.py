@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from instep import jobs
 from instep.formats import Csv, JsonLines, Parquet
 from instep.jobs.datasets import MESSAGES, RUNS, Landed
-from instep.model import CLIENT_ID
 from instep.plans.destination import Destination, WriteMode
 from instep.plans.selection import Selection
 from instep.plans.steps import Step, steps_from_settings
@@ -23,7 +22,7 @@ from instep.sinks.database import Database
 from instep.sinks.files import FileLake
 from instep.sinks.warehouse import Warehouse
 from instep.sources.feed import MessageFeed
-from instep.sources.source import Shard, ShardedSource, Source
+from instep.sources.shards import Shard, ShardedSource
 
 FILE_FORMATS = {
     file_format.extension: file_format
@@ -47,7 +46,7 @@ def _sync(options: argparse.Namespace) -> None:
     spark = build_session()
     source, destination = _source(spark, options), _destination(spark, options)
     if options.shard:
-        source = ShardedSource(source, options.shard, CLIENT_ID)
+        source = ShardedSource(source, options.shard)
     print(*sync(spark, [source], [destination], _selection(options)), sep="\n")
 
 
@@ -80,7 +79,7 @@ def _run(options: argparse.Namespace) -> None:
         result.show()
 
 
-def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
+def _source(spark: SparkSession, options: argparse.Namespace) -> MessageFeed:
     data = Landed(spark, options.source)
     return MessageFeed(data.rows(MESSAGES), data.rows(RUNS), data.declared_tables())
 

@@ -10,13 +10,14 @@ from instep.functions.times import utc
 from instep.jobs.apis import endpoints
 from instep.jobs.datasets import PAGES, RESPONSES, Landed, numbered, open_warehouse, report
 from instep.model import PARENT_ID, ROW_ID
+from instep.operators.children import link_children
 from instep.operators.lineage import Run, stamp, with_content_id
 from instep.operators.merge import latest_rows
 from instep.plans.destination import Destination, WriteMode
 from instep.plans.incremental import load_since_cursors
 from instep.plans.sync import sync
 from instep.sinks.warehouse import Warehouse
-from instep.sources.list_api import Endpoint, ListApi, link_children, recorded_pages
+from instep.sources.list_api import Endpoint, ListApi, recorded_pages
 from instep.sources.pages import list_outcomes, walk_lists
 
 # When the runs of the incremental response load take place; the last sees everything.

@@ -8,15 +8,22 @@ from instep.jobs.exports.documents import (
     store_nested_documents,
 )
 from instep.jobs.exports.files import (
+    expire_partitions,
     export_csv,
     export_json_lines,
     export_parquet_lake,
     write_clustered,
     write_time_partitioned,
 )
-from instep.jobs.exports.messages import pack_delivery_batches, publish_messages, read_messages
+from instep.jobs.exports.messages import (
+    pack_delivery_batches,
+    publish_csv_messages,
+    publish_messages,
+    read_messages,
+)
 
 __all__ = [
+    "expire_partitions",
     "export_csv",
     "export_json_lines",
     "export_parquet_lake",
@@ -25,6 +32,7 @@ __all__ = [
     "load_database",
     "load_graph_vertices",
     "pack_delivery_batches",
+    "publish_csv_messages",
     "publish_messages",
     "read_messages",
     "store_nested_documents",

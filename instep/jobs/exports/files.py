@@ -1,6 +1,7 @@
 """Exports to files. Each job reads back what it wrote."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from instep.formats import Csv, JsonLines
 from instep.frames import union_all
 from instep.jobs.datasets import INSTANCES, MESSAGES, RUNS, Landed, output_folder, two_loads
+from instep.jobs.upkeep.deletes import EXPIRY_TIME, TIME_TO_LIVE
 from instep.model import SEQ, TableSpec
 from instep.operators.conform import conform_types
 from instep.plans.destination import Destination, WriteMode
@@ -20,6 +22,7 @@ from instep.sinks.layout import (
     PartitionRule,
     SortRule,
     append_by_time,
+    partition_expired,
     read_partitions,
 )
 from instep.sinks.store import AppendOnlyStore
@@ -131,6 +134,29 @@ def write_time_partitioned(
     )
 
 
+def expire_partitions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    time_to_live: timedelta = TIME_TO_LIVE,
+    now: datetime = EXPIRY_TIME,
+) -> DataFrame:
+    """Store machines in daily partitions, and tell which ones have `expired` as a whole.
+
+    Such a folder can be dropped without reading or rewriting any other.
+    """
+    folder = output_folder(spark, output_dir)
+    machines = Landed(spark, data_dir).stamped_instances()
+    append_by_time(machines, folder, "day")
+
+    expired = partition_expired(machines.name, "day", time_to_live, now)
+    return (
+        read_partitions(spark, folder, machines.spec)
+        .groupBy(F.col(PARTITION).alias("partition_name"), expired.alias("expired"))
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
 def _append_feed(data: Landed, store: AppendOnlyStore, root: str) -> list[TableSpec]:
     """Append all readable inserts to a store, and quarantine the others in `<root>/log`."""
     messages, runs = data.rows(MESSAGES), data.rows(RUNS)

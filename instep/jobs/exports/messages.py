@@ -5,16 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from instep.formats import Csv
 from instep.functions import json_values
-from instep.jobs.datasets import MESSAGES, RUNS, Landed, columns, output_folder, report
+from instep.jobs.datasets import MESSAGES, POSTS, RUNS, Landed, columns, output_folder, report
 from instep.model import SYNC_TIME, Table, TableSpec
 from instep.operators.quarantine import split_rejects
 from instep.session import together
 from instep.sinks.delivery import DeliveryLimits, pack_batches, write_batches
-from instep.sinks.messages import record_messages, write_outbox
+from instep.sinks.messages import record_messages, table_messages, write_outbox
 from instep.sinks.warehouse import Warehouse
 from instep.sources.feed import defects, inserts, with_stamps
-from instep.sources.topics import read_topic
+from instep.sources.topics import read_csv_topic, read_topic
 
 DELIVERY_LIMITS = DeliveryLimits()
 
@@ -61,6 +62,16 @@ def read_messages(spark: SparkSession, data_dir: str, spec: TableSpec = VOLUMES)
     return report(table.rows.withColumnRenamed("_offset", "seq"), "seq", "_readable", *spec.names)
 
 
+def publish_csv_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish every post as one CSV message, and return what a consumer of the topic decodes."""
+    posts, csv = Landed(spark, data_dir).table(POSTS), Csv()
+    messages = table_messages(posts, csv, keep=["seq"]).withColumnRenamed("seq", "offset")
+    outbox = write_outbox(messages, output_folder(spark, output_dir))
+    return read_csv_topic(outbox, POSTS, csv).select(*POSTS.names).rows
+
+
 def pack_delivery_batches(
     spark: SparkSession,
     data_dir: str,

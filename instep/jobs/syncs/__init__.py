@@ -10,6 +10,7 @@ from instep.jobs.syncs.instances import (
 from instep.jobs.syncs.inventory import (
     sync_append_with_dependents,
     sync_inventory,
+    sync_masked_users,
     sync_renamed_tables,
     sync_summary,
     sync_with_record_deletes,
@@ -20,6 +21,7 @@ __all__ = [
     "sync_fan_out",
     "sync_instances_transformed",
     "sync_inventory",
+    "sync_masked_users",
     "sync_renamed_tables",
     "sync_restart_after_failure",
     "sync_sharded",

@@ -23,7 +23,8 @@ from instep.plans.steps import Step
 from instep.plans.sync import sync
 from instep.sinks.warehouse import Warehouse
 from instep.sources.feed import completed_runs
-from instep.sources.source import Shard, ShardedSource, TableSource
+from instep.sources.shards import Shard, ShardedSource
+from instep.sources.source import TableSource
 
 CLEANING_STEPS = (
     Step(obfuscate_columns, ["owner_email"]),
@@ -108,7 +109,7 @@ def sync_sharded(
     ]
     extracts = _extracts(data).with_columns(run_stamps).declare(version=["sync_time", "seq"])
     whole = _identified_source(extracts, data.rows(RUNS))
-    sources = [ShardedSource(whole, s, "account_id", timedelta(seconds=s.number)) for s in shards]
+    sources = [ShardedSource(whole, shard, timedelta(seconds=shard.number)) for shard in shards]
     sync(spark, sources, [Destination(warehouse)])
 
     shard_stamps = [f"{SOURCE_NAME} AS shard_source", f"{SYNC_TIME} AS shard_time"]
@@ -164,4 +165,4 @@ def _extracts(data: Landed) -> Table:
 
 def _identified_source(extracts: Table, runs: DataFrame) -> TableSource:
     identified = extracts.with_rows(extracts.rows.dropna(subset=_IDENTITY))
-    return TableSource([identified], completed_runs(runs), never_null=_IDENTITY)
+    return TableSource([identified], completed_runs(runs), _IDENTITY, client_column="account_id")

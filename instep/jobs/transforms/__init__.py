@@ -9,6 +9,7 @@ from instep.jobs.transforms.columns import (
 )
 from instep.jobs.transforms.documents import (
     change_case_json_paths,
+    expand_containers,
     flatten_json,
     flatten_json_timestamps,
     mask_json_paths,
@@ -28,6 +29,7 @@ __all__ = [
     "change_case_json_paths",
     "conform_types",
     "drop_rows",
+    "expand_containers",
     "flatten_json",
     "flatten_json_timestamps",
     "mask_columns",

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from instep.functions import json_text, json_values
 from instep.jobs.datasets import INSTANCES, MESSAGES, Landed, open_warehouse
-from instep.model import ColumnSpec, Table
+from instep.model import ColumnSpec, Table, TableSpec
 from instep.operators import casing, cleaning, flatten, masking
+from instep.operators.children import expand_children
 from instep.operators.columns import remove_columns
+from instep.operators.merge import latest_rows
 from instep.operators.records import project
 from instep.sources.feed import inserts
 
@@ -24,6 +26,10 @@ DETAIL_TYPES = {
     "monitoring": {"mode": "utf8", "interval": "int64", "alarms": ["utf8"]},
 }
 
+CONTAINERS = TableSpec(
+    "containers", [ColumnSpec("name"), ColumnSpec("first_variable", path="env.0.name")]
+)
+
 
 def mask_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask owners, deployment settings and environment values inside the machines' JSON."""
@@ -74,6 +80,13 @@ def flatten_json_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("seq", "booted_text", "details__booted")
 
 
+def expand_containers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the containers listed in each machine's latest details into rows of a child table."""
+    machines = Landed(spark, data_dir).table(INSTANCES).where("arn IS NOT NULL")
+    parents = latest_rows(machines.select("arn", "seq", "account_id", "details"))
+    return expand_children(parents, CONTAINERS, "details.containers", ["arn", "account_id"]).rows
+
+
 def sanitize_json_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make every JSON key safe for SQL engines, and list the keys that each document then has."""
     return cleaning.sanitize_json_keys(_documents(spark, data_dir)).rows.select(

@@ -13,6 +13,7 @@ from instep.functions.times import MAX_UNIX_SECONDS, MIN_UNIX_SECONDS, utc
 from instep.jobs.datasets import POST_FETCHES, POSTS, RESPONSES, Landed, columns
 from instep.model import TableSpec
 from instep.operators import user_code
+from instep.operators.children import resolve_table
 from instep.operators.merge import latest_rows
 
 ANSWERS = TableSpec(
@@ -81,7 +82,7 @@ def resolve_child_rows(
     inherited = [*RESPONSES.key, "submitted_at"]
     responses = Landed(spark, data_dir).table(RESPONSES).select(*inherited, "visible_at", "answers")
     parents = latest_rows(responses)
-    children = user_code.resolve_table(parents, child, function, ["answers"], inherited)
+    children = resolve_table(parents, child, function, ["answers"], inherited)
     position, *values = child.names
     return children.select(*RESPONSES.key, position, "submitted_at", *values).rows
 

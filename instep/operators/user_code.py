@@ -1,22 +1,15 @@
-"""Running user functions on executors: per value, per parent row or per batch."""
+"""Running user functions on executors, per value or per batch."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import replace
-from itertools import islice
+from collections.abc import Callable, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-from pyspark.sql.types import StructType
 
 from instep.datatypes import declared_type
 from instep.frames import column
 from instep.functions.batched import map_values
-from instep.model import PARENT_ID, ROW_ID, ColumnSpec, Table, TableSpec
-
-# However many children one parent has, they leave Python in batches of at most this many.
-CHILD_BATCH_ROWS = 10_000
+from instep.model import ColumnSpec, Table
 
 
 def resolve_column(
@@ -28,47 +21,6 @@ def resolve_column(
     return table.with_column(spec, map_values(function, spec.spark_type, *map(column, inputs)))
 
 
-def resolve_table(
-    parents: Table,
-    child: TableSpec,
-    function: Callable[..., Iterable[Mapping[str, Any]]],
-    inputs: Sequence[str],
-    inherit: Sequence[str] = (),
-) -> Table:
-    """Build a child table from the rows that `function` yields for each parent's `inputs`.
-
-    Children get the parent's `inherit` columns in front, and its row id as their parent id.
-    """
-    parents.spec.require(*inputs)
-    handed_down = _handed_down(parents, inherit)
-    own_type = pa.struct(to_arrow_schema(StructType.fromDDL(child.ddl)))
-    spec = _child_spec(child, parents, handed_down)
-    names, width = spec.names, len(handed_down)
-
-    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            arguments = zip(*(values.to_pylist() for values in batch.columns[width:]))
-            children = ((n, row) for n, args in enumerate(arguments) for row in function(*args))
-            while ready := list(islice(children, CHILD_BATCH_ROWS)):
-                owners, rows = zip(*ready)
-                inherited = [values.take(pa.array(owners)) for values in batch.columns[:width]]
-                yield pa.record_batch([*inherited, *pa.array(rows, own_type).flatten()], names)
-
-    sent = [column(name).alias(f"_{n}") for n, name in enumerate([*handed_down, *inputs])]
-    return Table(spec, parents.rows.select(sent).mapInArrow(resolve, spec.ddl))
-
-
-def expand_children(
-    parents: Table, child: TableSpec, elements: str, inherit: Sequence[str] = ()
-) -> Table:
-    """Build a child table from a parent column that lists structs, without leaving the JVM."""
-    handed_down = _handed_down(parents, inherit)
-    spec = _child_spec(child, parents, handed_down)
-    rows = parents.rows.withColumn("_child", F.explode(column(elements)))
-    own = [F.col("_child")[c.name].cast(c.spark_type) for c in child.columns]
-    return Table(spec, rows.select(*map(column, handed_down), *own).toDF(*spec.names))
-
-
 def transform_batches(table: Table, function: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Table:
     """Map Arrow batches to new ones, which may have other rows and columns.
 
@@ -85,17 +37,3 @@ def transform_batches(table: Table, function: Callable[[pa.RecordBatch], pa.Reco
     ]
     rows = table.rows.mapInArrow(lambda batches: map(function, batches), schema)
     return Table(table.spec.with_only(columns), rows)
-
-
-def _handed_down(parents: Table, inherit: Sequence[str]) -> dict[str, ColumnSpec]:
-    """Map the parent's columns that children receive to their specs in the child."""
-    columns = {name: ColumnSpec(name, parents.spec[name].data_type) for name in inherit}
-    if ROW_ID in parents.spec:
-        columns[ROW_ID] = ColumnSpec(PARENT_ID, "uuid")
-    return columns
-
-
-def _child_spec(
-    child: TableSpec, parents: Table, handed_down: Mapping[str, ColumnSpec]
-) -> TableSpec:
-    return replace(child, columns=[*handed_down.values(), *child.columns], parent=parents.name)

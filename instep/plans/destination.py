@@ -82,9 +82,13 @@ class Destination:
         return self.store.migrate(specs, self.forced_migration)
 
     def required(self, spec: TableSpec) -> list[str]:
-        """List the columns that the write mode relies on, and that may so not be null."""
-        stamps = [SOURCE_NAME, SYNC_TIME] if self.deletes_stale else []
-        return [] if self.appends else list(dict.fromkeys([*spec.key, *stamps]))
+        """List the columns in which the write mode or the store cannot take a null."""
+        names = [] if self.appends else list(spec.key)
+        if self.deletes_stale:
+            names += [SOURCE_NAME, SYNC_TIME]
+        if isinstance(self.store, KeyedStore) and self.store.enforces_not_null:
+            names += [column.name for column in spec.columns if column.not_null]
+        return list(dict.fromkeys(names))
 
     def write(self, table: Table, completed: DataFrame | None = None) -> None:
         """Write a table. `completed` has each source's latest sync of each `table_name`."""

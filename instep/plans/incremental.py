@@ -6,7 +6,7 @@ have stale rows deleted.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from instep.session import concurrently
 from instep.sinks.warehouse import Warehouse
 from instep.sources.id_api import Fetch, IdRange, loaded_records, scan_ids
 
+PROBES_PER_PASS = 256
+
 
 @dataclass(frozen=True)
 class IdLoader:
@@ -31,6 +33,8 @@ class IdLoader:
         spec: the table; its first column is the id.
         first_id: where the first run starts.
         time_column: the column by which a start time is turned into an id.
+        ids_follow_time: whether a start time may be found by probing a few ids. That spares a
+            live API most requests, but can miss a record whose time is ahead of its neighbours'.
     """
 
     fetch: Fetch
@@ -38,6 +42,7 @@ class IdLoader:
     warehouse: Warehouse
     first_id: int = 1
     time_column: str | None = None
+    ids_follow_time: bool = False
 
     def cursor(self, source_name: str) -> int:
         saved = self._state(source_name).value
@@ -61,7 +66,8 @@ class IdLoader:
         state = self._state(run.source_name)
         first = self.cursor(run.source_name) + 1
         if start_time and first <= last_id:
-            (found,) = self.first_ids_since([start_time], IdRange(first, last_id))
+            candidates = self._narrow(IdRange(first, last_id), start_time)
+            (found,) = self.first_ids_since([start_time], candidates)
             first = last_id + 1 if found is None else found
         while first <= last_id:
             last = min(first + ids_per_commit - 1, last_id) if ids_per_commit else last_id
@@ -76,6 +82,19 @@ class IdLoader:
         firsts = (F.min(F.when(record_time >= time, record_id)) for time in times)
         return list(records.agg(*firsts).first())
 
+    def _narrow(self, ids: IdRange, time: datetime) -> IdRange:
+        """Close in on a time by probing evenly spaced ids, for as long as that makes progress."""
+        record_id, is_since = column(self.spec.names[0]), column(self.time_column) >= time
+        before, since = F.max(F.when(~is_since, record_id)), F.min(F.when(is_since, record_id))
+        while self.ids_follow_time and (step := (ids.last - ids.first) // PROBES_PER_PASS) > 1:
+            probes = loaded_records(scan_ids(self.fetch, replace(ids, step=step)), self.spec).rows
+            bounds = F.coalesce(before, F.lit(ids.first)), F.coalesce(since, F.lit(ids.last))
+            narrower = IdRange(*sorted(probes.agg(*bounds).first()))
+            if narrower == ids:
+                break
+            ids = narrower
+        return ids
+
     def _load_range(self, ids: IdRange, run: Run, steps: Sequence[Step]) -> None:
         answers = checkpoint(scan_ids(self.fetch, ids))
         records = apply_steps(stamp(loaded_records(answers, self.spec), run), steps)

@@ -141,7 +141,7 @@ def _summary(extracts: Sequence[Extract], final_names: Mapping[str, str], sync_i
 def _screen(
     tables: Sequence[Table], extracts: Sequence[Extract], destination: Destination
 ) -> tuple[list[Table], list[Table]]:
-    """Set aside the rows that lack a key or stamp which the write mode relies on."""
+    """Set aside the rows that lack a key, stamp or value which the destination relies on."""
     screened = frozenset.intersection(*(extract.never_null for extract in extracts))
     passed, rejects = [], []
     for table in tables:

@@ -73,6 +73,12 @@ def write_into_folders(
     concurrently(spark, publish, partitions)
 
 
+def rows_for_size(table: Table, max_bytes: int) -> int:
+    """Turn a size limit for files into a row limit, by the mean size of a row as JSON."""
+    (mean_bytes,) = table.rows.agg(F.avg(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return max(1, int(max_bytes / (mean_bytes or 1)))
+
+
 def folder_level(name: Column) -> Column:
     """Escape a name that comes from data, so that it is exactly one visible folder level."""
     encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
@@ -85,8 +91,9 @@ class FileLake:
 
     Attributes:
         layout: the folder of a row. It takes TABLE, TABLE_HYPHEN, FORMAT and SYNC_ID, and YEAR,
-            MONTH, DAY, HOUR and MINUTE of the row's sync time. Spark names the files.
+            MONTH, DAY, HOUR and MINUTE of the row's sync time. Spark gives files unique names.
         max_rows: rows after which a new file starts; None writes one file per table.
+        max_bytes: the uncompressed size at about which a new file starts. Costs one more scan.
         write_empty: whether a table without rows gets a file that holds only its schema.
     """
 
@@ -95,6 +102,7 @@ class FileLake:
     layout: str = "{{TABLE}}"
     file_format: FileFormat = Parquet()
     max_rows: int | None = DEFAULT_FILE_ROWS
+    max_bytes: int | None = None
     write_empty: bool = False
     sync_id: str = field(default_factory=lambda: str(uuid.uuid4()))
 
@@ -120,9 +128,9 @@ class FileLake:
             if self.write_empty:
                 write_files(Table.empty(self.spark, table.spec), undated, self.file_format)
         elif any(map(placeholders, levels)):
-            self._append_by_time(table, levels)
+            self._append_by_time(table, levels, self._rows_per_file(table))
         else:
-            write_files(table, undated, self.file_format, self.max_rows)
+            write_files(table, undated, self.file_format, self._rows_per_file(table))
 
     def read(self, spec: TableSpec) -> Table:
         """Read a table's files back, with the `_folder` of each row."""
@@ -138,16 +146,21 @@ class FileLake:
         any_time = dict.fromkeys(TIME_PLACEHOLDERS, "*")
         return fill("/".join(self._levels(table_name)[:depth]), any_time)
 
-    def _append_by_time(self, table: Table, levels: list[str]) -> None:
+    def _rows_per_file(self, table: Table) -> int | None:
+        if self.max_rows and self.max_bytes:
+            return min(self.max_rows, rows_for_size(table, self.max_bytes))
+        return self.max_rows
+
+    def _append_by_time(self, table: Table, levels: list[str], max_rows: int) -> None:
         shared = next(n for n, level in enumerate(levels) if placeholders(level))
         base, dated = "/".join([self.root, *levels[:shared]]), levels[shared:]
         if partitions := _as_partitions(dated, table.spec):
             rows = conform_types(table, self.file_format.profile).rows.withColumns(partitions)
-            _writer(rows, self.file_format, self.max_rows).partitionBy(*partitions).save(base)
+            _writer(rows, self.file_format, max_rows).partitionBy(*partitions).save(base)
         else:
             names = [F.coalesce(render(level, F.col(SYNC_TIME)), F.lit("none")) for level in dated]
             folder = F.concat_ws("/", *names)
-            write_into_folders(table, base, folder, self.file_format, self.max_rows)
+            write_into_folders(table, base, folder, self.file_format, max_rows)
 
     def _levels(self, table_name: str) -> list[str]:
         """Return the layout's folder levels for one table; only time is still to be filled in."""

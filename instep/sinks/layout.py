@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instep.datatypes import element_type, is_record_type, quote
@@ -94,8 +95,7 @@ def append_by_time(table: Table, folder: str, grain: str = "day") -> None:
     Late rows join their period's partition. Rows without a sync time go to `<table>-none`.
     Each partition is a folder that can be read or dropped alone.
     """
-    period = F.coalesce(period_label(F.col(SYNC_TIME), grain), F.lit("none"))
-    rows = table.rows.withColumn(PARTITION, F.concat(F.lit(f"{table.name}-"), period))
+    rows = table.rows.withColumn(PARTITION, _time_partition(table.name, F.col(SYNC_TIME), grain))
     _append_partitions(rows, folder, sort_key=())
 
 
@@ -104,10 +104,22 @@ def read_partitions(spark: SparkSession, folder: str, spec: TableSpec) -> DataFr
     return spark.read.schema(f"{spec.ddl}, {PARTITION} string").parquet(folder)
 
 
+def partition_expired(name: str, grain: str, time_to_live: timedelta, now: datetime) -> Column:
+    """Tell whether a time partition has expired as a whole, from its name alone.
+
+    That is so once its period ended `time_to_live` ago. Rows without a time have always expired.
+    """
+    oldest_live = _time_partition(name, F.lit(now - time_to_live), grain)
+    return (F.col(PARTITION) < oldest_live) | (F.col(PARTITION) == f"{name}-none")
+
+
+def _time_partition(name: str, sync_time: Column, grain: str) -> Column:
+    return F.concat(F.lit(f"{name}-"), F.coalesce(period_label(sync_time, grain), F.lit("none")))
+
+
 def _append_partitions(rows: DataFrame, folder: str, sort_key: Sequence[str]) -> None:
-    """Write few, well-filled files. Rebalancing splits a hot partition over many tasks."""
-    balanced = rows.hint("rebalance", PARTITION)
-    ordered = balanced.sortWithinPartitions(PARTITION, *map(quote, sort_key))
+    """Write without a shuffle. A load spans few periods, and one of them may hold all its rows."""
+    ordered = rows.sortWithinPartitions(PARTITION, *map(quote, sort_key))
     ordered.write.mode("append").partitionBy(PARTITION).parquet(folder)
 
 

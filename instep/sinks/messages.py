@@ -1,9 +1,12 @@
 """Rows as broker messages: `topic`, `key` and `value`, the columns Spark's Kafka sink takes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.formats import Csv
+from instep.frames import column
 from instep.functions import json_text
 from instep.model import PARENT_ID, ROW_ID, SOURCE_NAME, SYNC_TIME, Table
 from instep.operators.conform import conform_types
@@ -22,15 +25,18 @@ def record_messages(records: DataFrame) -> DataFrame:
     return records.select("seq", *_message(F.col("table_name"), value))
 
 
-def table_messages(table: Table, csv: Csv | None = None) -> DataFrame:
-    """Make one keyless message per row of a typed table, as JSON or as a line of `csv`."""
+def table_messages(table: Table, csv: Csv | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Make one keyless message per row of a typed table, as JSON or as a line of `csv`.
+
+    The `keep` columns also stay beside the message.
+    """
     if csv:
         table = conform_types(table, csv.profile)
         value = F.to_csv(F.struct("*"), csv.write_options())
     else:
         table = quote_invalid_json(table)
         value = row_json(table, table.spec.names)
-    return table.rows.select(_message(F.lit(table.name), value))
+    return table.rows.select(*map(column, keep), *_message(F.lit(table.name), value))
 
 
 def write_outbox(messages: DataFrame, folder: str) -> DataFrame:

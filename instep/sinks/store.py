@@ -23,6 +23,8 @@ class AppendOnlyStore(Protocol):
 class KeyedStore(Protocol):
     """A place that knows its tables' schemas, and can also replace and delete rows."""
 
+    enforces_not_null: bool
+
     def migrate(self, specs: Sequence[TableSpec], forced: bool = False) -> dict[str, Action]:
         """Give the tables these schemas, or refuse before altering any of them."""
 

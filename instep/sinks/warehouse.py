@@ -34,6 +34,8 @@ _LOAD = "_load"
 class Warehouse:
     """The tables under one folder."""
 
+    enforces_not_null = False
+
     def __init__(
         self, spark: SparkSession, root: str, large_table_bytes: int = LARGE_TABLE_BYTES
     ) -> None:
@@ -72,7 +74,9 @@ class Warehouse:
             rows = table.rows.selectExpr(*(quote(c) for c in columns if c in table.spec))
             return rows.withColumn("table_name", F.lit(name))
 
-        return union_all(concurrently(self.spark, labelled, names))
+        stacked = union_all(concurrently(self.spark, labelled, names))
+        absent = [name for name in columns if name not in stacked.columns]
+        return stacked.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
 
     def migrate(self, specs: Sequence[TableSpec], forced: bool = False) -> dict[str, Action]:
         """Give tables new schemas without loading or rewriting any data.

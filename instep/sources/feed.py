@@ -5,9 +5,10 @@ A message has `seq`, `run_id`, `kind`, `table_name` and `client_id`; an insert a
 `sync_time`, whether it `completed`, and the `table_names` that it announced.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -185,6 +186,9 @@ class MessageFeed:
             is_staged=True,
         )
 
+    def only_clients(self, wanted: Callable[[Column], Column]) -> Self:
+        return replace(self, messages=self.messages.where(wanted(F.col("client_id"))))
+
     def _delivered(self, spec: TableSpec) -> TableSpec:
         columns, sensitive = [*_LINEAGE, *spec.columns], list(spec.sensitive)
         if self.declared is not None and not self.needs_object:

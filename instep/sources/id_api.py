@@ -23,11 +23,15 @@ IDS_PER_TASK = 10_000
 
 @dataclass(frozen=True)
 class IdRange:
-    """The ids from `first` to `last`, both included, without those to `skip`. None is no bound."""
+    """Every `step`-th id from `first` to `last`, both included, without those to `skip`.
+
+    None is no bound.
+    """
 
     first: int | None = None
     last: int | None = None
     skip: Collection[int] = ()
+    step: int = 1
 
     def contains(self, value: Column) -> Column:
         wanted = ~value.isin(*self.skip) if self.skip else F.lit(True)
@@ -35,6 +39,8 @@ class IdRange:
             wanted &= value >= self.first
         if self.last is not None:
             wanted &= value <= self.last
+        if self.step > 1:
+            wanted &= (value - self.first) % self.step == 0
         return wanted
 
 
@@ -70,9 +76,9 @@ def live_fetch(
         if ids.first is None or ids.last is None:
             raise ValueError("a live fetch needs a first and a last id")
         cores = spark.sparkContext.defaultParallelism
-        tasks = max(cores, (ids.last - ids.first) // IDS_PER_TASK + 1)
-        wanted = spark.range(ids.first, ids.last + 1, 1, tasks).where(ids.contains(F.col("id")))
-        return stage(wanted.mapInArrow(call, ATTEMPTS))
+        tasks = max(cores, (ids.last - ids.first) // ids.step // IDS_PER_TASK + 1)
+        wanted = spark.range(ids.first, ids.last + 1, ids.step, tasks)
+        return stage(wanted.where(ids.contains(F.col("id"))).mapInArrow(call, ATTEMPTS))
 
     return fetch
 

@@ -4,21 +4,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import groupby
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.frames import checkpoint, column, join_lookup, metadata_frame, union_all
-from instep.model import (
-    PARENT_ID,
-    ROW_ID,
-    SOURCE_NAME,
-    SYNC_TIME,
-    ColumnSpec,
-    Table,
-    TableSpec,
-    ancestors,
-)
+from instep.frames import checkpoint, column, metadata_frame, union_all
+from instep.model import ROW_ID, SOURCE_NAME, SYNC_TIME, ColumnSpec, Table, TableSpec, ancestors
+from instep.operators.children import link_children
 from instep.operators.lineage import Run, stamp, with_content_id
 from instep.operators.merge import latest
 from instep.operators.quarantine import REASON, as_quarantine
@@ -56,24 +49,6 @@ class Endpoint:
         return replace(self.spec, columns=columns, key=[self.scope, *self.spec.key])
 
 
-def link_children(parents: Table, children: Table, on: str) -> Table:
-    """Give each parent row the children that share its value in `on`. Others do not load.
-
-    A child gets its parent's row id as parent id, and the parent's key in front of its own.
-    """
-    inherited = [name for name in parents.spec.key if name not in children.spec]
-    owners = parents.select(ROW_ID, *inherited, on).rename({ROW_ID: PARENT_ID})
-    spec = replace(
-        children.spec,
-        columns=[*owners.spec.columns[:-1], *children.spec.columns],
-        key=dict.fromkeys([*parents.spec.key, *(k for k in children.spec.key if k != on)]),
-        parent=parents.name,
-    )
-    linked = join_lookup(children.rows, owners.rows, [on], "inner")
-    # Left partitioned by parent, a following merge would keep a popular one in a single task.
-    return Table(spec, linked.repartition(*map(column, spec.key))).select(*spec.names)
-
-
 @dataclass(frozen=True)
 class ListApi:
     """A source that reads every root endpoint once per client, and then their children.
@@ -124,6 +99,9 @@ class ListApi:
             is_staged=True,
         )
 
+    def only_clients(self, wanted: Callable[[Column], Column]) -> Self:
+        return replace(self, clients=self.clients.where(wanted(self.clients[0])))
+
     def _read_lists(
         self, endpoints: Sequence[Endpoint], parents: Mapping[str, Table]
     ) -> tuple[DataFrame, DataFrame]:

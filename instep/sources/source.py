@@ -1,9 +1,8 @@
-"""What a sync needs from the place it reads, and two sources that need no connection."""
+"""What a sync needs from the place it reads, and the simplest such place."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,11 +49,13 @@ class TableSource:
     Attributes:
         completed_runs: the stamps of the runs that read all these tables to their end.
         never_null: columns that need no screening for nulls.
+        client_column: the column by which shards split the rows.
     """
 
     tables: Sequence[Table]
     completed_runs: DataFrame | None = None
     never_null: Sequence[str] = ()
+    client_column: str | None = None
 
     @property
     def specs(self) -> list[TableSpec]:
@@ -68,59 +69,8 @@ class TableSource:
         tables = [table for table in self.tables if table.name in names]
         return Extract(tables, completed, never_null=frozenset(self.never_null))
 
-
-@dataclass(frozen=True)
-class Shard:
-    """One of `total` slices of a source, counted from 1.
-
-    Each slice syncs under a source name of its own, so it deletes only its own stale rows.
-    """
-
-    number: int
-    total: int
-
-    def __post_init__(self) -> None:
-        if not 1 <= self.number <= self.total:
-            raise ValueError(f"shard {self.number} is not one of 1 to {self.total}")
-
-    @property
-    def suffix(self) -> str:
-        return f"_{self.number}_{self.total}"
-
-    def owns(self, client: Column) -> Column:
-        """Tell whether a client, such as an account, belongs to this slice in every run."""
-        return F.pmod(F.xxhash64(client), F.lit(self.total)) == self.number - 1
-
-
-@dataclass(frozen=True)
-class ShardedSource:
-    """The slice of a source that one shard syncs.
-
-    Attributes:
-        client_column: the column by whose value rows are dealt to shards.
-        delay: how long after its run the shard starts, which its sync time shows.
-    """
-
-    source: Source
-    shard: Shard
-    client_column: str
-    delay: timedelta = timedelta(0)
-
-    @property
-    def specs(self) -> Sequence[TableSpec]:
-        return self.source.specs
-
-    def extract(self, names: Sequence[str]) -> Extract:
-        whole = self.source.extract(names)
-        delay = self.delay // timedelta(microseconds=1)
-        stamps = {
-            SOURCE_NAME: F.concat(SOURCE_NAME, F.lit(self.shard.suffix)),
-            SYNC_TIME: F.timestamp_micros(F.unix_micros(SYNC_TIME) + delay),
-        }
-        owned = self.shard.owns(column(self.client_column))
-        return replace(
-            whole,
-            tables=[table.where(owned).with_values(stamps) for table in whole.tables],
-            completed=None if whole.completed is None else whole.completed.withColumns(stamps),
-            figures=None,
-        )
+    def only_clients(self, wanted: Callable[[Column], Column]) -> Self:
+        if self.client_column is None:
+            raise ValueError("these tables name no client column")
+        is_wanted = wanted(column(self.client_column))
+        return replace(self, tables=[table.where(is_wanted) for table in self.tables])

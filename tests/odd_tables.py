@@ -120,8 +120,8 @@ DECLARED = [
         "cloud_users",
         None,
         False,
-        ["user_name", "tags.owner", None, "size_gb", "region.x"],
-        [ACCOUNT, ARN, column("user_name", not_null=True), TAG_MAP],
+        ["email", "user_name", "tags.owner", None, "size_gb", "region.x"],
+        [ACCOUNT, ARN, column("user_name", not_null=True), column("email"), TAG_MAP],
     ),
     ("cloud_mfa_devices", "cloud_users", False, ["tags", "tags.owner"], [ACCOUNT, ARN, TAG_MAP]),
     ("cloud_addresses", None, False, [], [ACCOUNT, column("public_ip", unique=True)]),
@@ -189,6 +189,7 @@ def payloads():
     names = "account_id region arn size_gb encrypted attachments user_name create_time tags".split()
     for number, values in enumerate(members):
         record = dict(zip(names, values))
+        record["email"] = [f"user{number}@corp.example", "", 5][number % 3]
         record["public_ip"] = f"240.0.0.{number % 7}"
         record["nat_gateway_addresses"] = [{"PublicIp": f"240.0.0.{number % 3}"}]
         if number % 9 == 0:

@@ -7,7 +7,7 @@ import pytest
 
 from instep.functions.times import utc
 from instep.model import PARENT_ID, ROW_ID, SOURCE_NAME, SYNC_TIME, ColumnSpec, TableSpec
-from instep.operators import casing, columns, masking, user_code
+from instep.operators import casing, children, columns, masking, user_code
 from instep.operators.conform import NameProfile, conform_names
 from instep.operators.flatten import flatten_json
 from instep.operators.lineage import Run, stamp, stamp_group
@@ -135,19 +135,19 @@ def test_flattening_follows_the_declared_members(spark):
 
 
 def test_children_inherit_columns_and_point_at_their_parent(spark):
-    types = {ROW_ID: "uuid", "count": "int32", "parts": "list<struct<n:int>>"}
-    parents = table(spark, types, [("a", 25_000, [(1,), (2,)]), ("b", 0, None)])
+    types = {ROW_ID: "uuid", "count": "int32", "parts": "json"}
+    parents = table(spark, types, [("a", 25_000, '[{"n":7},3]'), ("b", 0, None)])
     child = TableSpec("child", [ColumnSpec("n", "int64")])
 
     def numbers(count):
         return ({"n": n} for n in range(count))
 
-    resolved = user_code.resolve_table(parents, child, numbers, ["count"], inherit=["count"])
-    expanded = user_code.expand_children(parents, child, "parts")
+    resolved = children.resolve_table(parents, child, numbers, ["count"], inherit=["count"])
+    expanded = children.expand_children(parents, child, "parts")
 
     assert resolved.spec.names == ["count", PARENT_ID, "n"] and resolved.spec.parent == "t"
     assert_same_rows(resolved, [(25_000, "a", n) for n in range(25_000)])
-    assert_same_rows(expanded, [("a", 1), ("a", 2)])
+    assert_same_rows(expanded, [("a", 0, 7), ("a", 1, None)])
 
 
 def test_a_batch_functions_schema_is_found_without_reading_data(sample):

@@ -81,10 +81,14 @@ def test_a_layout_names_the_folders(spark, tmp_path, template, folders):
 
 
 def test_files_rotate_or_each_table_is_one_file(spark, tmp_path):
-    FileLake(spark, str(tmp_path), "rotated/{{TABLE}}", max_rows=1).append(timed(spark))
+    in_one_task = timed(spark).with_rows(timed(spark).rows.coalesce(1))
+
+    FileLake(spark, str(tmp_path), "rotated/{{TABLE}}", max_rows=1).append(in_one_task)
+    FileLake(spark, str(tmp_path), "sized/{{TABLE}}", max_bytes=60).append(in_one_task)
     FileLake(spark, str(tmp_path), "single/{{TABLE}}", max_rows=None).append(timed(spark))
 
-    assert data_folders(tmp_path) == ["rotated/test_table"] * 3 + ["single/test_table"]
+    rotated, sized = ["rotated/test_table"] * 3, ["sized/test_table"] * 3
+    assert data_folders(tmp_path) == [*rotated, "single/test_table", *sized]
 
 
 @pytest.mark.parametrize("write_empty", [False, True])
@@ -155,7 +159,7 @@ def test_a_rule_overrides_the_sort_key_and_two_matching_rules_are_refused(spark,
     store = ClusteredStore(spark, str(tmp_path), sort_rules=[SortRule(["n"], tables=["test_*"])])
     ambiguous = [PartitionRule("day"), PartitionRule("year", tables=["*_table"])]
 
-    store.append(rows)
+    store.append(rows.with_rows(rows.rows.coalesce(1)))
 
     (file,) = tmp_path.rglob("part-*")
     assert pq.ParquetFile(file).read()["n"].to_pylist() == [-2, -1, 0]

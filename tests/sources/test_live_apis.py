@@ -1,6 +1,7 @@
 """Sources that call an API from the executors. The API here is a made-up function."""
 
 import json
+from datetime import UTC, datetime
 
 import pytest
 
@@ -8,6 +9,7 @@ from instep.functions.times import utc
 from instep.model import ColumnSpec, TableSpec
 from instep.operators.lineage import Run
 from instep.plans.destination import Destination
+from instep.plans.incremental import IdLoader
 from instep.plans.selection import Selection
 from instep.plans.sync import sync
 from instep.sources.id_api import IdRange, live_fetch, scan_ids
@@ -15,9 +17,11 @@ from instep.sources.list_api import Endpoint, ListApi
 from instep.sources.live_pages import LivePages
 from instep.sources.pages import Paging
 from instep.sources.retries import Retries
-from tests.support import assert_same_rows, frame
+from instep.sources.shards import Shard, ShardedSource
+from tests.support import assert_same_rows, frame, records
 
 IMPATIENT = Retries(max_attempts=3, first_wait_seconds=0)
+ONLY_SHOPS = Selection(["shops"])
 
 ENDPOINTS = [
     Endpoint(TableSpec("shops", [ColumnSpec("shop", path="id")], ["shop"]), scope="owner"),
@@ -73,3 +77,31 @@ def test_rows_become_stale_only_if_every_list_was_read_to_its_end(spark, warehou
     assert_same_rows(warehouse.read("sales").select("sale"), sales)
     errors = warehouse.read("list_errors").select("scope_id", "ending")
     assert_same_rows(errors, [(broken, "loop")] if broken else [])
+
+
+def test_each_shard_reads_only_its_own_clients_and_deletes_only_its_own_rows(spark, warehouse):
+    def sync_shard(number, day, shops):
+        source = shop_api(spark, Run("shops", utc(2024, 1, day)), shops)
+        sync(spark, [ShardedSource(source, Shard(number, 2))], [Destination(warehouse)], ONLY_SHOPS)
+        return {row["shop"] for row in records(warehouse.read("shops"))}
+
+    owners = {owner: owner for owner in "abcdef"}
+    first_half = sync_shard(1, 1, owners)
+
+    assert 0 < len(first_half) < len(owners)
+    assert sync_shard(2, 2, owners) == set(owners)
+    assert sync_shard(2, 3, {}) == first_half
+
+
+def test_a_start_time_is_found_among_a_billion_ids_by_probing(spark, warehouse):
+    def request(record_id):
+        return (200, json.dumps({"time": record_id})) if record_id % 7 else (404, None)
+
+    spec = TableSpec("items", [ColumnSpec("id", "int64"), ColumnSpec("time", "unix_time")], ["id"])
+    fetch = live_fetch(spark, request, IMPATIENT)
+    loader = IdLoader(fetch, spec, warehouse, time_column="time", ids_follow_time=True)
+
+    loader.load(Run("api"), last_id=10**9, start_time=datetime.fromtimestamp(10**9 - 9, UTC))
+
+    expected = [(n,) for n in range(10**9 - 9, 10**9 + 1) if n % 7]
+    assert_same_rows(warehouse.read("items").select("id"), expected)

@@ -5,6 +5,8 @@ import json
 import pytest
 
 from instep.cli import main
+from instep.sinks.database import Database
+from instep.sinks.jdbc import embedded_database
 from instep.sinks.warehouse import Warehouse
 from tests.support import records
 
@@ -31,6 +33,15 @@ def test_sync_to_plain_files(built_dir, tmp_path):
     assert list((tmp_path / "dns_zones" / "2024").glob("*.csv.gz"))
 
 
+def test_sync_to_a_database_quarantines_what_it_would_refuse(spark, built_dir):
+    with embedded_database(spark) as url:
+        options = ["--source", built_dir, "--destination", url, "--tables", "cloud_audit_events"]
+
+        main(["sync", *options, "--row-id-key"])
+
+        assert "cloud_audit_events_quarantine" in Database(spark, url).names()
+
+
 def test_tables_and_jobs_are_listed(built_dir, capsys):
     main(["tables", "--source", built_dir, "--tables", "*_grants"])
     (spec,) = json.loads(capsys.readouterr().out)
