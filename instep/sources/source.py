@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from instep.frames import column
 from instep.model import SOURCE_NAME, SYNC_TIME, Table, TableSpec
+from instep.operators.lineage import Run, stamp
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,13 @@ class TableSource:
     never_null: Sequence[str] = ()
     client_column: str | None = None
 
+    @classmethod
+    def of_run(cls, run: Run, tables: Sequence[Table], client_column: str | None = None) -> Self:
+        """Stamp tables as everything that one completed run has listed."""
+        completed = run.covering(tables[0].rows.sparkSession, [tables[0].name])
+        stamped = [stamp(table, run, overwrite=True) for table in tables]
+        return cls(stamped, completed, [SOURCE_NAME, SYNC_TIME], client_column)
+
     @property
     def specs(self) -> list[TableSpec]:
         return [table.spec for table in self.tables]

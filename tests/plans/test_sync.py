@@ -6,7 +6,7 @@ from instep.filesystem import SavedState
 from instep.functions.times import utc
 from instep.model import ColumnSpec, TableSpec
 from instep.operators.columns import add_primary_keys, change_table_name, drop_rows
-from instep.operators.lineage import Run, stamp
+from instep.operators.lineage import Run
 from instep.operators.migration import Action
 from instep.plans.destination import Destination, WriteMode
 from instep.plans.incremental import IdLoader, load_since_cursors
@@ -25,9 +25,8 @@ T1, T2, T3 = (utc(2024, 1, day) for day in (1, 2, 3))
 
 
 def listing(spark, source_name, sync_time, keys):
-    run = Run(source_name, sync_time)
-    rows = stamp(table(spark, {"k": "utf8"}, zip(keys), key=["k"]), run)
-    return TableSource([rows], completed_runs=run.covering(spark, ["t"]))
+    rows = table(spark, {"k": "utf8"}, zip(keys), key=["k"])
+    return TableSource.of_run(Run(source_name, sync_time), [rows])
 
 
 class UnreadableSource:
