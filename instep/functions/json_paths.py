@@ -18,10 +18,20 @@ from instep.functions.batched import map_values
 # A step is an object key, an array index, or EVERY element of an array.
 EVERY = None
 Path = tuple[str | int | None, ...]
+
+# Where a member's key starts, and where its value starts and ends. An element has no key.
+Span = tuple[int, int, int]
+
+# A range of text, and what replaces it.
 Splice = tuple[int, int, str]
 
 _SEGMENT = re.compile(r"(?:^|\.)((?:[^.\\]|\\.)*)", re.DOTALL)
-_CHILD_HEAD = re.compile(r'[\s,]*+((?:("(?:[^"\\]++|\\.)*+")\s*+:\s*+)?)')
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+# The next child of a container: its key, if any, and its value, unless that is a container.
+_CHILD = re.compile(rf"[\s,]*+(?![]}}])((?:({_STRING})\s*+:\s*+)?)({_STRING}|[\w.+-]*+)")
+
+# The end of a key that has a character other than a letter, digit or underscore.
 _UNSAFE_KEY = r'(?:[^\w"]|\\")\w*+"\s*+:'
 
 
@@ -37,14 +47,6 @@ class Edit(NamedTuple):
     shared: bool = False
 
 
-class _Span(NamedTuple):
-    """Where a value lies; `head` is where its key starts, if it has one."""
-
-    head: int
-    start: int
-    end: int
-
-
 def parse_path(text: str) -> Path:
     r"""Split `a.0.#.b\.c` into steps. A backslash makes a dot, a digit or `#` part of a key."""
 
@@ -114,38 +116,37 @@ class _Document:
     def __init__(self, text: str) -> None:
         self.text = text
         start = len(text) - len(text.lstrip())
-        self.root = _Span(start, start, len(text))
-        self._scan_value = json.JSONDecoder().scan_once
-        self._scanned: dict[int, dict[str | int, _Span]] = {}
-
-    def children(self, parent: _Span) -> dict[str | int, _Span]:
-        if parent.start not in self._scanned:
-            self._scanned[parent.start] = self._scan(parent.start)
-        return self._scanned[parent.start]
-
-    def _scan(self, opening: int) -> dict[str | int, _Span]:
-        text, found = self.text, {}
-        if text[opening] in "{[":
-            head = _CHILD_HEAD.match(text, opening + 1)
-            while text[start := head.end()] not in "]}":
-                end = self._scan_value(text, start)[1]
-                name = self._scan_value(text, head.start(2))[0] if head[2] else len(found)
-                found[name] = _Span(head.start(1), start, end)
-                head = _CHILD_HEAD.match(text, end)
+        self.root = (start, start, len(text))
+        self._scanned: dict[int, dict[str | int, Span]] = {}
+        self._decode = json.JSONDecoder().raw_decode
+
+    def children(self, opening: int) -> dict[str | int, Span]:
+        """Locate the members or elements of the value that starts at `opening`."""
+        if opening in self._scanned:
+            return self._scanned[opening]
+        text, end = self.text, opening + 1
+        found = self._scanned[opening] = {}
+        while text[opening] in "{[" and (child := _CHILD.match(text, end)):
+            key, (start, end) = child[2], child.span(3)
+            if start == end:
+                end = self._decode(text, start)[1]
+            if key:
+                key = json.loads(key) if "\\" in key else key[1:-1]
+            found[len(found) if key is None else key] = (child.start(1), start, end)
         return found
 
-    def find(self, path: Path, at: _Span | None = None) -> tuple[list[_Span], str]:
+    def find(self, path: Path, at: Span | None = None) -> tuple[list[Span], str]:
         """Return a path's matches and their raw text, with one array level for each EVERY."""
-        at = at or self.root
+        _, start, end = at = at or self.root
         for depth, step in enumerate(path, start=1):
-            if step is EVERY and self.text[at.start] == "[":
-                found = [self.find(path[depth:], child) for child in self.children(at).values()]
+            if step is EVERY and self.text[start] == "[":
+                found = [self.find(path[depth:], child) for child in self.children(start).values()]
                 texts = ",".join(raw for _, raw in found if raw)
                 return [span for spans, _ in found for span in spans], f"[{texts}]"
-            at = self.children(at).get(step)
-            if at is None:
+            if (at := self.children(start).get(step)) is None:
                 return [], ""
-        return [at], self.text[at.start : at.end]
+            _, start, end = at
+        return [at], self.text[start:end]
 
 
 def _edit(text: str, edits: Sequence[Edit]) -> str:
@@ -159,7 +160,8 @@ def _edit(text: str, edits: Sequence[Edit]) -> str:
 
 def _remove(text: str, paths: Sequence[Path]) -> str:
     document = _Document(text)
-    return _splice(text, ((s.head, s.end, "") for path in paths for s in document.find(path)[0]))
+    spans = (span for path in paths for span in document.find(path)[0])
+    return _splice(text, ((head, end, "") for head, _, end in spans))
 
 
 def _sanitize(text: str) -> str:
@@ -167,18 +169,18 @@ def _sanitize(text: str) -> str:
 
 
 def _key_splices(document: _Document) -> Iterator[Splice]:
-    unvisited = [document.root]
+    unvisited = [0]
     while unvisited:
         taken = set()
-        for name, span in reversed(document.children(unvisited.pop()).items()):
+        for name, (head, start, end) in reversed(document.children(unvisited.pop()).items()):
             if isinstance(name, str):
                 name = re.sub(r"\W", "_", name, flags=re.ASCII)
                 if name in taken:
-                    yield span.head, span.end, ""
+                    yield head, end, ""
                     continue
                 taken.add(name)
-                yield span.head, span.start, f'"{name}":'
-            unvisited.append(span)
+                yield head, start, f'"{name}":'
+            unvisited.append(start)
 
 
 def _splice(text: str, splices: Iterable[Splice]) -> str:

@@ -17,31 +17,27 @@ from instep.functions.times import from_unix_seconds, parse_rfc3339, whole
 Path = Sequence[str | int]
 
 _END_MARK = "end of document"
+_OBJECT_START = r"\A\s*\{"
 _SIGNED_TYPES = ("int8", "int16", "int32", "int64", "uint64_bits", "time")
 _UNSIGNED_BITS = {"uint8": 8, "uint16": 16, "uint32": 32, "uint64": 64}
 
 
 def parse(text: Column) -> Column:
-    """Parse a text that is exactly one JSON value. Anything else gives null.
-
-    Spark's parser stops after the first value and ignores what follows. So the text is first
-    skimmed as an array element, to see that the mark placed behind it comes next.
-    """
-    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    return F.when(F.get_json_object(marked, "$[1]") == _END_MARK, F.try_parse_json(text))
+    """Parse a text that is exactly one JSON value. Anything else gives null."""
+    return F.when(F.get_json_object(_marked(text), "$[1]") == _END_MARK, F.try_parse_json(text))
 
 
 def parse_object(text: Column) -> Column:
     """Parse a text that is one JSON object. Anything else gives null."""
-    return F.when(text.rlike(r"\A\s*\{"), parse(text))
+    return F.when(text.rlike(_OBJECT_START), parse(text))
 
 
 def is_json(text: Column) -> Column:
-    return parse(text).isNotNull()
+    return _get(F.try_parse_json(_marked(text)), [1], "string").eqNullSafe(_END_MARK)
 
 
 def is_object(text: Column) -> Column:
-    return parse_object(text).isNotNull()
+    return is_json(text) & text.rlike(_OBJECT_START)
 
 
 def members(document: Column, path: Path = ()) -> Column:
@@ -96,6 +92,14 @@ def comparable(value: Column) -> Column:
     return F.when(has_twin, F.to_json(plain.cast("variant"))).otherwise(read(value, (), "json"))
 
 
+def _marked(text: Column) -> Column:
+    """Put a text in an array, followed by a mark that must come out as the second element.
+
+    Spark's parser stops after a first value and would not notice anything that trails it.
+    """
+    return F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+
+
 def _get(document: Column, path: Path, ddl: str) -> Column:
     return F.try_variant_get(document, "$" + "".join(map(_path_step, path)), ddl)
 

@@ -101,8 +101,11 @@ class Destination:
             self.store.upsert(table, cutoffs=own.drop("table_name"))
 
     def write_report(self, report: Table) -> None:
+        """Write quarantined rows or the like. Their schema changes along with their table's."""
         log = self.log or self.store
-        if isinstance(log, KeyedStore):
-            log.upsert(report)
-        else:
+        if not isinstance(log, KeyedStore):
             log.append(report)
+            return
+        if self.forced_migration:
+            log.migrate([report.spec], forced=True)
+        log.upsert(report)

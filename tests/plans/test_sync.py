@@ -4,10 +4,12 @@ import pytest
 
 from instep.filesystem import SavedState
 from instep.functions.times import utc
-from instep.model import ColumnSpec, TableSpec
+from instep.model import SOURCE_NAME, ColumnSpec, TableSpec
 from instep.operators.columns import add_primary_keys, change_table_name, drop_rows
+from instep.operators.embeddings import VectorIndex
 from instep.operators.lineage import Run
 from instep.operators.migration import Action
+from instep.operators.models import digest_model
 from instep.plans.destination import Destination, WriteMode
 from instep.plans.incremental import IdLoader, load_since_cursors
 from instep.plans.selection import Selection
@@ -141,3 +143,23 @@ def test_a_load_by_time_survives_a_stop_between_write_and_cursor(spark, warehous
 
     assert_same_rows(warehouse.read("t").select("id"), zip([1, 2, 3]))
     assert_same_rows(warehouse.read("t_cursors"), [("busy", T3), ("quiet", T2)])
+
+
+def test_a_forced_sync_also_rebuilds_the_quarantine(spark, warehouse):
+    for data_type, value in (("int32", 1), ("utf8", "one")):
+        rows = table(spark, {"k": "utf8", "v": data_type}, [("a", value), (None, value)], key=["k"])
+        source = TableSource.of_run(Run("a"), [rows])
+        sync(spark, [source], [Destination(warehouse, forced_migration=True)])
+
+    for name in ("t", "t_quarantine"):
+        assert_same_rows(warehouse.read(name).select("v"), [("one",)])
+
+
+def test_vectors_are_a_destination_like_any_other(spark, warehouse):
+    index = VectorIndex(["k"], digest_model(), metadata_columns=[SOURCE_NAME])
+    destination = Destination(warehouse, steps=[Step(index.embed_nested)])
+
+    for source in (listing(spark, "a", T1, ["gone", "kept"]), listing(spark, "a", T2, ["kept"])):
+        sync(spark, [source], [destination])
+
+    assert_same_rows(warehouse.read("t_chunks").select("chunks.chunk_text"), [(["kept"],)])
