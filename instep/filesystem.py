@@ -53,10 +53,9 @@ class Folder:
 
     def move(self, source: str, target: str) -> None:
         """Move a file or subfolder to a name that is still free, in a folder that exists."""
-        if self.exists(target):
-            raise FileExistsError(f"{self.uri}/{target}")
-        if not self._files.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not move {source} to {target} in {self.uri}")
+        if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
+            failure = FileExistsError if self.exists(target) else OSError
+            raise failure(f"could not move {source} to {target} in {self.uri}")
 
     def read_text(self, relative: str) -> str:
         stream = self._files.open(self._path(relative))

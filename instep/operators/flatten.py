@@ -1,6 +1,7 @@
 """Lifting the declared first-level keys of JSON columns into typed columns."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from instep.functions import json_text, json_values
 from instep.functions.text import snake_case_key, snake_case_name
 from instep.functions.times import parse_timestamp
 from instep.model import ColumnSpec, Table, TableSpec
+from instep.operators.columns import split_targets
 
 TypeSchemas = Mapping[str, Mapping[str, Any]]
 
@@ -74,30 +76,41 @@ def _column_type(key: str, declared: Any) -> str:
 
 
 def _flatten_column(table: Table, name: str, types: Mapping[str, str], any_style: bool) -> Table:
+    spec = _flattened_spec(table.spec, name, types)
+    added = dict(zip(types, spec.names[-len(types) :], strict=True))
     document = column(name)
+
     parsed = F.when(json_values.is_object(document), _ordered_members(document))
-    rows = evaluate_once(table.rows, _members=parsed)
-    rows = _with_keys(rows, list(types) if any_style else [])
-    places = {key: _last_place(key) for key in types}
-    picked = {f"_value_{n}": _member_at(F.col("_members"), places[k]) for n, k in enumerate(types)}
-    rows = evaluate_once(rows, **picked)
-
-    specs, values = list(table.spec.columns), []
-    for (key, data_type), value in zip(types.items(), map(F.col, picked), strict=True):
+    rows = _with_keys(evaluate_once(table.rows, _members=parsed), list(types) if any_style else [])
+    rows = evaluate_once(rows, **{added[key]: _member(F.col("_members"), key) for key in types})
+
+    def typed(key: str) -> Column:
+        value = column(added[key])
+        if types[key] == "int64":
+            digits = _member(_ordered_members(json_text.quote_numbers(document)), key)
+            return _truncated(value, digits)
+        return json_values.read(value, (), "utf8" if types[key] == "timestamp" else types[key])
+
+    flattened = Table(spec, rows).with_values({added[key]: typed(key) for key in types})
+    times = [added[key] for key in types if types[key] == "timestamp"]
+    flattened = flattened.with_values({time: parse_timestamp(column(time)) for time in times})
+    return flattened.select(*spec.names)
+
+
+def _flattened_spec(spec: TableSpec, name: str, types: Mapping[str, str]) -> TableSpec:
+    """Add a column per key. What is sensitive inside the document is so in its copy too."""
+    whole, paths = split_targets(spec, spec.sensitive)
+    for key, data_type in types.items():
         new_name = f"{name}__{snake_case_name(key)}"
-        while any(spec.name == new_name for spec in specs):
+        while new_name in spec:
             new_name += "_"
-        specs.append(ColumnSpec(new_name, data_type))
-        if data_type == "int64":
-            digits = _member_at(_ordered_members(json_text.quote_numbers(document)), places[key])
-            values.append(_truncated(value, digits))
-        else:
-            values.append(json_values.read(value, (), data_type.replace("timestamp", "utf8")))
-
-    spec = table.spec.with_only(specs)
-    flattened = Table(spec, rows.select(*map(column, table.spec.names), *values).toDF(*spec.names))
-    times = [c.name for c in specs[-len(types) :] if c.data_type == "timestamp"]
-    return flattened.with_values({time: parse_timestamp(column(time)) for time in times})
+        is_secret = name in whole or any(path[0] == key for path in paths.get(name, []))
+        spec = replace(
+            spec,
+            columns=[*spec.columns, ColumnSpec(new_name, data_type)],
+            sensitive=[*spec.sensitive, new_name] if is_secret else spec.sensitive,
+        )
+    return spec
 
 
 def _ordered_members(document: Column) -> Column:
@@ -119,13 +132,10 @@ def _with_keys(rows: DataFrame, declared: list[str]) -> DataFrame:
     return evaluate_once(rows, _keys=best)
 
 
-def _last_place(key: str) -> Column:
-    """Find a key, counting from the end: of two keys that became equal, the last one counts."""
-    return -F.nullifzero(F.array_position(F.reverse("_keys"), key)).cast("int")
-
-
-def _member_at(members: Column, place: Column) -> Column:
-    return F.element_at(F.map_values(members), place)
+def _member(members: Column, key: str) -> Column:
+    """Look a key up in `_keys`, from the end: of two that became equal, the last one counts."""
+    from_end = F.nullifzero(F.array_position(F.reverse("_keys"), key)).cast("int")
+    return F.element_at(F.map_values(members), -from_end)
 
 
 def _truncated(number: Column, digits: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from instep.datatypes import quote
 from instep.frames import union_all
 from instep.model import Table
+from instep.operators.retention import blank_stale, delete_stale_by
 
 _IS_NEW = "_merge_is_new"
 
@@ -57,6 +58,24 @@ def upsert(
     return _pick(rows, key, choices, names)
 
 
+def upsert_and_delete_stale(
+    stored: DataFrame,
+    batch: DataFrame,
+    cutoffs: DataFrame,
+    key: Sequence[str],
+    version: Sequence[str] = (),
+    order_by: Sequence[str] = (),
+) -> DataFrame:
+    """Merge a batch, then delete the rows older than their source's latest sync in `cutoffs`.
+
+    A stored row that is already stale will be replaced or deleted, so it enters the merge without
+    its values. In a full re-sync that is every stored row of the source, which halves the shuffle.
+    """
+    values = set(batch.columns) - {*key, *version, *cutoffs.columns}
+    merged = upsert(blank_stale(stored, cutoffs, values), batch, key, version, order_by)
+    return delete_stale_by(merged, cutoffs)
+
+
 def newer_than(
     batch: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]
 ) -> DataFrame:

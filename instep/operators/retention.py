@@ -1,5 +1,6 @@
 """Deleting rows that their source no longer lists, or that have outlived their use."""
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -28,12 +29,20 @@ def delete_stale_by(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
     `cutoffs` has the sync time of the latest completed sync per source name, and per any further
     column that it shares with the rows, such as a table name.
     """
+    fresh = _mark_stale(rows, cutoffs).where("NOT _is_stale")
+    return fresh.selectExpr(*map(quote, rows.columns))
+
+
+def blank_stale(rows: DataFrame, cutoffs: DataFrame, names: Collection[str]) -> DataFrame:
+    """Set some columns to null in the rows that `delete_stale_by` would delete."""
+    values = [f"IF(_is_stale, NULL, {quote(n)})" if n in names else quote(n) for n in rows.columns]
+    return _mark_stale(rows, cutoffs).selectExpr(*values).toDF(*rows.columns)
+
+
+def _mark_stale(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
     scope = [name for name in cutoffs.columns if name != SYNC_TIME]
-    return (
-        rows.join(cutoffs.withColumnRenamed(SYNC_TIME, "_cutoff"), scope, "left")
-        .where(f"({SYNC_TIME} < _cutoff) IS NOT TRUE")
-        .selectExpr(*map(quote, rows.columns))
-    )
+    joined = rows.join(cutoffs.withColumnRenamed(SYNC_TIME, "_cutoff"), scope, "left")
+    return joined.selectExpr("*", f"({SYNC_TIME} < _cutoff) IS TRUE AS _is_stale")
 
 
 def expires_at(time_to_live: timedelta) -> Column:

@@ -119,14 +119,15 @@ def _load(
     reports = _combine([*(report for e in extracts for report in e.reports), *rejects])
     completed = _completed_syncs(extracts, final_names, destination)
 
-    tasks = [partial(destination.write, table, completed) for table in tables]
-    tasks += [partial(destination.write_report, report) for report in reports]
-    if destination.summary:
-        tasks.insert(0, partial(_summary, extracts, final_names, sync_id))
-    summary, *_ = together(spark, *tasks)
+    summaries, *_ = together(
+        spark,
+        lambda: [_summary(extracts, final_names, sync_id)] if destination.summary else [],
+        *(partial(destination.write, table, completed) for table in tables),
+        *(partial(destination.write_report, report) for report in reports),
+    )
 
     # Only now, with all rows in place, are the runs recorded as done.
-    records = [partial(destination.write_report, summary)] if destination.summary else []
+    records = [partial(destination.write_report, summary) for summary in summaries]
     if completed is not None:
         records.append(partial(destination.store.upsert, Table(COMPLETED_SYNCS, completed)))
     together(spark, *records)

@@ -2,11 +2,15 @@
 
 A Spark job cannot safely overwrite its own input. So every write goes to a new folder, and the
 table's pointer, which names its spec and its folders, is moved only once that write has
-succeeded. A job that stops halfway leaves the table as it was. Each table takes one writer.
+succeeded. A job that stops halfway leaves the table as it was. If another job has moved the
+pointer in the meantime, the write starts again from that job's result.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
+from functools import wraps
+from typing import Any
 from urllib.parse import unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +32,22 @@ LARGE_TABLE_BYTES = 1 << 30
 MAX_PENDING_SHARE = 0.25
 MAX_PENDING_LOADS = 200
 
+MAX_WRITE_ATTEMPTS = 10
+
 _LOAD = "_load"
 
 
+def _retry_on_conflict(write: Callable[..., Any]) -> Callable[..., Any]:
+    @wraps(write)
+    def retrying(*args: Any, **kwargs: Any) -> Any:
+        for _ in range(MAX_WRITE_ATTEMPTS - 1):
+            with suppress(FileExistsError):
+                return write(*args, **kwargs)
+        return write(*args, **kwargs)
+
+    return retrying
+
+
 class Warehouse:
     """The tables under one folder."""
 
@@ -52,9 +69,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """Return a table as it is now. Later writes do not change the returned rows."""
-        stored = self._open(name)
-        if stored.spec is None:
-            raise LookupError(f"no table {name} in {self.folder.uri}")
+        stored = self._open_existing(name)
         return Table(stored.spec, stored.rows())
 
     def read(self, name: str) -> DataFrame:
@@ -78,6 +93,7 @@ class Warehouse:
         absent = [name for name in columns if name not in stacked.columns]
         return stacked.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
 
+    @_retry_on_conflict
     def migrate(self, specs: Sequence[TableSpec], forced: bool = False) -> dict[str, Action]:
         """Give tables new schemas without loading or rewriting any data.
 
@@ -97,12 +113,14 @@ class Warehouse:
         stored.spec = table.spec
         stored.rewrite(table.rows)
 
+    @_retry_on_conflict
     def append(self, table: Table) -> None:
         """Add all rows without reading or rewriting the stored ones."""
         stored = self._open_for(table.spec.without_constraints())
         stored.loads |= stored.write(table.rows)
         stored.publish()
 
+    @_retry_on_conflict
     def upsert(
         self, table: Table, order_by: Sequence[str] = (), cutoffs: DataFrame | None = None
     ) -> None:
@@ -119,21 +137,29 @@ class Warehouse:
         stored = self._open_for(table.spec)
         has_all_columns = len(table.spec.columns) == len(stored.spec.columns)
         is_large = sum(stored.loads.values()) > self._large_table_bytes
-        if is_large and has_all_columns and cutoffs is None:
+        if cutoffs is not None:
+            merged = merge.upsert_and_delete_stale(
+                stored.rows(), table.rows, cutoffs, key, version, order_by
+            )
+            stored.rewrite(merged)
+        elif is_large and has_all_columns:
             stored.add_pending(merge.latest(table.rows, key, [*version, *order_by]))
-            return
-        merged = merge.upsert(stored.rows(), table.rows, key, version, order_by)
-        stored.rewrite(merged if cutoffs is None else delete_stale_by(merged, cutoffs))
+        else:
+            stored.rewrite(merge.upsert(stored.rows(), table.rows, key, version, order_by))
 
+    @_retry_on_conflict
     def delete_stale(self, name: str, cutoffs: DataFrame) -> None:
         """Delete the rows that are older than the latest completed sync of their source."""
-        stored = self._open(name)
+        stored = self._open_existing(name)
         stored.rewrite(delete_stale_by(stored.rows(), cutoffs))
 
+    @_retry_on_conflict
     def delete_records(self, name: str, groups: Sequence[Group]) -> None:
         """Delete the rows that satisfy all groups."""
-        self.replace(delete_records(self.table(name), groups))
+        stored = self._open_existing(name)
+        stored.rewrite(delete_records(Table(stored.spec, stored.rows()), groups).rows)
 
+    @_retry_on_conflict
     def compact(self, name: str) -> None:
         """Fold pending upserts in, so that any Parquet reader finds one row per key."""
         self._open(name).fold()
@@ -152,6 +178,12 @@ class Warehouse:
     def _open(self, name: str) -> "_StoredTable":
         return _StoredTable(self.spark, self.folder, f"tables/{folder_name(name)}")
 
+    def _open_existing(self, name: str) -> "_StoredTable":
+        stored = self._open(name)
+        if stored.spec is None:
+            raise LookupError(f"no table {name} in {self.folder.uri}")
+        return stored
+
     def _open_for(self, spec: TableSpec) -> "_StoredTable":
         """Open a table for a write, which also publishes any safe change of schema."""
         stored = self._open(spec.name)

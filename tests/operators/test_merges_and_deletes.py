@@ -23,6 +23,8 @@ from tests.support import assert_same_rows, bag, frame, records, table
 
 T1, T2, T3 = (utc(2024, 1, day) for day in (1, 2, 3))
 VERSIONS = st.dictionaries(st.none() | st.integers(0, 20), st.integers(0, 2), min_size=8)
+STAMPS = st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([T1, T2, T3, None]))
+STAMPED = st.dictionaries(st.integers(0, 60), STAMPS, min_size=30)
 
 
 @given(VERSIONS, VERSIONS)
@@ -55,6 +57,20 @@ def test_only_strictly_older_rows_of_the_same_source_are_stale(spark):
     assert_same_rows(retention.delete_stale_by(rows, frame(spark, ddl, [("a", T2)])), survivors)
 
 
+@given(STAMPED, STAMPED, st.sampled_from([[], [SYNC_TIME]]))
+def test_the_fused_merge_equals_an_upsert_followed_by_a_delete(spark, old, new, version):
+    stamps = f"{SOURCE_NAME} string, {SYNC_TIME} timestamp"
+    ddl = f"k int, {stamps}, value string"
+    stored = frame(spark, f"{ddl}, extra int", [(k, *run, "old", k) for k, run in old.items()])
+    batch = frame(spark, ddl, [(k, *run, "new") for k, run in new.items()])
+    cutoffs = frame(spark, stamps, [("a", T3)])
+
+    fused = merge.upsert_and_delete_stale(stored, batch, cutoffs, ["k"], version)
+
+    in_two_steps = retention.delete_stale(merge.upsert(stored, batch, ["k"], version), "a", T3)
+    assert_same_rows(fused, in_two_steps)
+
+
 def test_a_row_without_sync_time_counts_as_synced_in_1970(spark):
     rows = frame(spark, f"{SYNC_TIME} timestamp", [(T1,), (T2,), (None,)])
 

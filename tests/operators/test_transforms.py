@@ -134,6 +134,15 @@ def test_flattening_follows_the_declared_members(spark):
     assert result.spec["c__raw"].data_type == "json"
 
 
+def test_a_flattened_secret_is_still_masked(sample):
+    flattened = flatten_json(sample, {"doc": {"hello": "utf8", "foo": "json"}})
+
+    (row,) = records(masking.obfuscate_sensitive_columns(flattened))
+
+    assert "world" not in str(row)
+    assert row["doc__foo"] == '{"bar":["a","b","c"]}'
+
+
 def test_children_inherit_columns_and_point_at_their_parent(spark):
     types = {ROW_ID: "uuid", "count": "int32", "parts": "json"}
     parents = table(spark, types, [("a", 25_000, '[{"n":7},3]'), ("b", 0, None)])

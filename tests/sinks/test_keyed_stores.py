@@ -196,6 +196,21 @@ def test_a_second_writer_is_noticed(warehouse):
     assert warehouse.state("cursor").value == 1
 
 
+def test_a_write_that_another_job_overtakes_loses_neither(spark, warehouse, monkeypatch):
+    parquet, rivals = DataFrameWriter.parquet, [keyed(spark, ("theirs", 1))]
+
+    def overtaken(writer, folder):
+        parquet(writer, folder)
+        if rivals:
+            warehouse.upsert(rivals.pop())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+
+    warehouse.upsert(keyed(spark, ("mine", 2)))
+
+    assert_same_rows(warehouse.read("t"), [("theirs", 1), ("mine", 2)])
+
+
 def test_a_copy_that_was_committed_twice_is_repeated(spark, database, monkeypatch):
     save, repeats = DataFrameWriter.save, [2, 1]
 
