@@ -14,6 +14,7 @@ from instep import jobs
 from instep.formats import Csv, JsonLines, Parquet
 from instep.jobs.datasets import MESSAGES, RUNS, Landed
 from instep.plans.destination import Destination, WriteMode
+from instep.plans.feed_deletes import apply_feed_deletes
 from instep.plans.selection import Selection
 from instep.plans.steps import Step, steps_from_settings
 from instep.plans.sync import migrate, sync
@@ -44,10 +45,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _sync(options: argparse.Namespace) -> None:
     spark = build_session()
-    source, destination = _source(spark, options), _destination(spark, options)
-    if options.shard:
-        source = ShardedSource(source, options.shard)
-    print(*sync(spark, [source], [destination], _selection(options)), sep="\n")
+    feed, destination = _source(spark, options), _destination(spark, options)
+    if options.deletes and not isinstance(destination.store, Warehouse):
+        raise SystemExit("--deletes needs a warehouse folder as the destination")
+    source = ShardedSource(feed, options.shard) if options.shard else feed
+    names = sync(spark, [source], [destination], _selection(options))
+    if options.deletes:
+        apply_feed_deletes(destination.store, names, feed.messages)
+    print(*names, sep="\n")
 
 
 def _migrate(options: argparse.Namespace) -> None:
@@ -154,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
 
     syncing = add("sync", _sync, "load the feed's tables into a destination", writing)
     syncing.add_argument("--shard", type=_shard, metavar="N/TOTAL", help="load one slice only")
+    syncing.add_argument("--deletes", action="store_true", help="also obey delete messages")
     add("migrate", _migrate, "update a destination's schemas without loading rows", writing)
     add("tables", _tables, "print the feed's table declarations as JSON", choosing)
     add("jobs", _jobs, "list the ready-made jobs")

@@ -5,6 +5,8 @@ masked, compared and exported differently. Any name that is not listed here is r
 such as `decimal(19,4)` or `struct<id:bigint>`.
 """
 
+import re
+
 from pyspark.sql import types as T
 
 # Declared types that are exactly one Spark type.
@@ -40,6 +42,21 @@ TAGGED_TYPES = {
     "unix_time": "timestamp",  # sent as whole seconds since 1970
 }
 
+# Arrow's names for widths and units that Spark does not tell apart. Nanoseconds are cut.
+ALIASES = {
+    "large_utf8": "utf8",
+    "large_binary": "binary",
+    "fixed_size_binary": "binary",
+    "date32": "date",
+    "date64": "date",
+    "time32": "time",
+    "time64": "time",
+    "day_time_interval": "duration",
+    "month_day_nano_interval": "struct<months:int,days:int,nanos:bigint>",
+}
+
+MAX_DECIMAL_DIGITS = 38
+
 _SPARK_TYPES = PLAIN_TYPES | TAGGED_TYPES
 _DECLARED_TYPES = {ddl: name for name, ddl in PLAIN_TYPES.items()}
 
@@ -59,6 +76,16 @@ def is_record_type(data_type: str) -> bool:
     return data_type.startswith(("struct<", "map<"))
 
 
+def canonical_type(data_type: str) -> str:
+    """Resolve aliases and drop units, as in `timestamp[ms]`. Oversized decimals become text."""
+    if element := element_type(data_type):
+        return f"list<{canonical_type(element)}>"
+    if digits := re.match(r"decimal\((\d+)", data_type):
+        return data_type if int(digits[1]) <= MAX_DECIMAL_DIGITS else "utf8"
+    name = re.sub(r"\[[^]]*]\Z", "", data_type)
+    return ALIASES.get(name, name)
+
+
 def spark_type(data_type: str) -> str:
     """Return the Spark DDL of a declared type."""
     if element := element_type(data_type):

@@ -207,10 +207,11 @@ class Landed:
         """Return the specs of the tables in the message feed."""
         return read_specs(self.rows(DECLARATIONS))
 
-    def stamped_instances(self) -> Table:
+    def stamped_instances(self, spread_out: bool = False) -> Table:
         """Return the table `instances`, with each row's run as its lineage stamps."""
         stamps = {"source_name": SOURCE_NAME, "sync_time": SYNC_TIME}
-        return self.table(INSTANCES).rename(stamps).declare(name="instances")
+        extracts = self.spread_table(INSTANCES) if spread_out else self.table(INSTANCES)
+        return extracts.rename(stamps).declare(name="instances")
 
 
 def two_loads(table: Table) -> tuple[Table, Table]:

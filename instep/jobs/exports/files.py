@@ -122,7 +122,7 @@ def write_time_partitioned(
 ) -> DataFrame:
     """Append two loads of machines to partitions of sync time. Returns each partition's figures."""
     folder = output_folder(spark, output_dir)
-    machines = Landed(spark, data_dir).stamped_instances()
+    machines = Landed(spark, data_dir).stamped_instances(spread_out=True)
     for load in two_loads(machines):
         append_by_time(load, folder, grain)
 
@@ -146,7 +146,7 @@ def expire_partitions(
     Such a folder can be dropped without reading or rewriting any other.
     """
     folder = output_folder(spark, output_dir)
-    machines = Landed(spark, data_dir).stamped_instances()
+    machines = Landed(spark, data_dir).stamped_instances(spread_out=True)
     append_by_time(machines, folder, "day")
 
     expired = partition_expired(machines.name, "day", time_to_live, now)

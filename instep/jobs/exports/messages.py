@@ -41,7 +41,8 @@ def publish_messages(
     The outbox has the columns that a broker's connector takes. Other inserts are quarantined.
     """
     data, root = Landed(spark, data_dir), output_folder(spark, output_dir)
-    records = with_stamps(inserts(data.rows(MESSAGES)), data.rows(RUNS), keep_unknown=True)
+    sent = inserts(data.spread_table(MESSAGES).rows)
+    records = with_stamps(sent, data.rows(RUNS), keep_unknown=True)
     checks = {"unknown run": F.isnull(SYNC_TIME), **defects(row_id=False)}
     readable, rejected = split_rejects(Table.of("messages", records), checks)
 

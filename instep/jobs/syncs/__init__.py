@@ -13,6 +13,7 @@ from instep.jobs.syncs.inventory import (
     sync_masked_users,
     sync_renamed_tables,
     sync_summary,
+    sync_with_cascading_deletes,
     sync_with_record_deletes,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "sync_sharded",
     "sync_snapshot_groups",
     "sync_summary",
+    "sync_with_cascading_deletes",
     "sync_with_record_deletes",
 ]

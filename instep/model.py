@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from instep.datatypes import declared_type, quote, spark_type
+from instep.datatypes import canonical_type, declared_type, quote, spark_type
 
 # Lineage columns. The underscore keeps them apart from the columns that a source declares.
 SYNC_TIME = "_sync_time"
@@ -45,6 +45,9 @@ class ColumnSpec:
     members: Mapping[str, Any] | None = None
     retired: bool = False
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "data_type", canonical_type(self.data_type))
+
     @property
     def spark_type(self) -> str:
         return spark_type(self.data_type)

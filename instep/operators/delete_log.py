@@ -23,7 +23,15 @@ _TERMS = "array<struct<column_name:string,match_text:string>>"
 def apply_delete_log(
     records: DataFrame, deletes: DataFrame, max_alternatives: int = MAX_ALTERNATIVES
 ) -> DataFrame:
-    """Keep the records that no later delete of their table matches.
+    """Keep the records that no later delete of their table matches."""
+    deleted = deleted_seqs(records, deletes, max_alternatives)
+    return records.join(deleted, "seq", "left_anti").select(records.columns)
+
+
+def deleted_seqs(
+    records: DataFrame, deletes: DataFrame, max_alternatives: int = MAX_ALTERNATIVES
+) -> DataFrame:
+    """Find the `seq` of each record that a later delete of its table matches, maybe repeatedly.
 
     Args:
         records: `table_name`, a unique `seq` and a JSON-object `payload`. Read several times.
@@ -42,14 +50,14 @@ def apply_delete_log(
     def holds(terms: Column) -> Column:
         return F.exists(terms, lambda term: text_of(term["column_name"]) == term["match_text"])
 
-    deleted = (
+    return (
         candidates.join(shapes, "table_name")
         .withColumn("wanted", F.transform("shape", text_of))
         .where(F.forall("wanted", lambda text: text.isNotNull()))
         .join(alternatives, ["table_name", "shape", "wanted"])
         .where((F.col("deleted_at") > F.col("seq")) & F.forall("other_clauses", holds))
+        .select("seq")
     )
-    return records.join(deleted.select("seq"), "seq", "left_anti").select(records.columns)
 
 
 def _string_members(payload: Column) -> Column:

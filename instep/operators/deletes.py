@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.frames import checkpoint, column, metadata_frame, union_all
+from instep.frames import checkpoint, column, metadata_frame, stage, union_all
 from instep.model import PARENT_ID, ROW_ID, Table, TableSpec, ancestors
 
 
@@ -86,15 +86,16 @@ def cascade_delete(
     Returns the remaining tables and the number of `deleted_rows` per `table_name`.
     """
     by_name = {table.name: table for table in tables}
+    matching = (by_name[name].where(matches(groups)) for name, groups in requests.items())
+    return delete_with_descendants(tables, union_all(map(_links, matching)))
 
-    def links(table: Table) -> DataFrame:
-        parent_id = F.col(PARENT_ID) if PARENT_ID in table.spec else F.lit(None).cast("string")
-        named = table.rows.select(F.lit(table.name), ROW_ID, parent_id)
-        return named.toDF("table_name", "row_id", "parent_id")
 
-    requested = union_all(links(by_name[name].where(matches(g))) for name, g in requests.items())
+def delete_with_descendants(
+    tables: Sequence[Table], requested: DataFrame
+) -> tuple[list[Table], DataFrame]:
+    """Do what `cascade_delete` does for rows that are named by `table_name` and `row_id`."""
     specs = [table.spec for table in tables]
-    doomed = checkpoint(deletion_depths(union_all(map(links, tables)), requested, specs))
+    doomed = stage(deletion_depths(union_all(map(_links, tables)), requested, specs))
 
     def remaining(table: Table) -> Table:
         gone = doomed.where(F.col("table_name") == table.name).selectExpr("row_id AS _gone")
@@ -102,3 +103,9 @@ def cascade_delete(
 
     counts = doomed.groupBy("table_name").agg(F.count("*").alias("deleted_rows"))
     return [remaining(table) for table in tables], counts
+
+
+def _links(table: Table) -> DataFrame:
+    parent_id = F.col(PARENT_ID) if PARENT_ID in table.spec else F.lit(None).cast("string")
+    named = table.rows.select(F.lit(table.name), ROW_ID, parent_id)
+    return named.toDF("table_name", "row_id", "parent_id")

@@ -1,0 +1,35 @@
+"""Applying a feed's delete messages to the typed tables that a sync has stored."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from instep.frames import collect_metadata, stage
+from instep.operators.delete_log import deleted_seqs
+from instep.operators.deletes import delete_with_descendants
+from instep.operators.records import to_records
+from instep.session import concurrently
+from instep.sinks.warehouse import Warehouse
+
+
+def apply_feed_deletes(
+    warehouse: Warehouse, names: Sequence[str], messages: DataFrame
+) -> dict[str, int]:
+    """Delete the stored rows that a later delete message matches, and all their descendants.
+
+    Predicates see the columns as they are stored, so after any renaming or masking. Only tables
+    that lose rows are rewritten. Returns how many each of them lost.
+    """
+    deletes = messages.where("kind = 'delete'")
+    addressed = collect_metadata(deletes.select("table_name").distinct(), "tables")
+    tables = [warehouse.table(name) for name in names]
+    targets = [table for table in tables if (table.name,) in addressed]
+    if not targets:
+        return {}
+
+    records = stage(to_records(targets))
+    requested = records.join(deleted_seqs(records, deletes), "seq", "left_semi")
+    remaining, counts = delete_with_descendants(tables, requested)
+    lost = dict(map(tuple, collect_metadata(counts, "tables")))
+    concurrently(warehouse.spark, warehouse.replace, [t for t in remaining if t.name in lost])
+    return lost

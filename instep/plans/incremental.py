@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.filesystem import SavedState
@@ -77,24 +78,25 @@ class IdLoader:
 
     def first_ids_since(self, times: Sequence[datetime], ids: IdRange) -> list[int | None]:
         """Find the lowest id of a record at or after each time. Ids need not follow time."""
-        records = loaded_records(scan_ids(self.fetch, ids), self.spec).rows
-        record_id, record_time = column(self.spec.names[0]), column(self.time_column)
-        firsts = (F.min(F.when(record_time >= time, record_id)) for time in times)
-        return list(records.agg(*firsts).first())
+        firsts = (F.min(F.when(F.col("time") >= time, F.col("id"))) for time in times)
+        return list(self._times(ids).agg(*firsts).first())
 
     def _narrow(self, ids: IdRange, time: datetime) -> IdRange:
         """Close in on a time by probing evenly spaced ids, for as long as that makes progress."""
-        record_id, is_since = column(self.spec.names[0]), column(self.time_column) >= time
-        before, since = F.max(F.when(~is_since, record_id)), F.min(F.when(is_since, record_id))
         while self.ids_follow_time and (step := (ids.last - ids.first) // PROBES_PER_PASS) > 1:
-            probes = loaded_records(scan_ids(self.fetch, replace(ids, step=step)), self.spec).rows
+            before = F.max(F.when(F.col("time") < time, F.col("id")))
+            since = F.min(F.when(F.col("time") >= time, F.col("id")))
             bounds = F.coalesce(before, F.lit(ids.first)), F.coalesce(since, F.lit(ids.last))
-            narrower = IdRange(*sorted(probes.agg(*bounds).first()))
+            narrower = IdRange(*sorted(self._times(replace(ids, step=step)).agg(*bounds).first()))
             if narrower == ids:
                 break
             ids = narrower
         return ids
 
+    def _times(self, ids: IdRange) -> DataFrame:
+        spec = self.spec.with_only([self.spec.columns[0], self.spec[self.time_column]])
+        return loaded_records(scan_ids(self.fetch, ids), spec).rows.toDF("id", "time")
+
     def _load_range(self, ids: IdRange, run: Run, steps: Sequence[Step]) -> None:
         answers = checkpoint(scan_ids(self.fetch, ids))
         records = apply_steps(stamp(loaded_records(answers, self.spec), run), steps)

@@ -18,7 +18,7 @@ def test_migrate_then_sync_with_steps_and_shards(spark, built_dir, tmp_path, cap
 
     main(["migrate", *options, "--dependents"])
     assert capsys.readouterr().out == "cloud_mfa_devices: create\ncloud_users: create\n"
-    main(["sync", *options, "--steps", str(steps), "--shard", "1/1"])
+    main(["sync", *options, "--steps", str(steps), "--shard", "1/1", "--deletes"])
 
     users = records(Warehouse(spark, str(tmp_path)).read("cloud_users"))
     assert users and all(user["user_name"].startswith("Redacted") for user in users)
