@@ -56,6 +56,24 @@ def route(
     return dict(zip(names, shares, strict=True)), others
 
 
+def pad_partitions(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Keep empty text apart from null in partition columns; Spark gives both the same folder.
+
+    Text that has nothing but underscores, or nothing at all, gets one more.
+    """
+    return _replace_in_text(rows, names, r"\A(_*)\z", "$1_")
+
+
+def unpad_partitions(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    return _replace_in_text(rows, names, r"\A(_*)_\z", "$1")
+
+
+def _replace_in_text(rows: DataFrame, names: Sequence[str], pattern: str, new: str) -> DataFrame:
+    texts = [name for name in names if (name, "string") in rows.dtypes]
+    values = {name: F.regexp_replace(column(name), pattern, new) for name in texts}
+    return rows.withColumns(values) if values else rows
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Deal a scan that has too few splits out to all cores. A larger scan is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from instep.frames import join_lookup
 from instep.jobs.datasets import METRICS, Landed
 from instep.operators import metrics
 
@@ -10,7 +11,7 @@ def table_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows, errors, panics and duration per run, table and client, and the table's time."""
     reports = Landed(spark, data_dir).rows(METRICS)
     slowest = metrics.table_durations(reports).withColumnRenamed("duration_ms", "table_duration_ms")
-    return metrics.client_metrics(reports).join(slowest, metrics.TABLE_RUN, "left")
+    return join_lookup(metrics.client_metrics(reports), slowest, metrics.TABLE_RUN, "left")
 
 
 def table_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.formats import Csv
-from instep.frames import column
+from instep.frames import column, pad_partitions, unpad_partitions
 from instep.functions import json_text
 from instep.model import PARENT_ID, ROW_ID, SOURCE_NAME, SYNC_TIME, Table
 from instep.operators.conform import conform_types
@@ -41,8 +41,9 @@ def table_messages(table: Table, csv: Csv | None = None, keep: Sequence[str] = (
 
 def write_outbox(messages: DataFrame, folder: str) -> DataFrame:
     """Append messages to one folder per topic, and return all that the outbox now holds."""
-    messages.write.mode("append").partitionBy("topic").parquet(folder)
-    return messages.sparkSession.read.schema(messages.schema).parquet(folder)
+    pad_partitions(messages, ["topic"]).write.mode("append").partitionBy("topic").parquet(folder)
+    written = messages.sparkSession.read.schema(messages.schema).parquet(folder)
+    return unpad_partitions(written, ["topic"])
 
 
 def _message(topic: Column, value: Column) -> list[Column]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from instep.datatypes import quote
 from instep.filesystem import Folder, SavedState, folder_name
-from instep.frames import union_all
+from instep.frames import pad_partitions, union_all, unpad_partitions
 from instep.model import Table, TableSpec
 from instep.operators import merge
 from instep.operators.deletes import Group, delete_records
@@ -211,7 +211,8 @@ class _StoredTable:
     def write(self, rows: DataFrame) -> dict[str, int]:
         """Write rows to a new folder, whose name sorts after all published ones."""
         load = f"{_LOAD}={self._pointer.edition + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*self.spec.partition_by).parquet(self._uri(load))
+        partition_by = self.spec.partition_by
+        pad_partitions(rows, partition_by).write.partitionBy(*partition_by).parquet(self._uri(load))
         return {load: self._root.size(f"{self._data}/{load}")}
 
     def rewrite(self, rows: DataFrame) -> None:
@@ -269,6 +270,7 @@ class _StoredTable:
             return Table.empty(self._spark, self.spec).rows
         reader = self._spark.read.schema(f"{self.spec.ddl}, {_LOAD} string")
         rows = reader.option("basePath", self._uri("")).parquet(*map(self._uri, loads))
+        rows = unpad_partitions(rows, self.spec.partition_by)
         return rows.selectExpr(*map(quote, self.spec.names), *extra)
 
     def _uri(self, load: str) -> str:

@@ -17,7 +17,7 @@ from instep.sinks.dialects import POSTGRESQL
 from instep.sinks.jdbc import embedded_database
 from instep.sinks.warehouse import Warehouse
 from tests.sinks.all_types import all_types
-from tests.support import assert_same_rows, frame, table
+from tests.support import assert_same_rows, frame, physical_plan, table
 
 T1, T2 = utc(2024, 1, 1), utc(2024, 1, 1, 0, 0, 0, 1)
 
@@ -187,6 +187,15 @@ def test_any_table_name_stays_inside_the_warehouse(spark, warehouse):
     assert set(warehouse.names()) == {"../up", "_hidden", "a b%2F*"}
 
 
+def test_partition_values_come_back_exactly_and_prune_the_scan(spark, warehouse):
+    rows = keyed(spark, *zip([None, "", "_", "007", "a/b=c"], range(5)), partition_by=["k"])
+
+    warehouse.upsert(rows)
+
+    assert_same_rows(warehouse.read("t"), rows)
+    assert "PartitionFilters: [" in physical_plan(warehouse.read("t").where("k = '007'"))
+
+
 def test_a_second_writer_is_noticed(warehouse):
     mine, theirs = warehouse.state("cursor"), warehouse.state("cursor")
     theirs.save(1)
