@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from instep import jobs
 from instep.formats import Csv, JsonLines, Parquet
 from instep.jobs.datasets import MESSAGES, RUNS, Landed
+from instep.operators.migration import UnsafeMigrationError
 from instep.plans.destination import Destination, WriteMode
 from instep.plans.feed_deletes import apply_feed_deletes
 from instep.plans.selection import Selection
@@ -40,7 +41,10 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
-    options.command(options)
+    try:
+        options.command(options)
+    except (ValueError, UnsafeMigrationError) as refusal:
+        raise SystemExit(f"instep: {refusal}") from refusal
 
 
 def _sync(options: argparse.Namespace) -> None:

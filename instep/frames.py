@@ -74,10 +74,20 @@ def _replace_in_text(rows: DataFrame, names: Sequence[str], pattern: str, new: s
     return rows.withColumns(values) if values else rows
 
 
-def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan that has too few splits out to all cores. A larger scan is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if _splits(rows) < cores else rows
+
+
+def spread_by(rows: DataFrame, group: Column) -> DataFrame:
+    """Deal a scan of a single split out by group, which no hot group can make any worse."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, group) if _splits(rows) == 1 else rows
+
+
+def _splits(rows: DataFrame) -> int:
+    return rows.rdd.getNumPartitions()
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -47,7 +47,7 @@ class IdLoader:
 
     def cursor(self, source_name: str) -> int:
         saved = self._state(source_name).value
-        return self.first_id - 1 if saved is None else saved
+        return self.first_id - 1 if saved is None else saved["cursor"]
 
     def load(
         self,
@@ -61,19 +61,22 @@ class IdLoader:
 
         Args:
             start_time: skips ahead to the first record at or after it. The cursor never moves
-                back, so an earlier time loads nothing again.
+                back, and a time that an earlier run has already reached changes nothing.
             ids_per_commit: how many ids to load between two saves of the cursor.
         """
         state = self._state(run.source_name)
         first = self.cursor(run.source_name) + 1
-        if start_time and first <= last_id:
+        reached = state.value and state.value["start_seconds"]
+        is_ahead = start_time and (reached is None or start_time.timestamp() > reached)
+        if is_ahead and first <= last_id:
             candidates = self._narrow(IdRange(first, last_id), start_time)
             (found,) = self.first_ids_since([start_time], candidates)
             first = last_id + 1 if found is None else found
+            reached = start_time.timestamp()
         while first <= last_id:
             last = min(first + ids_per_commit - 1, last_id) if ids_per_commit else last_id
             self._load_range(IdRange(first, last), run, steps)
-            state.save(last)
+            state.save({"cursor": last, "start_seconds": reached})
             first = last + 1
 
     def first_ids_since(self, times: Sequence[datetime], ids: IdRange) -> list[int | None]:

@@ -107,7 +107,7 @@ def test_a_load_by_id_resumes_after_a_stop_between_write_and_cursor(spark, wareh
         return recorded(ids)
 
     def failing_save(state, value):
-        if value == 8:
+        if value.get("cursor") == 8:
             raise OSError("made-up failure")
         save(state, value)
 
@@ -124,6 +124,18 @@ def test_a_load_by_id_resumes_after_a_stop_between_write_and_cursor(spark, wareh
     assert_same_rows(warehouse.read("items").select("id"), zip(range(1, 11)))
 
 
+def test_a_start_time_that_was_reached_skips_nothing_later(spark, warehouse):
+    seconds = [0, int(T2.timestamp()), "null", 0, int(T3.timestamp())]
+    attempts = [(n, 1, 200, f'{{"time":{time}}}') for n, time in enumerate(seconds, start=1)]
+    spec = TableSpec("items", [ColumnSpec("id", "int64"), ColumnSpec("time", "unix_time")], ["id"])
+    loader = IdLoader(recorded_fetch(frame(spark, ATTEMPTS, attempts)), spec, warehouse, 1, "time")
+
+    for last_id in (1, 2, 5):
+        loader.load(Run("api"), last_id, start_time=T1)
+
+    assert_same_rows(warehouse.read("items").select("id"), zip([2, 3, 4, 5]))
+
+
 def test_a_load_by_time_survives_a_stop_between_write_and_cursor(spark, warehouse, monkeypatch):
     def load(*rows):
         types = {"form": "utf8", "id": "int32", "at": "timestamp"}

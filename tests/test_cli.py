@@ -57,6 +57,17 @@ def test_a_jobs_result_is_saved(spark, built_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 10
 
 
+def test_an_unsafe_migration_is_explained_and_can_be_forced(built_dir, tmp_path, capsys):
+    migrate = ["migrate", "--source", built_dir, "--destination", str(tmp_path), "--tables", "dns*"]
+    main(migrate)
+
+    with pytest.raises(SystemExit, match="dns_zones: column arn enters or leaves the key"):
+        main([*migrate, "--write-mode", "append"])
+    main([*migrate, "--write-mode", "append", "--force"])
+
+    assert capsys.readouterr().out.endswith("dns_zones: recreate\n")
+
+
 def test_a_bad_shard_is_explained(capsys):
     with pytest.raises(SystemExit):
         main(["sync", "--source", "a", "--destination", "b", "--shard", "5/4"])
