@@ -65,6 +65,7 @@ def pad_partitions(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def unpad_partitions(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Undo `pad_partitions`. Filters on these columns still skip folders."""
     return _replace_in_text(rows, names, r"\A(_*)_\z", "$1")
 
 

@@ -25,6 +25,7 @@ def uuid_to_bytes(text: Column) -> Column:
 
 
 def uuid_from_bytes(data: Column) -> Column:
+    """Write 16 bytes as a lower-case UUID in 8-4-4-4-12 form."""
     groups = "(.{8})(.{4})(.{4})(.{4})(.{12})"
     return F.regexp_replace(F.lower(F.hex(data)), groups, "$1-$2-$3-$4-$5")
 

@@ -33,10 +33,12 @@ def parse_object(text: Column) -> Column:
 
 
 def is_json(text: Column) -> Column:
+    """Tell whether a text is exactly one JSON value; false for null."""
     return _get(F.try_parse_json(_marked(text)), [1], "string").eqNullSafe(_END_MARK)
 
 
 def is_object(text: Column) -> Column:
+    """Tell whether a text is exactly one JSON object; false for null."""
     return is_json(text) & text.rlike(_OBJECT_START)
 
 

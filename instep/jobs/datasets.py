@@ -25,6 +25,7 @@ _WHERE_GROUPS = (
 
 
 def columns(**types: str) -> list[ColumnSpec]:
+    """Declare plain columns by name and type, in order."""
     return [ColumnSpec(name, data_type) for name, data_type in types.items()]
 
 
@@ -226,6 +227,7 @@ def numbered(table: Table, name: str, number: int) -> Table:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Return the folder that a job was given, or else a new one in the shared scratch space."""
     return str(output_dir or scratch_dir(spark, "output"))
 
 

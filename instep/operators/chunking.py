@@ -19,6 +19,8 @@ SEPARATORS = ("\n\n", "\n", " ")
 
 
 class Chunker(Protocol):
+    """A way to cut texts."""
+
     def split(self, text: Column) -> Column:
         """Return a text's chunks in order, as an array."""
 

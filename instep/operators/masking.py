@@ -26,6 +26,7 @@ class Mask:
     document_key: str = "redacted"
 
     def whole_column(self, spec: ColumnSpec) -> Column:
+        """Mask a string, binary or JSON column so that it keeps its type."""
         digest = F.sha2(column(spec.name), 256)
         if spec.data_type == "utf8":
             return F.concat(F.lit(self.marker), digest)

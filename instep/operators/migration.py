@@ -8,6 +8,8 @@ from instep.model import ROW_ID, TableSpec
 
 
 class Action(StrEnum):
+    """What a migration does to a table. Only RECREATE loses rows."""
+
     CREATE = "create"
     NONE = "none"
     ALTER = "alter"

@@ -15,6 +15,8 @@ from instep.sinks.store import KeyedStore, Store
 
 
 class WriteMode(StrEnum):
+    """What becomes of the rows that a destination already holds."""
+
     APPEND = "append"
     OVERWRITE = "overwrite"
     OVERWRITE_DELETE_STALE = "overwrite-delete-stale"

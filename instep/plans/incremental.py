@@ -46,6 +46,7 @@ class IdLoader:
     ids_follow_time: bool = False
 
     def cursor(self, source_name: str) -> int:
+        """Return the last id that the runs of a source have dealt with."""
         saved = self._state(source_name).value
         return self.first_id - 1 if saved is None else saved["cursor"]
 

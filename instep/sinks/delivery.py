@@ -14,6 +14,8 @@ _SCHEMA = "seq bigint, table_name string, record string, record_bytes bigint, ba
 
 @dataclass(frozen=True)
 class DeliveryLimits:
+    """What a delivery stream accepts. The defaults are the usual quotas of a hosted one."""
+
     record_bytes: int = 1_024_000
     batch_records: int = 500
     batch_bytes: int = 4_194_000

@@ -120,6 +120,7 @@ class FileLake:
                 spec.require(SYNC_TIME)
 
     def append(self, table: Table) -> None:
+        """Add a table's rows as new files in the folders that the layout names for them."""
         levels = self._levels(table.name)
         undated = "/".join([self.root, *(level for level in levels if not placeholders(level))])
         if table.rows.isEmpty():

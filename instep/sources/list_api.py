@@ -45,6 +45,7 @@ class Endpoint:
 
     @property
     def scoped_spec(self) -> TableSpec:
+        """The table with its scope column in front, which also leads its key."""
         columns = [ColumnSpec(self.scope), *self.spec.columns]
         return replace(self.spec, columns=columns, key=[self.scope, *self.spec.key])
 

@@ -40,6 +40,7 @@ class Paging:
         return "1" if self.numbered else ""
 
     def next_token(self, members: Column, token: Column) -> Column:
+        """Return the token of the page after one with these top-level members; null at the end."""
         link = F.try_element_at(members, F.lit(self.link))
         if not self.numbered:
             return F.nullif(json_values.read(link), F.lit(""))

@@ -13,6 +13,8 @@ from instep.sources.source import Extract, Source
 
 
 class ShardableSource(Source, Protocol):
+    """A source that reads each of its clients separately."""
+
     def only_clients(self, wanted: Callable[[Column], Column]) -> Source:
         """Return the source that reads just the clients whose id meets a condition."""
 

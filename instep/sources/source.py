@@ -35,6 +35,8 @@ class Extract:
 
 
 class Source(Protocol):
+    """Anything that can declare its tables without reading them, and then read some."""
+
     @property
     def specs(self) -> Sequence[TableSpec]:
         """All tables as the source would deliver them, lineage included."""

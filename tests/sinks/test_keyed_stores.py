@@ -9,11 +9,12 @@ from pyspark.sql import DataFrameWriter
 
 from instep.functions.times import utc
 from instep.model import ROW_ID, SOURCE_NAME, SYNC_TIME, ColumnSpec, TableSpec
+from instep.operators.conform import NameProfile
 from instep.operators.deletes import all_of, any_of
 from instep.operators.lineage import Run, stamp
 from instep.operators.migration import Action, UnsafeMigrationError
 from instep.sinks.database import Database
-from instep.sinks.dialects import POSTGRESQL
+from instep.sinks.dialects import DERBY, POSTGRESQL
 from instep.sinks.jdbc import embedded_database
 from instep.sinks.warehouse import Warehouse
 from tests.sinks.all_types import all_types
@@ -236,6 +237,19 @@ def test_a_copy_that_was_committed_twice_is_repeated(spark, database, monkeypatc
     assert_same_rows(database.stored_rows(rows.spec), [("a", 1)] * 2)
 
 
+def test_deletes_find_columns_whose_names_the_database_bends(spark):
+    dialect = replace(DERBY, names=NameProfile(leading_underscores=False, upper_case=True))
+    old = stamp(keyed(spark, ("old", 1)), Run("a", T1))
+    new = stamp(keyed(spark, ("kept", 1), ("unwanted", 2)), Run("a", T2))
+    with embedded_database(spark) as url:
+        database = Database(spark, url, dialect=dialect)
+        database.upsert(old.with_rows(old.rows.union(new.rows)))
+
+        assert database.delete_stale("t", "a", T2) == 1
+        assert database.delete_records("t", [all_of(("v", 2))]) == 1
+        assert_same_rows(database.read(new.spec), [(T2, "a", "kept", 1)])
+
+
 def test_text_that_the_database_would_cut_is_refused(spark, database):
     with pytest.raises(ValueError, match="k exceeds"):
         database.append(keyed(spark, ("🙂" * 20_000, 1)))

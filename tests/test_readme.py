@@ -1,13 +1,16 @@
-"""The README's example must do what the README says."""
+"""The documentation must stay true."""
 
 import re
 from pathlib import Path
 
+from instep.cli import all_jobs
 from tests.support import records
 
+ROOT = Path(__file__).parents[1]
 
-def test_the_first_sync(spark):
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+
+def test_the_first_sync_does_what_the_readme_says(spark):
+    readme = (ROOT / "README.md").read_text(encoding="utf-8")
     names = {}
 
     exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
@@ -15,3 +18,9 @@ def test_the_first_sync(spark):
     (machine,) = records(names["warehouse"].read("machines"))
     assert (machine["id"], machine["state"]) == ("a", "stopped")
     assert machine["tags"].startswith('{"owner":"Redacted | ')
+
+
+def test_every_job_is_listed():
+    listing = (ROOT / "docs" / "jobs.md").read_text(encoding="utf-8")
+
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == sorted(all_jobs())
