@@ -34,7 +34,10 @@ class Parquet:
 
 @dataclass(frozen=True)
 class Csv:
-    """RFC 4180 text. Null is an empty field, and empty text is a pair of quotes."""
+    """RFC 4180 text. Null is an empty field, and empty text is a pair of quotes.
+
+    Without a header, a U+FEFF at the very start of a file is read as a byte order mark and lost.
+    """
 
     delimiter: str = ","
     header: bool = True

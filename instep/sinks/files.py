@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from instep.filesystem import Folder, SavedState, folder_name
-from instep.formats import FileFormat, Parquet
+from instep.formats import Csv, FileFormat, Parquet
 from instep.functions.templates import TIME_PLACEHOLDERS, fill, placeholders, render
 from instep.model import SYNC_TIME, Table, TableSpec
 from instep.operators.conform import conform_types
@@ -29,7 +29,7 @@ def write_files(
     table: Table, folder: str, file_format: FileFormat, max_rows: int | None = DEFAULT_FILE_ROWS
 ) -> None:
     """Add a table's rows to a folder, in files of up to `max_rows`, or in one file if None."""
-    rows = conform_types(table, file_format.profile).rows
+    rows = _as_stored(table, file_format)
     if max_rows is None:
         if rows.count() > MAX_SINGLE_FILE_ROWS:
             raise ValueError(f"table {table.name} is too large for one file; let files rotate")
@@ -57,7 +57,7 @@ def write_into_folders(
     written = SavedState(files, load)
     if written.value is None:
         attempt = f"{load}/{uuid.uuid4().hex}"
-        rows = conform_types(table, file_format.profile).rows.withColumn(FOLDER, folder)
+        rows = _as_stored(table, file_format).withColumn(FOLDER, folder)
         _writer(rows, file_format, max_rows).partitionBy(FOLDER).save(f"{root}/{attempt}")
         written.save(attempt)
 
@@ -154,7 +154,7 @@ class FileLake:
         shared = next(n for n, level in enumerate(levels) if placeholders(level))
         base, dated = "/".join([self.root, *levels[:shared]]), levels[shared:]
         if partitions := _as_partitions(dated, table.spec):
-            rows = conform_types(table, self.file_format.profile).rows.withColumns(partitions)
+            rows = _as_stored(table, self.file_format).withColumns(partitions)
             _writer(rows, self.file_format, max_rows).partitionBy(*partitions).save(base)
         else:
             names = [F.coalesce(render(level, F.col(SYNC_TIME)), F.lit("none")) for level in dated]
@@ -183,6 +183,13 @@ def _as_partitions(levels: list[str], spec: TableSpec) -> dict[str, Column] | No
     return {found[1]: render(found[2], F.col(SYNC_TIME)) for found in named}
 
 
+def _as_stored(table: Table, file_format: FileFormat) -> DataFrame:
+    first, *others = table.spec.columns
+    if isinstance(file_format, Csv) and not others and not first.not_null:
+        raise ValueError(f"{table.name}: in CSV a lone null is a blank line, which readers skip")
+    return conform_types(table, file_format.profile).rows
+
+
 def _writer(rows: DataFrame, file_format: FileFormat, max_rows: int | None) -> DataFrameWriter:
     writer = rows.write.format(file_format.name).mode("append")
     return writer.options(**file_format.write_options(), maxRecordsPerFile=max_rows or 0)

@@ -57,6 +57,11 @@ def test_awkward_text_survives_csv(spark, tmp_path_factory, pairs):
     assert_same_rows(read_files(spark, folder, rows.spec, Csv()), pairs)
 
 
+def test_csv_refuses_a_single_nullable_column_instead_of_losing_rows(spark, tmp_path):
+    with pytest.raises(ValueError, match="blank line"):
+        write_files(table(spark, {"a": "utf8"}, [(None,)]), str(tmp_path), Csv())
+
+
 @pytest.mark.parametrize(
     ("template", "folders"),
     [
