@@ -25,7 +25,7 @@ from instep.frames import arrow_schema
 from instep.llm.arrays import offsets_of, owners, ranges, runs, stable_order
 from instep.llm.corpus import materialize
 from instep.llm.packets import PACKETS, Shards, pack, received, unpack
-from instep.llm.texts import chunks, split_words
+from instep.llm.texts import chunks, split_tokens
 
 # This token ends each document and pads the context at its start. Words are numbered after it.
 _BOUNDARY = 1
@@ -64,7 +64,7 @@ def score_cross_entropy(
 
     Returns `doc_id`, `n_tokens`, `target_loss` and `background_loss` in bits per token, and
     `score`, the first minus the second. A document's own counts are left out when it is scored,
-    so belonging to the target gives it no advantage. Case is ignored.
+    so belonging to the target gives it no advantage. Words are those of `split_tokens`.
 
     The end of a text is a token, so a null or empty text has one. Null and repeated ids stay as
     they are, and a repeated row counts again. Without any target both models are uniform and all
@@ -72,7 +72,7 @@ def score_cross_entropy(
     """
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.lower("text").alias("text"),
+        "text",
         F.coalesce(is_target, F.lit(False)).alias("is_target"),
     )
     vocabulary = _vocabulary(rows.where("is_target").select("text"), model)
@@ -102,7 +102,7 @@ def _vocabulary(texts: DataFrame, model: NgramModel) -> pa.Array:
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, 8 << 20):
-        words, counts = pc.value_counts(split_words(chunk["text"]).values).flatten()
+        words, counts = pc.value_counts(split_tokens(chunk["text"]).values).flatten()
         yield pa.record_batch({"word": words.cast(pa.binary()), "count": counts})
 
 
@@ -110,7 +110,7 @@ def _encode(
     vocabulary: pa.Array, max_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, max_bytes):
-        words = split_words(chunk["text"])
+        words = split_tokens(chunk["text"])
         lengths = words.counts + 1
         tokens = np.full(lengths.sum(), _BOUNDARY)
         places = ranges(offsets_of(lengths)[:-1], words.counts)

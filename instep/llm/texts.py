@@ -13,7 +13,7 @@ CHUNK_BYTES = 1 << 20
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _LOWER_CASE = bytes(range(256)).lower()
-_IN_WORD = bytes(code not in _SEPARATORS for code in range(256))
+_BLANKS = bytes(range(33))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -44,12 +44,22 @@ def split_words(texts: pa.Array) -> Words:
 
     A null text has no words.
     """
+    return _split(texts, _SEPARATORS, _LOWER_CASE)
+
+
+def split_tokens(texts: pa.Array) -> Words:
+    """Like `split_words`, but case is kept and each run of ASCII punctuation is a word too."""
+    return _split(texts, _BLANKS, None)
+
+
+def _split(texts: pa.Array, dropped: bytes, folding: bytes | None) -> Words:
     data, offsets = concatenated(texts)
-    inside = np.frombuffer(b"\0" + data.translate(_IN_WORD) + b"\0", bool)
-    joined = inside[1:] & inside[:-1]
-    joined[offsets] = False
-    starts, ends = np.flatnonzero(inside[1:] & ~joined), np.flatnonzero(inside[:-1] & ~joined)
-    buffers = offsets_of(ends - starts), data.translate(_LOWER_CASE, _SEPARATORS)
+    kinds = bytes(0 if code in dropped else 1 + (code in _SEPARATORS) for code in range(256))
+    kind = np.frombuffer(b"\0" + data.translate(kinds) + b"\0", np.uint8)
+    border = kind[1:] != kind[:-1]
+    border[offsets] = True
+    starts, ends = (np.flatnonzero(border & (side > 0)) for side in (kind[1:], kind[:-1]))
+    buffers = offsets_of(ends - starts), data.translate(folding, dropped)
     values = pa.Array.from_buffers(
         pa.large_binary(), len(starts), [None, *map(pa.py_buffer, buffers)]
     )

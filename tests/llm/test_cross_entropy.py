@@ -1,6 +1,7 @@
 """Cross-entropy differences, against models that are counted anew for every document."""
 
 import math
+import re
 from collections import Counter
 from statistics import mean
 
@@ -9,20 +10,20 @@ from pyspark.sql import functions as F
 
 from instep.llm import jobs
 from instep.llm.cross_entropy import NgramModel, score_cross_entropy
-from tests.llm.prose import by_id, documents, plain_words, prose, with_clashing_columns
+from tests.llm.prose import by_id, documents, prose, with_clashing_columns
 from tests.support import frame, landed, records
 
 FLAGGED = "doc_id long, text string, wanted boolean"
 
 
 def brute_force(rows: list[tuple], model: NgramModel) -> list[tuple]:
-    texts = [plain_words((text or "").lower()) for _, text, _ in rows]
+    texts = [re.findall(r"\w+|[!?.,]+", text or "") for _, text, _ in rows]
     seen = Counter(word for row, own in zip(rows, texts, strict=True) if row[2] for word in own)
     ranked = sorted(seen, key=lambda word: (-seen[word], word.encode()))
     vocabulary = [word for word in ranked if seen[word] >= model.min_count][: model.max_words]
     events = []
     for own in texts:
-        tokens = [*["."] * model.order, *(w if w in vocabulary else "?" for w in own), "."]
+        tokens = [*["^"] * model.order, *(w if w in vocabulary else "*" for w in own), "^"]
         ends = range(model.order + 1, len(tokens) + 1)
         events.append([tuple(tokens[end - model.order : end]) for end in ends])
 
@@ -56,7 +57,7 @@ def brute_force(rows: list[tuple], model: NgramModel) -> list[tuple]:
     ],
 )
 def test_odd_rows_match_brute_force(spark, model):
-    rows = [(n, prose(n, 40, ["a", "B", "é"]), n % 3 == 0) for n in range(24)]
+    rows = [(n, prose(n, 40, ["a", "A", "é", "!"]), n % 3 == 0) for n in range(24)]
     rows += [rows[0], (None, "a a b", None), (30, None, True), (31, "", False)]
     docs = with_clashing_columns(frame(spark, FLAGGED, rows), "score", "is_target", "block")
 
@@ -89,7 +90,7 @@ def test_without_a_target_or_any_rows(spark):
 def test_the_job_ranks_good_documents_before_junk(spark, corpus_dir):
     scored = by_id(jobs.score_documents(spark, corpus_dir))
 
-    labels = landed(corpus_dir, "labels")
-    junk, good = ([scored[r["doc_id"]]["score"] for r in labels if r["quality"] == q] for q in (0, 1))
+    quality = {row["doc_id"]: row["quality"] for row in landed(corpus_dir, "labels")}
+    junk, good = ([scored[n]["score"] for n in quality if quality[n] == level] for level in (0, 1))
     assert len(scored) == len(landed(corpus_dir, "documents"))
     assert mean(one < other for one in good for other in junk) > 0.7

@@ -22,7 +22,8 @@ def test_only_runs_of_ascii_white_space_are_alike(spark, index):
 
     decisions = index.add(documents(spark, texts))
 
-    assert_same_rows(decisions.select("doc_id", "keep_id"), enumerate([0, 0, 0, 3, 4, 5, 6, 6, 8, 9]))
+    keepers = [0, 0, 0, 3, 4, 5, 6, 6, 8, 9]
+    assert_same_rows(decisions.select("doc_id", "keep_id"), enumerate(keepers))
 
 
 def test_a_later_load_sees_the_earlier_one_and_a_replay_changes_nothing(spark, index, tmp_path):

@@ -137,5 +137,5 @@ def test_the_job_returns_the_articles_without_a_shuffle(spark, corpus_dir):
     result = jobs.extract_articles(spark, corpus_dir)
 
     assert "Exchange" not in physical_plan(result)
-    pages = [(row["page_id"], row["url"], article(row["html"])) for row in landed(corpus_dir, "pages")]
+    pages = [(r["page_id"], r["url"], article(r["html"])) for r in landed(corpus_dir, "pages")]
     assert_same_rows(result, [(*page, len(page[2])) for page in pages])

@@ -42,13 +42,16 @@ def test_conversations_follow_replies_and_have_no_quotes(spark):
     built = build_conversations(frame(spark, MESSAGES, THREAD))
 
     main = [QUESTION, "Start cold.", "That worked.", "Glad to hear it."]
-    expected = [(1, 0, 0, [0, 1, 3, 4], main), (1, 2, 0, [0, 2], [QUESTION, "Prick the shell first."])]
-    expected.append((2, 0, 0, [0], ["Quoted from elsewhere, where a > b."]))
+    expected = [
+        (1, 0, 0, [0, 1, 3, 4], main),
+        (1, 2, 0, [0, 2], [QUESTION, "Prick the shell first."]),
+        (2, 0, 0, [0], ["Quoted from elsewhere, where a > b."]),
+    ]
     assert_same_rows(outline(built), expected)
     (branch,) = records(built.where("branch = 2"))
     flags = [(m["reply_to"], m["by_quote"], m["is_context"]) for m in branch["messages"]]
     assert flags == [(None, False, True), (0, True, False)]
-    assert branch["chat"].endswith("<|im_end|>\n<|im_start|>chef\nPrick the shell first.<|im_end|>\n")
+    assert branch["chat"].endswith("\n<|im_start|>chef\nPrick the shell first.<|im_end|>\n")
 
 
 def test_odd_messages_all_get_a_place(spark):
