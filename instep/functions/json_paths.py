@@ -7,12 +7,13 @@ first picks out the valid documents that an edit could touch; only those cross t
 import json
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from instep.functions import json_text, json_values
+from instep.functions import json_values
 from instep.functions.batched import map_values
 
 # A step is an object key, an array index, or EVERY element of an array.
@@ -31,6 +32,8 @@ _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # The next child of a container: its key, if any, and its value, unless that is a container.
 _CHILD = re.compile(rf"[\s,]*+(?![]}}])((?:({_STRING})\s*+:\s*+)?)({_STRING}|[\w.+-]*+)")
 
+_NEXT_BRACKET = re.compile(rf'(?:{_STRING}|[^"\[\]{{}}]++)*+(.)')
+
 # The end of a key that has a character other than a letter, digit or underscore.
 _UNSAFE_KEY = r'(?:[^\w"]|\\")\w*+"\s*+:'
 
@@ -78,7 +81,7 @@ def edit_paths_by(group: Column, text: Column, edits: Mapping[str, Sequence[Edit
 
 def remove_paths(text: Column, paths: Sequence[Path]) -> Column:
     """Delete keys and elements, all addressed in the original document, and compact the rest."""
-    valid = F.when(json_values.is_json(text), json_text.compact(text))
+    valid = F.when(json_values.is_json(text), json_values.compact(text))
     pruned = map_values(
         lambda document: document and _remove(document, paths),
         "string",
@@ -96,7 +99,7 @@ def sanitize_keys(text: Column) -> Column:
     sanitized = map_values(
         lambda document: document and _sanitize(document),
         "string",
-        F.when(affected, json_text.compact(text)),
+        F.when(affected, json_values.compact(text)),
     )
     return F.coalesce(sanitized, text)
 
@@ -118,7 +121,8 @@ class _Document:
         start = len(text) - len(text.lstrip())
         self.root = (start, start, len(text))
         self._scanned: dict[int, dict[str | int, Span]] = {}
-        self._decode = json.JSONDecoder().raw_decode
+        self._ends: dict[int, int] = {}
+        self._decode = json.JSONDecoder(parse_int=str).raw_decode
 
     def children(self, opening: int) -> dict[str | int, Span]:
         """Locate the members or elements of the value that starts at `opening`."""
@@ -129,7 +133,7 @@ class _Document:
         while text[opening] in "{[" and (child := _CHILD.match(text, end)):
             key, (start, end) = child[2], child.span(3)
             if start == end:
-                end = self._decode(text, start)[1]
+                end = self._end_of(start)
             if key:
                 key = json.loads(key) if "\\" in key else key[1:-1]
             found[len(found) if key is None else key] = (child.start(1), start, end)
@@ -148,6 +152,19 @@ class _Document:
             _, start, end = at
         return [at], self.text[start:end]
 
+    def _end_of(self, opening: int) -> int:
+        """Skip a container. One too deep for the decoder has its brackets matched on a stack."""
+        with suppress(RecursionError):
+            return self._ends.get(opening) or self._decode(self.text, opening)[1]
+        unclosed, position = [opening], opening + 1
+        while unclosed:
+            position = _NEXT_BRACKET.match(self.text, position).end()
+            if self.text[position - 1] in "[{":
+                unclosed.append(position - 1)
+            else:
+                self._ends[unclosed.pop()] = position
+        return position
+
 
 def _edit(text: str, edits: Sequence[Edit]) -> str:
     document, splices = _Document(text), []

@@ -12,34 +12,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from instep.functions import json_values
+from instep.functions.json_syntax import STRING
+from instep.functions.json_values import compact
 from instep.functions.times import EXACT_TIME_OPTIONS
 
 # Options that make `to_json` write every field, nulls included, with exact times.
 LOSSLESS_OPTIONS = {"ignoreNullFields": "false", **EXACT_TIME_OPTIONS}
 
-# Quantifiers that never give back keep matching linear and off the call stack for any length.
-_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
-_NUMBER = r"-?\d[\d.eE+-]*+"
-
-
-def compact(text: Column) -> Column:
-    """Remove the white space outside strings."""
-    has_space = F.greatest(*(F.contains(text, F.lit(space)) for space in " \n\t\r"))
-    squeezed = F.regexp_replace(text, rf'((?:{_STRING}|(?>[^"\s]+))*+)\s*+', "$1")
-    return F.when(has_space, squeezed).otherwise(text)
-
 
 def keys_at_any_depth(text: Column) -> Column:
     """List a document's distinct decoded keys in code point order; null for invalid JSON."""
-    next_key = rf'\G(?:(?>[^"]+)|{_STRING}(?!\s*+:))*+({_STRING})'
-    quoted = F.array_join(F.regexp_extract_all(text, F.lit(next_key)), ",")
-    keys = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>")
+    next_key = rf'\G(?:(?>[^"]+)|{STRING}(?!\s*+:))*+({STRING})'
+    listed = F.array_join(F.regexp_extract_all(text, F.lit(next_key)), ",")
+    keys = F.from_json(F.concat(F.lit("["), listed, F.lit("]")), "array<string>")
     return F.when(json_values.is_json(text), F.sort_array(F.array_distinct(keys)))
 
 
-def quote_numbers(text: Column) -> Column:
-    """Turn every number into a string of its digits, so that a parser cannot shorten it."""
-    return F.regexp_replace(text, rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})', '$1"$2"')
+def quoted(text: Column) -> Column:
+    """Write any text as a JSON string. Null stays null."""
+    return F.when(text.isNotNull(), F.btrim(F.to_json(F.array(text)), F.lit("[]")))
 
 
 def strip_nul_from_values(text: Column) -> Column:
@@ -49,7 +40,7 @@ def strip_nul_from_values(text: Column) -> Column:
         without_nul = F.regexp_replace(token, r"(\\\\)|\\u0000", "$1")
         return F.when(token.endswith('"'), without_nul).otherwise(token)
 
-    tokens = F.regexp_extract_all(text, F.lit(rf'{_STRING}(?:\s*+:)?|[^"]++'), 0)
+    tokens = F.regexp_extract_all(text, F.lit(rf'{STRING}(?:\s*+:)?|[^"]++'), 0)
     affected = text.contains("\\u0000") & json_values.is_json(text)
     return F.when(affected, F.array_join(F.transform(tokens, cleaned), "")).otherwise(text)
 
@@ -69,6 +60,16 @@ def object_of_documents(documents: Mapping[str, Column]) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
 
 
+def object_of_members(members: Column) -> Column:
+    """Write a map of keys to JSON texts as one compact object. A null text becomes JSON null."""
+
+    def member(entry: Column) -> Column:
+        return F.concat(quoted(entry["key"]), F.lit(":"), F.coalesce(entry["value"], F.lit("null")))
+
+    joined = F.array_join(F.transform(F.map_entries(members), member), ",")
+    return compact(F.concat(F.lit("{"), joined, F.lit("}")))
+
+
 def concat_objects(first: Column, second: Column) -> Column:
     """Append the members of one compact, non-empty object to another compact object."""
     # Compact JSON has no line end, so one can mark the seam.
@@ -80,11 +81,10 @@ def concat_objects(first: Column, second: Column) -> Column:
 def without_members(text: Column, names: Collection[str]) -> Column:
     """Return an object, compact, without the named top-level members.
 
-    Only an object that has one of them is parsed and printed again.
+    Only an object that spells one of them, or has an escape that could, is taken apart.
     """
-    unwanted = F.lit(list(names))
-    others = F.map_filter(
-        json_values.members(F.parse_json(text)), lambda key, _: ~F.array_contains(unwanted, key)
-    )
-    has_one = F.arrays_overlap(F.json_object_keys(text), unwanted)
-    return F.when(has_one, F.to_json(others)).otherwise(compact(text))
+    others = F.map_filter(json_values.members(text), lambda key, _: ~key.isin(*names))
+    may_have_one = text.contains("\\")
+    for name in names:
+        may_have_one |= text.contains(f'"{name}"')
+    return F.when(may_have_one, object_of_members(others)).otherwise(compact(text))

@@ -2,7 +2,10 @@
 
 Spark's own readers turn `"12"` into 12 and 12 into `"12"`. A source that sends the wrong kind
 of value has changed or is broken, so here such a value is null, and only in its own column.
-Documents are parsed once into variants; everything runs in the JVM.
+
+A *value* is valid JSON text, exactly as it was sent; JSON null is SQL null. Objects and arrays are
+opened one level at a time, so no document is too large or too deep, and no number loses a digit.
+Everything runs in the JVM.
 """
 
 from collections.abc import Sequence
@@ -11,123 +14,134 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from instep.datatypes import element_type, is_record_type, spark_type
+from instep.functions import json_syntax
 from instep.functions.identifiers import canonical_uuid
+from instep.functions.json_syntax import apply
 from instep.functions.times import from_unix_seconds, parse_rfc3339, whole
 
 Path = Sequence[str | int]
 
-_END_MARK = "end of document"
-_OBJECT_START = r"\A\s*\{"
 _SIGNED_TYPES = ("int8", "int16", "int32", "int64", "uint64_bits", "time")
 _UNSIGNED_BITS = {"uint8": 8, "uint16": 16, "uint32": 32, "uint64": 64}
 
-
-def parse(text: Column) -> Column:
-    """Parse a text that is exactly one JSON value. Anything else gives null."""
-    return F.when(F.get_json_object(_marked(text), "$[1]") == _END_MARK, F.try_parse_json(text))
-
-
-def parse_object(text: Column) -> Column:
-    """Parse a text that is one JSON object. Anything else gives null."""
-    return F.when(text.rlike(_OBJECT_START), parse(text))
+_COMPACT = rf"""text -> IF(
+    contains(text, ' ') OR contains(text, char(10)) OR contains(text, char(9))
+        OR contains(text, char(13)),
+    regexp_replace(text, r'((?:{json_syntax.STRING}|(?>[^"\s]+))*+)\s*+', '$1'),
+    text)"""
+
+# A number as its sign, its significant digits, and how many places lie before its point.
+_DIGITS = r"""text -> IF(text RLIKE r'\A-?\d', named_struct(
+    'sign', IF(startswith(text, '-'), '-', ''),
+    'digits', btrim(regexp_replace(text, r'[-.]|[eE].*', ''), '0'),
+    'point', length(regexp_extract(text, r'\d+', 0))
+        - length(replace(regexp_extract(text, r'\A-?([0.]*)'), '.'))
+        + double(coalesce(nullif(regexp_extract(text, r'[eE](.*)'), ''), '0'))), NULL)"""
+_TRUNCATED = """n -> CASE
+    WHEN n.digits = '' OR n.point <= 0 THEN 0L
+    WHEN n.point <= 19 THEN try_cast(n.sign || rpad(n.digits, int(n.point), '0') AS bigint) END"""
+_CANONICAL = "n -> IF(n.digits = '', '0', n.sign || '.' || n.digits || 'e' || n.point)"
 
 
 def is_json(text: Column) -> Column:
     """Tell whether a text is exactly one JSON value; false for null."""
-    return _get(F.try_parse_json(_marked(text)), [1], "string").eqNullSafe(_END_MARK)
+    return apply(json_syntax.IS_VALID, text)
 
 
 def is_object(text: Column) -> Column:
     """Tell whether a text is exactly one JSON object; false for null."""
-    return is_json(text) & text.rlike(_OBJECT_START)
+    return is_json(text) & text.rlike(r"\A\s*\{")
+
+
+def parse(text: Column) -> Column:
+    """Return the value of a text that is exactly one JSON value. Anything else gives null."""
+    return F.when(is_json(text), F.nullif(_bare(text), F.lit("null")))
+
+
+def parse_object(text: Column) -> Column:
+    """Return the `members` of a text that is one JSON object. Anything else gives null."""
+    return members(F.when(is_json(text), text))
 
 
 def members(document: Column, path: Path = ()) -> Column:
-    """Return the object at a path as a map of variants, or null if there is none."""
-    return _get(document, path, "map<string,variant>")
+    """Map the keys of the object at a path to their values, in order; null if there is none.
+
+    Of repeated keys the last counts.
+    """
+    return apply(json_syntax.MEMBERS, _at(_bare(document), path))
 
 
 def elements(document: Column, path: Path = ()) -> Column:
-    """Return the array at a path as an array of variants, or null if there is none."""
-    return _get(document, path, "array<variant>")
+    """List the values of the array at a path; null if there is none."""
+    return apply(json_syntax.ELEMENTS, _at(_bare(document), path))
 
 
-def is_present(value: Column) -> Column:
-    """Tell whether a variant is neither missing nor JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def compact(text: Column) -> Column:
+    """Remove the white space outside strings."""
+    return apply(_COMPACT, text)
 
 
 def read(document: Column, path: Path = (), data_type: str = "utf8") -> Column:
     """Read the value at a path as a declared type; null if it is missing or of another kind.
 
-    `document` is used twice, so pass a column that holds it rather than the call that parses it.
+    Every call opens the containers on its path, so take the `members` once to read several.
     """
+    value = _at(document, path)
     if element := element_type(data_type):
-        return F.transform(elements(document, path), lambda item: read(item, (), element))
+        return F.transform(elements(value), lambda item: read(item, (), element))
     if is_record_type(data_type):
-        return _get(document, path, data_type)
-
-    value = _get(document, path, "variant") if path else document
+        return F.try_variant_get(F.parse_json(value), "$", data_type)
     if data_type == "json":
-        return F.when(~F.is_variant_null(value), F.to_json(value))
-
-    kind = F.schema_of_variant(value)
-    if data_type in _SIGNED_TYPES:
-        return F.when(kind == "BIGINT", _get(document, path, spark_type(data_type)))
+        return compact(value)
+    if data_type in _SIGNED_TYPES or data_type.startswith(("float", "decimal")):
+        return value.try_cast(spark_type(data_type))
     if data_type in _UNSIGNED_BITS:
-        return _unsigned(kind, _get(document, path, "decimal(20,0)"), data_type)
+        return _unsigned(value, data_type)
     if data_type == "unix_time":
-        return from_unix_seconds(read(document, path, "int64"))
-    if data_type.startswith(("float", "decimal")):
-        return F.when(_is_number(kind), _get(document, path, spark_type(data_type)))
+        return from_unix_seconds(value.try_cast("bigint"))
     if data_type == "bool":
-        return F.when(kind == "BOOLEAN", _get(document, path, "boolean"))
-    return F.when(kind == "STRING", _from_string(_get(document, path, "string"), data_type))
+        return apply("text -> CASE text WHEN 'true' THEN true WHEN 'false' THEN false END", value)
+    text = apply(json_syntax.UNQUOTED, value)
+    if data_type in ("utf8", "inet", "mac"):
+        return text
+    return F.transform(F.array(text), lambda once: _from_string(once, data_type))[0]
 
 
-def comparable(value: Column) -> Column:
-    """Return a text that equal JSON values share, however they were spelled; null for null."""
-    # A number with an exponent is parsed as a double, and would print unlike its plain twin.
-    number = _get(value, (), "double")
-    plain = number.try_cast("decimal(38,18)")
-    has_twin = (F.schema_of_variant(value) == "DOUBLE") & (plain.cast("double") == number)
-    return F.when(has_twin, F.to_json(plain.cast("variant"))).otherwise(read(value, (), "json"))
+def truncated(value: Column) -> Column:
+    """Cut a number's fraction off exactly; null for other values and beyond 64 bits."""
+    return apply(_TRUNCATED, apply(_DIGITS, value))
 
 
-def _marked(text: Column) -> Column:
-    """Put a text in an array, followed by a mark that must come out as the second element.
+def comparable(value: Column) -> Column:
+    """Return a text that equal values share, however they were spelled; null for null.
 
-    Spark's parser stops after a first value and would not notice anything that trails it.
+    A string, object or array that Spark's parser would refuse or round counts as it was written.
     """
-    return F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-
+    may_round = F.regexp_replace(value, json_syntax.STRING, "").rlike(r"\d[eE]|[\d.]{38}")
+    reprinted = F.when(~may_round, F.to_json(F.try_parse_json(value)))
+    return F.coalesce(apply(_CANONICAL, apply(_DIGITS, value)), reprinted, compact(value))
 
-def _get(document: Column, path: Path, ddl: str) -> Column:
-    return F.try_variant_get(document, "$" + "".join(map(_path_step, path)), ddl)
 
+def _bare(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \t\n\r"))
 
-def _path_step(step: str | int) -> str:
-    if isinstance(step, int):
-        return f"[{step}]"
-    if '"' in step and "'" in step:
-        raise ValueError(f"cannot address a key that has both kinds of quotes: {step}")
-    return f"['{step}']" if '"' in step else f'["{step}"]'
 
+def _at(value: Column, path: Path) -> Column:
+    for step in path:
+        if isinstance(step, int):
+            value = F.get(apply(json_syntax.ELEMENTS, value), step)
+        else:
+            value = apply(json_syntax.MEMBERS, value)[step]
+    return value
 
-def _is_number(kind: Column) -> Column:
-    return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
 
-
-def _unsigned(kind: Column, number: Column, data_type: str) -> Column:
-    # Integers beyond the signed 64-bit range are parsed as decimals.
-    is_integer = (kind == "BIGINT") | (kind.like("DECIMAL(%,0)") & (number > 2**63 - 1))
-    fits = number.between(0, F.expr(str(2 ** _UNSIGNED_BITS[data_type] - 1)))
-    return F.when(is_integer & fits, number.try_cast(spark_type(data_type)))
+def _unsigned(value: Column, data_type: str) -> Column:
+    number = F.regexp_substr(value, F.lit(whole(r"\d+|-0"))).try_cast("decimal(20,0)")
+    fits = number <= F.expr(str(2 ** _UNSIGNED_BITS[data_type] - 1))
+    return F.when(fits, number.try_cast(spark_type(data_type)))
 
 
 def _from_string(text: Column, data_type: str) -> Column:
-    if data_type in ("utf8", "inet", "mac"):
-        return text
     if data_type == "uuid":
         return canonical_uuid(text)
     if data_type == "timestamp":

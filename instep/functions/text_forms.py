@@ -28,7 +28,7 @@ def text_form(spec: ColumnSpec) -> Column:
     if is_record_type(data_type):
         return F.to_json(value, json_text.LOSSLESS_OPTIONS)
     if data_type == "json":
-        return F.when(json_values.is_json(value), json_text.compact(value))
+        return F.when(json_values.is_json(value), json_values.compact(value))
     if data_type in ("timestamp", "unix_time"):
         return format_rfc3339(value)
     if data_type == "binary":

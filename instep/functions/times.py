@@ -110,7 +110,16 @@ def format_rfc3339(instant: Column) -> Column:
 
 def period_label(instant: Column, grain: str, separator: str = "-") -> Column:
     """Name the UTC hour, day, month or year of an instant, as in `2024-03-01`."""
+    period = F.substring(utc_text(instant), 1, _grain_width(grain))
+    return F.translate(period, "- ", separator * 2)
+
+
+def period_name(instant: datetime, grain: str) -> str:
+    """Give one instant the name that `period_label` gives it."""
+    return instant.astimezone(UTC).isoformat("-")[: _grain_width(grain)]
+
+
+def _grain_width(grain: str) -> int:
     if grain not in _GRAIN_WIDTHS:
         raise ValueError(f"grain must be one of {', '.join(_GRAIN_WIDTHS)}, not {grain!r}")
-    period = F.substring(utc_text(instant), 1, _GRAIN_WIDTHS[grain])
-    return F.translate(period, "- ", separator * 2)
+    return _GRAIN_WIDTHS[grain]

@@ -47,10 +47,10 @@ def store_nested_documents(
     concurrently(spark, warehouse.upsert, nested_documents(responses, members))
 
     stored, parsed = warehouse.read(RESPONSES.name), F.col("parsed")
-    return stored.withColumn("parsed", F.parse_json("document")).select(
+    return stored.withColumn("parsed", json_values.members(F.col("document"))).select(
         *stored.columns,
-        json_values.read(parsed, ["metadata", "platform"]).alias("platform"),
-        F.array_size(json_values.elements(parsed, ["answers"])).alias("answer_count"),
+        json_values.read(parsed["metadata"], ["platform"]).alias("platform"),
+        F.array_size(json_values.elements(parsed["answers"])).alias("answer_count"),
     )
 
 

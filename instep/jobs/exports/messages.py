@@ -51,8 +51,9 @@ def publish_messages(
         partial(write_outbox, record_messages(readable.rows), f"{root}/outbox"),
         partial(Warehouse(spark, f"{root}/log").upsert, rejected),
     )
-    member_count = "size(json_object_keys(value)) AS member_count"
-    return outbox.selectExpr("seq", "topic", "key message_key", "value message_value", member_count)
+    member_count = F.size(json_values.members(F.col("message_value")))
+    shown = outbox.selectExpr("seq", "topic", "key message_key", "value message_value")
+    return shown.withColumn("member_count", member_count)
 
 
 def read_messages(spark: SparkSession, data_dir: str, spec: TableSpec = VOLUMES) -> DataFrame:

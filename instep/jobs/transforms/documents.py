@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from instep.frames import stage
 from instep.functions import json_text, json_values
+from instep.functions.times import parse_timestamp
 from instep.jobs.datasets import INSTANCES, MESSAGES, Landed, open_warehouse
 from instep.model import ColumnSpec, Table, TableSpec
 from instep.operators import casing, cleaning, flatten, masking
@@ -66,18 +68,18 @@ def flatten_json(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Details that are no JSON object give nulls, and are listed in `unflattened_documents`.
     """
     machines = Landed(spark, data_dir).spread_table(INSTANCES).select("seq", "details")
-    schemas = {"details": DETAIL_TYPES}
-    unflattened = Table.of("unflattened_documents", flatten.non_object_documents(machines, schemas))
-    open_warehouse(spark, output_dir).replace(unflattened)
-    return flatten.flatten_json(machines, schemas).rows
+    flattened = flatten.flatten_json(machines, {"details": DETAIL_TYPES}, list_defects=True)
+    rows = stage(flattened.rows).withColumnRenamed("_details_defect", "reason")
+    defects = rows.where("reason IS NOT NULL").select("seq", "reason")
+    open_warehouse(spark, output_dir).replace(Table.of("unflattened_documents", defects))
+    return rows.drop("reason")
 
 
 def flatten_json_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the machines' boot times, which come in many layouts, into a timestamp column."""
-    schemas = {"details": {"booted": "timestamp"}}
-    machines = flatten.flatten_json(_documents(spark, data_dir), schemas, any_key_style=False)
-    rows = _with_strings(machines.rows, "details", booted_text="booted")
-    return rows.select("seq", "booted_text", "details__booted")
+    machines = flatten.flatten_json(_documents(spark, data_dir), {"details": {"booted": "utf8"}})
+    texts = machines.rows.selectExpr("seq", "details__booted AS booted_text")
+    return texts.withColumn("details__booted", parse_timestamp(F.col("booted_text")))
 
 
 def expand_containers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,5 +112,5 @@ def _documents(spark: SparkSession, data_dir: str) -> Table:
 def _with_strings(rows: DataFrame, document: str, **paths: str) -> DataFrame:
     """Add the strings at some paths of a JSON column, parsing it once."""
     strings = project(F.col("parsed"), [ColumnSpec(name, path=p) for name, p in paths.items()])
-    parsed = rows.withColumn("parsed", json_values.parse(F.col(document)))
+    parsed = rows.withColumn("parsed", json_values.parse_object(F.col(document)))
     return parsed.select(*rows.columns, *strings)

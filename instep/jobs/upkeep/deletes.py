@@ -85,9 +85,9 @@ def cascade_delete(
     rows = stage(current_records(inserts(data.rows(MESSAGES))))
 
     def member(name: str) -> Column:
-        return json_values.read(F.col("record"), [name])
+        return json_values.read(F.col("record")[name])
 
-    parsed = evaluate_once(rows, record=F.parse_json("payload"))
+    parsed = evaluate_once(rows, record=json_values.members(F.col("payload")))
     requested = union_all(
         parsed.where((F.col("table_name") == name) & matches(groups, member))
         for name, groups in requests.items()

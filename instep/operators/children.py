@@ -32,6 +32,7 @@ def expand_children(
 
     elements = F.posexplode(json_values.elements(json_values.parse(column(name)), path))
     rows = parents.rows.select(*map(column, handed_down), elements.alias("_place", "_element"))
+    rows = rows.withColumn("_element", json_values.members(F.col("_element")))
     typed = rows.select("*", *project(F.col("_element"), child.columns)).drop("_element")
     return Table(spec, typed.toDF(*spec.names))
 

@@ -28,7 +28,7 @@ def constraint_violations(
         The `within` columns, `table_name`, `rule`, `column_names` and `bad_rows`.
     """
     rules = [(spec.name, list(_rules(spec))) for spec in specs]
-    members = json_values.members(json_values.parse_object(F.col("payload")))
+    members = json_values.parse_object(F.col("payload"))
 
     def value_of(name: Column) -> Column:
         return json_values.comparable(F.try_element_at("members", name))

@@ -10,7 +10,7 @@ the list of columns that an alternative tests. Shapes are bounded by the schema,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.frames import evaluate_once, stage
+from instep.frames import evaluate_once, join_lookup, stage
 from instep.functions import json_values
 
 # A predicate is multiplied out up to this many alternatives. Groups beyond that are carried
@@ -24,25 +24,27 @@ def apply_delete_log(
     records: DataFrame, deletes: DataFrame, max_alternatives: int = MAX_ALTERNATIVES
 ) -> DataFrame:
     """Keep the records that no later delete of their table matches."""
-    deleted = deleted_seqs(records, deletes, max_alternatives)
-    return records.join(deleted, "seq", "left_anti").select(records.columns)
+    deleted = deleted_records(records, deletes, max_alternatives)
+    return records.join(deleted, deleted.columns, "left_anti").select(records.columns)
 
 
-def deleted_seqs(
+def deleted_records(
     records: DataFrame, deletes: DataFrame, max_alternatives: int = MAX_ALTERNATIVES
 ) -> DataFrame:
-    """Find the `seq` of each record that a later delete of its table matches, maybe repeatedly.
+    """Find `table_name` and `seq` of each record that a later delete matches, maybe repeatedly.
 
     Args:
-        records: `table_name`, a unique `seq` and a JSON-object `payload`. Read several times.
+        records: `table_name`, a unique `seq` and a JSON-object `payload`.
         deletes: `table_name`, `seq` and `where_groups`, a list of `joiner` and `terms`, each
             with a `column_name` and the `match_text` that this string member must equal.
     """
     alternatives = stage(_alternatives(deletes, max_alternatives))
-    shapes = stage(_usable_shapes(alternatives, records))
-    exposed = records.join(shapes, "table_name", "left_semi")
-    candidates = evaluate_once(exposed, texts=_string_members(F.col("payload")))
-    candidates = candidates.select("table_name", "seq", "texts")
+    tested = alternatives.select("table_name", F.explode_outer("shape").alias("name"))
+    tested = tested.groupBy("table_name").agg(F.collect_set("name").alias("tested"))
+    exposed = join_lookup(records, tested, ["table_name"], "inner")
+    texts = _string_members(F.col("payload"), F.col("tested")).alias("texts")
+    candidates = stage(exposed.select("table_name", "seq", texts))
+    shapes = _usable_shapes(alternatives, candidates)
 
     def text_of(name: Column) -> Column:
         return F.try_element_at("texts", name)
@@ -51,18 +53,18 @@ def deleted_seqs(
         return F.exists(terms, lambda term: text_of(term["column_name"]) == term["match_text"])
 
     return (
-        candidates.join(shapes, "table_name")
+        join_lookup(candidates, shapes, ["table_name"], "inner")
         .withColumn("wanted", F.transform("shape", text_of))
         .where(F.forall("wanted", lambda text: text.isNotNull()))
         .join(alternatives, ["table_name", "shape", "wanted"])
         .where((F.col("deleted_at") > F.col("seq")) & F.forall("other_clauses", holds))
-        .select("seq")
+        .select("table_name", "seq")
     )
 
 
-def _string_members(payload: Column) -> Column:
-    members = json_values.members(F.try_parse_json(payload))
-    return F.transform_values(members, lambda _, value: json_values.read(value))
+def _string_members(payload: Column, names: Column) -> Column:
+    named = F.map_filter(json_values.members(payload), lambda key, _: F.array_contains(names, key))
+    return F.transform_values(named, lambda _, value: json_values.read(value))
 
 
 def _clauses(groups: Column) -> Column:
@@ -115,9 +117,9 @@ def _alternatives(deletes: DataFrame, max_alternatives: int) -> DataFrame:
     )
 
 
-def _usable_shapes(alternatives: DataFrame, records: DataFrame) -> DataFrame:
+def _usable_shapes(alternatives: DataFrame, candidates: DataFrame) -> DataFrame:
     """List the shapes that can match: those that test, once each, columns some row has."""
-    known = records.select("table_name", F.explode(F.json_object_keys("payload")).alias("name"))
+    known = candidates.select("table_name", F.explode(F.map_keys("texts")).alias("name"))
     shapes = alternatives.select("table_name", "shape").distinct()
     hopeless = shapes.withColumn("name", F.explode("shape")).join(
         known.distinct(), ["table_name", "name"], "left_anti"

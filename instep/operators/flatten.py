@@ -1,14 +1,14 @@
 """Lifting the declared first-level keys of JSON columns into typed columns."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.frames import column, evaluate_once, union_all
-from instep.functions import json_text, json_values
+from instep.frames import column, evaluate_once
+from instep.functions import json_values
 from instep.functions.text import snake_case_key, snake_case_name
 from instep.functions.times import parse_timestamp
 from instep.model import ColumnSpec, Table, TableSpec
@@ -24,37 +24,24 @@ _OPEN_MAP_KEY = "utf8"
 
 
 def flatten_json(
-    table: Table, type_schemas: TypeSchemas | None = None, any_key_style: bool = True
+    table: Table, type_schemas: TypeSchemas | None = None, list_defects: bool = False
 ) -> Table:
     """Append a column `<column>__<key>` for each declared key, and keep the JSON column.
 
     A type schema maps a JSON column's keys to their types. It comes from `type_schemas` or from
     the column's spec; no data is sampled. A missing key or a value of another kind gives null.
-    With `any_key_style`, a row's keys are snake-cased first if that finds more declared keys.
+    A row's keys are snake-cased first if that finds more declared keys.
+
+    With `list_defects`, a further column `_<column>_defect` tells why a document gave only nulls.
     """
     for name, schema in sorted(_schemas(table.spec, type_schemas).items()):
         types = {key: _column_type(key, schema[key]) for key in sorted(schema)}
         types.pop(_OPEN_MAP_KEY, None)
         if types:
-            table = _flatten_column(table, name, types, any_key_style)
+            table = _flatten_column(table, name, types, list_defects)
     return table
 
 
-def non_object_documents(table: Table, type_schemas: TypeSchemas | None = None) -> DataFrame:
-    """List the documents that `flatten_json` could not flatten, by key and version columns."""
-    identity = dict.fromkeys([*table.spec.key, *table.spec.version])
-    return union_all(
-        table.rows.where(column(name).isNotNull() & ~json_values.is_object(column(name))).select(
-            *map(column, identity),
-            F.lit(name).alias("column_name"),
-            F.when(json_values.is_json(column(name)), "no JSON object")
-            .otherwise("invalid JSON")
-            .alias("reason"),
-        )
-        for name in _schemas(table.spec, type_schemas)
-    )
-
-
 def _schemas(spec: TableSpec, type_schemas: TypeSchemas | None) -> TypeSchemas:
     declared = {c.name: c.members for c in spec.columns} | dict(type_schemas or {})
     schemas = {
@@ -75,26 +62,25 @@ def _column_type(key: str, declared: Any) -> str:
     return declared
 
 
-def _flatten_column(table: Table, name: str, types: Mapping[str, str], any_style: bool) -> Table:
+def _flatten_column(table: Table, name: str, types: Mapping[str, str], list_defects: bool) -> Table:
     spec = _flattened_spec(table.spec, name, types)
     added = dict(zip(types, spec.names[-len(types) :], strict=True))
     document = column(name)
-
-    parsed = F.when(json_values.is_object(document), _ordered_members(document))
-    rows = _with_keys(evaluate_once(table.rows, _members=parsed), list(types) if any_style else [])
-    rows = evaluate_once(rows, **{added[key]: _member(F.col("_members"), key) for key in types})
+    rows = _with_keys(evaluate_once(table.rows, _members=json_values.parse_object(document)), types)
 
     def typed(key: str) -> Column:
-        value = column(added[key])
         if types[key] == "int64":
-            digits = _member(_ordered_members(json_text.quote_numbers(document)), key)
-            return _truncated(value, digits)
-        return json_values.read(value, (), "utf8" if types[key] == "timestamp" else types[key])
+            return json_values.truncated(_member(key))
+        return json_values.read(_member(key), (), "utf8" if key in times else types[key])
 
-    flattened = Table(spec, rows).with_values({added[key]: typed(key) for key in types})
-    times = [added[key] for key in types if types[key] == "timestamp"]
-    flattened = flattened.with_values({time: parse_timestamp(column(time)) for time in times})
-    return flattened.select(*spec.names)
+    times = [key for key in types if types[key] == "timestamp"]
+    flat = Table(spec, rows).with_values({added[key]: typed(key) for key in types})
+    flat = flat.with_values({added[key]: parse_timestamp(column(added[key])) for key in times})
+    if list_defects:
+        reason = F.when(json_values.is_json(document), "no JSON object").otherwise("invalid JSON")
+        defect = F.when(document.isNotNull() & F.isnull("_members"), reason)
+        flat = flat.with_column(ColumnSpec(f"_{name}_defect"), defect)
+    return flat.select(*flat.spec.names)
 
 
 def _flattened_spec(spec: TableSpec, name: str, types: Mapping[str, str]) -> TableSpec:
@@ -113,35 +99,22 @@ def _flattened_spec(spec: TableSpec, name: str, types: Mapping[str, str]) -> Tab
     return spec
 
 
-def _ordered_members(document: Column) -> Column:
-    """Parse an object into a map that, unlike a variant, keeps the order of its keys."""
-    return F.from_json(document, "map<string,variant>")
-
-
-def _with_keys(rows: DataFrame, declared: list[str]) -> DataFrame:
+def _with_keys(rows: DataFrame, declared: Collection[str]) -> DataFrame:
     """Add the members' `_keys`: snake-cased if that finds more declared ones, else as written."""
-    written, snake_cased = F.map_keys("_members"), F.col("_snake_cased")
-    if not declared:
-        return rows.withColumn("_keys", written)
+    written = F.map_keys("_members")
 
     def hits(keys: Column) -> Column:
-        return F.size(F.array_intersect(F.lit(declared), keys))
+        return F.size(F.array_intersect(F.lit(list(declared)), keys))
+
+    def better(snake_cased: Column) -> Column:
+        return F.when(hits(snake_cased) > hits(written), snake_cased).otherwise(written)
 
-    rows = rows.withColumn("_snake_cased", F.transform(written, snake_case_key))
-    best = F.when(hits(snake_cased) > hits(written), snake_cased).otherwise(written)
-    return evaluate_once(rows, _keys=best)
+    best = F.transform(F.array(F.transform(written, snake_case_key)), better)[0]
+    keys = F.when(hits(written) == len(declared), written).otherwise(best)
+    return evaluate_once(rows, _keys=keys)
 
 
-def _member(members: Column, key: str) -> Column:
+def _member(key: str) -> Column:
     """Look a key up in `_keys`, from the end: of two that became equal, the last one counts."""
     from_end = F.nullifzero(F.array_position(F.reverse("_keys"), key)).cast("int")
-    return F.element_at(F.map_values(members), -from_end)
-
-
-def _truncated(number: Column, digits: Column) -> Column:
-    """Drop a number's fraction. One with an exponent was parsed as a double, so use its digits."""
-    kind = F.schema_of_variant(number)
-    exact = digits.try_cast("string").try_cast("decimal(38,19)")
-    return F.when(kind == "DOUBLE", exact.try_cast("bigint")).when(
-        (kind == "BIGINT") | kind.startswith("DECIMAL"), number.try_cast("bigint")
-    )
+    return F.element_at(F.map_values("_members"), -from_end)

@@ -23,15 +23,16 @@ RECORD_FIELDS = {
     model.PARENT_ID: "parent_id",
     model.SEQ: "seq",
     model.CLIENT_ID: "client_id",
+    model.SYNC_ID: model.SYNC_ID,
 }
 
 
-def project(record: Column, columns: Iterable[ColumnSpec]) -> list[Column]:
-    """Read declared columns out of a parsed record, each by its path or else by its name."""
+def project(members: Column, columns: Iterable[ColumnSpec]) -> list[Column]:
+    """Read declared columns out of a record's members, each by its path or else by its name."""
 
     def value(spec: ColumnSpec) -> Column:
-        path = parse_path(spec.path) if spec.path else [spec.name]
-        return json_values.read(record, path, spec.data_type).alias(spec.name)
+        name, *path = parse_path(spec.path) if spec.path else [spec.name]
+        return json_values.read(members[str(name)], path, spec.data_type).alias(spec.name)
 
     return [value(spec) for spec in columns]
 
@@ -52,18 +53,22 @@ def quote_invalid_json(table: Table) -> Table:
     """Turn text in JSON columns that is not JSON into a JSON string, so that it can be nested."""
 
     def valid(text: Column) -> Column:
-        return F.when(json_values.is_json(text), text).otherwise(F.to_json(text.cast("variant")))
+        return F.when(json_values.is_json(text), text).otherwise(json_text.quoted(text))
 
     names = [spec.name for spec in table.spec.columns if spec.data_type == "json"]
     return table.with_values({name: valid(column(name)) for name in names})
 
 
-def to_records(tables: Iterable[Table]) -> DataFrame:
-    """Stack typed tables as records. Lineage columns stay outside the payload."""
+def to_records(tables: Iterable[Table], undecoded: str | None = None) -> DataFrame:
+    """Stack tables as records. Lineage columns stay outside the payload.
+
+    A table that has the JSON column `undecoded` holds its payload there already.
+    """
 
     def records(table: Table) -> DataFrame:
         lineage = [F.col(c).alias(name) for c, name in RECORD_FIELDS.items() if c in table.spec]
-        payload = row_json(table, [name for name in table.spec.names if name not in RECORD_FIELDS])
+        own = [name for name in table.spec.names if name not in RECORD_FIELDS]
+        payload = column(undecoded) if undecoded in own else row_json(table, own)
         table_name = F.lit(table.name).alias("table_name")
         return quote_invalid_json(table).rows.select(table_name, *lineage, payload.alias("payload"))
 

@@ -17,6 +17,9 @@ SKETCH_SIZE_LOG2 = 14
 
 _LINEAGE = [ROW_ID, SOURCE_NAME, SYNC_TIME]
 
+# The usual columns have these types in a view, whatever any one table declares.
+_VIEW_TYPES = {"account_id": "utf8", "arn": "utf8", "region": "utf8", "tags": "json"}
+
 
 @dataclass(frozen=True)
 class ResourceView:
@@ -66,13 +69,13 @@ class ResourceView:
 
         def value(name: str, default: str | None) -> Column:
             types = {spec.name: spec[name].data_type for spec in chosen if name in spec}
-            data_type = next(iter(types.values())) if len(set(types.values())) == 1 else "json"
-            declared = json_values.read(F.col("_record"), [name], data_type)
+            agreed = next(iter(types.values())) if len(set(types.values())) == 1 else "json"
+            declared = json_values.read(F.col("_record")[name], (), _VIEW_TYPES.get(name, agreed))
             return F.when(table_name.isin(*types), declared).otherwise(default).alias(name)
 
         rows = records.where(table_name.isin([spec.name for spec in chosen]))
         rows = rows.withColumnRenamed("row_id", ROW_ID)
-        rows = evaluate_once(rows, _record=F.try_parse_json("payload"))
+        rows = evaluate_once(rows, _record=json_values.members(F.col("payload")))
         values = [value(name, default) for name, default in self._defaults().items()]
         return self._publish(rows.select("table_name", *_LINEAGE, *values))
 
@@ -86,7 +89,7 @@ class ResourceView:
 
 def tag_usage(records: DataFrame) -> DataFrame:
     """Count resources, tables and accounts per tag: a string member of a payload's `tags`."""
-    tags = json_values.members(F.try_parse_json("payload"), ["tags"])
+    tags = json_values.members(F.col("payload"), ["tags"])
     return (
         records.select("table_name", "client_id", F.explode(tags).alias("tag_key", "value"))
         .withColumn("tag_value", json_values.read(F.col("value")))

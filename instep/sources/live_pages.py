@@ -35,7 +35,7 @@ class LivePages:
         first_token = F.when(F.col("endpoint").isin(*numbered), "1").otherwise("")
         pages = first_pages = self._fetch(lists.select(*LIST, first_token), paging)
         for name, style in numbered.items():
-            count = json_values.read(json_values.parse_object(F.col("body")), [style.link], "int64")
+            count = json_values.read(json_values.parse(F.col("body")), [style.link], "int64")
             has_more = (F.col("endpoint") == name) & (F.col("http_status") == OK) & (count > 1)
             numbers = F.sequence(F.lit(2), count).cast("array<string>")
             others = first_pages.where(has_more).select(*LIST, F.explode(numbers))

@@ -55,18 +55,19 @@ def known_zone(spark: SparkSession, zone: Column) -> Column:
 
 
 def cell_value(cell: Column, data_type: str, option: Options) -> Column:
-    """Read a parsed cell as its column's type. Money and ratings get their unit attached."""
+    """Read a cell as its column's type. Money and ratings get their unit attached."""
     if data_type == "timestamp":
         return cell_time(json_values.read(cell), option)
     if data_type != "json":
         return json_values.read(cell, (), data_type)
-    money = json_text.object_of({"symbol": option("symbol").cast("string"), "value": cell})
-    rating = json_text.object_of({"max": option("max_rating").cast("int"), "value": cell})
+    money = json_text.object_of({"symbol": option("symbol").cast("string")})
+    rating = json_text.object_of({"max": option("max_rating").cast("int")})
+    amount = json_text.object_of_documents({"value": cell})
     return (
-        F.when(~json_values.is_present(cell), None)
-        .when(option("field_type") == "currency", money)
-        .when(option("field_type") == "rating", rating)
-        .otherwise(F.to_json(cell))
+        F.when(cell.isNull(), None)
+        .when(option("field_type") == "currency", json_text.concat_objects(money, amount))
+        .when(option("field_type") == "rating", json_text.concat_objects(rating, amount))
+        .otherwise(json_values.compact(cell))
     )
 
 

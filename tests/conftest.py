@@ -1,16 +1,16 @@
 """One Spark session for all tests, and the folders of landed tables."""
 
-import os
 from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from instep.session import build_session
 from instep.sinks.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
+from tests.support import given_tables
 
 DEFAULT_TABLES = "built,sf0.01"
 
@@ -20,6 +20,7 @@ settings.register_profile(
     max_examples=8,
     deadline=None,
     derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
     suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
@@ -64,7 +65,7 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     """Each folder of landed tables that the jobs are tried on."""
     if request.param == "built":
         return request.getfixturevalue("built_dir")
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return given_tables(request.param)
 
 
 @pytest.fixture

@@ -29,6 +29,14 @@ DOCUMENTS = st.lists(
     min_size=40,
     max_size=40,
 )
+BEYOND_THE_PARSER = {
+    "deep": lambda: '[{"a":' * 6000 + "1" + "}]" * 6000,
+    "long number": lambda: "7" * 5000,
+    "long key": lambda: '{"' + "k" * 50_001 + '":1}',
+    "long string": lambda: '"' + "s" * 20_000_001 + '"',
+    "repeated key": lambda: '{"k":1,"k":2}',
+    "rounded numbers": lambda: f"[1e400,{'1234567890' * 4},1.50]",
+}
 
 
 @given(DOCUMENTS)
@@ -65,7 +73,7 @@ def test_whole_document_rewrites(spark, documents):
             json_paths.sanitize_keys(text).alias("sanitized"),
             json_text.strip_nul_from_values(text).alias("stripped"),
             json_text.keys_at_any_depth(text).alias("keys"),
-            json_text.compact(text).alias("compact"),
+            json_values.compact(text).alias("compact"),
         )
 
     for text, result in zip(documents, evaluate(spark, rewrites, documents)):
@@ -88,6 +96,75 @@ def test_very_long_and_very_deep_documents_are_processed_whole(spark):
     assert results[1] == '{"a_b":' * 900 + "1" + "}" * 900
 
 
+@pytest.fixture(params=BEYOND_THE_PARSER)
+def awkward(request):
+    return BEYOND_THE_PARSER[request.param]()
+
+
+def test_valid_json_that_sparks_parser_refuses_is_read_masked_and_pruned(spark, awkward):
+    mask = Edit(("owner",), lambda _: '"hidden"')
+
+    def handled(text):
+        members = json_values.parse_object(text)
+        return F.array(
+            json_values.read(members["owner"]),
+            json_values.read(members["x"], (), "json"),
+            json_paths.edit_paths(text, [mask]),
+            json_paths.remove_paths(text, [("owner",)]),
+        )
+
+    whole, cut = f'{{"x": {awkward}, "owner": "secret"}}', f'{{"x": {awkward}, "owner": "secret"'
+
+    expected = ["secret", awkward, whole.replace("secret", "hidden"), f'{{"x":{awkward}}}']
+    assert evaluate(spark, handled, [whole, cut]) == [expected, [None, None, cut, cut]]
+
+
+@given(DOCUMENTS)
+def test_validity_is_also_exact_where_sparks_parser_gives_up(spark, documents):
+    texts = [
+        f'{{"k": 1, "k": {text[:cut]}{piece}{text[cut + 1 :]}}}'
+        for text in documents
+        for cut in (0, len(text) // 2, len(text) - 1, len(text))
+        for piece in ("", ",", ":", "]", "}", "[", "0")
+    ]
+    expected = [decode(text) is not INVALID for text in texts]
+    assert evaluate(spark, json_values.is_json, texts) == expected
+
+
+def test_text_after_a_value_cannot_pass_for_its_end(spark):
+    texts = ['{"a":2},"end of document"', '{"a":2},"end of document"]', "1],[2", " {} ", None]
+
+    assert evaluate(spark, json_values.is_json, texts) == [False, False, False, True, False]
+
+
+@given(DOCUMENTS, st.sampled_from([0, 30]))
+def test_containers_open_alike_at_any_depth(spark, documents, depth):
+    values = ["[" * depth + text + "]" * depth for text in documents]
+
+    def opened(text):
+        return F.struct(json_values.members(text), json_values.elements(text, ["b"]))
+
+    results = evaluate(spark, opened, [f' {{"\\u0061" : {v} , "b":[{v}, 1]}} ' for v in values])
+
+    for value, (members, elements) in zip(values, map(dict.values, results), strict=True):
+        bare = None if value == "null" else value
+        assert (members, elements) == ([("a", bare), ("b", f"[{value}, 1]")], [bare, "1"])
+
+
+def test_a_long_string_with_escapes_is_decoded_whole(spark):
+    texts = ["a" * shift + '🙂"\\é' * 40_000 for shift in range(4)] + ["\n" + "x" * 20_000_001]
+
+    assert evaluate(spark, json_values.read, list(map(json.dumps, texts))) == texts
+
+
+def test_numbers_are_truncated_by_their_digits(spark):
+    cases = {"3.99999999999999999999e0": 3, "-0.9": 0, "0e999999999999": 0, "1e400": None}
+    cases |= {"0.0012E+5": 120, "100": 100, '"4"': None}
+    cases |= {f"{-(2**63)}.9": -(2**63), str(2**63): None}
+
+    assert evaluate(spark, json_values.truncated, list(cases)) == list(cases.values())
+
+
 def test_paths_split_at_unescaped_dots():
     assert parse_path(r"a.0.#.b\.c\/d.\1.\#") == ("a", 0, EVERY, "b.c/d", "1", "#")
 
@@ -126,6 +203,8 @@ def test_equal_values_compare_equal_however_they_are_spelled(spark):
         ["100", "100.0", "1e2"],
         ['"100"'],
         ["1e-30"],
+        ["1" * 40],
+        ["1" * 39 + "2"],
         ["0"],
         ['{"a":1,"b":"é"}', '{"b": "\\u00e9", "a": 1.0}'],
     ]

@@ -163,7 +163,11 @@ def parse_boot_time(text):
 
 
 def test_flatten_json_timestamps(spark, data_dir):
-    texts = [(m["seq"], member(decode(m["details"]), "booted")) for m in machines(data_dir)]
+    def booted(machine):
+        written = member(decode(machine["details"]), kind=dict) or {}
+        return member({key.lower(): value for key, value in written.items()} | written, "booted")
+
+    texts = [(machine["seq"], booted(machine)) for machine in machines(data_dir)]
     expected = [(seq, text, parse_boot_time(text)) for seq, text in texts]
     assert_same_rows(transforms.flatten_json_timestamps(spark, data_dir), expected)
 

@@ -15,14 +15,14 @@ from instep.plans.steps import apply_steps, steps_from_settings
 from tests.json_tokens import sha256
 from tests.support import assert_same_rows, records, table
 
-DOCUMENT = '{"foo":{"bar":["a","b","c"]},"hello":"world"}'
-RUN = Run("test", utc(2023, 6, 21, 7, 4, 44, 488177))
+DOCUMENT = '{"disk":{"mounts":["/srv","/var"]},"owner":"marigold"}'
+RUN = Run("test", utc(2024, 11, 9, 18, 25, 3, 60))
 
 
 @pytest.fixture
 def sample(spark):
     types = {"id": "int64", "name": "utf8", "doc": "json", "labels": "list<utf8>"}
-    return table(spark, types, [(1, "val1", DOCUMENT, [])], key=["id"], sensitive=["doc.hello"])
+    return table(spark, types, [(1, "kiosk", DOCUMENT, [])], key=["id"], sensitive=["doc.owner"])
 
 
 def only(result, name):
@@ -44,8 +44,8 @@ def only(result, name):
         (masking.obfuscate_columns, [["name.a"]], "not JSON"),
         (casing.uppercase, [["id"]], "not string or JSON"),
         (casing.lowercase, [["name.a"]], "not JSON"),
-        (flatten_json, [{"doc": {"hello": "varchar"}}], "unknown type"),
-        (flatten_json, [{"name": {"hello": "utf8"}}], "not JSON"),
+        (flatten_json, [{"doc": {"owner": "varchar"}}], "unknown type"),
+        (flatten_json, [{"name": {"owner": "utf8"}}], "not JSON"),
         (conform_names, [NameProfile(max_bytes=0)], "colliding"),
     ],
 )
@@ -55,19 +55,19 @@ def test_bad_settings_are_refused(sample, operator, arguments, complaint):
 
 
 def test_columns_and_paths_are_removed_together(sample):
-    result = columns.remove_columns(sample, ["name", "nope", "doc.foo.bar.0", "doc.hello"])
+    result = columns.remove_columns(sample, ["name", "nope", "doc.disk.mounts.0", "doc.owner"])
 
-    assert_same_rows(result, [(1, '{"foo":{"bar":["b","c"]}}', [])])
+    assert_same_rows(result, [(1, '{"disk":{"mounts":["/var"]}}', [])])
 
 
 def test_a_path_is_masked_by_its_raw_text_and_a_whole_column_overrides_it(sample):
     mask = masking.Mask("# ", "hash")
 
-    by_path = masking.obfuscate_columns(sample, ["name", "doc.foo.bar.0"], mask)
-    whole = masking.obfuscate_columns(sample, ["doc.foo", "doc"], mask)
+    by_path = masking.obfuscate_columns(sample, ["name", "doc.disk.mounts.0"], mask)
+    whole = masking.obfuscate_columns(sample, ["doc.disk", "doc"], mask)
 
-    assert only(by_path, "name") == "# " + sha256("val1")
-    assert only(by_path, "doc") == DOCUMENT.replace('"a"', '"# ' + sha256('"a"') + '"')
+    assert only(by_path, "name") == "# " + sha256("kiosk")
+    assert only(by_path, "doc") == DOCUMENT.replace('"/srv"', '"# ' + sha256('"/srv"') + '"')
     assert only(whole, "doc") == f'{{"hash":"{sha256(DOCUMENT)}"}}'
 
 
@@ -82,8 +82,8 @@ def test_a_renamed_column_keeps_its_key_and_sensitive_marks(sample):
     result = apply_steps(sample, steps_from_settings(settings))
 
     assert result.spec.key == ("number",)
-    assert "world" not in only(result, "body")
-    assert only(result, "name") == "val1"
+    assert "marigold" not in only(result, "body")
+    assert only(result, "name") == "kiosk"
 
 
 @pytest.mark.parametrize(
@@ -118,7 +118,7 @@ def test_stamps_go_in_front_and_existing_ones_stay_unless_overwritten(sample):
 def test_a_group_label_joins_the_key(sample):
     grouped = stamp_group(stamp(sample, RUN), "{{SYNC_ID}}@{{HOUR}}{{MINUTE}}", "abc")
 
-    assert only(grouped, "_sync_group_id") == "abc@0704"
+    assert only(grouped, "_sync_group_id") == "abc@1825"
     assert grouped.spec.key == ("_sync_group_id", "id")
 
 
@@ -135,12 +135,12 @@ def test_flattening_follows_the_declared_members(spark):
 
 
 def test_a_flattened_secret_is_still_masked(sample):
-    flattened = flatten_json(sample, {"doc": {"hello": "utf8", "foo": "json"}})
+    flattened = flatten_json(sample, {"doc": {"owner": "utf8", "disk": "json"}})
 
     (row,) = records(masking.obfuscate_sensitive_columns(flattened))
 
-    assert "world" not in str(row)
-    assert row["doc__foo"] == '{"bar":["a","b","c"]}'
+    assert "marigold" not in str(row)
+    assert row["doc__disk"] == '{"mounts":["/srv","/var"]}'
 
 
 def test_children_inherit_columns_and_point_at_their_parent(spark):
@@ -172,4 +172,4 @@ def test_a_batch_functions_schema_is_found_without_reading_data(sample):
         ("doc", "json"),
         ("n", "int8"),
     ]
-    assert (spec.key, spec.sensitive) == (("id",), ("doc.hello",))
+    assert (spec.key, spec.sensitive) == (("id",), ("doc.owner",))

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results as multisets of plain values."""
 
 import json
+import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -13,6 +14,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +80,13 @@ def assert_same_rows(actual: DataFrame | Table | Iterable, expected: Iterable) -
     assert not unexpected and not lacking, f"unexpected: {unexpected}\nlacking: {lacking}"
 
 
+def given_tables(name: str) -> str:
+    """Return a folder of TEST_DATA_DIR, or skip the test if that is not set."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @cache
 def landed(data_dir: str, name: str) -> list[dict[str, Any]]:
     """Read a landed table without Spark."""
