@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from bisect import bisect_left
 from typing import Any
 from urllib.parse import quote_plus
 
@@ -15,7 +16,7 @@ def folder_name(name: str) -> str:
 
 
 class Folder:
-    """A folder behind a Hadoop URI. It can add and move files, and never removes any."""
+    """A folder behind a Hadoop URI."""
 
     def __init__(self, spark: SparkSession, uri: str) -> None:
         self.uri = str(uri).rstrip("/")
@@ -48,6 +49,9 @@ class Folder:
         """Return the folder's path without scheme and host."""
         return self._files.makeQualified(self._path("")).toUri().getPath()
 
+    def absolute_uri(self) -> str:
+        return self._files.makeQualified(self._path("")).toUri().toString()
+
     def make(self, relative: str) -> None:
         self._files.mkdirs(self._path(relative))
 
@@ -57,6 +61,11 @@ class Folder:
             failure = FileExistsError if self.exists(target) else OSError
             raise failure(f"could not move {source} to {target} in {self.uri}")
 
+    def remove_own(self, relative: str, recursive: bool) -> None:
+        """Remove a subfolder that the caller itself has made in this run. Pass no other."""
+        if not self._files.delete(self._path(relative), recursive) and self.exists(relative):
+            raise OSError(f"could not remove {relative} from {self.uri}")
+
     def read_text(self, relative: str) -> str:
         stream = self._files.open(self._path(relative))
         try:
@@ -79,17 +88,38 @@ class SavedState:
     """A small JSON document that is replaced by saving its next numbered edition.
 
     A reader sees the old edition or the new one, never a mix. Saving fails if someone else has
-    saved since this object last read or saved.
+    saved since this object last read or saved. Earlier editions must stay.
     """
 
     def __init__(self, folder: Folder, relative: str) -> None:
         self._folder = folder
         self._relative = relative
-        newest = folder.last_name(f"{relative}/*.json")
-        self.edition = int(newest.removesuffix(".json")) if newest else 0
-        self.value = json.loads(folder.read_text(f"{relative}/{newest}")) if newest else None
+        self.edition = self._newest()
+        self.value = None
+        if self.edition:
+            self.value = json.loads(folder.read_text(self._file(self.edition)))
 
     def save(self, value: Any) -> None:
-        self._folder.write_text(f"{self._relative}/{self.edition + 1:010d}.json", json.dumps(value))
+        text = json.dumps(value)
+        self._folder.write_text(self._file(self.edition + 1), text)
         self.edition += 1
-        self.value = value
+        self.value = json.loads(text)
+
+    def update(self, value: Any) -> None:
+        """Save a value, unless it is the one that was last read or saved."""
+        if json.loads(json.dumps(value)) != self.value:
+            self.save(value)
+
+    def _newest(self) -> int:
+        """Find the last edition by bisection, so that a long history is never listed."""
+
+        def is_unused(edition: int) -> bool:
+            return not self._folder.exists(self._file(edition))
+
+        limit = 1
+        while not is_unused(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, limit // 2 + 1, key=is_unused) - 1
+
+    def _file(self, edition: int) -> str:
+        return f"{self._relative}/{edition:010d}.json"

@@ -1,7 +1,9 @@
 """Small DataFrame helpers that the operators share."""
 
+import hashlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from instep.datatypes import quote
+from instep.filesystem import Folder
 from instep.session import scratch_dir, shared_dir
 
 MAX_METADATA_ROWS = 100_000
@@ -31,7 +34,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into a Parquet table in the shared folder.
 
     Unlike a checkpoint, readers can skip columns and partitions, and Spark learns the true
@@ -39,21 +42,36 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_dir(spark, "stage")
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder).selectExpr(*map(quote, rows.columns))
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
-def route(
-    rows: DataFrame, target: Column, names: Sequence[str]
-) -> tuple[dict[str, DataFrame], DataFrame]:
+class Routed(NamedTuple):
+    """Stored rows: the `shares` by name, the `others`, and `everything`."""
+
+    shares: dict[str, DataFrame]
+    others: DataFrame
+    everything: DataFrame
+
+
+def route(rows: DataFrame, target: Column, names: Sequence[str]) -> Routed:
     """Split rows in one pass by the name in `target`, so that each reader scans only its share.
 
-    Returns the rows for each name, and those with any other target.
+    Rows are gathered by name first, so there are few files per share and not one from every task.
+    A share without rows is known to be empty, which costs its readers no job.
     """
-    number = F.zeroifnull(F.array_position(F.lit(list(names)).cast("array<string>"), target))
-    staged = stage(rows.withColumn("_route", number), partition_by=["_route"])
-    others, *shares = (staged.where(f"_route = {n}").drop("_route") for n in range(len(names) + 1))
-    return dict(zip(names, shares, strict=True)), others
+    spark, folder = rows.sparkSession, scratch_dir(rows.sparkSession, "route")
+    label = F.when(target.isin(*names), F.sha1(target)).otherwise("others")
+    gathered = rows.withColumn("_route", label).hint("rebalance", "_route")
+    gathered.write.partitionBy("_route").parquet(folder)
+    staged, used = spark.read.schema(gathered.schema).parquet(folder), Folder(spark, folder).names()
+
+    def share(label: str) -> DataFrame:
+        is_own = f"_route = '{label}'" if f"_route={label}" in used else "false"
+        return staged.where(is_own).drop("_route")
+
+    shares = {name: share(hashlib.sha1(name.encode()).hexdigest()) for name in names}
+    return Routed(shares, share("others"), staged.drop("_route"))
 
 
 def pad_partitions(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -76,19 +94,12 @@ def _replace_in_text(rows: DataFrame, names: Sequence[str], pattern: str, new: s
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan that has too few splits out to all cores. A larger scan is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _splits(rows) < cores else rows
-
+    """Deal a scan that has too few splits out to all cores. A larger scan is left as it is.
 
-def spread_by(rows: DataFrame, group: Column) -> DataFrame:
-    """Deal a scan of a single split out by group, which no hot group can make any worse."""
+    Spark's settings for file splits cannot do this, since they never divide a Parquet row group.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, group) if _splits(rows) == 1 else rows
-
-
-def _splits(rows: DataFrame) -> int:
-    return rows.rdd.getNumPartitions()
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -110,11 +121,11 @@ def evaluate_once(rows: DataFrame, **values: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(fields)))
 
 
-def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
+def collect_metadata(rows: DataFrame, what: str, limit: int = MAX_METADATA_ROWS) -> list[Row]:
     """Fetch schema-sized metadata for planning, refusing anything that is really data."""
-    fetched = rows.limit(MAX_METADATA_ROWS + 1).collect()
-    if len(fetched) > MAX_METADATA_ROWS:
-        raise ValueError(f"more than {MAX_METADATA_ROWS} {what}; select fewer for one job")
+    fetched = rows.limit(limit + 1).collect()
+    if len(fetched) > limit:
+        raise ValueError(f"more than {limit} {what}; select fewer for one job")
     return fetched
 
 

@@ -14,14 +14,18 @@ from instep.datatypes import canonical_type, declared_type, quote, spark_type
 # Lineage columns. The underscore keeps them apart from the columns that a source declares.
 SYNC_TIME = "_sync_time"
 SOURCE_NAME = "_source_name"
+SYNC_ID = "_sync_id"
 SYNC_GROUP = "_sync_group_id"
 ROW_ID = "_row_id"
 PARENT_ID = "_parent_id"
 CLIENT_ID = "_client_id"
 SEQ = "_seq"
 
+# Holds the text of a record that could not be decoded, in tables that keep such rows.
+UNREADABLE = "_unreadable_payload"
+
 # The attributes of a table spec that name columns.
-_COLUMN_LISTS = ("key", "version", "sensitive", "partition_by")
+_COLUMN_LISTS = ("key", "version", "sensitive", "partition_by", "scope")
 
 
 @dataclass(frozen=True)
@@ -69,6 +73,9 @@ class TableSpec:
         incremental: whether a run sends only new rows, so that silence means nothing.
         sensitive: columns, or `column.path` entries, that hold secrets.
         partition_by: columns by which the stored table is split into folders.
+        scope: the column, if any, by whose values a run reads the table in separate lists. Each
+            list that is read to its end makes its own missing rows stale.
+        concealed: whether a step has masked or removed something in it.
     """
 
     name: str
@@ -79,6 +86,8 @@ class TableSpec:
     incremental: bool = False
     sensitive: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    scope: tuple[str, ...] = ()
+    concealed: bool = False
 
     def __post_init__(self) -> None:
         for field in ("columns", *_COLUMN_LISTS):
@@ -154,6 +163,15 @@ def ancestors(name: str, specs: Iterable[TableSpec]) -> list[TableSpec]:
     return line[1:]
 
 
+def partly_sent(specs: Sequence[TableSpec]) -> list[str]:
+    """Name the tables of which a run sends only a part: incremental ones and their descendants."""
+    return [
+        spec.name
+        for spec in specs
+        if any(relative.incremental for relative in [spec, *ancestors(spec.name, specs)])
+    ]
+
+
 @dataclass(frozen=True)
 class Table:
     """Lazy rows and their spec. Every method returns a new table and reads no data."""

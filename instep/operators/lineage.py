@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from instep.frames import column, metadata_frame, stage
 from instep.functions.identifiers import content_uuid
 from instep.functions.templates import render
-from instep.model import ROW_ID, SOURCE_NAME, SYNC_GROUP, SYNC_TIME, ColumnSpec, Table
+from instep.model import ROW_ID, SOURCE_NAME, SYNC_GROUP, SYNC_ID, SYNC_TIME, ColumnSpec, Table
 
 
 @dataclass(frozen=True)
@@ -42,13 +42,16 @@ def stamp(table: Table, run: Run, overwrite: bool = False, not_null: bool = Fals
 def stamp_group(table: Table, template: str, sync_id: str) -> Table:
     """Label rows with the snapshot they belong to, such as `daily-{{YEAR}}-{{MONTH}}-{{DAY}}`.
 
-    The template takes YEAR, MONTH, DAY, HOUR and MINUTE of the sync time, and SYNC_ID. The label
-    joins the key, so an upsert keeps one copy of each row per snapshot.
+    The template takes YEAR, MONTH, DAY, HOUR and MINUTE of the sync time, and SYNC_ID, which rows
+    may bring along. The label joins the key, so an upsert keeps one copy of each row per snapshot,
+    and it partitions the table, so a new snapshot leaves the files of the others alone.
     """
-    label = render(template, F.col(SYNC_TIME), {"SYNC_ID": F.lit(sync_id)})
+    own_id = F.col(SYNC_ID) if SYNC_ID in table.spec else F.lit(sync_id)
+    label = render(template, F.col(SYNC_TIME), {"SYNC_ID": own_id})
     key = dict.fromkeys([SYNC_GROUP, *table.spec.key]) if table.spec.key else ()
     table = Table(table.spec.without_constraints(), table.rows)
-    return _put_first(table, ColumnSpec(SYNC_GROUP), label).declare(key=key)
+    folders = dict.fromkeys([SYNC_GROUP, *table.spec.partition_by])
+    return _put_first(table, ColumnSpec(SYNC_GROUP), label).declare(key=key, partition_by=folders)
 
 
 def with_content_id(table: Table, name: str = ROW_ID) -> Table:

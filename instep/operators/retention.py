@@ -27,28 +27,41 @@ def delete_stale_by(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Delete the stale rows of many sources at once.
 
     `cutoffs` has the sync time of the latest completed sync per source name, and per any further
-    column that it shares with the rows, such as a table name.
+    column that it shares with the rows, such as a table name. Null there stands for every value.
     """
-    fresh = _mark_stale(rows, cutoffs).where("NOT _is_stale")
+    fresh = mark_stale(rows, cutoffs, "_is_stale").where("NOT _is_stale")
     return fresh.selectExpr(*map(quote, rows.columns))
 
 
 def blank_stale(rows: DataFrame, cutoffs: DataFrame, names: Collection[str]) -> DataFrame:
     """Set some columns to null in the rows that `delete_stale_by` would delete."""
     values = [f"IF(_is_stale, NULL, {quote(n)})" if n in names else quote(n) for n in rows.columns]
-    return _mark_stale(rows, cutoffs).selectExpr(*values).toDF(*rows.columns)
+    return mark_stale(rows, cutoffs, "_is_stale").selectExpr(*values).toDF(*rows.columns)
 
 
-def _mark_stale(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    scope = [name for name in cutoffs.columns if name != SYNC_TIME]
-    joined = rows.join(cutoffs.withColumnRenamed(SYNC_TIME, "_cutoff"), scope, "left")
-    return joined.selectExpr("*", f"({SYNC_TIME} < _cutoff) IS TRUE AS _is_stale")
+def mark_stale(rows: DataFrame, cutoffs: DataFrame, name: str) -> DataFrame:
+    """Add a column that tells whether `delete_stale_by` would delete a row."""
+    scope = [column for column in cutoffs.columns if column not in (SOURCE_NAME, SYNC_TIME)]
+    joined, is_stale = rows, f"{SYNC_TIME} < _cutoff"
+    if scope:
+        scoped = cutoffs.withColumnRenamed(SYNC_TIME, "_scoped_cutoff")
+        joined = joined.join(scoped, [SOURCE_NAME, *scope], "left")
+        is_stale += f" OR {SYNC_TIME} < _scoped_cutoff"
+        cutoffs = cutoffs.where(" AND ".join(f"{quote(column)} IS NULL" for column in scope))
+    general = cutoffs.selectExpr(SOURCE_NAME, f"{SYNC_TIME} AS _cutoff")
+    joined = joined.join(general, SOURCE_NAME, "left")
+    return joined.selectExpr(*map(quote, rows.columns), f"({is_stale}) IS TRUE AS {name}")
+
+
+def synced_at() -> Column:
+    """Return a row's sync time. One that has none counts as synced in 1970."""
+    return F.coalesce(SYNC_TIME, F.lit(utc(1970, 1, 1)))
 
 
 def expires_at(time_to_live: timedelta) -> Column:
-    """Return when a row expires. One without a sync time counts as synced in 1970."""
-    synced = F.unix_micros(F.coalesce(SYNC_TIME, F.lit(utc(1970, 1, 1))))
-    return F.timestamp_micros(synced + time_to_live // timedelta(microseconds=1))
+    """Return when a row expires."""
+    lifetime = time_to_live // timedelta(microseconds=1)
+    return F.timestamp_micros(F.unix_micros(synced_at()) + lifetime)
 
 
 def expire(rows: DataFrame, time_to_live: timedelta, now: datetime) -> DataFrame:

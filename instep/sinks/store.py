@@ -39,5 +39,8 @@ class KeyedStore(Protocol):
     ) -> None:
         """Merge rows by key, then delete those older than their source's stamps in `cutoffs`."""
 
+    def delete_rows(self, doomed: Table) -> None:
+        """Delete the stored rows that equal one of these in all of its columns."""
+
 
 Store = AppendOnlyStore | KeyedStore

@@ -1,13 +1,12 @@
 """Keyed tables in plain Parquet.
 
-A Spark job cannot safely overwrite its own input. So every write goes to a new folder, and the
-table's pointer, which names its spec and its folders, is moved only once that write has
-succeeded. A job that stops halfway leaves the table as it was. If another job has moved the
-pointer in the meantime, the write starts again from that job's result.
+A Spark job cannot safely overwrite its own input. So the parts of a table that gain or lose rows
+are written to new folders, and the table's pointer is moved only once that write has succeeded.
+All other parts stay where they are. A job that stops halfway leaves the table as it was. If
+another job has moved the pointer in the meantime, the write starts again from that job's result.
 """
 
-import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from functools import wraps
 from typing import Any
@@ -18,24 +17,18 @@ from pyspark.sql import functions as F
 
 from instep.datatypes import quote
 from instep.filesystem import Folder, SavedState, folder_name
-from instep.frames import pad_partitions, union_all, unpad_partitions
+from instep.frames import union_all
 from instep.model import Table, TableSpec
-from instep.operators import merge
-from instep.operators.deletes import Group, delete_records
-from instep.operators.migration import Action, Migration, plan_migration, refuse_unsafe
-from instep.operators.retention import delete_stale_by
+from instep.operators.deletes import Group, matches
+from instep.operators.merge import DELETED, as_live, upsert_with_tombstones
+from instep.operators.migration import Action, plan_migration, refuse_unsafe
+from instep.operators.retention import mark_stale
 from instep.session import concurrently
+from instep.sinks.parts import StoredTable
 
-# A table above this size is not rewritten for every upsert. Upserted rows are kept beside it,
-# and folded in once they reach a share of its size or a number of folders.
-LARGE_TABLE_BYTES = 1 << 30
-MAX_PENDING_SHARE = 0.25
-MAX_PENDING_LOADS = 200
-
+DEFAULT_BUCKET_BYTES = 256 << 20
 MAX_WRITE_ATTEMPTS = 10
 
-_LOAD = "_load"
-
 
 def _retry_on_conflict(write: Callable[..., Any]) -> Callable[..., Any]:
     @wraps(write)
@@ -49,16 +42,24 @@ def _retry_on_conflict(write: Callable[..., Any]) -> Callable[..., Any]:
 
 
 class Warehouse:
-    """The tables under one folder."""
+    """The tables under one folder.
+
+    A new keyed table starts with `buckets` per partition, and a bucket is split when it outgrows
+    `bucket_bytes`. Starting with enough of them spares a large first load that second pass.
+    """
 
     enforces_not_null = False
 
     def __init__(
-        self, spark: SparkSession, root: str, large_table_bytes: int = LARGE_TABLE_BYTES
+        self,
+        spark: SparkSession,
+        root: str,
+        buckets: int = 1,
+        bucket_bytes: int = DEFAULT_BUCKET_BYTES,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._large_table_bytes = large_table_bytes
+        self._bucketing = buckets, bucket_bytes
 
     def names(self) -> list[str]:
         return [unquote_plus(name) for name in self.folder.names("tables")]
@@ -104,21 +105,24 @@ class Warehouse:
         plans = {t: plan_migration(t.spec, spec) for t, spec in zip(tables, specs, strict=True)}
         if not forced:
             refuse_unsafe(plans.values())
-        concurrently(self.spark, lambda table: table.migrate(plans[table]), tables)
+        for stored, plan in plans.items():
+            if plan.action is Action.RECREATE:
+                stored.parts = {}
+            stored.adopt(plan.spec)
+        concurrently(self.spark, StoredTable.publish, tables)
         return {plan.spec.name: plan.action for plan in plans.values()}
 
     def replace(self, table: Table) -> None:
         """Make these rows, which may be derived from the stored ones, the whole table."""
         stored = self._open(table.name)
         stored.spec = table.spec
-        stored.rewrite(table.rows)
+        stored.rewrite(stored.parts, as_live(table.rows))
 
     @_retry_on_conflict
     def append(self, table: Table) -> None:
         """Add all rows without reading or rewriting the stored ones."""
         stored = self._open_for(table.spec.without_constraints())
-        stored.loads |= stored.write(table.rows)
-        stored.publish()
+        stored.rewrite((), as_live(table.rows))
 
     @_retry_on_conflict
     def upsert(
@@ -135,143 +139,75 @@ class Warehouse:
             self.append(table)
             return
         stored = self._open_for(table.spec)
-        has_all_columns = len(table.spec.columns) == len(stored.spec.columns)
-        is_large = sum(stored.loads.values()) > self._large_table_bytes
-        if cutoffs is not None:
-            merged = merge.upsert_and_delete_stale(
-                stored.rows(), table.rows, cutoffs, key, version, order_by
-            )
-            stored.rewrite(merged)
-        elif is_large and has_all_columns:
-            stored.add_pending(merge.latest(table.rows, key, [*version, *order_by]))
-        else:
-            stored.rewrite(merge.upsert(stored.rows(), table.rows, key, version, order_by))
+        stale = None
+        if cutoffs is not None and stored.live:
+            stale = mark_stale(stored.located_rows(), cutoffs, DELETED).where(DELETED)
+        if (folders := stored.touched(table.rows, stale)) is None:
+            stored.publish()
+            return
+        before = stored.rows_and_tombstones(folders)
+        merged = upsert_with_tombstones(before, table.rows, key, version, order_by, cutoffs)
+        stored.rewrite(folders, merged)
 
-    @_retry_on_conflict
     def delete_stale(self, name: str, cutoffs: DataFrame) -> None:
         """Delete the rows that are older than the latest completed sync of their source."""
-        stored = self._open_existing(name)
-        stored.rewrite(delete_stale_by(stored.rows(), cutoffs))
+        self._delete(name, lambda rows: mark_stale(rows, cutoffs, DELETED))
 
-    @_retry_on_conflict
     def delete_records(self, name: str, groups: Sequence[Group]) -> None:
         """Delete the rows that satisfy all groups."""
-        stored = self._open_existing(name)
-        stored.rewrite(delete_records(Table(stored.spec, stored.rows()), groups).rows)
+        self._open_existing(name).spec.require(*(c for group in groups for c, _ in group.terms))
+        self._delete(name, lambda rows: rows.withColumn(DELETED, matches(groups)))
+
+    def delete_rows(self, doomed: Table) -> None:
+        """Delete the stored rows that equal one of these in all of its columns."""
+        listed = doomed.rows.distinct().withColumn(DELETED, F.lit(True))
+
+        def mark(rows: DataFrame) -> DataFrame:
+            marked = rows.join(listed, doomed.spec.names, "left")
+            return marked.withColumn(DELETED, F.isnotnull(DELETED))
+
+        self._delete(doomed.name, mark)
 
     @_retry_on_conflict
-    def compact(self, name: str) -> None:
-        """Fold pending upserts in, so that any Parquet reader finds one row per key."""
-        self._open(name).fold()
+    def forget_deleted(self, name: str) -> None:
+        """Give up a table's tombstones, once no older run can be delivered any more."""
+        stored = self._open_existing(name)
+        stored.forget_deleted()
+        stored.publish()
 
-    def folders(self, name: str) -> dict[str, bool]:
-        """Tell for each data folder of a table whether it is in use.
+    def folders(self, name: str) -> list[str]:
+        """List the folders from which any Parquet reader gets a table's rows."""
+        stored = self._open(name)
+        return sorted(map(stored.uri, stored.live))
 
-        Nothing here deletes the others, since a running reader may still need them.
-        """
-        return self._open(name).folders()
+    def unused_folders(self, name: str) -> list[str]:
+        """List a table's replaced folders. They stay, since a running reader may need them."""
+        stored = self._open(name)
+        return [stored.uri(f) for f in stored.written_folders() if f not in stored.parts]
 
     def state(self, name: str) -> SavedState:
         """Open a small saved value, such as a cursor."""
         return SavedState(self.folder, f"state/{folder_name(name)}")
 
-    def _open(self, name: str) -> "_StoredTable":
-        return _StoredTable(self.spark, self.folder, f"tables/{folder_name(name)}")
+    @_retry_on_conflict
+    def _delete(self, name: str, mark: Callable[[DataFrame], DataFrame]) -> None:
+        stored = self._open_existing(name)
+        if folders := stored.touched(None, mark(stored.located_rows()).where(DELETED)):
+            stored.rewrite(folders, mark(stored.rows_and_tombstones(folders).drop(DELETED)))
+
+    def _open(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, self.folder, f"tables/{folder_name(name)}", *self._bucketing)
 
-    def _open_existing(self, name: str) -> "_StoredTable":
+    def _open_existing(self, name: str) -> StoredTable:
         stored = self._open(name)
         if stored.spec is None:
             raise LookupError(f"no table {name} in {self.folder.uri}")
         return stored
 
-    def _open_for(self, spec: TableSpec) -> "_StoredTable":
+    def _open_for(self, spec: TableSpec) -> StoredTable:
         """Open a table for a write, which also publishes any safe change of schema."""
         stored = self._open(spec.name)
         migration = plan_migration(stored.spec, spec)
         refuse_unsafe([migration])
         stored.adopt(migration.spec)
         return stored
-
-
-class _StoredTable:
-    """One table's pointer: its spec, and the bytes of its `loads` and `pending` upserts."""
-
-    def __init__(self, spark: SparkSession, root: Folder, relative: str) -> None:
-        self._spark, self._root, self._data = spark, root, f"{relative}/data"
-        self._pointer = SavedState(root, f"{relative}/pointer")
-        saved = self._pointer.value
-        self.spec = TableSpec.from_dict(saved["spec"]) if saved else None
-        self.loads: dict[str, int] = saved["loads"] if saved else {}
-        self.pending: dict[str, int] = saved["pending"] if saved else {}
-
-    def publish(self) -> None:
-        spec = self.spec.to_dict()
-        self._pointer.save({"spec": spec, "loads": self.loads, "pending": self.pending})
-
-    def write(self, rows: DataFrame) -> dict[str, int]:
-        """Write rows to a new folder, whose name sorts after all published ones."""
-        load = f"{_LOAD}={self._pointer.edition + 1:010d}-{uuid.uuid4().hex[:12]}"
-        partition_by = self.spec.partition_by
-        pad_partitions(rows, partition_by).write.partitionBy(*partition_by).parquet(self._uri(load))
-        return {load: self._root.size(f"{self._data}/{load}")}
-
-    def rewrite(self, rows: DataFrame) -> None:
-        self.loads, self.pending = self.write(rows), {}
-        self.publish()
-
-    def add_pending(self, rows: DataFrame) -> None:
-        self.pending |= self.write(rows)
-        self.publish()
-        too_large = sum(self.pending.values()) > MAX_PENDING_SHARE * sum(self.loads.values())
-        if too_large or len(self.pending) > MAX_PENDING_LOADS:
-            self.fold()
-
-    def fold(self) -> None:
-        if self.pending:
-            self.rewrite(self._latest([*self.loads, *self.pending]))
-
-    def adopt(self, spec: TableSpec) -> None:
-        """Take on a compatible spec. Pending upserts are first settled under the old key."""
-        if self.spec and (self.spec.key, self.spec.version) != (spec.key, spec.version):
-            self.fold()
-        self.spec = spec
-
-    def migrate(self, migration: Migration) -> None:
-        if migration.action is Action.RECREATE:
-            self.loads, self.pending = {}, {}
-        if migration.spec != self.spec:
-            self.adopt(migration.spec)
-            self.publish()
-
-    def rows(self) -> DataFrame:
-        """Read the table. With few pending upserts, the rows they miss are not shuffled."""
-        settled = self._scan(self.loads)
-        if not self.pending:
-            return settled
-        key, version = self.spec.key, self.spec.version
-        aliases = {quote(name): f"_pending_{place}" for place, name in enumerate(key)}
-        touched = self._scan(self.pending).selectExpr(*(f"{k} AS {a}" for k, a in aliases.items()))
-        same_key = F.expr(" AND ".join(f"{k} <=> {a}" for k, a in aliases.items()))
-        replaced = settled.join(touched, same_key, "left_semi")
-        merged = merge.upsert(replaced, self._latest(self.pending), key, version)
-        return settled.join(touched, same_key, "left_anti").unionByName(merged)
-
-    def folders(self) -> dict[str, bool]:
-        in_use = {*self.loads, *self.pending}
-        return {self._uri(load): load in in_use for load in self._root.names(self._data)}
-
-    def _latest(self, loads: Collection[str]) -> DataFrame:
-        rows = self._scan(loads, _LOAD)
-        return merge.latest(rows, self.spec.key, [*self.spec.version, _LOAD]).drop(_LOAD)
-
-    def _scan(self, loads: Collection[str], *extra: str) -> DataFrame:
-        """Read folders with the current schema; a column added since they were written is null."""
-        if not loads:
-            return Table.empty(self._spark, self.spec).rows
-        reader = self._spark.read.schema(f"{self.spec.ddl}, {_LOAD} string")
-        rows = reader.option("basePath", self._uri("")).parquet(*map(self._uri, loads))
-        rows = unpad_partitions(rows, self.spec.partition_by)
-        return rows.selectExpr(*map(quote, self.spec.names), *extra)
-
-    def _uri(self, load: str) -> str:
-        return f"{self._root.uri}/{self._data}/{load}"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from instep.functions.times import utc
 from instep.jobs.datasets import MESSAGES
-from instep.model import PARENT_ID, ROW_ID, SOURCE_NAME, SYNC_TIME
+from instep.model import PARENT_ID, ROW_ID, SOURCE_NAME, SYNC_TIME, ColumnSpec, TableSpec
 from instep.operators import history, merge, retention, search
 from instep.operators.constraints import constraint_violations
 from instep.operators.delete_log import apply_delete_log
@@ -65,10 +65,10 @@ def test_the_fused_merge_equals_an_upsert_followed_by_a_delete(spark, old, new,
     batch = frame(spark, ddl, [(k, *run, "new") for k, run in new.items()])
     cutoffs = frame(spark, stamps, [("a", T3)])
 
-    fused = merge.upsert_and_delete_stale(stored, batch, cutoffs, ["k"], version)
+    fused = merge.upsert_with_tombstones(merge.as_live(stored), batch, ["k"], version, (), cutoffs)
 
     in_two_steps = retention.delete_stale(merge.upsert(stored, batch, ["k"], version), "a", T3)
-    assert_same_rows(fused, in_two_steps)
+    assert_same_rows(fused.where("NOT _deleted").drop("_deleted"), in_two_steps)
 
 
 def test_a_row_without_sync_time_counts_as_synced_in_1970(spark):
@@ -196,6 +196,20 @@ def test_a_view_stacks_the_typed_tables_that_qualify(spark):
         ResourceView("none", ["x_c"]).create(tables)
 
 
+def test_a_view_has_plain_strings_even_if_tables_disagree_on_a_type(spark):
+    specs = [
+        TableSpec(name, [ColumnSpec("account_id", data_type), *map(ColumnSpec, ["arn", "tags"])])
+        for name, data_type in (("a", "utf8"), ("b", "int64"))
+    ]
+    payloads = {"a": '{"account_id":"001","tags":{"n":1e400}}', "b": '{"account_id":7}'}
+    ddl = f"table_name string, payload string, row_id int, {SOURCE_NAME} int, {SYNC_TIME} int"
+    rows = frame(spark, ddl, [(*payload, 0, 0, 0) for payload in payloads.items()])
+
+    view = ResourceView("mixed", ["*"]).create_from_records(rows, specs)
+
+    assert_same_rows(view.select("account_id", "tags"), [("001", '{"n":1e400}'), (None, None)])
+
+
 def test_typed_tables_are_checked_through_their_records(spark):
     rows = [(1, "a", "{"), (2, "a", "[]"), (3, None, None)]
     typed = table(spark, {"_seq": "int64", "id": "utf8", "doc": "json"}, rows, key=["id"])
