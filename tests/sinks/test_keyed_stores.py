@@ -15,7 +15,7 @@ from instep.operators.lineage import Run, stamp
 from instep.operators.migration import Action, UnsafeMigrationError
 from instep.sinks.database import Database
 from instep.sinks.dialects import DERBY, POSTGRESQL
-from instep.sinks.jdbc import embedded_database
+from instep.sinks.jdbc import connect, embedded_database
 from instep.sinks.warehouse import Warehouse
 from tests.sinks.all_types import all_types
 from tests.support import assert_same_rows, frame, physical_plan, table
@@ -30,13 +30,11 @@ def database(spark):
 
 
 @pytest.fixture
-def large_warehouse(spark, tmp_path, monkeypatch):
-    """A warehouse that takes every table for a large one, and never folds upserts in unasked."""
-    monkeypatch.setattr("instep.sinks.warehouse.MAX_PENDING_SHARE", 1000)
-    return Warehouse(spark, str(tmp_path), large_table_bytes=0)
+def bucketed(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path), buckets=4)
 
 
-@pytest.fixture(params=["warehouse", "large_warehouse", "database"])
+@pytest.fixture(params=["warehouse", "bucketed", "database"])
 def store(request):
     return request.getfixturevalue(request.param)
 
@@ -155,29 +153,74 @@ def test_rows_are_deleted_by_predicate(spark, store):
     assert_same_rows(store.stored_rows(rows.spec).select("k"), zip(["ab", "c", "d", "e"]))
 
 
-def test_a_large_table_is_not_rewritten_for_a_small_upsert(spark, large_warehouse):
-    large_warehouse.upsert(keyed(spark, ("a", 1), ("b", 1), (None, 1)))
-    settled = set(large_warehouse.folders("t"))
-    expected = [("a", 3), ("b", 1), (None, 3)]
+def test_listed_rows_are_deleted_by_their_exact_values(spark, store):
+    rows = keyed(spark, ("a", 1), ("a ", 1), ("b", 2))
+    store.upsert(rows)
+
+    store.delete_rows(keyed(spark, ("a", 1), ("a", 1), ("b", 1), key=[]))
+
+    assert_same_rows(store.stored_rows(rows.spec), [("a ", 1), ("b", 2)])
+
+
+def test_a_cutoff_holds_for_its_own_scope_or_for_all(spark, store):
+    for source in "ab":
+        store.upsert(stamp(keyed(spark, (f"{source}1", 1), (f"{source}2", 2)), Run(source, T1)))
+    nothing = stamp(keyed(spark), Run("a", T2))
+    ddl = f"{SOURCE_NAME} string, {SYNC_TIME} timestamp, v int"
+    cutoffs = frame(spark, ddl, [("a", T2, 1), ("a", T1, None), ("b", T2, None)])
+
+    store.upsert(nothing, cutoffs=cutoffs)
+
+    assert_same_rows(store.stored_rows(nothing.spec).select("k"), [("a2",)])
+
+
+def test_one_row_rewrites_one_bucket_and_no_rows_write_nothing(spark, bucketed):
+    rows = [(str(n), n) for n in range(40)]
+    bucketed.upsert(keyed(spark, *rows, (None, 1)))
+    before = set(bucketed.folders("t"))
+
+    bucketed.upsert(keyed(spark))
+    bucketed.delete_records("t", [all_of(("v", -1))])
+    assert (set(bucketed.folders("t")), bucketed.unused_folders("t")) == (before, [])
+    bucketed.upsert(keyed(spark, (None, 2)))
 
-    for value in (2, 3):
-        large_warehouse.upsert(keyed(spark, ("a", value), (None, value)))
+    after = set(bucketed.folders("t"))
+    assert (len(after), len(after - before)) == (4, 1)
+    assert bucketed.unused_folders("t") == list(before - after)
+    assert_same_rows(spark.read.parquet(*after), [*rows, (None, 2)])
 
-    assert all(large_warehouse.folders("t")[folder] for folder in settled)
-    assert_same_rows(large_warehouse.read("t"), expected)
-    large_warehouse.compact("t")
-    (in_use,) = (folder for folder, used in large_warehouse.folders("t").items() if used)
-    assert_same_rows(spark.read.parquet(in_use), expected)
 
+def test_a_bucket_is_split_when_it_outgrows_its_size(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), bucket_bytes=100_000)
+    many = keyed(spark).with_rows(spark.range(9000).selectExpr("md5(string(id)) k", "1 v"))
+    warehouse.upsert(many)
+    before = set(warehouse.folders("t"))
 
-def test_pending_upserts_are_folded_in_once_they_are_a_large_share(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), large_table_bytes=0)
+    warehouse.upsert(many.with_rows(spark.range(1).selectExpr("md5('7') k", "2 v")))
 
-    for value in (1, 2):
-        warehouse.upsert(keyed(spark, ("a", value)))
+    assert len(before) >= 4 and len(set(warehouse.folders("t")) - before) == 1
+    assert_same_rows(warehouse.read("t").groupBy("v").count(), [(1, 8999), (2, 1)])
 
-    assert list(warehouse.folders("t").values()) == [False, False, True]
-    assert_same_rows(warehouse.read("t"), [("a", 2)])
+
+def test_a_key_can_move_to_another_partition(spark, bucketed):
+    bucketed.upsert(keyed(spark, ("a", 1), ("b", 1), partition_by=["v"]))
+
+    bucketed.upsert(keyed(spark, ("a", 2), partition_by=["v"]))
+
+    assert_same_rows(bucketed.read("t"), [("a", 2), ("b", 1)])
+
+
+def test_a_deleted_row_returns_only_in_a_newer_version_until_it_is_forgotten(spark, warehouse):
+    rows = keyed(spark, ("a", 2), ("b", 2), ("c", 2), version=["v"])
+    again = keyed(spark, ("a", 1), ("b", 2), ("c", 3), version=["v"])
+    warehouse.upsert(rows)
+    warehouse.delete_records("t", [])
+
+    warehouse.upsert(again)
+    assert_same_rows(warehouse.read("t"), [("c", 3)])
+    warehouse.forget_deleted("t")
+    warehouse.upsert(again)
+    assert_same_rows(warehouse.read("t"), again)
 
 
 def test_any_table_name_stays_inside_the_warehouse(spark, warehouse):
@@ -255,9 +298,21 @@ def test_text_that_the_database_would_cut_is_refused(spark, database):
         database.append(keyed(spark, ("🙂" * 20_000, 1)))
 
 
-@pytest.mark.parametrize("readers", [1, 5])
-def test_the_number_of_readers_changes_nothing(spark, readers):
-    rows = keyed(spark, *((f"key {n}", n) for n in range(50)))
+def test_a_table_that_someone_else_keyed_as_declared_takes_loads(spark):
+    with embedded_database(spark) as url:
+        with connect(spark, url, {}) as connection:
+            connection.execute('CREATE TABLE "t" ("k" VARCHAR(9) PRIMARY KEY, "v" INTEGER)')
+        database, later = Database(spark, url), keyed(spark, ("a", 2), ("b", 2))
+
+        database.upsert(keyed(spark, ("a", 1)))
+        database.upsert(later)
+
+        assert_same_rows(database.stored_rows(later.spec), later)
+
+
+@pytest.mark.parametrize(("readers", "key"), [(1, ["k"]), (5, ["k"]), (5, [])])
+def test_the_number_of_readers_changes_nothing(spark, readers, key):
+    rows = keyed(spark, *((f"key'{n}", n or None) for n in range(50)), key=key)
     with embedded_database(spark) as url:
         Database(spark, url).upsert(rows)
 
@@ -269,6 +324,7 @@ def test_the_number_of_readers_changes_nothing(spark, readers):
 
 def test_the_postgresql_statements_run_on_a_compatible_engine():
     spec = TableSpec("t", [ColumnSpec("k"), ColumnSpec("v", "int64")], key=["k"], version=["v"])
+    assert POSTGRESQL.create_table(spec).endswith('"v" INT8, PRIMARY KEY ("k"))')
     with duckdb.connect() as engine:
         engine.execute(POSTGRESQL.create_table(spec))
         engine.execute("CREATE TABLE one AS FROM (VALUES ('a', 2), ('b', 2)) AS x(k, v)")
@@ -276,7 +332,7 @@ def test_the_postgresql_statements_run_on_a_compatible_engine():
         engine.execute(POSTGRESQL.insert_from(spec, "one"))
         priced = spec.with_only([*spec.columns, ColumnSpec("price", "decimal(9,2)")])
         engine.execute(*POSTGRESQL.alter_table(spec, priced, None))
-        engine.execute(POSTGRESQL.merge_from(spec, "two"))
+        engine.execute(*POSTGRESQL.merge_from(spec, "two"))
 
         stored = engine.sql("SELECT k, v FROM t").fetchall()
 
