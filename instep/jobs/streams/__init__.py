@@ -1,6 +1,6 @@
 """Streaming versions of the syncs."""
 
-from instep.jobs.streams.backfills import (
+from instep.jobs.streams.arrivals import (
     stream_append_files,
     stream_refresh_embeddings,
     stream_run_progress,

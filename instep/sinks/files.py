@@ -2,10 +2,13 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,25 +17,23 @@ from instep.formats import Csv, FileFormat, Parquet
 from instep.functions.templates import TIME_PLACEHOLDERS, fill, placeholders, render
 from instep.model import SYNC_TIME, Table, TableSpec
 from instep.operators.conform import conform_types
-from instep.session import concurrently
 from instep.sources.files import FOLDER, list_files, read_folders
 
 DEFAULT_FILE_ROWS = 10_000
 
-# A single file has to be written by a single task, so it is refused above this many rows.
-MAX_SINGLE_FILE_ROWS = 20_000_000
-
+_LOADS = "_loads"
 _NAMED_LEVEL = re.compile(r"([a-z]\w*)=((?:[\w-]|\{\{\w+\}\})+)")
 
 
 def write_files(
     table: Table, folder: str, file_format: FileFormat, max_rows: int | None = DEFAULT_FILE_ROWS
 ) -> None:
-    """Add a table's rows to a folder, in files of up to `max_rows`, or in one file if None."""
+    """Add a table's rows to a folder, in files of up to `max_rows`, or in one file if None.
+
+    A single file is written by a single task, however large the table is.
+    """
     rows = _as_stored(table, file_format)
     if max_rows is None:
-        if rows.count() > MAX_SINGLE_FILE_ROWS:
-            raise ValueError(f"table {table.name} is too large for one file; let files rotate")
         rows = rows.repartition(1)
     _writer(rows, file_format, max_rows).save(folder)
 
@@ -48,12 +49,12 @@ def write_into_folders(
     """Add each row to the subfolder that `folder` names for it. A `load_id` is added only once.
 
     Spark itself can only name folders `column=value`. So the load is written aside in full, and
-    its files are then moved into place. A repeated load finds the finished write, and moves
-    whatever the first attempt left.
+    the executors then move its files into place. A repeated load finds the finished write, and
+    moves whatever the first attempt left.
     """
     spark = table.rows.sparkSession
     files = Folder(spark, root)
-    load = f"_loads/{load_id or uuid.uuid4().hex}"
+    load = f"{_LOADS}/{load_id or uuid.uuid4().hex}"
     written = SavedState(files, load)
     if written.value is None:
         attempt = f"{load}/{uuid.uuid4().hex}"
@@ -61,14 +62,24 @@ def write_into_folders(
         _writer(rows, file_format, max_rows).partitionBy(FOLDER).save(f"{root}/{attempt}")
         written.save(attempt)
 
-    def publish(partition: str) -> None:
-        source, target = f"{written.value}/{partition}", unquote(partition.partition("=")[2])
-        files.make(target)
-        for name in files.names(source):
-            files.move(f"{source}/{name}", f"{target}/{name}")
-
-    partitions = [name for name in files.names(written.value) if name.startswith(f"{FOLDER}=")]
-    concurrently(spark, publish, partitions)
+    waiting = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    paths = waiting.load(f"{root}/{written.value}").select("_metadata.file_path")
+    moves = paths.mapInArrow(partial(_move_into_place, files.absolute_uri()), "moved long")
+    moves.write.format("noop").mode("append").save()
+
+
+def _move_into_place(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move files to the folders that their partitions name, unless an earlier try has."""
+    files, base = FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root))
+    for batch in batches:
+        for uri in batch["file_path"].to_pylist():
+            *attempt, partition, name = unquote(uri).rpartition(f"/{_LOADS}/")[2].split("/")
+            target = f"{base}/{unquote(partition.partition('=')[2])}"
+            source = "/".join([base, _LOADS, *attempt, partition, name])
+            files.create_dir(target)
+            if not files.get_file_info(f"{target}/{name}").is_file:
+                files.move(source, f"{target}/{name}")
+        yield pa.record_batch({"moved": [len(batch)]})
 
 
 def rows_for_size(table: Table, max_bytes: int) -> int:

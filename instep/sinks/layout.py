@@ -118,8 +118,9 @@ def _time_partition(name: str, sync_time: Column, grain: str) -> Column:
 
 
 def _append_partitions(rows: DataFrame, folder: str, sort_key: Sequence[str]) -> None:
-    """Write without a shuffle. A load spans few periods, and one of them may hold all its rows."""
-    ordered = rows.sortWithinPartitions(PARTITION, *map(quote, sort_key))
+    """Write ranges of the sort key, so that readers can skip files and a large period is split."""
+    order = [PARTITION, *map(quote, sort_key)]
+    ordered = (rows.repartitionByRange(*order) if sort_key else rows).sortWithinPartitions(*order)
     ordered.write.mode("append").partitionBy(PARTITION).parquet(folder)
 
 

@@ -1,13 +1,7 @@
 """Streams of Parquet files that land in a folder."""
 
-import uuid
-from collections.abc import Iterator, Sequence
-
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from instep.filesystem import Folder, SavedState
-from instep.frames import column
 from instep.model import Table, TableSpec
 
 # A backlog is worked off in batches of about this size, so that progress is saved on the way.
@@ -21,28 +15,3 @@ def read_landing(
     reader = spark.readStream.schema(spec.ddl)
     reader = reader.options(recursiveFileLookup="true", maxBytesPerTrigger=batch_bytes)
     return Table(spec, reader.parquet(folder))
-
-
-def replay(table: Table, folder: str, deliveries: int, split_by: Sequence[str]) -> Iterator[Table]:
-    """Feed a stored table through a stream, as when a streaming job is filled from an archive.
-
-    Rows are dealt to deliveries by a hash of `split_by`, so they arrive in no particular order.
-    The stream is yielded after each delivery has landed. A replay that stopped carries on with
-    the deliveries that have not landed yet.
-    """
-    spark = table.rows.sparkSession
-    files = Folder(spark, folder)
-    prepared = SavedState(files, "prepared")
-    if prepared.value is None:
-        waiting = f"waiting-{uuid.uuid4().hex}"
-        number = F.pmod(F.xxhash64(*map(column, split_by)), F.lit(deliveries))
-        dealt = table.rows.withColumn("delivery", number)
-        dealt.write.partitionBy("delivery").parquet(f"{folder}/{waiting}")
-        prepared.save(waiting)
-
-    files.make("landed")
-    stream = read_landing(spark, f"{folder}/landed", table.spec)
-    for delivery in range(deliveries):
-        if files.exists(waiting := f"{prepared.value}/delivery={delivery}"):
-            files.move(waiting, f"landed/{delivery}")
-        yield stream

@@ -1,9 +1,12 @@
 """Files, folder layouts, messages and documents."""
 
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from instep.filesystem import Folder
@@ -15,10 +18,11 @@ from instep.sinks.documents import search_documents, uuid_documents
 from instep.sinks.files import FileLake, folder_level, write_files, write_into_folders
 from instep.sinks.layout import PARTITION, ClusteredStore, PartitionRule, SortRule
 from instep.sinks.messages import table_messages
+from instep.sinks.rolling import RollingHistory
 from instep.sources.files import read_files, read_folders
 from instep.sources.topics import read_csv_topic, read_topic
 from tests.sinks.all_types import all_types
-from tests.support import assert_same_rows, physical_plan, records, table
+from tests.support import assert_same_rows, physical_plan, records, session_setting, table
 
 AWKWARD_TEXT = st.none() | st.text(' ,;"\\\r\n\t\0#N\ufeffé', max_size=5)
 TIMES = [utc(2021, 3, 5, 4, 1), utc(2021, 3, 5, 5), utc(2022, 1, 1)]
@@ -117,21 +121,18 @@ def test_bad_layouts_are_refused(spark, template, complaint):
         FileLake(spark, "nowhere", template, max_rows=None)
 
 
-def test_a_half_moved_load_is_finished_and_not_doubled(spark, tmp_path, monkeypatch):
+def test_a_half_moved_load_is_finished_and_not_doubled(spark, tmp_path):
     rows = table(spark, {"name": "utf8"}, zip(["a", "../b", "_c d", "a"]))
-    move = Folder.move
+    obstacle = tmp_path / "a"
 
     def load():
         write_into_folders(rows, str(tmp_path), folder_level(F.col("name")), Parquet(), load_id="1")
 
-    def failing_move(folder, source, target):
-        if target.startswith("a/"):
-            raise OSError("made-up failure")
-        move(folder, source, target)
-
-    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up"):
-        patched.setattr(Folder, "move", failing_move)
+    obstacle.touch()
+    with pytest.raises(PythonException):
         load()
+    obstacle.unlink()
+    load()
     load()
     load()
 
@@ -192,3 +193,53 @@ def test_keyless_rows_are_appended_to_daily_indexes_or_get_random_ids(spark, war
     indexed = warehouse.read("test_table").select("doc_id", "index_name")
     assert_same_rows(indexed, [(None, f"test_table-{day}") for day in days])
     assert len({row["doc_id"] for row in records(identified)}) == 3
+
+
+def test_this_process_does_no_more_for_more_files(spark, tmp_path, monkeypatch):
+    calls, path = [], Folder._path
+    monkeypatch.setattr(Folder, "_path", lambda *args: calls.append(args) or path(*args))
+
+    def calls_for(files):
+        calls.clear()
+        rows = table(spark, {"n": "int32"}, zip(range(files)))
+        write_into_folders(rows, str(tmp_path / str(files)), F.expr("string(n % 7)"), Parquet(), 1)
+        assert len(data_folders(tmp_path / str(files))) == files
+        return len(calls)
+
+    assert calls_for(30) == calls_for(1) == calls_for(0)
+
+
+def test_the_files_of_a_clustered_load_have_disjoint_key_ranges(spark, tmp_path):
+    rows = table(spark, {"n": "int32"}, zip(range(900)), key=["n"])
+
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        ClusteredStore(spark, str(tmp_path)).append(rows)
+
+    files = sorted(pq.read_table(path)["n"].to_pylist() for path in tmp_path.rglob("part-*"))
+    assert len(files) > 1 and sum(files, []) == list(range(900))
+
+
+def test_a_history_removes_its_own_expired_files_and_takes_no_late_rows_for_them(spark, tmp_path):
+    history, rows = RollingHistory(spark, str(tmp_path), "hour", timedelta(hours=1)), timed(spark)
+    history.append(rows)
+    lasting = {path for path in tmp_path.rglob("part-*") if "05-04" not in path.parts[-3]}
+
+    for now in (utc(2021, 3, 5, 6), utc(2021, 3, 5, 6, 59), utc(2020, 1, 1)):
+        assert history.expire(now) == []
+        history.append(rows.where("n = 0"))
+
+    assert set(tmp_path.rglob("part-*")) == lasting and not list(tmp_path.rglob("*=2021-03-05-04"))
+    assert_same_rows(history.read(rows.spec).select("n"), zip([-1, -2]))
+
+
+def test_expired_files_of_an_earlier_run_are_hidden_and_listed_but_not_removed(spark, tmp_path):
+    rows = timed(spark)
+    RollingHistory(spark, str(tmp_path), "year").append(rows)
+    files, later = data_folders(tmp_path), RollingHistory(spark, str(tmp_path), "year", timedelta())
+
+    assert later.expire(utc(2022, 1, 1)) == [f"{tmp_path}/test_table/_partition=2021"]
+
+    assert data_folders(tmp_path) == files
+    assert_same_rows(later.read(rows.spec).select("n"), [(-2,)])
+    with pytest.raises(ValueError, match="by time"):
+        RollingHistory(spark, str(tmp_path), None, timedelta(days=1))
