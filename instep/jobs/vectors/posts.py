@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from instep.functions.times import utc
 from instep.jobs.datasets import POSTS, Landed, numbered, open_warehouse
+from instep.model import Table
 from instep.operators.chunking import joined_text
-from instep.operators.embeddings import EmbeddingModel, VectorIndex, refresh_vectors
+from instep.operators.embeddings import EmbeddingModel, VectorIndex, nearest_chunks
 from instep.operators.merge import latest_rows
-from instep.operators.models import digest_model, train_word_model
+from instep.operators.models import digest_model, train_word_weights, word_model
 
 STAND_IN_MODEL = digest_model()
 
 REFRESH_TIME = utc(2022, 7, 1)
 
+WORD_WEIGHTS = "word_weights"
+
 _TEXT = ("title", "body_text")
 _METADATA = ("post_type", "author")
 
@@ -41,15 +44,32 @@ def embed_with_hosted_model(
     output_dir: str | None = None,
     model: EmbeddingModel | None = None,
 ) -> DataFrame:
-    """Store vectors of the posts that can be searched by meaning.
+    """Store vectors of the posts from a trained model, for `search_posts`.
 
     Pass `instep.operators.models.hosted_model(...)` to use an embedding service. Without a model,
-    a word model of 1536 dimensions is first trained on the posts, so no network is needed.
+    a word model of 1536 dimensions is first trained on the posts and stored with the vectors. It
+    needs no network, but matches wording and not meaning.
     """
+    warehouse = open_warehouse(spark, output_dir)
     if model is None:
         posts = latest_rows(Landed(spark, data_dir).table(POSTS).select("post_id", "seq", *_TEXT))
-        model = train_word_model(posts.rows, joined_text(posts.spec, _TEXT))
-    return embed_posts(spark, data_dir, output_dir, model)
+        trained = train_word_weights(posts.rows, joined_text(posts.spec, _TEXT))
+        warehouse.replace(Table.of(WORD_WEIGHTS, trained))
+        model = word_model(warehouse.read(WORD_WEIGHTS))
+    return embed_posts(spark, data_dir, warehouse.folder.uri, model)
+
+
+def search_posts(
+    spark: SparkSession,
+    output_dir: str,
+    question: str,
+    count: int = 10,
+    model: EmbeddingModel | None = None,
+) -> DataFrame:
+    """Find the stored chunks closest to a question, by `model` or else the stored word model."""
+    warehouse = open_warehouse(spark, output_dir)
+    model = model or word_model(warehouse.read(WORD_WEIGHTS))
+    return nearest_chunks(warehouse.table(f"{POSTS.name}_vectors"), model, question, count)
 
 
 def refresh_embeddings(
@@ -70,7 +90,6 @@ def refresh_embeddings(
 
     for number, is_due in enumerate([is_early, ~is_early], start=1):
         due = latest_rows(posts.where(is_due).select("post_id", "seq", "body_text"))
-        load = numbered(due, "load_no", number)
-        spec = index.vector_spec(load.spec)
-        warehouse.replace(refresh_vectors(warehouse.stored_rows(spec), load, index))
-    return warehouse.read(spec.name).select(*spec.key, "chunk_text", "embedding", "load_no")
+        chunks = index.embed_nested(numbered(due, "load_no", number).declare(version=[]))
+        warehouse.upsert(chunks)
+    return warehouse.read(chunks.name).select("post_id", F.inline("chunks"), "load_no")

@@ -1,5 +1,6 @@
 """Turning rows into a vector table, and keeping that table in step with them."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,7 @@ from instep.datatypes import quote
 from instep.frames import evaluate_once
 from instep.model import ColumnSpec, Table, TableSpec
 from instep.operators.chunking import Chunker, FixedChunks, chunk_rows, joined_text
+from instep.operators.search import top
 
 CHUNK_COLUMNS = (
     ColumnSpec("chunk_id", "int32"),
@@ -22,14 +24,19 @@ CHUNK_COLUMNS = (
 
 @dataclass(frozen=True)
 class EmbeddingModel:
-    """A function that executors call with up to `request_size` texts, for one vector each."""
+    """A function that executors call with up to `request_size` texts, for one vector each.
 
-    embed: Callable[[list[str]], Sequence[Sequence[float]]]
+    `prepare` may turn each text into what the function takes, such as tokens, while in the JVM.
+    """
+
+    embed: Callable[[list], Sequence[Sequence[float]]]
     dimensions: int
     request_size: int = 512
+    prepare: Callable[[Column], Column] | None = None
 
     def vector(self, text: Column) -> Column:
         """Embed a column of texts."""
+        text = self.prepare(text) if self.prepare else text
         return F.arrow_udf(lambda texts: self._vectors(texts), "array<float>")(text)
 
     def vectors(self, texts: Column) -> Column:
@@ -39,6 +46,7 @@ class EmbeddingModel:
             offsets = lists.offsets.to_numpy()
             return pa.ListArray.from_arrays(offsets - offsets[0], self._vectors(lists.flatten()))
 
+        texts = F.transform(texts, self.prepare) if self.prepare else texts
         return F.arrow_udf(lambda lists: embed_lists(lists), "array<array<float>>")(texts)
 
     def _vectors(self, texts: pa.Array) -> pa.ListArray:
@@ -111,12 +119,11 @@ class VectorIndex:
         return list(dict.fromkeys([*spec.key, *spec.version, *self.metadata_columns]))
 
 
-def refresh_vectors(stored: DataFrame, batch: Table, index: VectorIndex) -> Table:
-    """Replace all chunks of the batch's rows in a vector table, embedding only those rows.
-
-    Old chunks are found by the batch's keys, not by its new chunks, so a text that shrank or
-    became empty leaves none behind.
-    """
-    fresh, key = index.embed(batch), list(batch.spec.key)
-    untouched = stored.join(batch.select(*key).rows, key, "left_anti")
-    return fresh.with_rows(fresh.rows.unionByName(untouched))
+def nearest_chunks(vectors: Table, model: EmbeddingModel, question: str, count: int) -> DataFrame:
+    """Return the chunks whose vectors have the greatest dot product, `similarity`, with a text."""
+    (asked,) = vectors.rows.sparkSession.range(1).select(model.vector(F.lit(question))).first()
+    wanted = F.from_json(F.lit(json.dumps(asked)), "array<double>")
+    products = F.zip_with("embedding", wanted, lambda one, other: one * other)
+    similarity = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    scored = vectors.rows.withColumn("similarity", similarity).drop("embedding")
+    return top(scored, [F.desc("similarity"), *map(quote, vectors.spec.key)], count)

@@ -2,28 +2,22 @@
 
 import hashlib
 import json
-import re
 import urllib.error
 import urllib.request
-import zlib
 from collections.abc import Callable, Mapping
-from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.functions.batched import map_values
 from instep.operators.embeddings import EmbeddingModel
 from instep.sources.retries import DEFAULT_RETRIES, OK, Response, Retries
 
-# Words and word pairs are hashed into this many slots, which bounds the trained weights at 1 MiB.
+# Words and word pairs are hashed into this many slots, which bounds the loaded weights at 1 MiB.
 WORD_SLOTS = 1 << 18
 
 REQUEST_TIMEOUT_SECONDS = 60
 
-_WORD = re.compile(r"\w+")
-
 
 def digest_model(dimensions: int = 8, request_size: int = 512) -> EmbeddingModel:
     """Return a free, repeatable stand-in: the first bytes of each text's SHA-256, over 256."""
@@ -67,31 +61,51 @@ def hosted_model(
     return EmbeddingModel(embed, dimensions, request_size=256)
 
 
-def train_word_model(rows: DataFrame, text: Column, dimensions: int = 1536) -> EmbeddingModel:
-    """Learn word weights from some texts, for searching where no hosted model can be reached.
+def train_word_weights(rows: DataFrame, text: Column) -> DataFrame:
+    """Count in how many `texts` each `slot` of words occurs. Store this beside the vectors.
+
+    Every text also counts towards one extra slot, which so holds the number of texts.
+    """
+    slots = F.array_append(F.array_distinct(_word_slots(text)), WORD_SLOTS)
+    counted = rows.select(F.explode(slots).alias("slot")).groupBy("slot")
+    return counted.agg(F.count("*").alias("texts"))
+
+
+def word_model(trained: DataFrame, dimensions: int = 1536) -> EmbeddingModel:
+    """Load what `train_word_weights` gave, for searching where no hosted model can be reached.
 
     A vector is the text's TF-IDF weights, hashed with random signs into `dimensions` components
     and scaled to length 1. Texts that share rare wording lie close; synonyms go unnoticed.
     """
-    # Every text also counts towards one extra slot, which so holds the number of texts.
-    slots = map_values(lambda t: [*set(_word_slots(t)), WORD_SLOTS], "array<int>", text)
-    counted = rows.select(F.explode(slots).alias("slot")).groupBy("slot").count().toArrow()
+    counted = trained.toArrow()
     texts_with = np.zeros(WORD_SLOTS + 1)
-    texts_with[counted["slot"].to_numpy()] = counted["count"].to_numpy()
+    texts_with[counted["slot"].to_numpy()] = counted["texts"].to_numpy()
     rarity = np.log((2 + texts_with[WORD_SLOTS]) / (1 + texts_with[:WORD_SLOTS]))
     signs = np.where(np.arange(WORD_SLOTS) // dimensions % 2, -1, 1)
     weights = (signs * rarity).astype(np.float32)
 
-    def embed_one(one_text: str) -> np.ndarray:
-        used, counts = np.unique(np.array(_word_slots(one_text), np.int64), return_counts=True)
-        vector = np.bincount(used % dimensions, weights[used] * (1 + np.log(counts)), dimensions)
-        return vector / (np.linalg.norm(vector) or 1)
+    def embed(texts: list[list[int]]) -> np.ndarray:
+        owner = np.repeat(np.arange(len(texts)), list(map(len, texts)))
+        used, counts = np.unique(owner * WORD_SLOTS + np.concatenate(texts), return_counts=True)
+        owner, slot = np.divmod(used, WORD_SLOTS)
+        vectors = np.zeros((len(texts), dimensions))
+        np.add.at(vectors, (owner, slot % dimensions), weights[slot] * (1 + np.log(counts)))
+        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+        return vectors / np.where(lengths, lengths, 1)
 
-    return EmbeddingModel(lambda texts: list(map(embed_one, texts)), dimensions)
+    return EmbeddingModel(embed, dimensions, prepare=_word_slots)
 
 
-def _word_slots(text: str) -> list[int]:
+def _word_slots(text: Column) -> Column:
     """Hash a text's words and word pairs. A text without words counts as one itself."""
-    words = _WORD.findall(text.lower()) or [text]
-    terms = [*words, *map(" ".join, pairwise(words))]
-    return [zlib.crc32(term.encode()) % WORD_SLOTS for term in terms]
+
+    def slots(words: Column) -> Column:
+        def pair(word: Column, place: Column) -> Column:
+            return F.xxhash64(words[place], word)
+
+        pairs = F.transform(F.slice(words, 2, F.size(words)), pair)
+        hashes = F.concat(F.transform(words, lambda word: F.xxhash64(word)), pairs)
+        hashes = F.when(F.size(words) > 0, hashes).otherwise(F.array(F.xxhash64(text)))
+        return F.transform(hashes, lambda value: F.pmod(value, F.lit(WORD_SLOTS)))
+
+    return F.transform(F.array(F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\w+"), 0)), slots)[0]

@@ -1,15 +1,14 @@
 """Recursive chunks against plain Python, and how well the trained model finds posts."""
 
-import os
-
 import numpy as np
 
 from instep.jobs import vectors
 from instep.jobs.datasets import POSTS, Landed
+from instep.jobs.vectors.posts import search_posts
 from instep.operators.chunking import joined_text
-from instep.operators.models import train_word_model
+from instep.operators.models import train_word_weights, word_model
 from tests.plain import recursive_chunks
-from tests.support import assert_same_rows, landed, records
+from tests.support import assert_same_rows, evaluate, given_tables, landed, records
 
 
 def test_chunk_recursive(spark, data_dir):
@@ -32,15 +31,26 @@ def test_trained_vectors_cover_all_chunks_and_have_unit_length(spark, data_dir):
 
 
 def test_a_passage_finds_its_post_among_posts_held_out_from_training(spark):
-    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    data_dir = given_tables("sf0.01")
     training = Landed(spark, data_dir).rows(POSTS).where("post_id % 2 = 0")
-    model = train_word_model(training, joined_text(POSTS, ["title", "body_text"]))
+    model = word_model(train_word_weights(training, joined_text(POSTS, ["title", "body_text"])))
     chunks = records(vectors.embed_with_hosted_model(spark, data_dir, model=model))
     held_out = [c for c in chunks if c["post_id"] % 2 and len(c["chunk_text"].split()) >= 40]
     passages = [" ".join(chunk["chunk_text"].split()[10:30]) for chunk in held_out]
 
-    similarity = np.array(model.embed(passages)) @ np.array([c["embedding"] for c in chunks]).T
+    asked = np.array(evaluate(spark, model.vector, passages))
+    similarity = asked @ np.array([c["embedding"] for c in chunks]).T
 
     found = [chunks[best]["post_id"] for best in similarity.argmax(axis=1)]
     hits = sum(post_id == chunk["post_id"] for post_id, chunk in zip(found, held_out))
     assert len(held_out) > 100 and hits >= 0.9 * len(held_out)
+
+
+def test_another_session_finds_a_post_with_the_stored_weights(spark, tmp_path):
+    stored = vectors.embed_with_hosted_model(spark, given_tables("sf0.01"), str(tmp_path))
+    (chunk,) = records(stored.where("length(chunk_text) > 500").orderBy("post_id").limit(1))
+
+    found = records(search_posts(spark.newSession(), str(tmp_path), chunk["chunk_text"][99:400], 3))
+
+    assert [row["place"] for row in found] == [1, 2, 3]
+    assert found[0]["post_id"] == chunk["post_id"]

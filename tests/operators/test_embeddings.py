@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from instep.operators.chunking import FixedChunks, RecursiveChunks
-from instep.operators.embeddings import EmbeddingModel, VectorIndex, refresh_vectors
+from instep.operators.embeddings import EmbeddingModel, VectorIndex
 from instep.operators.models import digest_model, hosted_model
+from instep.sinks.warehouse import Warehouse
 from instep.sources.retries import Response, Retries
 from tests.plain import recursive_chunks
 from tests.support import assert_same_rows, evaluate, table
@@ -65,13 +66,17 @@ def test_request_size_and_nesting_do_not_change_the_vectors(spark):
     assert_same_rows(nested.selectExpr("id", "inline(chunks)"), one_by_one.embed(rows))
 
 
-def test_a_shortened_or_emptied_text_leaves_no_chunks_behind(spark):
+def test_a_shortened_or_emptied_text_leaves_no_chunks_and_rewrites_one_bucket(spark, tmp_path):
     index = VectorIndex(["text"], digest_model(), chunker=FixedChunks(2, 0))
-    stored = index.embed(posts(spark, (1, "aabb"), (2, "cc"), (3, "dd"))).rows
+    warehouse, others = Warehouse(spark, str(tmp_path), 4), [(n, "dd") for n in range(3, 30)]
+    warehouse.upsert(index.embed_nested(posts(spark, (1, "aabb"), (2, "cc"), *others)))
 
-    refreshed = refresh_vectors(stored, posts(spark, (1, "z"), (2, "")), index)
+    for edited in [(1, "z"), (2, "")]:
+        warehouse.upsert(index.embed_nested(posts(spark, edited)))
 
-    assert_same_rows(refreshed.select("id", "chunk_text"), [(1, "z"), (3, "dd")])
+    chunks = warehouse.read("t_chunks").selectExpr("id", "explode(chunks.chunk_text)")
+    assert_same_rows(chunks, [(1, "z"), *others])
+    assert (len(warehouse.folders("t_chunks")), len(warehouse.unused_folders("t_chunks"))) == (4, 2)
 
 
 def test_a_hosted_model_retries_and_puts_vectors_in_order():
