@@ -5,6 +5,7 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from importlib import import_module
 from pathlib import Path
 
@@ -15,7 +16,6 @@ from instep.formats import Csv, JsonLines, Parquet
 from instep.jobs.datasets import MESSAGES, RUNS, Landed
 from instep.operators.migration import UnsafeMigrationError
 from instep.plans.destination import Destination, WriteMode
-from instep.plans.feed_deletes import apply_feed_deletes
 from instep.plans.selection import Selection
 from instep.plans.steps import Step, steps_from_settings
 from instep.plans.sync import migrate, sync
@@ -50,12 +50,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _sync(options: argparse.Namespace) -> None:
     spark = build_session()
     feed, destination = _source(spark, options), _destination(spark, options)
-    if options.deletes and not isinstance(destination.store, Warehouse):
-        raise SystemExit("--deletes needs a warehouse folder as the destination")
+    if options.deletes and options.format:
+        raise SystemExit("--deletes cannot remove rows from plain files")
+    feed = replace(feed, with_deletes=options.deletes)
     source = ShardedSource(feed, options.shard) if options.shard else feed
     names = sync(spark, [source], [destination], _selection(options))
-    if options.deletes:
-        apply_feed_deletes(destination.store, names, feed.messages)
     print(*names, sep="\n")
 
 
@@ -116,6 +115,7 @@ def _destination(spark: SparkSession, options: argparse.Namespace) -> Destinatio
         forced_migration=options.force,
         summary=True,
         log=log,
+        cascade_deletes=True,
     )
 
 

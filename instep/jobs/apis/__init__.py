@@ -1,8 +1,10 @@
 """Loads from recorded APIs: by id, by page, by time cursor and from spreadsheets."""
 
+from instep.jobs.apis.cursors import sync_incremental_sources
 from instep.jobs.apis.lists import (
     scan_page_chains,
     sync_forms,
+    sync_forms_delete_stale,
     sync_location_invoices,
     sync_merchant_tables,
     sync_payments,
@@ -18,6 +20,8 @@ __all__ = [
     "scan_id_range",
     "scan_page_chains",
     "sync_forms",
+    "sync_forms_delete_stale",
+    "sync_incremental_sources",
     "sync_location_invoices",
     "sync_merchant_tables",
     "sync_payments",

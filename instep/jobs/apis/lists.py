@@ -6,30 +6,43 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from instep.frames import union_all
 from instep.functions.times import utc
 from instep.jobs.apis import endpoints
-from instep.jobs.datasets import PAGES, RESPONSES, Landed, numbered, open_warehouse, report
+from instep.jobs.datasets import (
+    LATER_PAGES,
+    PAGES,
+    RESPONSES,
+    Landed,
+    numbered,
+    open_warehouse,
+    report,
+)
 from instep.model import PARENT_ID, ROW_ID
 from instep.operators.children import link_children
 from instep.operators.lineage import Run, stamp, with_content_id
 from instep.operators.merge import latest_rows
 from instep.plans.destination import Destination, WriteMode
-from instep.plans.incremental import load_since_cursors
+from instep.plans.steps import Step
 from instep.plans.sync import sync
 from instep.sinks.warehouse import Warehouse
+from instep.sources.incremental import TimeSource, recorded_since
 from instep.sources.list_api import Endpoint, ListApi, recorded_pages
-from instep.sources.pages import list_outcomes, walk_lists
+from instep.sources.pages import list_outcomes, parse_pages, walk_lists
 
 # When the runs of the incremental response load take place; the last sees everything.
 RESPONSE_RUNS = (utc(2024, 2, 1), utc(2024, 3, 1), None)
 
+# The two recordings of the lists, and the sync times of the runs that read them.
+RECORDINGS = ((PAGES, utc(2024, 3, 1)), (LATER_PAGES, utc(2024, 3, 2)))
+
 
 def scan_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk every token-paged list to its end, and report how far it got and why it stopped."""
     pages = Landed(spark, data_dir).rows(PAGES)
     by_token = pages.where(F.col("endpoint") != endpoints.FORMS.spec.name)
     paging = {e.spec.name: e.paging for e in (endpoints.WORKSPACES, endpoints.REPOSITORIES)}
-    return list_outcomes(walk_lists(by_token, paging))
+    return list_outcomes(walk_lists(parse_pages(by_token, paging)))
 
 
 def sync_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,6 +112,25 @@ def sync_forms(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return counted.select(*forms.spec.key, "title", "created_at", "responses", "last_submitted_at")
 
 
+def sync_forms_delete_stale(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Sync forms twice, and delete vanished ones only from lists that were read to their end.
+
+    Each run asks for every account seen so far. One whose list fails or is missing keeps its forms
+    and is reported in `list_errors`. Returns each form with the number of the run that last saw it.
+    """
+    data, warehouse = Landed(spark, data_dir), open_warehouse(spark, output_dir)
+    accounts = []
+    for number, (recording, sync_time) in enumerate(RECORDINGS, start=1):
+        pages = data.rows(recording)
+        accounts.append(pages.where("endpoint = 'forms'").select("scope_id"))
+        run = Run("forms", sync_time)
+        source = ListApi(recorded_pages(pages), [endpoints.FORMS], union_all(accounts), run)
+        sync(spark, [source], [Destination(warehouse, steps=[Step(numbered, "run_no", number)])])
+    return warehouse.read("forms").select("account_id", "form_id", "title", "created_at", "run_no")
+
+
 def sync_responses_incremental(
     spark: SparkSession,
     data_dir: str,
@@ -110,14 +142,21 @@ def sync_responses_incremental(
     Returns each stored response with the number of the run that last wrote it.
     """
     warehouse = open_warehouse(spark, output_dir)
-    responses = Landed(spark, data_dir).table(RESPONSES).declare(version=[], incremental=True)
     for number, now in enumerate(run_times, start=1):
-        visible = responses.where(F.col("visible_at") < now) if now else responses
-        served = numbered(stamp(visible, Run("forms")), "run_no", number)
-        load_since_cursors(served, warehouse, "form_id", "submitted_at", order_by=["visible_at"])
+        source = responses_source(Landed(spark, data_dir), warehouse, now)
+        sync(spark, [source], [Destination(warehouse, steps=[Step(numbered, "run_no", number)])])
 
     values = ["submitted_at", "visible_at", "answers", "run_no"]
-    return warehouse.read(responses.name).select(*responses.spec.key, *values)
+    return warehouse.read("responses").select(*RESPONSES.key, *values)
+
+
+def responses_source(data: Landed, state: Warehouse, now: datetime | None) -> TimeSource:
+    """Serve the table `responses` as it is visible before `now`, with one cursor per form."""
+    responses = data.table(RESPONSES).declare(name="responses")
+    visible = responses.where(F.col("visible_at") < now) if now else responses
+    cursor = "form_id", "submitted_at"
+    serve = recorded_since(visible.rows, *cursor)
+    return TimeSource(serve, responses.spec, state, Run("forms"), *cursor)
 
 
 def _sync_lists(

@@ -1,6 +1,7 @@
 """Loads from a discussion board's API, which serves one post per id."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 
 from instep.functions.times import utc
 from instep.jobs.datasets import POST_FETCHES, Landed, numbered, open_warehouse
-from instep.model import ColumnSpec, Table, TableSpec
+from instep.model import ColumnSpec, TableSpec
 from instep.operators.lineage import Run
-from instep.plans.incremental import IdLoader
+from instep.plans.destination import Destination
 from instep.plans.steps import Step
+from instep.plans.sync import sync
+from instep.sinks.warehouse import Warehouse
 from instep.sources.id_api import Fetch, IdRange, recorded_fetch, scan_ids
+from instep.sources.incremental import IdSource
 
 SOURCE = "board"
 
@@ -54,7 +58,7 @@ def scan_id_range(
     skip: Collection[int] = (),
 ) -> DataFrame:
     """Ask for every id of a range with bounded retries, and tell what became of each."""
-    fetch = fetch or recorded_fetch(_attempts(spark, data_dir))
+    fetch = fetch or recorded_fetch(_attempts(Landed(spark, data_dir)))
     return scan_ids(fetch, IdRange(first_id, last_id, skip)).withColumnRenamed("id", "post_id")
 
 
@@ -65,12 +69,11 @@ def sync_posts_incremental(
 
     Ids that failed for good are listed in `posts_failures`.
     """
-    attempts = _attempts(spark, data_dir)
     warehouse = open_warehouse(spark, output_dir)
-    loader = IdLoader(recorded_fetch(attempts), POSTS, warehouse)
-    _, last_id = _id_bounds(attempts)
-    backlog = last_id - loader.cursor(SOURCE)
-    loader.load(Run(SOURCE), last_id, ids_per_commit=backlog // commits + 1)
+    source = replace(posts_source(Landed(spark, data_dir), warehouse), first_id=1)
+    source = replace(source, ids_per_sync=source.backlog() // commits + 1)
+    while source.backlog():
+        sync(spark, [source], [Destination(warehouse)])
     return warehouse.stored_rows(POSTS)
 
 
@@ -85,24 +88,25 @@ def sync_posts_from_start_time(
     A start time ahead of the cursor skips the ids in between for good; one behind it changes
     nothing. Returns each loaded post with the number of the run that loaded it.
     """
-    attempts = _attempts(spark, data_dir)
     warehouse = open_warehouse(spark, output_dir)
-    first_id, last_id = _id_bounds(attempts)
-    loader = IdLoader(recorded_fetch(attempts), POSTS, warehouse, first_id, "posted_at")
+    board = posts_source(Landed(spark, data_dir), warehouse)
 
-    unseen_ids = loader.first_ids_since([now for _, now in schedule], IdRange())
+    unseen_ids = board.first_ids_since([now for _, now in schedule], IdRange())
     for number, ((start_time, _), unseen) in enumerate(zip(schedule, unseen_ids), start=1):
-        newest = last_id if unseen is None else unseen - 1
-        loader.load(Run(SOURCE), newest, start_time, steps=[Step(numbered, "run_no", number)])
+        newest = board.last_id if unseen is None else unseen - 1
+        source = replace(board, run=Run(SOURCE), last_id=newest, start_time=start_time)
+        sync(spark, [source], [Destination(warehouse, steps=[Step(numbered, "run_no", number)])])
+    return warehouse.read(POSTS.name).select("post_id", "posted_at", "run_no")
 
-    shown = numbered(Table.empty(spark, POSTS).select("post_id", "posted_at"), "run_no", 0)
-    return warehouse.stored_rows(shown.spec)
 
-
-def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Landed(spark, data_dir).rows(POST_FETCHES).withColumnRenamed("post_id", "id")
+def posts_source(data: Landed, state: Warehouse) -> IdSource:
+    """Serve the table `posts` from the lowest recorded id to the highest."""
+    attempts = _attempts(data)
+    lowest, highest = attempts.agg(F.min("id"), F.max("id")).first()
+    first_id, last_id = (1, 0) if lowest is None else (lowest, highest)
+    fetch = recorded_fetch(attempts)
+    return IdSource(fetch, POSTS, state, Run(SOURCE), last_id, first_id, time_column="posted_at")
 
 
-def _id_bounds(attempts: DataFrame) -> tuple[int, int]:
-    lowest, highest = attempts.agg(F.min("id"), F.max("id")).first()
-    return (1, 0) if lowest is None else (lowest, highest)
+def _attempts(data: Landed) -> DataFrame:
+    return data.rows(POST_FETCHES).withColumnRenamed("post_id", "id")

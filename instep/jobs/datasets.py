@@ -1,6 +1,8 @@
 """The landed tables that the jobs read, and the conventions that the jobs share."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from instep.model import SOURCE_NAME, SYNC_TIME, ColumnSpec, Table, TableSpec
 from instep.session import scratch_dir
 from instep.sinks.warehouse import Warehouse
 from instep.sources.feed import read_specs
+from instep.streaming.landing import read_landing
 
 # Jobs that load a table in two goes start the second one here.
 SECOND_LOAD = utc(2024, 3, 1)
@@ -148,6 +151,7 @@ PAGES = TableSpec(
     "api_pages",
     columns(endpoint="utf8", scope_id="utf8", page_token="utf8", http_status="int32", body="json"),
 )
+LATER_PAGES = replace(PAGES, name="api_pages_later")
 RESPONSES = TableSpec(
     "form_responses",
     columns(
@@ -197,6 +201,12 @@ class Landed:
         reader = self.spark.read.schema(spec.ddl)
         return Table(spec, reader.parquet(f"{self.folder}/{spec.name}.parquet"))
 
+    def stream(self, spec: TableSpec, landing_dir: str | None = None) -> Table:
+        """Read a table's files, or else those in `landing_dir`, as they land."""
+        # A pattern, since a stream refuses the plain name of a table that is one single file.
+        own_files = f"{self.folder}/{{{spec.name}.parquet}}"
+        return read_landing(self.spark, landing_dir or own_files, spec)
+
     def spread_table(self, spec: TableSpec) -> Table:
         """Read a table for work that is heavy per row, using all cores even if it is small."""
         return Table(spec, spread(self.rows(spec)))
@@ -214,6 +224,13 @@ class Landed:
         extracts = self.spread_table(INSTANCES) if spread_out else self.table(INSTANCES)
         return extracts.rename(stamps).declare(name="instances")
 
+    def feed_loads(self, second_load: datetime | None) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Give the messages and the runs from before `second_load`, and then the later ones."""
+        messages, runs, started = self.rows(MESSAGES), self.rows(RUNS), F.col("sync_time")
+        loads = [started < second_load, started >= second_load] if second_load else [F.lit(True)]
+        for is_due in loads:
+            yield messages.join(runs.where(~is_due), "run_id", "left_anti"), runs.where(is_due)
+
 
 def two_loads(table: Table) -> tuple[Table, Table]:
     """Split landed rows into those received before SECOND_LOAD and the rest."""

@@ -1,5 +1,11 @@
 """Syncs of a cloud inventory, from its message feed or from its machine extracts."""
 
+from instep.jobs.syncs.destinations import (
+    sync_deletes_to_destinations,
+    sync_destination_summaries,
+    sync_document_and_graph_stores,
+    sync_rolling_history,
+)
 from instep.jobs.syncs.instances import (
     sync_fan_out,
     sync_instances_transformed,
@@ -19,12 +25,16 @@ from instep.jobs.syncs.inventory import (
 
 __all__ = [
     "sync_append_with_dependents",
+    "sync_deletes_to_destinations",
+    "sync_destination_summaries",
+    "sync_document_and_graph_stores",
     "sync_fan_out",
     "sync_instances_transformed",
     "sync_inventory",
     "sync_masked_users",
     "sync_renamed_tables",
     "sync_restart_after_failure",
+    "sync_rolling_history",
     "sync_sharded",
     "sync_snapshot_groups",
     "sync_summary",

@@ -94,7 +94,7 @@ def sync_sharded(
 ) -> DataFrame:
     """Sync every run as shards that split the accounts and share one table.
 
-    Runs the shard `shard_number`, or all of them. Shard n starts n seconds after its run and
+    Runs the shard `shard_number`, or each in turn. Shard n starts n seconds after its run and
     stamps a source name of its own, so it deletes only its own stale rows.
     """
     numbers = range(1, total_shards + 1) if shard_number is None else [shard_number]
@@ -109,8 +109,9 @@ def sync_sharded(
     ]
     extracts = _extracts(data).with_columns(run_stamps).declare(version=["sync_time", "seq"])
     whole = _identified_source(extracts, data.rows(RUNS))
-    sources = [ShardedSource(whole, shard, timedelta(seconds=shard.number)) for shard in shards]
-    sync(spark, sources, [Destination(warehouse)])
+    for shard in shards:
+        source = ShardedSource(whole, shard, timedelta(seconds=shard.number))
+        sync(spark, [source], [Destination(warehouse)])
 
     shard_stamps = [f"{SOURCE_NAME} AS shard_source", f"{SYNC_TIME} AS shard_time"]
     stored = warehouse.read("instances")

@@ -38,6 +38,7 @@ def remove_columns(table: Table, columns: Sequence[str]) -> Table:
     """Remove whole columns, and keys or elements at paths inside JSON columns."""
     whole, paths = split_targets(table.spec, columns)
     table = table.select(*(name for name in table.spec.names if name not in whole))
+    table = table.declare(concealed=True) if whole or paths else table
     return table.with_values(
         {name: json_paths.remove_paths(column(name), listed) for name, listed in paths.items()}
     )

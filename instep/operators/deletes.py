@@ -87,15 +87,7 @@ def cascade_delete(
     """
     by_name = {table.name: table for table in tables}
     matching = (by_name[name].where(matches(groups)) for name, groups in requests.items())
-    return delete_with_descendants(tables, union_all(map(_links, matching)))
-
-
-def delete_with_descendants(
-    tables: Sequence[Table], requested: DataFrame
-) -> tuple[list[Table], DataFrame]:
-    """Do what `cascade_delete` does for rows that are named by `table_name` and `row_id`."""
-    specs = [table.spec for table in tables]
-    doomed = stage(deletion_depths(union_all(map(_links, tables)), requested, specs))
+    doomed = stage(with_descendants(tables, union_all(map(_links, matching))))
 
     def remaining(table: Table) -> Table:
         gone = doomed.where(F.col("table_name") == table.name).selectExpr("row_id AS _gone")
@@ -105,6 +97,11 @@ def delete_with_descendants(
     return [remaining(table) for table in tables], counts
 
 
+def with_descendants(tables: Sequence[Table], requested: DataFrame) -> DataFrame:
+    """Give `deletion_depths` for rows of typed tables, named by `table_name` and `row_id`."""
+    return deletion_depths(union_all(map(_links, tables)), requested, [t.spec for t in tables])
+
+
 def _links(table: Table) -> DataFrame:
     parent_id = F.col(PARENT_ID) if PARENT_ID in table.spec else F.lit(None).cast("string")
     named = table.rows.select(F.lit(table.name), ROW_ID, parent_id)

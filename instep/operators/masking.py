@@ -62,7 +62,17 @@ def obfuscate_columns(table: Table, columns: Sequence[str], mask: Mask = DEFAULT
     for name, listed in paths.items():
         edits = [Edit(path, mask.raw_value, shared=True) for path in listed]
         values[name] = edit_paths(column(name), edits)
-    return table.with_values(values)
+    scope = [name for name in table.spec.scope if name not in whole]
+    return table.with_values(values).declare(scope=scope, concealed=True) if values else table
+
+
+def obfuscate_members(
+    table: Table, document: str, members: Sequence[str], mask: Mask = DEFAULT_MASK
+) -> Table:
+    """Mask string members of a JSON column that holds undecoded rows, as columns would be."""
+    edits = [Edit((name,), mask.string_value) for name in members]
+    masked = table.with_values({document: edit_paths(column(document), edits)})
+    return masked.declare(concealed=True)
 
 
 def obfuscate_sensitive_columns(table: Table, mask: Mask = DEFAULT_MASK) -> Table:

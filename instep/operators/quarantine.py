@@ -36,5 +36,6 @@ def split_rejects(table: Table, checks: Mapping[str, Column]) -> tuple[Table, Ta
 def as_quarantine(rejected: Table) -> Table:
     """Key rejected rows by their content, so that a repeated load does not list them twice."""
     columns = [ColumnSpec(c.name, c.data_type) for c in rejected.spec.columns]
-    spec = TableSpec(f"{rejected.name}_quarantine", columns, key=rejected.spec.names)
+    name, sensitive = f"{rejected.name}_quarantine", rejected.spec.sensitive
+    spec = TableSpec(name, columns, key=rejected.spec.names, sensitive=sensitive)
     return with_content_id(Table(spec, rejected.rows), REJECT_ID).declare(key=[REJECT_ID])

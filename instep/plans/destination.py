@@ -7,10 +7,13 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.model import SOURCE_NAME, SYNC_TIME, Table, TableSpec
+from instep.formats import JsonLines
+from instep.model import SOURCE_NAME, SYNC_TIME, UNREADABLE, Table, TableSpec
 from instep.operators.lineage import key_on_row_id, stamp_group
+from instep.operators.masking import obfuscate_columns
 from instep.operators.migration import Action
 from instep.plans.steps import Step, apply_steps
+from instep.sinks.files import write_files
 from instep.sinks.store import KeyedStore, Store
 
 
@@ -35,6 +38,9 @@ class Destination:
         forced_migration: whether to rebuild, empty, a table whose schema changes unsafely.
         summary: whether to keep a summary of each run.
         log: where quarantined rows, errors and summaries go, if not to the store itself.
+        name: what summaries call this destination.
+        summary_lines: a folder to which each new summary is also added as a line of JSON.
+        cascade_deletes: whether a source's deletes also take the descendants of their rows.
     """
 
     store: Store
@@ -45,6 +51,9 @@ class Destination:
     forced_migration: bool = False
     summary: bool = False
     log: Store | None = None
+    name: str = "default"
+    summary_lines: str | None = None
+    cascade_deletes: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "write_mode", WriteMode(self.write_mode))
@@ -72,7 +81,8 @@ class Destination:
             table = key_on_row_id(table)
         if self.group_template:
             table = stamp_group(table, self.group_template, sync_id)
-        return apply_steps(table, self.steps)
+        table = apply_steps(table, self.steps)
+        return obfuscate_columns(table, [UNREADABLE]) if table.spec.concealed else table
 
     def prepare(self, specs: Sequence[TableSpec]) -> dict[str, Action]:
         """Make the store ready for these tables, or raise if it cannot take them."""
@@ -93,14 +103,15 @@ class Destination:
         return list(dict.fromkeys(names))
 
     def write(self, table: Table, completed: DataFrame | None = None) -> None:
-        """Write a table. `completed` has each source's latest sync of each `table_name`."""
+        """Write a table. `completed` has each source's latest sync per `table_name` and `scope`."""
         if self.appends:
             self.store.append(table)
         elif completed is None:
             self.store.upsert(table)
         else:
             own = completed.where(F.col("table_name") == table.name)
-            self.store.upsert(table, cutoffs=own.drop("table_name"))
+            scope = (F.col("scope").alias(name) for name in table.spec.scope)
+            self.store.upsert(table, cutoffs=own.select(SOURCE_NAME, SYNC_TIME, *scope))
 
     def write_report(self, report: Table) -> None:
         """Write quarantined rows or the like. Their schema changes along with their table's."""
@@ -111,3 +122,13 @@ class Destination:
         if self.forced_migration:
             log.migrate([report.spec], forced=True)
         log.upsert(report)
+
+    def write_summaries(self, summaries: Table) -> None:
+        """Store run summaries, and log as lines those that the store does not have yet."""
+        if self.summary_lines:
+            log, unlogged = self.log or self.store, summaries.rows
+            if isinstance(log, KeyedStore):
+                known = log.stored_rows(summaries.spec)
+                unlogged = unlogged.join(known, list(summaries.spec.key), "left_anti")
+            write_files(summaries.with_rows(unlogged), self.summary_lines, JsonLines())
+        self.write_report(summaries)

@@ -17,6 +17,7 @@ KINDS = {
     "change_table_names": columns.change_table_name,
     "drop_rows": columns.drop_rows,
     "obfuscate_columns": masking.obfuscate_columns,
+    "obfuscate_members": masking.obfuscate_members,
     "obfuscate_sensitive_columns": masking.obfuscate_sensitive_columns,
     "uppercase": casing.uppercase,
     "lowercase": casing.lowercase,
@@ -50,7 +51,8 @@ class Step:
 def apply_steps(table: Table, steps: Iterable[Step]) -> Table:
     """Chain steps in order. This only builds a plan, so a bad step fails before data is read."""
     for step in steps:
-        table = step(table)
+        concealed, table = table.spec.concealed, step(table)
+        table = table.declare(concealed=True) if concealed else table
     return table
 
 

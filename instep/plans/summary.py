@@ -1,19 +1,51 @@
 """One summary per run: its totals, its tables and their figures."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.frames import union_all
-from instep.model import SOURCE_NAME, SYNC_TIME, Table
+from instep.functions.templates import render
+from instep.model import SOURCE_NAME, SYNC_TIME, ColumnSpec, Table
+from instep.plans.destination import Destination
 from instep.sources.source import Extract
 
 SUMMARIES = "sync_summaries"
 RUN = (SOURCE_NAME, SYNC_TIME, "sync_id")
 
 
-def figures_of(extract: Extract, sync_id: str) -> DataFrame:
+def summaries_for(
+    destination: Destination,
+    extracts: Sequence[Extract],
+    final_names: Mapping[str, str],
+    sync_id: str,
+) -> Table:
+    """Summarise each completed run, or shard of one, as one destination has received it.
+
+    `tables` has the figures under the source's own names, and `table_names` lists in the same
+    order what the destination calls them. `run_id` is 0 unless the source numbers its runs.
+    """
+
+    def labelled(extract: Extract) -> DataFrame:
+        figures = _figures_of(extract, sync_id)
+        number, total = (F.lit(part).cast("int") for part in extract.shard or (None, None))
+        run_id = (F.col("run_id") if "run_id" in figures.columns else F.lit(0)).cast("bigint")
+        return figures.withColumns({"run_id": run_id, "shard_num": number, "shard_total": total})
+
+    run = [*RUN, "run_id"]
+    summaries = summarize(union_all(map(labelled, extracts)), [*run, "shard_num", "shard_total"])
+    group = F.lit(None).cast("string")
+    if destination.group_template:
+        group = render(destination.group_template, F.col(SYNC_TIME), {"SYNC_ID": F.col("sync_id")})
+    labels = {"destination_name": F.lit(destination.name), "sync_group_id": group}
+    summaries = summaries.with_columns([(ColumnSpec(n), value) for n, value in labels.items()])
+    renaming = F.map_from_arrays(F.lit(list(final_names)), F.lit(list(final_names.values())))
+    renamed = F.transform("table_names", lambda name: renaming[name])
+    return summaries.with_values({"table_names": renamed}).declare(key=[*run, "destination_name"])
+
+
+def _figures_of(extract: Extract, sync_id: str) -> DataFrame:
     """Return a source's own figures, or else count the rows it read, before any transform."""
     if extract.figures is not None:
         return extract.figures
@@ -24,7 +56,7 @@ def figures_of(extract: Extract, sync_id: str) -> DataFrame:
         for table in extract.tables
     ]
     if extract.completed is not None:
-        parts.append(extract.completed)
+        parts.append(extract.completed.drop("scope"))
     figures = union_all(parts).dropna(subset=[SOURCE_NAME, SYNC_TIME])
     figures = figures.selectExpr("*", "0L AS errors", "0L AS duration_ms", "true AS listed")
     return figures.withColumn("sync_id", F.lit(sync_id))

@@ -1,40 +1,45 @@
 """Syncing the tables of some sources into some destinations.
 
     select tables -> check steps and schemas -> extract -> transform -> append or upsert
-    -> delete stale rows -> summarise
+    -> delete stale rows -> apply the source's deletes -> summarise -> save cursors
 
-Each destination table gets one lazy plan and one write, in which the merge and the deletion of
-stale rows are fused. Tables are written side by side.
+Each destination table gets one write, in which the merge and the deletion of stale rows are
+fused. Tables are written side by side.
 """
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from instep.frames import checkpoint, stage, union_all
-from instep.model import SOURCE_NAME, SYNC_TIME, ColumnSpec, Table, TableSpec, ancestors
+from instep.frames import checkpoint, column, stage, union_all
+from instep.model import SOURCE_NAME, SYNC_TIME, ColumnSpec, Table, TableSpec, partly_sent
+from instep.operators.masking import DEFAULT_MASK
 from instep.operators.migration import Action
 from instep.operators.quarantine import missing, split_rejects
 from instep.operators.retention import latest_syncs
 from instep.plans.destination import Destination
+from instep.plans.record_deletes import apply_record_deletes
 from instep.plans.selection import ALL_TABLES, Selection
-from instep.plans.summary import figures_of, summarize
+from instep.plans.summary import summaries_for
 from instep.session import concurrently, together
+from instep.sinks.store import KeyedStore
 from instep.sources.source import Extract, Source
 
+
+def _progress_spec(name: str, *key: str) -> TableSpec:
+    columns = [*map(ColumnSpec, [SOURCE_NAME, *key]), ColumnSpec(SYNC_TIME, "timestamp")]
+    return TableSpec(name, columns, key=[SOURCE_NAME, *key], version=[SYNC_TIME])
+
+
 # A destination remembers how far each source has got, so that a late or repeated delivery of an
-# older run cannot bring back the rows that a newer run has deleted.
-COMPLETED_SYNCS = TableSpec(
-    "completed_syncs",
-    [ColumnSpec(SOURCE_NAME), ColumnSpec("table_name"), ColumnSpec(SYNC_TIME, "timestamp")],
-    key=[SOURCE_NAME, "table_name"],
-    version=[SYNC_TIME],
-)
+# older run cannot add rows that a newer run no longer has.
+COMPLETED_SYNCS = _progress_spec("completed_syncs", "table_name")
+COMPLETED_LISTS = _progress_spec("completed_lists", "table_name", "scope")
 
 
 def plan_tables(
@@ -81,28 +86,16 @@ def sync(
     for destination, specs in zip(destinations, plans, strict=True):
         destination.prepare(specs)
 
-    extracts = [_extract(source, selection) for source in sources]
+    extracts = [s.extract([spec.name for spec in selection.pick(s.specs)]) for s in sources]
     if len(destinations) > 1:
         extracts = [_staged(spark, extract) for extract in extracts]
-    load = partial(_load, spark, extracts, sync_id or str(uuid.uuid4()))
+    never_stale = {name for source in sources for name in partly_sent(source.specs)}
+    load = partial(_load, spark, extracts, never_stale, sync_id or str(uuid.uuid4()))
     concurrently(spark, load, destinations)
+    together(spark, *(extract.commit for extract in extracts if extract.commit))
     return sorted({spec.name for specs in plans for spec in specs})
 
 
-def _extract(source: Source, selection: Selection) -> Extract:
-    """Read a source. A run sends only part of an incremental table and of its descendants."""
-    extract = source.extract([spec.name for spec in selection.pick(source.specs)])
-    partly_sent = [
-        spec.name
-        for spec in source.specs
-        if any(relative.incremental for relative in [spec, *ancestors(spec.name, source.specs)])
-    ]
-    if extract.completed is None or not partly_sent:
-        return extract
-    sent_in_full = extract.completed.where(~F.col("table_name").isin(partly_sent))
-    return replace(extract, completed=sent_in_full)
-
-
 def _staged(spark: SparkSession, extract: Extract) -> Extract:
     if extract.is_staged:
         return extract
@@ -111,32 +104,64 @@ def _staged(spark: SparkSession, extract: Extract) -> Extract:
 
 
 def _load(
-    spark: SparkSession, extracts: Sequence[Extract], sync_id: str, destination: Destination
+    spark: SparkSession,
+    extracts: Sequence[Extract],
+    never_stale: Collection[str],
+    sync_id: str,
+    destination: Destination,
 ) -> None:
     shaped = [(t.name, destination.shape(t, sync_id)) for e in extracts for t in e.tables]
     final_names = {name: table.name for name, table in shaped}
     tables, rejects = _screen(_combine(table for _, table in shaped), extracts, destination)
-    reports = _combine([*(report for e in extracts for report in e.reports), *rejects])
-    completed = _completed_syncs(extracts, final_names, destination)
+    concealed = {name: table.spec.concealed for name, table in shaped}
+    reports = _combine([*(_masked(r, concealed) for e in extracts for r in e.reports), *rejects])
+
+    sent_in_full = {name: table.spec for name, table in shaped if name not in never_stale}
+    completed, progress = _completed_syncs(extracts, sent_in_full, destination)
+    cutoffs = {spec.name: completed for spec in sent_in_full.values()}
+
+    def summarize() -> Table:
+        summaries = summaries_for(destination, extracts, final_names, sync_id)
+        return summaries.with_rows(checkpoint(summaries.rows))
 
     summaries, *_ = together(
         spark,
-        lambda: [_summary(extracts, final_names, sync_id)] if destination.summary else [],
-        *(partial(destination.write, table, completed) for table in tables),
+        lambda: destination.summary and summarize(),
+        *(partial(destination.write, table, cutoffs.get(table.name)) for table in tables),
         *(partial(destination.write_report, report) for report in reports),
     )
+    if isinstance(destination.store, KeyedStore):
+        _delete(extracts, [table.spec for table in tables], final_names, destination)
 
     # Only now, with all rows in place, are the runs recorded as done.
-    records = [partial(destination.write_report, summary) for summary in summaries]
-    if completed is not None:
-        records.append(partial(destination.store.upsert, Table(COMPLETED_SYNCS, completed)))
-    together(spark, *records)
+    records = [partial(destination.store.upsert, table) for table in progress]
+    together(spark, *records, lambda: summaries and destination.write_summaries(summaries))
 
 
-def _summary(extracts: Sequence[Extract], final_names: Mapping[str, str], sync_id: str) -> Table:
-    figures = union_all(figures_of(extract, sync_id) for extract in extracts)
-    summary = summarize(_renamed(figures, final_names))
-    return summary.with_rows(checkpoint(summary.rows))
+def _delete(
+    extracts: Sequence[Extract],
+    specs: Sequence[TableSpec],
+    final_names: Mapping[str, str],
+    destination: Destination,
+) -> None:
+    specs = [replace(spec, parent=final_names.get(spec.parent)) for spec in specs]
+    for extract in extracts:
+        if extract.deletes is not None:
+            deletes, cascade = _renamed(extract.deletes, final_names), destination.cascade_deletes
+            apply_record_deletes(destination.store, specs, deletes, extract.undecoded, cascade)
+
+
+def _masked(report: Table, concealed: Mapping[str, bool]) -> Table:
+    """Mask a report's raw records, except for those of tables that are stored as they came."""
+    if not any(concealed.values()):
+        return report
+    is_open = F.lit(False)
+    if "table_name" in report.spec:
+        is_open = F.col("table_name").isin([name for name in concealed if not concealed[name]])
+    masks = {name: DEFAULT_MASK.whole_column(report.spec[name]) for name in report.spec.sensitive}
+    return report.with_values(
+        {name: F.when(is_open, column(name)).otherwise(mask) for name, mask in masks.items()}
+    )
 
 
 def _screen(
@@ -175,14 +200,30 @@ def _combine(tables: Iterable[Table]) -> list[Table]:
 
 
 def _completed_syncs(
-    extracts: Sequence[Extract], final_names: Mapping[str, str], destination: Destination
-) -> DataFrame | None:
-    """Find each source's latest completed sync of each table, if stale rows are to go."""
-    if not destination.deletes_stale:
-        return None
-    new = [_renamed(e.completed, final_names) for e in extracts if e.completed is not None]
-    earlier = destination.store.stored_rows(COMPLETED_SYNCS)
-    return checkpoint(latest_syncs(union_all([earlier, *new])))
+    extracts: Sequence[Extract], sent_in_full: Mapping[str, TableSpec], destination: Destination
+) -> tuple[DataFrame | None, list[Table]]:
+    """Find each source's latest completed sync of each table and list, if stale rows are to go.
+
+    Returns these, and the same as the tables in which the destination remembers them.
+    """
+    if not (destination.deletes_stale and sent_in_full):
+        return None, []
+    table_name, is_list = F.col("table_name"), F.isnotnull("scope")
+    final_names = {name: spec.name for name, spec in sent_in_full.items()}
+    listed = [spec.name for spec in sent_in_full.values() if spec.scope]
+    new = [
+        _renamed(extract.completed.where(table_name.isin(*final_names)), final_names)
+        for extract in extracts
+        if extract.completed is not None
+    ]
+    earlier = map(destination.store.stored_rows, [COMPLETED_SYNCS, COMPLETED_LISTS])
+    usable = union_all([*earlier, *new]).where(~is_list | table_name.isin(listed))
+    completed = stage(latest_syncs(usable))
+
+    progress = [Table(COMPLETED_SYNCS, completed.where(~is_list).drop("scope"))]
+    if listed:
+        progress.append(Table(COMPLETED_LISTS, completed.where(is_list)))
+    return completed, progress
 
 
 def _renamed(rows: DataFrame, final_names: Mapping[str, str]) -> DataFrame:

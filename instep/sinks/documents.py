@@ -1,7 +1,8 @@
 """Rows as documents for search indexes and document stores.
 
 Each function returns a table keyed as the target store would key it, so any keyed store can
-hold it, and a connector can send it on as it is.
+hold it, and a connector can send it on as it is. Stamps stay beside each document, so that a sync
+can delete stale ones.
 """
 
 from collections.abc import Sequence
@@ -9,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from instep.frames import column
+from instep.frames import column, metadata_frame
 from instep.functions import json_text, json_values
 from instep.functions.identifiers import fnv1a_64, name_uuid
 from instep.functions.text_forms import text_form
 from instep.functions.times import period_label
-from instep.model import SYNC_TIME, ColumnSpec, Table
+from instep.model import SOURCE_NAME, SYNC_TIME, ColumnSpec, Table, TableSpec
 from instep.operators.lineage import with_random_id
 from instep.operators.quarantine import split_rejects
 from instep.operators.records import row_json
@@ -42,7 +43,7 @@ def search_documents(
         index_name = F.concat_ws("-", F.lit(table.name), period_label(F.col(SYNC_TIME), "day"))
     body = json_text.object_of({name: column(name) for name in body_columns or table.spec.names})
     added = {DOC_ID: doc_id, "index_name": index_name, "body": body}
-    kept = [name for name in dict.fromkeys([*keep, *table.spec.version]) if name not in added]
+    kept = [name for name in dict.fromkeys([*keep, *_bookkeeping(table)]) if name not in added]
     documents = table.with_columns([(ColumnSpec(name), value) for name, value in added.items()])
     return documents.select(*added, *kept).declare(key=[DOC_ID] if table.spec.key else [])
 
@@ -73,7 +74,32 @@ def nested_documents(table: Table, columns: Sequence[str] | None = None) -> tupl
     }
     valid, rejected = split_rejects(table, checks)
     documents = valid.with_column(ColumnSpec("document", "json"), row_json(valid, columns))
-    return documents.select(*table.spec.key, *table.spec.version, "document"), rejected
+    beside = dict.fromkeys([*table.spec.key, *_bookkeeping(table)])
+    return documents.select(*beside, "document"), rejected
+
+
+def as_documents(collection: Table) -> Table:
+    """Turn the `fields` of a `FeedCollection` into a `body` with nested values and nulls."""
+    body = json_text.object_of_members(F.col("fields"))
+    documents = collection.with_column(ColumnSpec("fields", "json"), body)
+    return documents.rename({"fields": "body"})
+
+
+def as_search_entries(collection: Table, declared: Sequence[TableSpec]) -> Table:
+    """Like `as_documents`, but the values of JSON columns become strings."""
+    nested = [(s.name, [c.name for c in s.columns if c.data_type == "json"]) for s in declared]
+    spark, ddl = collection.rows.sparkSession, "table_name string, _nested array<string>"
+    rows = collection.rows.join(metadata_frame(spark, nested, ddl), "table_name")
+
+    def flat(name: Column, value: Column) -> Column:
+        return F.when(F.array_contains("_nested", name), json_text.quoted(value)).otherwise(value)
+
+    entries = collection.with_rows(rows).with_values({"fields": F.transform_values("fields", flat)})
+    return as_documents(entries.select(*collection.spec.names))
+
+
+def _bookkeeping(table: Table) -> list[str]:
+    return [*table.spec.version, *(name for name in (SOURCE_NAME, SYNC_TIME) if name in table.spec)]
 
 
 def _key_texts(table: Table) -> dict[str, Column]:

@@ -6,13 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.frames import evaluate_once, metadata_frame
-from instep.functions import json_values
-from instep.model import Table, TableSpec
+from instep.functions import json_text, json_values
+from instep.model import SOURCE_NAME, SYNC_TIME, Table, TableSpec
 from instep.operators.quarantine import split_rejects
+from instep.sinks.documents import as_documents
 
 _DECLARED = "table_name string, key_names array<string>, property_names array<string>"
 
 
+def as_vertices(collection: Table) -> Table:
+    """Turn the `fields` of a `FeedCollection` into a `body` in which a null is no property."""
+    present = F.map_filter("fields", lambda _, value: value.isNotNull())
+    return as_documents(collection.with_values({"fields": present}))
+
+
 def to_vertices(records: DataFrame, specs: Sequence[TableSpec]) -> tuple[Table, Table]:
     """Turn the records of all declared tables into vertices, in one pass.
 
@@ -23,16 +30,17 @@ def to_vertices(records: DataFrame, specs: Sequence[TableSpec]) -> tuple[Table,
         The table `vertices`, and the quarantined records, whose key is not all strings.
     """
     declared = [(spec.name, list(spec.key), spec.names) for spec in specs]
-    members = json_values.members(json_values.parse_object(F.col("payload")))
+    stamps = [name for name in (SOURCE_NAME, SYNC_TIME) if name in records.columns]
+    members = json_values.parse_object(F.col("payload"))
 
     def key_value(name: Column) -> Column:
         return json_values.read(F.try_element_at("members", name))
 
     def is_property(name: Column, value: Column) -> Column:
-        return F.array_contains("property_names", name) & json_values.is_present(value)
+        return F.array_contains("property_names", name) & value.isNotNull()
 
     rows = (
-        evaluate_once(records.select("table_name", "seq", "payload"), members=members)
+        evaluate_once(records.select("table_name", "seq", "payload", *stamps), members=members)
         .where(F.col("members").isNotNull())
         .join(metadata_frame(records.sparkSession, declared, _DECLARED), "table_name")
     )
@@ -50,8 +58,9 @@ def to_vertices(records: DataFrame, specs: Sequence[TableSpec]) -> tuple[Table,
             F.when(has_key, F.to_json("key")).otherwise(F.col("seq").cast("string")).alias("id"),
             "seq",
             F.when(has_key, F.array_join("key", "|")).alias("vertex_key"),
-            F.to_json("properties").alias("properties"),
+            json_text.object_of_members(F.col("properties")).alias("properties"),
             F.size("properties").alias("property_count"),
+            *stamps,
         )
     )
     types = {"properties": "json"}

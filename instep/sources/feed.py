@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from instep.frames import collect_metadata, route, union_all
+from instep.frames import collect_metadata, evaluate_once, route, union_all
 from instep.functions import json_values
 from instep.model import (
     CLIENT_ID,
@@ -22,7 +22,9 @@ from instep.model import (
     SEQ,
     SOURCE_NAME,
     STAMP_COLUMNS,
+    SYNC_ID,
     SYNC_TIME,
+    UNREADABLE,
     ColumnSpec,
     Table,
     TableSpec,
@@ -36,10 +38,13 @@ from instep.sources.source import Extract
 
 RECORD_KEY = ["table_name", "row_id"]
 
-# Holds the text of a payload that could not be decoded, where such inserts are kept.
-UNREADABLE = "_unreadable_payload"
-
-_LINEAGE = (*STAMP_COLUMNS, *ID_COLUMNS, ColumnSpec(SEQ, "int64"), ColumnSpec(CLIENT_ID))
+_LINEAGE = (
+    *STAMP_COLUMNS,
+    *ID_COLUMNS,
+    ColumnSpec(SEQ, "int64"),
+    ColumnSpec(CLIENT_ID),
+    ColumnSpec(SYNC_ID),
+)
 _INSERT_FIELDS = ["seq", "run_id", "table_name", "client_id", "row_id", "parent_id", "payload"]
 _STAMPS = [f"source_name AS {SOURCE_NAME}", f"sync_time AS {SYNC_TIME}"]
 
@@ -124,8 +129,8 @@ def run_figures(
             "kind = 'insert' AS listed",
         )
     )
-    announced = runs.selectExpr("run_id", "explode(table_names) AS table_name", "true AS listed")
-    parts = [counts, announced.where("table_name IS NOT NULL")]
+    announced = runs.selectExpr("run_id", "explode_outer(table_names) AS table_name")
+    parts = [counts, announced.withColumn("listed", F.isnotnull("table_name"))]
     if reports is not None:
         parts.append(table_durations(reports))
     finished = runs.where("completed").selectExpr("run_id", "sync_id", *_STAMPS)
@@ -134,16 +139,17 @@ def run_figures(
 
 @dataclass(frozen=True)
 class MessageFeed:
-    """The inserts of a feed as a source of typed tables.
+    """A feed as a source of typed tables.
 
-    The feed is scanned once, however many tables it has: inserts are checked, stamped and
-    routed to their tables in one pass, and bad ones go to `messages_quarantine`.
+    The feed is scanned once, however many tables it has: messages are checked, stamped and
+    routed to their tables in one pass, and bad inserts go to `messages_quarantine`.
 
     Attributes:
         declared: the tables' schemas. If None, every table that the feed or the run log names
             is delivered with its `payload` undecoded.
         needs_row_id: whether to quarantine inserts without a row id.
         needs_object: whether to quarantine inserts whose payload is no JSON object.
+        with_deletes: whether to pass the delete messages of known runs on to the destinations.
     """
 
     messages: DataFrame
@@ -151,6 +157,7 @@ class MessageFeed:
     declared: Sequence[TableSpec] | None = None
     needs_row_id: bool = True
     needs_object: bool = True
+    with_deletes: bool = False
 
     @cached_property
     def specs(self) -> list[TableSpec]:
@@ -171,46 +178,46 @@ class MessageFeed:
             "unknown run": F.col(SYNC_TIME).isNull(),
             **defects(self.needs_row_id, self.needs_object),
         }
-        records = with_stamps(inserts(self.messages).where(in_scope), self.runs, keep_unknown=True)
-        records = records.withColumn(REASON, first_failure(checks))
-        shares, rejected = route(records, F.when(F.isnull(REASON), table_name), names)
+        fields = ["kind", *_INSERT_FIELDS, *(["where_groups"] if self.with_deletes else [])]
+        stamps = self.runs.selectExpr("run_id", *_STAMPS, f"sync_id AS {SYNC_ID}")
+        messages = self.messages.where(in_scope).selectExpr(*fields).join(stamps, "run_id", "left")
+        is_insert = F.col("kind") == "insert"
+        messages = evaluate_once(messages, **{REASON: F.when(is_insert, first_failure(checks))})
+        target = F.when(is_insert & F.isnull(REASON), table_name)
+        shares, others, everything = route(messages, target, names)
+        rejected = others.where(is_insert).drop("kind", "where_groups", SYNC_ID)
+        deletes = others.where(f"kind = 'delete' AND {SYNC_TIME} IS NOT NULL").where(is_wanted)
 
         spark = self.messages.sparkSession
         screened_ids = [ROW_ID] if self.needs_row_id else []
         return Extract(
             tables=concurrently(spark, lambda spec: self._decode(shares[spec.name], spec), wanted),
             completed=completed_tables(self.runs).where(is_wanted),
-            reports=[self._quarantine(rejected)],
-            figures=run_figures(self.messages, self.runs).where(is_wanted),
+            reports=[as_quarantine(Table.of("messages", rejected, sensitive=["payload"]))],
+            figures=run_figures(everything, self.runs).where(is_wanted | table_name.isNull()),
             never_null=frozenset([SOURCE_NAME, SYNC_TIME, *screened_ids]),
             is_staged=True,
+            deletes=deletes if self.with_deletes else None,
+            undecoded="payload" if self.declared is None else None,
         )
 
     def only_clients(self, wanted: Callable[[Column], Column]) -> Self:
         return replace(self, messages=self.messages.where(wanted(F.col("client_id"))))
 
     def _delivered(self, spec: TableSpec) -> TableSpec:
-        columns, sensitive = [*_LINEAGE, *spec.columns], list(spec.sensitive)
+        columns = [*_LINEAGE, *spec.columns]
         if self.declared is not None and not self.needs_object:
             columns.append(ColumnSpec(UNREADABLE))
-            sensitive += [UNREADABLE] if sensitive else []
-        key, version = spec.key or [ROW_ID], [SYNC_TIME, SEQ]
-        return replace(spec, columns=columns, key=key, version=version, sensitive=sensitive)
+        return replace(spec, columns=columns, key=spec.key or [ROW_ID], version=[SYNC_TIME, SEQ])
 
     def _decode(self, records: DataFrame, spec: TableSpec) -> Table:
         lineage = [RECORD_FIELDS[column.name] for column in _LINEAGE]
         if self.declared is None:
             return Table(spec, records.selectExpr(*lineage, "payload").toDF(*spec.names))
-        parse = F.try_parse_json if self.needs_object else json_values.parse_object
+        parse = json_values.members if self.needs_object else json_values.parse_object
         parsed = records.withColumn("record", parse(F.col("payload")))
         declared = [c for c in spec.columns[len(_LINEAGE) :] if c.name != UNREADABLE]
         values = project(F.col("record"), declared)
         if UNREADABLE in spec:
             values.append(F.when(F.isnull("record"), F.col("payload")))
         return Table(spec, parsed.select(*lineage, *values).toDF(*spec.names))
-
-    def _quarantine(self, rejected: DataFrame) -> Table:
-        """List rejects. No step masks them, so payloads that may hold secrets are left out."""
-        harmless = F.col("table_name").isin([s.name for s in self.specs if not s.sensitive])
-        rejected = rejected.withColumn("payload", F.when(harmless, F.col("payload")))
-        return as_quarantine(Table.of("messages", rejected))

@@ -17,6 +17,9 @@ from instep.sources.retries import DEFAULT_RETRIES, NOT_FOUND, OK, Response, Ret
 
 ATTEMPTS = "id bigint, attempt int, http_status int, body string"
 
+# The path of a column that holds the whole answer, unchanged.
+WHOLE_BODY = "."
+
 # A lost task fetches its ids again, so a live fetch gives each task at most this many.
 IDS_PER_TASK = 10_000
 
@@ -111,6 +114,9 @@ def scan_ids(fetch: Fetch, ids: IdRange, retries: Retries = DEFAULT_RETRIES) ->
 
 def loaded_records(answers: DataFrame, spec: TableSpec) -> Table:
     """Decode the loaded answers. The table's first column is its key: the id asked for."""
-    parsed = answers.where("outcome = 'loaded'").withColumn("record", F.try_parse_json("body"))
-    record_id = F.col("id").alias(spec.names[0])
-    return Table(spec, parsed.select(record_id, *project(F.col("record"), spec.columns[1:])))
+    loaded = answers.where("outcome = 'loaded'")
+    parsed = loaded.withColumn("record", json_values.members(F.col("body")))
+    values = project(F.col("record"), [c for c in spec.columns[1:] if c.path != WHOLE_BODY])
+    bodies = [F.col("body").alias(c.name) for c in spec.columns if c.path == WHOLE_BODY]
+    rows = parsed.select(F.col("id").alias(spec.names[0]), *values, *bodies)
+    return Table(spec, rows).select(*spec.names)

@@ -9,14 +9,23 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.frames import checkpoint, column, metadata_frame, union_all
+from instep.frames import column, join_lookup, metadata_frame, stage, union_all
+from instep.functions import json_values
 from instep.model import ROW_ID, SOURCE_NAME, SYNC_TIME, ColumnSpec, Table, TableSpec, ancestors
 from instep.operators.children import link_children
 from instep.operators.lineage import Run, stamp, with_content_id
 from instep.operators.merge import latest
 from instep.operators.quarantine import REASON, as_quarantine
 from instep.operators.records import project
-from instep.sources.pages import LIST, PAGE, Paging, list_outcomes, list_records, walk_lists
+from instep.sources.pages import (
+    LIST,
+    PAGE,
+    Paging,
+    list_outcomes,
+    list_records,
+    parse_pages,
+    walk_lists,
+)
 from instep.sources.source import Extract
 
 # Gives at least the pages of the wanted lists: rows of `endpoint` and `scope_id`.
@@ -47,7 +56,8 @@ class Endpoint:
     def scoped_spec(self) -> TableSpec:
         """The table with its scope column in front, which also leads its key."""
         columns = [ColumnSpec(self.scope), *self.spec.columns]
-        return replace(self.spec, columns=columns, key=[self.scope, *self.spec.key])
+        key = [self.scope, *self.spec.key]
+        return replace(self.spec, columns=columns, key=key, scope=[self.scope])
 
 
 @dataclass(frozen=True)
@@ -55,8 +65,9 @@ class ListApi:
     """A source that reads every root endpoint once per client, and then their children.
 
     A list that ends on a bad page keeps the pages before it, does not stop other lists, and is
-    reported in `list_errors`. Its table then counts as incomplete, so nothing is deleted from it
-    as stale. Records without an id go to `records_quarantine`.
+    reported in `list_errors`. Rows become stale only in lists that were read to their end; those
+    of lists that no longer exist, only if no list of their table or one above it failed. Records
+    without an id go to `records_quarantine`.
 
     Attributes:
         clients: one column of client ids, such as accounts or merchants.
@@ -79,22 +90,29 @@ class ListApi:
         lines = {name: self._line(name) for name in names}
         needed = [e for e in self.endpoints if any(e.spec.name in line for line in lines.values())]
         tables: dict[str, Table] = {}
-        failures, rejects = [], []
+        outcomes, rejects = [], []
         for _, same_depth in groupby(sorted(needed, key=self._depth), self._depth):
             level = list(same_depth)
-            records, failed = self._read_lists(level, tables)
-            failures.append(failed)
+            records, ended = self._read_lists(level, tables)
+            outcomes.append(ended)
             for endpoint in level:
                 decoded, rejected = _decode(endpoint, records)
                 tables[decoded.name] = self._with_lineage(endpoint, decoded, tables)
                 rejects.append(rejected)
 
-        errors = stamp(Table.of("list_errors", union_all(failures)), self.run)
-        quarantine = as_quarantine(stamp(Table.of("records", union_all(rejects)), self.run))
+        ended, is_whole = union_all(outcomes), F.col("ending") == "complete"
+        failed = Table.of("list_errors", ended.where(~is_whole), sensitive=["scope_id"])
+        errors = stamp(failed, self.run)
+        rejected = Table.of("records", union_all(rejects), sensitive=["scope_id", "record"])
+        quarantine = as_quarantine(stamp(rejected, self.run))
+        whole_lists = ended.where(is_whole & F.col("endpoint").isin(*names)).select(
+            F.lit(self.run.source_name), F.lit(self.run.sync_time), *LIST
+        )
+        whole_lists = whole_lists.toDF(SOURCE_NAME, SYNC_TIME, "table_name", "scope")
         keys = [name for table in tables.values() for name in table.spec.key]
         return Extract(
             tables=[tables[name] for name in names],
-            completed=self._completed(lines, errors.rows),
+            completed=union_all([self._whole_tables(lines, errors.rows), whole_lists]),
             reports=[errors.declare(key=[SOURCE_NAME, SYNC_TIME, *LIST]), quarantine],
             never_null=frozenset([SOURCE_NAME, SYNC_TIME, ROW_ID, *keys]),
             is_staged=True,
@@ -106,7 +124,7 @@ class ListApi:
     def _read_lists(
         self, endpoints: Sequence[Endpoint], parents: Mapping[str, Table]
     ) -> tuple[DataFrame, DataFrame]:
-        """Read all lists of some endpoints together; return their records and the failed lists."""
+        """Read all lists of some endpoints together; return their records and their endings."""
 
         def wanted(endpoint: Endpoint) -> DataFrame:
             name, parent = endpoint.spec.name, endpoint.spec.parent
@@ -115,15 +133,16 @@ class ListApi:
 
         paging = {endpoint.spec.name: endpoint.paging for endpoint in endpoints}
         lists = union_all(map(wanted, endpoints)).distinct()
-        pages = self.fetch(lists, paging)
-        walked = walk_lists(pages, paging, only=lists)
-        failed = (
+        pages = join_lookup(self.fetch(lists, paging), lists, LIST, "left_semi")
+        parsed = stage(parse_pages(pages, paging))
+        walked = walk_lists(parsed)
+        ended = (
             lists.join(list_outcomes(walked), LIST, "left")
             .fillna({"ending": "absent", "pages": 0})
-            .where("ending != 'complete'")
             .select(*LIST, "ending", "pages")
         )
-        return checkpoint(list_records(pages, walked, paging)), failed
+        records = list_records(parsed, walked)
+        return stage(records.withColumn("members", json_values.members(F.col("record")))), ended
 
     def _with_lineage(
         self, endpoint: Endpoint, table: Table, parents: Mapping[str, Table]
@@ -132,7 +151,7 @@ class ListApi:
             table = link_children(parents[endpoint.spec.parent], table, endpoint.scope)
         return stamp(with_content_id(table), self.run)
 
-    def _completed(self, lines: Mapping[str, list[str]], errors: DataFrame) -> DataFrame:
+    def _whole_tables(self, lines: Mapping[str, list[str]], errors: DataFrame) -> DataFrame:
         """List the tables for which no list failed, neither their own nor one further up."""
         pairs = [(name, endpoint) for name, line in lines.items() for endpoint in line]
         depends = metadata_frame(errors.sparkSession, pairs, "table_name string, endpoint string")
@@ -148,7 +167,7 @@ class ListApi:
 
 def _decode(endpoint: Endpoint, records: DataFrame) -> tuple[Table, DataFrame]:
     """Type an endpoint's records. Per list and id the last counts; those without are rejects."""
-    spec, record = endpoint.scoped_spec, F.col("record")
+    spec, record = endpoint.scoped_spec, F.col("members")
     own = records.where(F.col("endpoint") == spec.name)
     (record_id,) = project(record, [spec[name] for name in endpoint.spec.key])
     order = [F.col("position").alias("_position"), F.col("place").alias("_place")]
@@ -156,7 +175,6 @@ def _decode(endpoint: Endpoint, records: DataFrame) -> tuple[Table, DataFrame]:
         F.col("scope_id").alias(endpoint.scope), *project(record, endpoint.spec.columns), *order
     )
     rows = latest(typed, spec.key, ["_position", "_place"]).drop("_position", "_place")
-    rejected = own.where(record_id.isNull()).selectExpr(
-        *PAGE, "place", "to_json(record) AS record", f"'no id' AS {REASON}"
-    )
-    return Table(spec, rows), rejected
+    text = F.coalesce(json_values.compact(F.col("record")), F.lit("null")).alias("record")
+    rejected = own.where(record_id.isNull()).select(*PAGE, "place", text)
+    return Table(spec, rows), rejected.withColumn(REASON, F.lit("no id"))

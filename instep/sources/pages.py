@@ -47,37 +47,40 @@ class Paging:
         number = token.try_cast("bigint")
         return F.when(number < json_values.read(link, (), "int64"), number + 1).cast("string")
 
-    def elements(self, members: Column) -> Column:
-        name = F.lit(self.records) if self.records else F.col("endpoint")
-        return json_values.elements(F.try_element_at(members, name))
+    def listed(self, members: Column) -> Column:
+        """Return the member that holds the records of a page with these top-level members."""
+        return F.try_element_at(members, F.lit(self.records) if self.records else F.col("endpoint"))
 
 
-def walk_lists(
-    pages: DataFrame, paging: Mapping[str, Paging], only: DataFrame | None = None
-) -> DataFrame:
-    """Follow every list from its first page until it ends, fails or leads back into itself.
-
-    Endpoints that `paging` does not name are paged by cursor. `only` limits the lists.
+def parse_pages(pages: DataFrame, paging: Mapping[str, Paging]) -> DataFrame:
+    """Read each body once. Endpoints that `paging` does not name are paged by cursor.
 
     Returns:
-        One row per distinct page, with its `token`, `next_token`, `is_first`, any `failure`,
-        its number of `records`, and its `position`, which is null if it was never reached.
+        Each page's list, `token`, `next_token`, `is_first`, any `failure`, and its `elements`.
     """
     members, token = F.col("members"), F.col("page_token")
     answered = F.col("http_status").eqNullSafe(OK)
     failure = F.when(~answered, "http_error").when(members.isNull(), "bad_body")
-    links = _with_members(pages).select(
+    parsed = evaluate_once(pages, members=json_values.parse_object(F.when(answered, F.col("body"))))
+    return parsed.select(
         *LIST,
         token.alias("token"),
         _by_endpoint(paging, lambda p: p.next_token(members, token)).alias("next_token"),
         _by_endpoint(paging, lambda p: token == p.first_token).alias("is_first"),
         failure.alias("failure"),
-        F.array_size(_by_endpoint(paging, lambda p: p.elements(members))).alias("records"),
+        json_values.elements(_by_endpoint(paging, lambda p: p.listed(members))).alias("elements"),
     )
-    links = links.distinct()
-    if only is not None:
-        links = join_lookup(links, only, LIST, "left_semi")
-    return rank_chains(links, LIST)
+
+
+def walk_lists(parsed: DataFrame) -> DataFrame:
+    """Follow every list from its first page until it ends, fails or leads back into itself.
+
+    Returns:
+        One row per distinct parsed page, with its number of `records` in place of its elements,
+        and its `position`, which is null if it was never reached.
+    """
+    links = parsed.withColumn("records", F.array_size("elements")).drop("elements")
+    return rank_chains(links.distinct(), LIST)
 
 
 def list_outcomes(walked: DataFrame) -> DataFrame:
@@ -109,19 +112,13 @@ def list_outcomes(walked: DataFrame) -> DataFrame:
     )
 
 
-def list_records(pages: DataFrame, walked: DataFrame, paging: Mapping[str, Paging]) -> DataFrame:
-    """Give each parsed `record` of the pages that were read, with its `position` and `place`."""
-    read = walked.where("position IS NOT NULL AND records > 0")
-    order = read.selectExpr(*LIST, "token AS page_token", "position")
-    elements = _by_endpoint(paging, lambda p: p.elements(F.col("members")))
-    return _with_members(pages.dropDuplicates(PAGE).join(order, PAGE)).select(
-        *PAGE, "position", F.posexplode(elements).alias("place", "record")
-    )
-
-
-def _with_members(pages: DataFrame) -> DataFrame:
-    body = F.when(F.col("http_status") == OK, json_values.parse_object(F.col("body")))
-    return evaluate_once(pages, members=json_values.members(body))
+def list_records(parsed: DataFrame, walked: DataFrame) -> DataFrame:
+    """Give each `record` of the parsed pages that were read, with its `position` and `place`."""
+    page = [*LIST, "token"]
+    order = walked.where("position IS NOT NULL AND records > 0").select(*page, "position")
+    read = parsed.select(*page, "elements").dropDuplicates(page).join(order, page)
+    records = read.select(*page, "position", F.posexplode("elements").alias("place", "record"))
+    return records.withColumnRenamed("token", "page_token")
 
 
 def _by_endpoint(paging: Mapping[str, Paging], build: Callable[[Paging], Column]) -> Column:

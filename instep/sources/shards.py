@@ -65,6 +65,8 @@ class ShardedSource:
             tables=[table.with_rows(self._restamped(table.rows)) for table in own.tables],
             completed=self._restamped(own.completed),
             figures=self._restamped(own.figures),
+            deletes=self._restamped(own.deletes),
+            shard=(self.shard.number, self.shard.total),
         )
 
     def _restamped(self, rows: DataFrame | None) -> DataFrame | None:

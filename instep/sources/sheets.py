@@ -81,13 +81,13 @@ def field_coverage(records: DataFrame, fields: DataFrame) -> DataFrame:
         .groupBy("field_id")
         .agg(
             F.count("*").alias("records"),
-            F.count_if(json_values.is_present(F.col("cell"))).alias("filled"),
+            F.count_if(F.col("cell").isNotNull()).alias("filled"),
         )
     )
 
 
 def _cells(records: DataFrame, fields: DataFrame) -> DataFrame:
-    members = json_values.members(json_values.parse_object(F.col("cells")))
+    members = json_values.parse_object(F.col("cells"))
     return (
         evaluate_once(records.dropDuplicates(["record_id"]), members=members)
         .where(F.col("members").isNotNull())
@@ -129,11 +129,11 @@ class SheetSource:
         }
         records = self.records.where(~sheet_id.isin(unwanted))
         records = records.withColumn(REASON, first_failure(checks))
-        shares, rejected = route(records, F.when(F.isnull(REASON), sheet_id), ids)
+        shares, rejected, _ = route(records, F.when(F.isnull(REASON), sheet_id), ids)
         return Extract(
             tables=concurrently(spark, lambda s: self._decode(shares[s.sheet_id], s), wanted),
             completed=self.run.covering(spark, names),
-            reports=[as_quarantine(Table.of("sheet_records", rejected))],
+            reports=[as_quarantine(Table.of("sheet_records", rejected, sensitive=["cells"]))],
             never_null=frozenset([SOURCE_NAME, SYNC_TIME, "record_id"]),
             is_staged=True,
         )
@@ -161,7 +161,7 @@ class SheetSource:
             cell = F.try_element_at("members", F.lit(field.field_name))
             return cell_value(cell, field.data_type, lambda option: F.lit(field[option]))
 
-        parsed = records.withColumn("members", json_values.members(F.try_parse_json("cells")))
+        parsed = records.withColumn("members", json_values.members(F.col("cells")))
         stamps = [F.lit(self.run.sync_time), F.lit(self.run.source_name)]
         rows = parsed.select(*stamps, "record_id", *map(value, sheet.fields))
         return Table(sheet.spec, rows.toDF(*sheet.spec.names))

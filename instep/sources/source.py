@@ -19,11 +19,17 @@ class Extract:
     Attributes:
         tables: the stamped rows of each requested table.
         completed: the stamps and `table_name` of every table that a run read to its end. Only
-            these can make stored rows stale.
-        reports: keyed tables about the runs themselves, such as quarantined rows and errors.
+            these can make stored rows stale. With a `scope`, that holds for one list of the table.
+        reports: keyed tables about the runs themselves, such as quarantined rows and errors. No
+            step reaches into these, so a destination that conceals anything masks their sensitive
+            columns whole; where they have a `table_name`, only for the tables concerned.
         figures: per-table figures for the run summary, if the source knows more than row counts.
         never_null: columns that the source has already screened for nulls.
         is_staged: whether reading the tables again is cheap, and gives the same rows.
+        deletes: predicate deletes, with `table_name`, stamps, `seq` and `where_groups`.
+        undecoded: the JSON column, if any, that holds each row's values for these predicates.
+        shard: the number of the slice that was read, and how many there are.
+        commit: what to do once all destinations have these rows, such as saving a cursor.
     """
 
     tables: Sequence[Table]
@@ -32,6 +38,10 @@ class Extract:
     figures: DataFrame | None = None
     never_null: frozenset[str] = frozenset()
     is_staged: bool = False
+    deletes: DataFrame | None = None
+    undecoded: str | None = None
+    shard: tuple[int, int] | None = None
+    commit: Callable[[], None] | None = None
 
 
 class Source(Protocol):

@@ -6,8 +6,9 @@ from decimal import Decimal
 from zoneinfo import ZoneInfo, available_timezones
 
 from instep.jobs import apis
+from instep.jobs.datasets import POST_FETCHES
 from instep.sources.sheet_cells import FIELD_TYPES
-from tests.support import assert_same_rows, decode, landed, member, records
+from tests.support import assert_same_rows, decode, frame, landed, member, records
 
 ZONES = available_timezones()
 
@@ -65,6 +66,17 @@ def test_bad_lists_and_records_are_reported(spark, built_dir, warehouse):
     assert_same_rows(rejected, [("whole", '{"id":2}'), ("whole", "null")])
 
 
+def test_ids_that_a_start_time_has_skipped_never_load(spark, tmp_path):
+    months = [(2021, 6), (2022, 2), (2022, 5), (2022, 8), (2023, 2)]
+    bodies = (f'{{"time":{datetime(*month, 1, tzinfo=UTC).timestamp():.0f}}}' for month in months)
+    answers = frame(spark, POST_FETCHES.ddl, [(n, 1, 200, b) for n, b in enumerate(bodies, 1)])
+    answers.write.parquet(str(tmp_path / "post_fetches.parquet"))
+
+    loaded = apis.sync_posts_from_start_time(spark, str(tmp_path))
+
+    assert_same_rows(loaded.select("post_id", "run_no"), [(2, 1), (5, 3)])
+
+
 def sheet_cells(data_dir):
     """Yield a readable record's id, each of its sheet's fields, that one's type and the cell."""
     for record in {r["record_id"]: r for r in landed(data_dir, "sheet_records")}.values():

@@ -7,16 +7,23 @@ import pytest
 
 from instep.jobs import streams, syncs, upkeep
 from tests.plain import UUID
-from tests.support import assert_same_rows, bag, landed, newest, records
+from tests.support import assert_same_rows, bag, frame, landed, newest, records
 
 
 def test_shards_together_give_the_unsharded_table(spark, data_dir):
-    unsharded = syncs.sync_fan_out(spark, data_dir).where("destination = 'live'")
     shown = ["arn", "seq", "source_name", "sync_time"]
+    rows = [row for row in landed(data_dir, "instance_extracts") if None not in map(row.get, shown)]
+    runs = [run for run in landed(data_dir, "sync_runs") if run["completed"]]
+    cutoffs = {r["source_name"]: r["sync_time"] for r in newest(runs, ["source_name"], "sync_time")}
+    unsharded = [
+        [row[name] for name in shown]
+        for row in newest(sorted(rows, key=lambda row: row["seq"]), ["arn"], "sync_time")
+        if row["sync_time"] >= cutoffs.get(row["source_name"], row["sync_time"])
+    ]
 
     result = syncs.sync_sharded(spark, data_dir)
 
-    assert_same_rows(result.select(shown), unsharded.select(shown))
+    assert_same_rows(result.select(shown), unsharded)
     shards_of = defaultdict(set)
     for row in records(result):
         number = (row["shard_time"] - row["sync_time"]) // timedelta(seconds=1)
@@ -44,7 +51,8 @@ def test_inventory_sync_stores_typed_tables_rejects_and_summaries(spark, built_d
         "no row id",
         "payload is no JSON object",
     }
-    assert all(row["payload"] is None for row in rejected if row["table_name"] == "cloud_users")
+    sent = {message["seq"]: message["payload"] for message in landed(built_dir, "sync_messages")}
+    assert all(row["payload"] == sent[row["seq"]] for row in rejected)
     completed = [(run["sync_id"],) for run in landed(built_dir, "sync_runs") if run["completed"]]
     assert_same_rows(warehouse.read("sync_summaries").select("sync_id"), completed)
 
@@ -52,6 +60,7 @@ def test_inventory_sync_stores_typed_tables_rejects_and_summaries(spark, built_d
 @pytest.mark.parametrize(
     "job",
     [
+        syncs.sync_document_and_graph_stores,
         syncs.sync_inventory,
         syncs.sync_instances_transformed,
         syncs.sync_snapshot_groups,
@@ -67,6 +76,23 @@ def test_starting_a_job_again_changes_nothing(spark, built_dir, tmp_path, job):
     assert bag(job(spark, built_dir, str(tmp_path))) == first
 
 
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (streams.stream_append_files, "sync_messages"),
+        (streams.stream_upsert_instances, "instance_extracts"),
+    ],
+)
+def test_files_that_land_between_two_starts_are_loaded_once(spark, tmp_path, job, name):
+    ddl = "seq long, arn string, kind string, table_name string"
+    for seq in (1, 2):
+        row = frame(spark, ddl, [(seq, f"arn{seq}", "insert", "t")])
+        row.write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+        stored = job(spark, str(tmp_path), str(tmp_path / "output"))
+
+    assert_same_rows(stored.select("seq"), zip([1, 2]))
+
+
 def test_each_run_is_logged_once_as_a_json_line(spark, built_dir, tmp_path):
     for _ in range(2):
         syncs.sync_summary(spark, built_dir, str(tmp_path))

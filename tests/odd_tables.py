@@ -448,6 +448,14 @@ def documents():
     return [(n, text, "web") for n, text in enumerate(texts)] + [(99, words, None)]
 
 
+def later_pages():
+    """Let the accounts with forms take turns at being emptied, broken and missing, and add one."""
+    accounts = sorted({scope for endpoint, scope, *_ in pages() if endpoint == "forms"})
+    broken = json.dumps({"items": [{"id": "new"}], "page_count": 2})
+    bodies = zip([*accounts, "newcomer"], cycle(["{}", broken, None]))
+    return [("forms", account, "1", 200, body) for account, body in bodies if body]
+
+
 def write_odd_tables(folder: Path) -> None:
     tables = [
         (datasets.RUNS, RUNS),
@@ -459,6 +467,7 @@ def write_odd_tables(folder: Path) -> None:
         (datasets.POSTS, posts()),
         (datasets.POST_FETCHES, post_fetches()),
         (datasets.PAGES, pages()),
+        (datasets.LATER_PAGES, later_pages()),
         (datasets.RESPONSES, responses()),
         (datasets.SHEET_FIELDS, sheet_fields()),
         (datasets.SHEET_RECORDS, sheet_records()),

@@ -1,17 +1,18 @@
 """Whole syncs and incremental loads, including ones that stop halfway."""
 
+from dataclasses import replace
+
 import pytest
 
 from instep.filesystem import SavedState
 from instep.functions.times import utc
-from instep.model import SOURCE_NAME, ColumnSpec, TableSpec
+from instep.model import SOURCE_NAME, SYNC_TIME, ColumnSpec, TableSpec
 from instep.operators.columns import add_primary_keys, change_table_name, drop_rows
 from instep.operators.embeddings import VectorIndex
 from instep.operators.lineage import Run
 from instep.operators.migration import Action
 from instep.operators.models import digest_model
 from instep.plans.destination import Destination, WriteMode
-from instep.plans.incremental import IdLoader, load_since_cursors
 from instep.plans.selection import Selection
 from instep.plans.steps import Step
 from instep.plans.sync import migrate, sync
@@ -20,6 +21,8 @@ from instep.sinks.files import FileLake
 from instep.sinks.jdbc import embedded_database
 from instep.sinks.warehouse import Warehouse
 from instep.sources.id_api import ATTEMPTS, recorded_fetch
+from instep.sources.incremental import IdSource, TimeSource, recorded_since
+from instep.sources.shards import Shard, ShardedSource
 from instep.sources.source import TableSource
 from tests.support import assert_same_rows, frame, records, table
 
@@ -38,6 +41,14 @@ class UnreadableSource:
         raise AssertionError("the source was read")
 
 
+class BrokenStore:
+    def check(self, specs):
+        pass
+
+    def append(self, table):
+        raise OSError("made-up failure")
+
+
 def test_dependents_are_only_selected_on_request():
     parents = {"a": None, "a_child": "a", "a_grandchild": "a_child", "b": None}
     specs = [TableSpec(name, [ColumnSpec("k")], parent=parent) for name, parent in parents.items()]
@@ -98,6 +109,50 @@ def test_a_late_delivery_of_an_old_run_brings_nothing_back(spark, warehouse):
     assert_same_rows(warehouse.read("t"), [(T2, "a", "kept")])
 
 
+def test_no_run_brings_back_a_row_that_another_source_took_over_and_dropped(spark, warehouse):
+    runs = [("b", T1, ["moved"]), ("a", T2, ["moved"]), ("a", T3, ["other"])]
+    for run in runs:
+        sync(spark, [listing(spark, *run)], [Destination(warehouse)])
+
+    for run in runs:
+        sync(spark, [listing(spark, *run)], [Destination(warehouse)])
+        assert_same_rows(warehouse.read("t"), [(T3, "a", "other")])
+
+
+@pytest.mark.parametrize("order", [(1, 2, 3, 4), (4, 3, 2, 1)])
+def test_shards_in_any_order_agree_on_rows_that_move_between_them(spark, warehouse, order):
+    types = {SOURCE_NAME: "utf8", SYNC_TIME: "timestamp", "k": "utf8", "client": "utf8"}
+    rows = [("b", T1, str(n), f"old{n}") for n in range(12)]
+    rows += [("a", T2, str(n), f"new{n}") for n in range(1, 12)]
+    completed = Run("a", T3).covering(spark, ["t"])
+    whole = TableSource([table(spark, types, rows, key=["k"])], completed, types, "client")
+
+    for number in order:
+        sync(spark, [ShardedSource(whole, Shard(number, 4))], [Destination(warehouse)])
+
+    assert_same_rows(warehouse.read("t").drop(SOURCE_NAME), [(T1, "0", "old0")])
+
+
+def test_an_empty_sync_of_an_incremental_table_writes_nothing_to_it(spark, warehouse, tmp_path):
+    def files_after(time, keys):
+        rows = table(spark, {"k": "utf8"}, zip(keys), key=["k"], incremental=True)
+        sync(spark, [TableSource.of_run(Run("a", time), [rows])], [Destination(warehouse)])
+        return set((tmp_path / "warehouse" / "tables" / "t").rglob("*"))
+
+    assert files_after(T1, ["kept"]) == files_after(T2, [])
+    assert_same_rows(warehouse.read("t"), [(T1, "a", "kept")])
+
+
+def test_a_new_snapshot_leaves_the_files_of_earlier_ones_alone(spark, warehouse):
+    daily = Destination(warehouse, WriteMode.OVERWRITE, group_template="{{DAY}}")
+
+    for time in (T1, T2):
+        sync(spark, [listing(spark, "a", time, ["x"])], [daily])
+
+    assert (len(warehouse.folders("t")), warehouse.unused_folders("t")) == (2, [])
+    assert_same_rows(warehouse.read("t"), [("01", T1, "a", "x"), ("02", T2, "a", "x")])
+
+
 def test_a_load_by_id_resumes_after_a_stop_between_write_and_cursor(spark, warehouse, monkeypatch):
     recorded = recorded_fetch(frame(spark, ATTEMPTS, [(n, 1, 200, "{}") for n in range(1, 11)]))
     asked, save = [], SavedState.save
@@ -111,14 +166,16 @@ def test_a_load_by_id_resumes_after_a_stop_between_write_and_cursor(spark, wareh
             raise OSError("made-up failure")
         save(state, value)
 
-    loader = IdLoader(fetch, TableSpec("items", [ColumnSpec("id", "int64")], ["id"]), warehouse)
+    spec = TableSpec("items", [ColumnSpec("id", "int64")], ["id"])
+    source = IdSource(fetch, spec, warehouse, Run("api"), last_id=10)
     with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up"):
         patched.setattr(SavedState, "save", failing_save)
-        loader.load(Run("api"), last_id=10, ids_per_commit=4)
-    assert loader.cursor("api") == 4
+        while source.backlog():
+            sync(spark, [replace(source, ids_per_sync=4)], [Destination(warehouse)])
+    assert source.backlog() == 6
 
     for _ in range(2):
-        loader.load(Run("api"), last_id=10)
+        sync(spark, [source], [Destination(warehouse)])
 
     assert asked == [(1, 4), (5, 8), (5, 10)]
     assert_same_rows(warehouse.read("items").select("id"), zip(range(1, 11)))
@@ -128,33 +185,37 @@ def test_a_start_time_that_was_reached_skips_nothing_later(spark, warehouse):
     seconds = [0, int(T2.timestamp()), "null", 0, int(T3.timestamp())]
     attempts = [(n, 1, 200, f'{{"time":{time}}}') for n, time in enumerate(seconds, start=1)]
     spec = TableSpec("items", [ColumnSpec("id", "int64"), ColumnSpec("time", "unix_time")], ["id"])
-    loader = IdLoader(recorded_fetch(frame(spark, ATTEMPTS, attempts)), spec, warehouse, 1, "time")
+    fetch = recorded_fetch(frame(spark, ATTEMPTS, attempts))
+    source = IdSource(fetch, spec, warehouse, Run("api"), 0, time_column="time", start_time=T1)
 
     for last_id in (1, 2, 5):
-        loader.load(Run("api"), last_id, start_time=T1)
+        sync(spark, [replace(source, last_id=last_id)], [Destination(warehouse)])
 
     assert_same_rows(warehouse.read("items").select("id"), zip([2, 3, 4, 5]))
 
 
-def test_a_load_by_time_survives_a_stop_between_write_and_cursor(spark, warehouse, monkeypatch):
-    def load(*rows):
-        types = {"form": "utf8", "id": "int32", "at": "timestamp"}
-        load_since_cursors(table(spark, types, rows, key=["id"]), warehouse, "form", "at")
+def test_time_cursors_reach_the_source_and_wait_for_every_destination(spark, warehouse, tmp_path):
+    state, sent = Warehouse(spark, str(tmp_path / "state")), []
 
-    def failing_upsert(store, rows, *arguments):
-        if rows.name == "t_cursors":
-            raise OSError("made-up failure")
-        upsert(store, rows, *arguments)
+    def load(rows, *more_destinations):
+        served = table(spark, {"form": "utf8", "id": "int32", "at": "timestamp"}, rows, key=["id"])
 
-    upsert, served = Warehouse.upsert, [("busy", 1, T3), ("quiet", 2, T1)]
-    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up"):
-        patched.setattr(Warehouse, "upsert", failing_upsert)
-        load(*served)
-    load(*served)
-    load(*served, ("quiet", 3, T2), ("busy", 4, T2))
+        def serve(cursors):
+            sent.append(dict(map(dict.values, records(cursors))))
+            return recorded_since(served.rows, "form", "at")(cursors)
+
+        source = TimeSource(serve, served.spec, state, Run("api"), "form", "at")
+        sync(spark, [source], [Destination(warehouse), *more_destinations])
+
+    early = [("busy", 1, T3), ("quiet", 2, T1)]
+    with pytest.raises(OSError, match="made-up"):
+        load(early, Destination(BrokenStore(), WriteMode.APPEND))
+    load(early)
+    load([*early, ("quiet", 3, T2), ("busy", 4, T2)])
 
+    assert sent == [{}, {}, {"busy": T3, "quiet": T1}]
     assert_same_rows(warehouse.read("t").select("id"), zip([1, 2, 3]))
-    assert_same_rows(warehouse.read("t_cursors"), [("busy", T3), ("quiet", T2)])
+    assert_same_rows(state.read("api.t.cursors"), [("busy", T3), ("quiet", T2)])
 
 
 def test_a_forced_sync_also_rebuilds_the_quarantine(spark, warehouse):

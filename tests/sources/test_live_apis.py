@@ -9,10 +9,10 @@ from instep.functions.times import utc
 from instep.model import ColumnSpec, TableSpec
 from instep.operators.lineage import Run
 from instep.plans.destination import Destination
-from instep.plans.incremental import IdLoader
 from instep.plans.selection import Selection
 from instep.plans.sync import sync
 from instep.sources.id_api import IdRange, live_fetch, scan_ids
+from instep.sources.incremental import IdSource
 from instep.sources.list_api import Endpoint, ListApi
 from instep.sources.live_pages import LivePages
 from instep.sources.pages import Paging
@@ -65,7 +65,7 @@ def shop_api(spark, run, shops, broken=None):
 
 
 @pytest.mark.parametrize(("broken", "left"), [(None, "abc"), ("ann", "abcd")])
-def test_rows_become_stale_only_if_every_list_was_read_to_its_end(spark, warehouse, broken, left):
+def test_a_vanished_list_is_stale_only_if_all_others_were_read(spark, warehouse, broken, left):
     first = shop_api(spark, Run("shops", utc(2024, 1, 1)), {"ann": "ab", "bo": "cd"})
     second = shop_api(spark, Run("shops", utc(2024, 1, 2)), {"ann": "ab", "bo": "c"}, broken)
 
@@ -79,6 +79,16 @@ def test_rows_become_stale_only_if_every_list_was_read_to_its_end(spark, warehou
     assert_same_rows(errors, [(broken, "loop")] if broken else [])
 
 
+def test_a_list_that_was_read_to_its_end_loses_rows_though_another_broke(spark, warehouse):
+    first = shop_api(spark, Run("shops", utc(2024, 1, 1)), {"ann": "abx", "bo": "cd"})
+    second = shop_api(spark, Run("shops", utc(2024, 1, 2)), {"ann": "ab", "bo": "c"}, "ann")
+
+    for source in (first, second, first):
+        sync(spark, [source], [Destination(warehouse)], ONLY_SHOPS)
+
+    assert_same_rows(warehouse.read("shops").select("shop"), zip("abxc"))
+
+
 def test_each_shard_reads_only_its_own_clients_and_deletes_only_its_own_rows(spark, warehouse):
     def sync_shard(number, day, shops):
         source = shop_api(spark, Run("shops", utc(2024, 1, day)), shops)
@@ -99,9 +109,10 @@ def test_a_start_time_is_found_among_a_billion_ids_by_probing(spark, warehouse):
 
     spec = TableSpec("items", [ColumnSpec("id", "int64"), ColumnSpec("time", "unix_time")], ["id"])
     fetch = live_fetch(spark, request, IMPATIENT)
-    loader = IdLoader(fetch, spec, warehouse, time_column="time", ids_follow_time=True)
+    start = {"time_column": "time", "start_time": datetime.fromtimestamp(10**9 - 9, UTC)}
+    source = IdSource(fetch, spec, warehouse, Run("api"), 10**9, ids_follow_time=True, **start)
 
-    loader.load(Run("api"), last_id=10**9, start_time=datetime.fromtimestamp(10**9 - 9, UTC))
+    sync(spark, [source], [Destination(warehouse)])
 
     expected = [(n,) for n in range(10**9 - 9, 10**9 + 1) if n % 7]
     assert_same_rows(warehouse.read("items").select("id"), expected)
