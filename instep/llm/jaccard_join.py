@@ -9,6 +9,9 @@
 
 So a text travels once per block that it has partners in, not once per band or per partner, and no
 bucket is capped. A tile reports counts and a spanning forest; pairs are listed only on request.
+
+Counting the links of a crowd means verifying every pair in it. Finding only the classes does not:
+what is linked to a crowd's first block is not compared again among itself.
 """
 
 import hashlib
@@ -21,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from instep.frames import join_lookup
+from instep.frames import join_lookup, union_all
 from instep.llm.arrays import offsets_of, owners, runs
 from instep.llm.corpus import materialize, one_text_per_id, without_documents
 from instep.llm.graphs import connected_components
@@ -75,7 +78,8 @@ class JaccardJoin:
                 F.any_value("bands").alias("bands"),
             )
         )
-        self._trips = materialize(_plan_trips(self._sets, similarity))
+        self._entries = materialize(_shared_buckets(self._sets))
+        self._candidates = materialize(self._sets.join(_labels(self._entries), "set_id"))
 
     def members(self) -> DataFrame:
         """Give each `doc_id` with words the smallest id with the same set, and their `copies`."""
@@ -84,36 +88,54 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """List the links between different sets: `left_id` < `right_id`, and their `jaccard`."""
-        similarity = self._similarity
-        schema = "left_id long, right_id long, jaccard double"
-        return self._tiles().applyInArrow(lambda tile: _pairs(similarity, tile), schema)
+        similarity, schema = self._similarity, "left_id long, right_id long, jaccard double"
+        tiles = self._tiles(_trips(self._entries, self._blocks()))
+        return tiles.applyInArrow(lambda tile: _pairs(similarity, tile), schema)
 
     def classes(self) -> DataFrame:
-        """Give each `doc_id` its `class_id` and `n_links`, the number of documents linked to it.
-
-        A class is all that is connected by links, and its id is its smallest `doc_id`.
+        """Give each `doc_id` its `class_id`: the smallest id that links connect it to."""
+        blocks, forests = self._blocks(), []
+        if not (crowded := blocks.where("n_blocks > 1")).isEmpty():
+            forests.append(self._forest(_trips_to_first_blocks(crowded)))
+            blocks = self._blocks(connected_components(forests[0].drop("partners")))
+        forests.append(self._forest(_trips(self._entries, blocks)))
+        return self._per_document(union_all(forests)).drop("n_links")
+
+    def classes_and_links(self) -> DataFrame:
+        """Like `classes`, with `n_links`, the number of documents that each one is linked to."""
+        return self._per_document(self._forest(_trips(self._entries, self._blocks())))
+
+    def _blocks(self, components: DataFrame | None = None) -> DataFrame:
+        """Deal the sets of each label into as many blocks as they need.
+
+        Each known component that fills a block is a `crowd`, and gets blocks of its own.
         """
-        similarity = self._similarity
-        schema = "set_id long, root long, partners long"
-        found = self._tiles().applyInArrow(lambda tile: _forest(similarity, tile), schema)
-        found = materialize(found)
-        roots = connected_components(found.select("set_id", "root")).toDF("set_id", "root")
-        partners = found.groupBy("set_id").agg(F.sum("partners").alias("partners"))
-        linked = materialize(partners.join(roots, "set_id", "left"))
-        members = self.members().join(linked, "set_id", "left")
-        everyone = self._texts.select("doc_id").join(members, "doc_id", "left")
-        return everyone.selectExpr(
-            "doc_id",
-            "coalesce(root, set_id, doc_id) AS class_id",
-            "zeroifnull(copies - 1) + zeroifnull(partners) AS n_links",
-        )
-
-    def _tiles(self) -> GroupedData:
-        loaded = self._texts.withColumnRenamed("doc_id", "set_id").join(self._trips, "set_id")
+        least = F.lit(1 / self._similarity.sets_per_block)
+        filled = F.sum(F.greatest(F.col("size") / self._similarity.ngrams_per_block, least))
+        sets = self._candidates.withColumn("crowd", F.lit(None).cast("long"))
+        if components is not None:
+            members = components.union(components.select("root", "root").distinct())
+            members = members.toDF("set_id", "crowd")
+            sizes = self._candidates.join(members, "set_id").groupBy("crowd").agg(filled.alias("n"))
+            crowds = join_lookup(members, sizes.where("n >= 1"), ["crowd"], "left_semi")
+            sets = self._candidates.join(materialize(crowds), "set_id", "left")
+            sets = sets.withColumn("label", F.nvl2("crowd", F.xxhash64("crowd"), "label"))
+        needs = sets.groupBy("label").agg(F.ceil(filled).alias("n_blocks"))
+        block = F.xxhash64("label", F.pmod(F.xxhash64("set_id"), "n_blocks"))
+        return materialize(join_lookup(sets, needs, ["label"], "inner").withColumn("block", block))
+
+    def _forest(self, trips: DataFrame) -> DataFrame:
+        similarity, schema = self._similarity, "set_id long, root long, partners long"
+        tiles = self._tiles(trips)
+        return materialize(tiles.applyInArrow(lambda tile: _forest(similarity, tile), schema))
+
+    def _tiles(self, trips: DataFrame) -> GroupedData:
+        loaded = self._texts.toDF("set_id", "text").join(materialize(trips), "set_id")
         visits = loaded.withColumn("partner", F.explode("partners")).selectExpr(
             "least(block, partner) AS low",
             "greatest(block, partner) AS high",
             "block > partner AS is_high",
+            "block = partner AS at_home",
             "set_id",
             "copies",
             "bands",
@@ -121,6 +143,18 @@ class JaccardJoin:
         )
         return visits.groupBy("low", "high")
 
+    def _per_document(self, forest: DataFrame) -> DataFrame:
+        roots = connected_components(forest.select("set_id", "root")).toDF("set_id", "root")
+        partners = forest.groupBy("set_id").agg(F.sum("partners").alias("partners"))
+        linked = materialize(partners.join(roots, "set_id", "left"))
+        members = self.members().join(linked, "set_id", "left")
+        everyone = self._texts.select("doc_id").join(members, "doc_id", "left")
+        return everyone.selectExpr(
+            "doc_id",
+            "coalesce(root, set_id, doc_id) AS class_id",
+            "zeroifnull(copies - 1) + zeroifnull(partners) AS n_links",
+        )
+
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the smallest id of each class, with all columns. Rows without an id pass."""
@@ -145,19 +179,11 @@ def _signatures(
         yield pa.record_batch(fields)
 
 
-def _plan_trips(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each set that shares a band hash its `block`, and the blocks of its `partners`."""
+def _shared_buckets(sets: DataFrame) -> DataFrame:
+    """List each `set_id` with each `bucket` that it shares, and that bucket's smallest set."""
     entries = sets.select("set_id", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("set_id").alias("label"), F.count("*").alias("n"))
-    shared = buckets.where("n > 1").drop("n")
-    entries = materialize(join_lookup(entries, shared, ["bucket"], "inner"))
-
-    blocks = materialize(_blocks(materialize(sets.join(_labels(entries), "set_id")), similarity))
-    placed = entries.join(blocks.select("set_id", "block"), "set_id")
-    present = placed.selectExpr("bucket", "block AS partner").distinct()
-    meetings = join_lookup(entries, present, ["bucket"], "inner")
-    partners = meetings.groupBy("set_id").agg(F.collect_set("partner").alias("partners"))
-    return blocks.join(partners, "set_id")
+    return join_lookup(entries, buckets.where("n > 1").drop("n"), ["bucket"], "inner")
 
 
 def _labels(entries: DataFrame) -> DataFrame:
@@ -168,14 +194,24 @@ def _labels(entries: DataFrame) -> DataFrame:
     return join_lookup(edges, by_bucket, ["bucket"], "inner").groupBy("set_id").agg(smallest)
 
 
-def _blocks(labelled: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal the sets of each label into as many blocks as they need."""
-    least = F.lit(1 / similarity.sets_per_block)
-    filled = F.sum(F.greatest(F.col("size") / similarity.ngrams_per_block, least))
-    needs = labelled.groupBy("label").agg(F.ceil(filled).alias("n_blocks"))
-    block = F.xxhash64("label", F.pmod(F.xxhash64("set_id"), "n_blocks")).alias("block")
-    sized = join_lookup(labelled, needs, ["label"], "inner")
-    return sized.select("set_id", "copies", "bands", block)
+def _trips(entries: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Give each set its `partners`: the blocks in its buckets, except those of its own crowd."""
+    placed = entries.join(blocks.select("set_id", "block", "crowd"), "set_id")
+    placed = placed.withColumn("side", F.struct("bucket", "crowd"))
+    present = materialize(placed.select("bucket", "side", "block").distinct())
+    sides = present.selectExpr("bucket", "side AS asking").distinct()
+    offers = join_lookup(present, sides, ["bucket"], "inner")
+    offers = offers.where("(asking.crowd = side.crowd) IS NOT TRUE").select("asking", "block")
+    meetings = placed.join(offers.toDF("side", "partner"), "side")
+    partners = meetings.groupBy("set_id").agg(F.collect_set("partner").alias("partners"))
+    return blocks.join(partners, "set_id")
+
+
+def _trips_to_first_blocks(blocks: DataFrame) -> DataFrame:
+    """Let the first block of each label meet all of its blocks."""
+    is_first = F.pmod(F.xxhash64("set_id"), "n_blocks") == 0
+    numbers = F.sequence(F.lit(0), F.when(is_first, F.col("n_blocks") - 1).otherwise(0))
+    return blocks.withColumn("partners", F.transform(numbers, lambda n: F.xxhash64("label", n)))
 
 
 def _pairs(similarity: Similarity, tile: pa.Table) -> pa.Table:
@@ -205,7 +241,7 @@ def _verify(similarity: Similarity, tile: pa.Table) -> tuple[np.ndarray, np.ndar
     """Return both rows and the similarity of each pair that shares a band and is similar enough."""
     is_high = tile["is_high"].to_numpy()
     left = np.flatnonzero(~is_high)
-    right = np.flatnonzero(is_high) if is_high.any() else left
+    right = left if tile["at_home"][0].as_py() else np.flatnonzero(is_high)
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     candidates = np.zeros((len(left), len(right)), bool)
     for left_band, right_band in zip(bands[left].T, bands[right].T.copy(), strict=True):

@@ -76,12 +76,30 @@ def test_classes_and_pairs_match_brute_force_in_any_size_of_block(spark, similar
 
     join = JaccardJoin(documents(spark, texts.values()), similarity)
 
-    assert_same_rows(join.classes(), brute_force(texts))
+    expected = brute_force(texts)
+    assert_same_rows(join.classes_and_links(), expected)
+    assert_same_rows(join.classes(), [row[:2] for row in expected])
     sets = {row["set_id"] for row in records(join.members())}
     between = [(*ids, jaccard) for ids, jaccard in all_links(texts).items() if sets.issuperset(ids)]
     assert_same_rows(join.pairs(), between)
 
 
+def test_the_class_of_a_crowd_is_found_without_comparing_all_its_blocks(spark, monkeypatch):
+    crowd = documents(spark, (f"{prose(0, 200)} ending{n}" for n in range(400)))
+    visits, tiles = [], JaccardJoin._tiles
+
+    def counted(join, trips):
+        visits.extend(len(row["partners"]) for row in records(trips))
+        return tiles(join, trips)
+
+    monkeypatch.setattr(JaccardJoin, "_tiles", counted)
+
+    classes = JaccardJoin(crowd, Similarity(sets_per_block=10)).classes()
+
+    assert_same_rows(classes, [(n, 0) for n in range(400)])
+    assert sum(visits) < 3 * 400
+
+
 def test_dropping_keeps_the_first_of_each_class_with_all_columns(spark):
     text, similar = prose(0, 100), prose(0, 98)
     rows = [(2, text), (2, text), (3, similar), (3, similar), (None, text), (4, None)]
