@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from instep.session import scratch_dir
 
+MAX_BROADCAST_IDS = 2_000_000
+
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -54,13 +56,18 @@ def ids_repeat(docs: DataFrame) -> bool:
 
 
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Remove the rows whose `doc_id` is listed, keeping all columns in their order.
+    """Remove the rows whose `doc_id` is listed, keeping all columns in their order."""
+    name = unused_name(docs, "dropped_id")
+    return docs.join(id_list(dropped, name), F.col("doc_id") == F.col(name), "left_anti")
+
 
-    The list is stored first, so that Spark knows its size and moves no text if it is small.
+def id_list(rows: DataFrame, name: str, max_broadcast: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """Store the column `doc_id` under a new name, ready to be joined to texts.
+
+    The ids are counted. Few enough go to the texts, which then need no shuffle; more are merged.
     """
-    name = unused_name(docs, "dropped_id")
-    ids = materialize(dropped.select(F.col("doc_id").alias(name)))
-    return docs.join(ids, F.col("doc_id") == F.col(name), "left_anti")
+    ids = materialize(rows.select(F.col("doc_id").cast("long").alias(name)))
+    return ids.hint("broadcast" if ids.count() <= max_broadcast else "merge")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -8,7 +8,7 @@ role, text). Each job reads only the tables that it needs.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from instep.llm.corpus import materialize, unused_name
+from instep.llm.corpus import id_list, unused_name
 from instep.llm.cross_entropy import score_cross_entropy
 from instep.llm.decontamination import find_contamination
 from instep.llm.exact_dedup import DigestIndex, with_group_sizes
@@ -43,8 +43,9 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much each document resembles those labelled good and not toxic; lower is closer."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
-    target = materialize(good.select("doc_id", F.lit(True).alias("is_good")).distinct())
-    return score_cross_entropy(docs.join(target, "doc_id", "left"), F.col("is_good"))
+    target = id_list(good.select("doc_id").distinct(), "good_id")
+    marked = docs.join(target, F.col("doc_id") == F.col("good_id"), "left")
+    return score_cross_entropy(marked, F.isnotnull("good_id"))
 
 
 def dedup_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,7 @@ def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its class of near copies: five-word runs, Jaccard similarity 0.8."""
-    return JaccardJoin(read_table(spark, data_dir, "documents")).classes()
+    return JaccardJoin(read_table(spark, data_dir, "documents")).classes_and_links()
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from instep.llm.arrays import slices, stable_order
-from instep.llm.corpus import materialize, training_sample
+from instep.llm.corpus import id_list, materialize, training_sample
 from instep.llm.graphs import chain_positions, connected_components
 from instep.llm.packets import PACKETS, Shards, received
 from instep.llm.texts import split_words
 from tests.llm.prose import plain_words
-from tests.support import assert_same_rows, frame, records
+from tests.support import assert_same_rows, frame, physical_plan, records
 
 
 @settings(max_examples=200)
@@ -66,6 +66,16 @@ def test_stored_rows_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+@pytest.mark.parametrize(("most", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_ids_are_broadcast_only_up_to_a_counted_number(spark, most, join):
+    ids = id_list(spark.range(3).toDF("doc_id"), "id", most)
+
+    others = spark.range(5).join(ids, "id", "left_anti")
+
+    assert join in physical_plan(others)
+    assert_same_rows(others, zip([3, 4]))
+
+
 def test_a_training_sample_bounds_large_groups_and_keeps_small_ones(spark):
     rows = [("large", str(n)) for n in range(2000)] + [("small", "x"), ("small", "y")] * 2
 
