@@ -43,6 +43,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAMING = frozenset({"class", "id", "role", "itemprop", "aria-label"})
+# Classes like `has-sidebar` or `tag-social` tell what an element has, not what it is.
+_QUALIFIER = re.compile(r"(?<![\w-])(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -95,7 +97,7 @@ def _described(attributes: str) -> tuple[list[str], bool]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in _NAMING:
-            words += (f".{part.lower()}" for part in _NAME_PART.findall(value))
+            words += (f".{part.lower()}" for part in _NAME_PART.findall(_QUALIFIER.sub("", value)))
         hidden |= name == "hidden" or name == "style" and bool(_HIDING_STYLE.search(value))
     return words, hidden
 

@@ -64,7 +64,7 @@ class BlockLabeller:
 
 
 def fit_block_labeller(
-    pages: DataFrame, sample_pages: int = 128, layouts: int = 1200, updates: int = 400
+    pages: DataFrame, sample_pages: int = 128, layouts: int = 2500, updates: int = 1000
 ) -> BlockLabeller:
     """Train on at most `sample_pages` of up to 256 kB, and on made-up `layouts` of their text."""
     chance = 2 * sample_pages / max(1, pages.count())

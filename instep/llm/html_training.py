@@ -16,17 +16,17 @@ from instep.llm.html_blocks import Page, read_page
 
 # The tags and the class words that web pages commonly give each of their regions.
 _REGIONS = {
-    "article": ("article article main", "article body content entry main post prose story text"),
+    "article": ("article main section", "article body content entry main post prose story text"),
     "frame": ("div main section", "col column container content grid inner layout main page row"),
     "header": ("header", "banner brand head header logo masthead top topbar"),
     "menu": ("nav", "breadcrumb breadcrumbs links menu nav navbar navigation pager pagination"),
     "notice": ("dialog div", "alert banner consent cookie cookies gdpr modal notice overlay popup"),
     "advert": ("aside div", "ad ads advert advertisement adv promo promotion sponsor sponsored"),
-    "sidebar": ("aside", "aside popular rail recommended related side sidebar trending widget"),
+    "sidebar": ("aside", "aside complementary popular rail related secondary side sidebar widget"),
     "tools": ("aside footer nav", "author byline meta share sharing social tags toolbar"),
     "form": ("form", "form login newsletter search signup subscribe"),
     "comments": ("section div", "comment comments discussion feedback replies reply responses"),
-    "footer": ("footer", "bottom colophon copyright foot footer legal"),
+    "footer": ("footer", "bottom colophon contentinfo copyright foot footer legal"),
 }
 # Wording that is typical of each kind of clutter.
 _PHRASES = {
@@ -51,7 +51,7 @@ Example = tuple[Page, np.ndarray]
 def self_labelled(page: Page) -> Example | None:
     """Label a page by its markup, if it has exactly one `article` outside all clutter.
 
-    Of a header inside the article, only the headline belongs to it.
+    Of a header inside the article only the headline belongs to it, and no `div` of just links does.
     """
     paths, articles = [frozenset()], 0
     telling = _CLUTTER_MARKS | {"article", "header", "h1"}
@@ -60,6 +60,8 @@ def self_labelled(page: Page) -> Example | None:
         articles += marks[0] == "article" and paths[-1].isdisjoint(_CLUTTER_MARKS)
     wanted = {"article"}, {"article", "h1"}, {"article", "header", "h1"}
     labels = np.array([paths[holder] in wanted for holder in page.holders], np.float32)
+    in_div = np.array([page.marks[box][0] == "div" for box in page.boxes], bool)
+    labels[in_div & (np.array(page.link_shares) == 1)] = 0
     return (page, labels) if articles == 1 and labels.any() else None
 
 
@@ -107,9 +109,11 @@ class _Layout(random.Random):
             if self.random() < 0.12:
                 kind = self.choice(["advert", "advert", "sidebar", "tools", "form", "notice"])
                 parts.append(self._clutter(kind, recognisable=True))
-        if self.random() < 0.15:
-            groups = ["".join(parts[start : start + 3]) for start in range(0, len(parts), 3)]
-            parts = map(self.choice(["<section>{}</section>", "<div>{}</div>"]).format, groups)
+            parts.append(self._maybe(0.02, f"<div>{self._link(2)} {self._link(2)}</div>"))
+        if self.random() < 0.25:
+            size, tag = self.choice([1, 1, 6, 99]), self.choice("div div section font span".split())
+            groups = ["".join(parts[start : start + size]) for start in range(0, len(parts), size)]
+            parts = [f"<{tag}>{group}</{tag}>" for group in groups]
         body = "".join(parts)
         body = self._region("article", body, "div") if self.random() < 0.3 else body
         byline = self._maybe(0.25, self._clutter("tools", recognisable=True))

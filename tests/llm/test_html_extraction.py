@@ -32,6 +32,8 @@ LAYOUTS = {
     "nameless": f"<div class=x1>{LINKS}</div><div class=x2>{STORY}</div><div class=x3>{REMARKS}"
     f"</div><div class=x4><h3>More</h3>{LINKS}</div><div class=x5>&copy; 2020 {HEADLINE}</div>",
     "table": f"<form><table><tr><td>{LINKS}<td>{STORY}<tr><td>&copy; 2020 Site</table></form>",
+    "roles": f"<div role=navigation>{LINKS}</div><div role=main class='tag-social'>{STORY}</div>"
+    f"<div role=complementary><p>{BLURB}</p></div><div role=contentinfo>{BLURB}</div>",
     "bare": STORY,
 }
 
