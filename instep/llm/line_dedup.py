@@ -41,7 +41,8 @@ def remove_boilerplate_lines(
     doomed = lines.join(boilerplate, "line_hash", "left_semi")
     removals = doomed.groupBy("row").agg(F.collect_set("place").alias("removed"))
 
-    marked = rows.join(materialize(removals), "row", "left")
+    # These lists take twenty times their stored size in memory, so they must not be broadcast.
+    marked = rows.join(materialize(removals).hint("merge"), "row", "left")
     marked = evaluate_once(marked, parts=F.col("lines"), gone=F.coalesce("removed", F.array()))
     staying = F.array_except(F.transform("parts", lambda _, place: place), "gone")
     return marked.select(
