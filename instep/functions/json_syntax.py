@@ -3,6 +3,8 @@
 Spark's JSON parsers refuse very deep documents and very long strings, keys and numbers, and they
 round numbers. These expressions have no such limits, because a value stays the text that it was
 sent as. Each is a SQL lambda, which computes its argument once however often it uses it.
+
+No lambda here may use a variable of an enclosing one: Spark cannot pass such a value to Python.
 """
 
 import uuid
@@ -64,21 +66,22 @@ def _children(matched_levels: int = 8) -> str:
         nested = rf'[\[{{](?:{STRING}|(?>[^"\[\]{{}}]+)|{nested})*+[]}}]'
     child = rf"(?:\A[\[{{]|\G,)\s*+(?![]}}])(?:((?:{_FLAT}|{nested})++)(?=[],}}])|)"
 
-    commas = """
-        aggregate(tokens, named_struct('place', 1, 'depth', 0, 'cuts', array(1)),
-            (seen, token) -> named_struct(
-                'place', seen.place + 1,
-                'depth', seen.depth + int(token IN ('[', '{')) - int(token IN (']', '}')),
-                'cuts', IF(token != ',' OR seen.depth > 1, seen.cuts,
-                    seen.cuts || array(seen.place))
-            )).cuts || array(size(tokens))"""
-    between = f"""
-        transform(slice(cuts, 2, size(cuts)), (cut, n) ->
-            btrim(array_join(slice(tokens, cuts[n] + 1, cut - cuts[n] - 1), ''), '{_SPACE}'))"""
-    tokens = f"regexp_extract_all(text, r'(?:{_FLAT})++|.', 0)"
-    counted = _let("tokens", tokens, _let("cuts", commas, between))
-    matched = f"regexp_extract_all(text, r'{child}')"
-    return _let("matched", matched, f"IF(array_contains(matched, ''), {counted}, matched)")
+    # How many tokens lead up to each of the container's own commas and brackets.
+    gaps = """
+        aggregate(tokens, named_struct('depth', 0, 'run', 0, 'gaps', array_repeat(0, 0)),
+            (seen, token) -> IF(
+                seen.depth = 0 OR seen.depth = 1 AND token IN (',', ']', '}'),
+                named_struct('depth', 1, 'run', 0, 'gaps', seen.gaps || array(seen.run)),
+                named_struct(
+                    'depth', seen.depth + int(token IN ('[', '{')) - int(token IN (']', '}')),
+                    'run', seen.run + 1,
+                    'gaps', seen.gaps))).gaps"""
+    is_own = f"flatten(transform({gaps}, gap -> array_repeat(false, gap) || array(true)))"
+    marked = f"array_join(zip_with(tokens, {is_own}, (token, own) -> IF(own, char(1), token)), '')"
+    tokens = f"regexp_extract_all(found.text, r'(?:{_FLAT})++|.', 0)"
+    counted = _let("tokens", tokens, f"split(btrim({marked}, char(1)), char(1))")
+    found = f"named_struct('text', text, 'all', regexp_extract_all(text, r'{child}'))"
+    return _let("found", found, f"IF(array_contains(found.all, ''), {counted}, found.all)")
 
 
 def _unquoted(quoted: str) -> str:
@@ -95,14 +98,20 @@ def _value(text: str) -> str:
 
 
 def _members() -> str:
-    value = _value("substr(child, length(quoted) + 1)")
-    entry = f"named_struct('key', {_unquoted('quoted')}, 'value', {value})"
-    entry = _let("quoted", f"regexp_extract(child, r'{STRING}', 0)", entry)
-    last_of_each = """
-        IF(size(array_distinct(entries.key)) = size(entries), entries, filter(entries,
-            (entry, n) -> array_position(reverse(entries.key), entry.key) = size(entries) - n))"""
-    entries = f"transform({_children()}, child -> {entry})"
-    return _let("entries", entries, f"map_from_entries({last_of_each})")
+    """Map keys to values. Only an object with a repeated key is built one member at a time."""
+    key = f"regexp_extract(child, r'{STRING}', 0)"
+    keyed = f"named_struct('quoted', {key}, 'whole', ltrim('{_SPACE}', child))"
+    value = _value("substr(member.whole, length(member.quoted) + 1)")
+    entry = f"named_struct('key', {_unquoted('member.quoted')}, 'value', {value})"
+    entries = f"transform(transform({_children()}, child -> {keyed}), member -> {entry})"
+    as_map = """
+        IF(size(array_distinct(entries.key)) = size(entries), map_from_entries(entries),
+            transform_values(
+                aggregate(entries, CAST(map() AS map<string, array<string>>), (so_far, entry) ->
+                    map_zip_with(so_far, map(entry.key, array(entry.value)),
+                        (key, earlier, later) -> coalesce(later, earlier))),
+                (key, boxed) -> boxed[0]))"""
+    return _let("entries", entries, as_map)
 
 
 # Spark's parser settles nearly every text. What it refuses may be broken or merely large.

@@ -100,10 +100,8 @@ def _word_slots(text: Column) -> Column:
     """Hash a text's words and word pairs. A text without words counts as one itself."""
 
     def slots(words: Column) -> Column:
-        def pair(word: Column, place: Column) -> Column:
-            return F.xxhash64(words[place], word)
-
-        pairs = F.transform(F.slice(words, 2, F.size(words)), pair)
+        lefts, rights = (F.slice(words, n, F.greatest(F.size(words) - 1, F.lit(0))) for n in (1, 2))
+        pairs = F.zip_with(lefts, rights, lambda left, right: F.xxhash64(left, right))
         hashes = F.concat(F.transform(words, lambda word: F.xxhash64(word)), pairs)
         hashes = F.when(F.size(words) > 0, hashes).otherwise(F.array(F.xxhash64(text)))
         return F.transform(hashes, lambda value: F.pmod(value, F.lit(WORD_SLOTS)))

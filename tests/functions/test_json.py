@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from instep.functions import json_paths, json_text, json_values
+from instep.functions.batched import map_values
 from instep.functions.json_paths import EVERY, Edit, parse_path
 from instep.functions.times import utc
 from instep.operators.masking import DEFAULT_MASK
@@ -157,6 +158,13 @@ def test_a_long_string_with_escapes_is_decoded_whole(spark):
     assert evaluate(spark, json_values.read, list(map(json.dumps, texts))) == texts
 
 
+def test_a_value_can_go_straight_into_a_python_function(spark):
+    def length(text):
+        return map_values(len, "int", json_values.read(json_values.parse(text), ["a", 0, "b"]))
+
+    assert evaluate(spark, length, ['{"a": [{"b": "four"}]}']) == [4]
+
+
 def test_numbers_are_truncated_by_their_digits(spark):
     cases = {"3.99999999999999999999e0": 3, "-0.9": 0, "0e999999999999": 0, "1e400": None}
     cases |= {"0.0012E+5": 120, "100": 100, '"4"': None}

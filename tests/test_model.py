@@ -48,8 +48,6 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_dir(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_data_is_not_collected_as_metadata(spark, monkeypatch):
-    monkeypatch.setattr("instep.frames.MAX_METADATA_ROWS", 2)
-
+def test_data_is_not_collected_as_metadata(spark):
     with pytest.raises(ValueError, match="more than 2 tables"):
-        collect_metadata(spark.range(3), "tables")
+        collect_metadata(spark.range(3), "tables", limit=2)
