@@ -6,7 +6,7 @@
    over as many tasks as it needs.
 3. Each task builds suffix arrays over pieces of bounded size by deep-shallow sorting. A suffix
    that ties with its neighbour over a whole window is a repeat.
-4. An anchor that spans several pieces leaves one first occurrence of a window in each. These few
+4. An anchor that spans several pieces leaves one first occurrence of a window in each. These
    are compared once more.
 
 Hashes only choose which suffixes meet; bytes decide what is equal. The exception is a copy of a
@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from instep.frames import arrow_schema, join_lookup, union_all
 from instep.llm.anchors import MAX_WINDOW, segments_of
 from instep.llm.arrays import owners, ranges, runs, slices
-from instep.llm.corpus import materialize, one_text_per_id
+from instep.llm.corpus import id_list, materialize, one_text_per_id
 from instep.llm.packets import PACKETS, Shards, received
 from instep.llm.suffix_sort import SHALLOW_DEPTH, sort_suffixes
 from instep.llm.texts import chunks, concatenated
 
 _BYTES_PER_BLOCK = 8 << 20
 _BYTES_PER_SHARD = 16 << 20
+_FINGERPRINTS_PER_SHARD = 1 << 19
 
 _CANDIDATES = "doc_id long, start long, count long, anchor long"
 _SEGMENTS = f"{_CANDIDATES}, text binary"
@@ -61,7 +62,7 @@ def remove_repeated_substrings(
     repeats = _repeated_windows(texts.where(F.length("text") >= window), window, suffixes_per_piece)
     span = F.struct("start", (F.col("start") + F.col("count") + window - 1).alias("end"))
     spans = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    marked = texts.join(materialize(spans), "doc_id", "left")
+    marked = texts.join(materialize(spans).hint("merge"), "doc_id", "left")
     marked = marked.selectExpr("doc_id", "text", "spans.start AS starts", "spans.end AS ends")
     return marked.mapInArrow(partial(_cut_out, arrow_schema(_CLEANED)), _CLEANED)
 
@@ -72,7 +73,7 @@ def _repeated_windows(texts: DataFrame, window: int, suffixes_per_piece: int) ->
     digests = materialize(texts.select("doc_id", digest.alias("digest"), size.alias("size")))
     total = digests.agg(F.sum("size")).first()[0] or 1
     copies = materialize(_whole_copies(digests, window))
-    originals = texts.join(copies.select("doc_id"), "doc_id", "left_anti")
+    originals = texts.join(id_list(copies, "doc_id"), "doc_id", "left_anti")
 
     shards = Shards(math.ceil(total / _BYTES_PER_SHARD))
     sent = originals.mapInArrow(partial(_send_segments, shards, window), PACKETS)
@@ -80,7 +81,7 @@ def _repeated_windows(texts: DataFrame, window: int, suffixes_per_piece: int) ->
     wanted = candidates.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "count", "anchor")).alias("segments")
     )
-    segments = texts.join(materialize(wanted), "doc_id")
+    segments = texts.join(materialize(wanted).hint("merge"), "doc_id")
     segments = materialize(segments.mapInArrow(partial(_cut_segments, window), _SEGMENTS))
 
     in_order = "anchor", "doc_id", "start"
@@ -99,16 +100,37 @@ def _whole_copies(digests: DataFrame, window: int) -> DataFrame:
 
 
 def _across_pieces(firsts: DataFrame, window: int) -> DataFrame:
-    """Find the repeats among windows that came first in their piece. No piece sends one twice."""
-    steps = firsts.select("*", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("step"))
-    windows = steps.selectExpr(
-        "doc_id", "start + step AS start", f"substring(text, int(step) + 1, {window}) AS text"
-    )
+    """Find the repeats among windows that came first in their piece. No piece sends one twice.
+
+    Most of them reach out of a common passage into text of their own. So only their fingerprints
+    are sent at first, and the bytes follow where those meet.
+    """
+    n_windows = firsts.agg(F.sum("count")).first()[0] or 1
+    shards = Shards(math.ceil(n_windows / _FINGERPRINTS_PER_SHARD))
+    at_step = f"substring(text, int(step) + 1, {window})"
+    prints = f"transform(sequence(0, count - 1), step -> xxhash64({at_step})) AS prints"
+    printed = firsts.selectExpr("doc_id", "start", prints)
+    sent = printed.mapInArrow(partial(_send_fingerprints, shards), PACKETS)
+    suspects = shards.grouped(sent).applyInArrow(_with_repeated_anchor, _CANDIDATES)
+    suspects = suspects.toDF("doc_id", "start", "step", "print").join(firsts, ["doc_id", "start"])
+    windows = suspects.selectExpr("doc_id", "start + step AS start", f"{at_step} AS text")
     rank = F.row_number().over(Window.partitionBy("text").orderBy("doc_id", "start"))
     repeats = windows.withColumn("rank", rank).where("rank > 1")
     return repeats.selectExpr("doc_id", "start", "1L AS count")
 
 
+def _send_fingerprints(
+    shards: Shards, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch["prints"].value_lengths().to_numpy(), _FINGERPRINTS_PER_SHARD):
+            doc_id, start, prints = batch[part].columns
+            counts, prints = prints.value_lengths().to_numpy(), prints.flatten().to_numpy()
+            run = (np.repeat(field.to_numpy(), counts) for field in (doc_id, start))
+            unknown = np.zeros(len(prints), bool)
+            yield shards.send(shards.of(prints), *run, ranges(0, counts), prints, unknown)
+
+
 def _send_segments(
     shards: Shards, window: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
