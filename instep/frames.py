@@ -57,14 +57,14 @@ class Routed(NamedTuple):
 def route(rows: DataFrame, target: Column, names: Sequence[str]) -> Routed:
     """Split rows in one pass by the name in `target`, so that each reader scans only its share.
 
-    Rows are gathered by name first, so there are few files per share and not one from every task.
+    Rebalance the rows by their name first, or every task writes a file for every share.
     A share without rows is known to be empty, which costs its readers no job.
     """
     spark, folder = rows.sparkSession, scratch_dir(rows.sparkSession, "route")
     label = F.when(target.isin(*names), F.sha1(target)).otherwise("others")
-    gathered = rows.withColumn("_route", label).hint("rebalance", "_route")
-    gathered.write.partitionBy("_route").parquet(folder)
-    staged, used = spark.read.schema(gathered.schema).parquet(folder), Folder(spark, folder).names()
+    labelled = rows.withColumn("_route", label)
+    labelled.write.partitionBy("_route").parquet(folder)
+    staged, used = spark.read.schema(labelled.schema).parquet(folder), Folder(spark, folder).names()
 
     def share(label: str) -> DataFrame:
         is_own = f"_route = '{label}'" if f"_route={label}" in used else "false"

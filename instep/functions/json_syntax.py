@@ -59,13 +59,16 @@ def _grammar_check() -> str:
     return f"text RLIKE r'{_ONLY_TOKENS}' AND {_let('outline', outline, is_well_formed)}"
 
 
-def _children(matched_levels: int = 8) -> str:
-    """Cut a container at its own commas: by one pattern, or if that is too shallow by counting."""
+def _shallow_value(levels: int = 8) -> str:
+    """Build the pattern of a value with up to so many levels of nesting."""
     nested = "(?!)"
-    for _ in range(matched_levels):
+    for _ in range(levels):
         nested = rf'[\[{{](?:{STRING}|(?>[^"\[\]{{}}]+)|{nested})*+[]}}]'
-    child = rf"(?:\A[\[{{]|\G,)\s*+(?![]}}])(?:((?:{_FLAT}|{nested})++)(?=[],}}])|)"
+    return rf"{STRING}|(?>[\w.+-]+)|{nested}"
 
+
+def _deep_children(text: str) -> str:
+    """Cut a container of any depth at its own commas, by counting brackets."""
     # How many tokens lead up to each of the container's own commas and brackets.
     gaps = """
         aggregate(tokens, named_struct('depth', 0, 'run', 0, 'gaps', array_repeat(0, 0)),
@@ -78,10 +81,9 @@ def _children(matched_levels: int = 8) -> str:
                     'gaps', seen.gaps))).gaps"""
     is_own = f"flatten(transform({gaps}, gap -> array_repeat(false, gap) || array(true)))"
     marked = f"array_join(zip_with(tokens, {is_own}, (token, own) -> IF(own, char(1), token)), '')"
-    tokens = f"regexp_extract_all(found.text, r'(?:{_FLAT})++|.', 0)"
-    counted = _let("tokens", tokens, f"split(btrim({marked}, char(1)), char(1))")
-    found = f"named_struct('text', text, 'all', regexp_extract_all(text, r'{child}'))"
-    return _let("found", found, f"IF(array_contains(found.all, ''), {counted}, found.all)")
+    tokens = f"regexp_extract_all(btrim({text}, '{_SPACE}'), r'(?:{_FLAT})++|.', 0)"
+    children = _let("tokens", tokens, f"split(btrim({marked}, char(1)), char(1))")
+    return f"transform({children}, child -> btrim(child, '{_SPACE}'))"
 
 
 def _unquoted(quoted: str) -> str:
@@ -90,28 +92,44 @@ def _unquoted(quoted: str) -> str:
     cut_up = f"""regexp_replace({quoted}, r'{piece}', '$0","')"""
     pieces = f"'[' || IF(octet_length({quoted}) > 65536, {cut_up}, {quoted}) || ']'"
     decoded = f"array_join(from_json({pieces}, 'array<string>'), '')"
-    return rf"""IF(contains({quoted}, r'\'), {decoded}, btrim({quoted}, '"'))"""
+    return rf"""IF(contains({quoted}, r'\'), {decoded}, replace({quoted}, '"'))"""
+
+
+def _with_nulls(values: str) -> str:
+    return f"transform({values}, item -> IF(item = 'null', NULL, item))"
 
 
-def _value(text: str) -> str:
-    return _let("bare", f"btrim({text}, '{_SPACE}:')", "IF(bare = 'null', NULL, bare)")
+def _elements() -> str:
+    """Match an array's values. One that is too deep for the pattern comes out empty."""
+    element = rf"(?:\A\[|\G,)\s*+(?:({_shallow_value()})\s*+|(?!]))"
+    matched = f"named_struct('text', text, 'items', regexp_extract_all(text, r'{element}'))"
+    items = f"IF(array_contains(found.items, ''), {_deep_children('found.text')}, found.items)"
+    return _with_nulls(_let("found", matched, items))
 
 
 def _members() -> str:
-    """Map keys to values. Only an object with a repeated key is built one member at a time."""
-    key = f"regexp_extract(child, r'{STRING}', 0)"
-    keyed = f"named_struct('quoted', {key}, 'whole', ltrim('{_SPACE}', child))"
-    value = _value("substr(member.whole, length(member.quoted) + 1)")
-    entry = f"named_struct('key', {_unquoted('member.quoted')}, 'value', {value})"
-    entries = f"transform(transform({_children()}, child -> {keyed}), member -> {entry})"
+    """Match an object's keys and values likewise. With a repeated key it is built one by one."""
+    member = rf"(?:\A\{{|\G,)\s*+({STRING})\s*+:\s*+({_shallow_value()}|)\s*+"
+    keys, items = (f"regexp_extract_all(text, r'{member}', {group})" for group in (1, 2))
+    matched = f"named_struct('text', text, 'own', named_struct('keys', {keys}, 'items', {items}))"
+    halves = rf"""named_struct(
+        'keys', transform(children, child -> regexp_extract(child, r'{STRING}', 0)),
+        'items', transform(children, child -> regexp_replace(child, r'\A{STRING}\s*:\s*', '')))"""
+    counted = _let("children", _deep_children("found.text"), halves)
+    own = _let("found", matched, f"IF(array_contains(found.own.items, ''), {counted}, found.own)")
+
+    names = f"transform(own.keys, quoted -> {_unquoted('quoted')})"
+    decoded = f"named_struct('keys', {names}, 'items', {_with_nulls('own.items')})"
     as_map = """
-        IF(size(array_distinct(entries.key)) = size(entries), map_from_entries(entries),
+        IF(size(array_distinct(own.keys)) = size(own.keys), map_from_arrays(own.keys, own.items),
             transform_values(
-                aggregate(entries, CAST(map() AS map<string, array<string>>), (so_far, entry) ->
-                    map_zip_with(so_far, map(entry.key, array(entry.value)),
-                        (key, earlier, later) -> coalesce(later, earlier))),
+                aggregate(
+                    zip_with(own.keys, own.items, (key, item) -> map(key, array(item))),
+                    CAST(map() AS map<string, array<string>>),
+                    (built, one) -> map_zip_with(built, one, (key, old, new) -> coalesce(new, old))
+                ),
                 (key, boxed) -> boxed[0]))"""
-    return _let("entries", entries, as_map)
+    return _let("own", _let("own", own, decoded), as_map)
 
 
 # Spark's parser settles nearly every text. What it refuses may be broken or merely large.
@@ -120,7 +138,7 @@ IS_VALID = f"""text -> text IS NOT NULL AND (
         <=> '{_END_MARK}'
     OR {_grammar_check()})"""
 
-# These take valid JSON without surrounding space, and give null for a value of another kind.
+# These take valid JSON without leading space, and give null for a value of another kind.
 MEMBERS = f"text -> IF(startswith(text, '{{'), {_members()}, NULL)"
-ELEMENTS = f"text -> IF(startswith(text, '['), transform({_children()}, x -> {_value('x')}), NULL)"
+ELEMENTS = f"text -> IF(startswith(text, '['), {_elements()}, NULL)"
 UNQUOTED = f"""text -> IF(startswith(text, '"'), {_unquoted("text")}, NULL)"""

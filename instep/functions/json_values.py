@@ -21,6 +21,7 @@ from instep.functions.times import from_unix_seconds, parse_rfc3339, whole
 
 Path = Sequence[str | int]
 
+_SPACE = " \t\n\r"
 _SIGNED_TYPES = ("int8", "int16", "int32", "int64", "uint64_bits", "time")
 _UNSIGNED_BITS = {"uint8": 8, "uint16": 16, "uint32": 32, "uint64": 64}
 
@@ -55,7 +56,7 @@ def is_object(text: Column) -> Column:
 
 def parse(text: Column) -> Column:
     """Return the value of a text that is exactly one JSON value. Anything else gives null."""
-    return F.when(is_json(text), F.nullif(_bare(text), F.lit("null")))
+    return F.when(is_json(text), F.nullif(F.btrim(text, F.lit(_SPACE)), F.lit("null")))
 
 
 def parse_object(text: Column) -> Column:
@@ -68,12 +69,12 @@ def members(document: Column, path: Path = ()) -> Column:
 
     Of repeated keys the last counts.
     """
-    return apply(json_syntax.MEMBERS, _at(_bare(document), path))
+    return apply(json_syntax.MEMBERS, _at(F.ltrim(document, F.lit(_SPACE)), path))
 
 
 def elements(document: Column, path: Path = ()) -> Column:
     """List the values of the array at a path; null if there is none."""
-    return apply(json_syntax.ELEMENTS, _at(_bare(document), path))
+    return apply(json_syntax.ELEMENTS, _at(F.ltrim(document, F.lit(_SPACE)), path))
 
 
 def compact(text: Column) -> Column:
@@ -122,10 +123,6 @@ def comparable(value: Column) -> Column:
     return F.coalesce(apply(_CANONICAL, apply(_DIGITS, value)), reprinted, compact(value))
 
 
-def _bare(text: Column) -> Column:
-    return F.btrim(text, F.lit(" \t\n\r"))
-
-
 def _at(value: Column, path: Path) -> Column:
     for step in path:
         if isinstance(step, int):

@@ -9,7 +9,7 @@ from instep.formats import Csv
 from instep.functions import json_values
 from instep.jobs.datasets import MESSAGES, POSTS, RUNS, Landed, columns, output_folder, report
 from instep.model import SYNC_TIME, Table, TableSpec
-from instep.operators.quarantine import split_rejects
+from instep.operators.quarantine import check_once
 from instep.session import together
 from instep.sinks.delivery import DeliveryLimits, pack_batches, write_batches
 from instep.sinks.messages import record_messages, table_messages, write_outbox
@@ -44,7 +44,7 @@ def publish_messages(
     sent = inserts(data.spread_table(MESSAGES).rows)
     records = with_stamps(sent, data.rows(RUNS), keep_unknown=True)
     checks = {"unknown run": F.isnull(SYNC_TIME), **defects(row_id=False)}
-    readable, rejected = split_rejects(Table.of("messages", records), checks)
+    readable, rejected = check_once(Table.of("messages", records), checks)
 
     outbox, _ = together(
         spark,

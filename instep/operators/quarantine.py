@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from instep.frames import column
+from instep.frames import column, evaluate_once, route
 from instep.model import ColumnSpec, Table, TableSpec
 from instep.operators.lineage import with_content_id
 
@@ -25,7 +25,11 @@ def first_failure(checks: Mapping[str, Column]) -> Column:
 
 
 def split_rejects(table: Table, checks: Mapping[str, Column]) -> tuple[Table, Table]:
-    """Return the good rows, and the table `<name>_quarantine` with the others."""
+    """Return the good rows, and the table `<name>_quarantine` with the others.
+
+    Each of the two scans the table. Null checks reach the scan, which then skips most data for the
+    second; for costly checks use `check_once`.
+    """
     failed = F.lit(False)
     for check in checks.values():
         failed |= check
@@ -33,6 +37,14 @@ def split_rejects(table: Table, checks: Mapping[str, Column]) -> tuple[Table, Ta
     return table.where(~failed), as_quarantine(rejected)
 
 
+def check_once(table: Table, checks: Mapping[str, Column]) -> tuple[Table, Table]:
+    """Like `split_rejects`, but mark each row in one pass now, and store the two kinds apart."""
+    marked = evaluate_once(table.rows, **{REASON: first_failure(checks)})
+    shares, others, _ = route(marked, F.when(F.isnull(REASON), "good"), ["good"])
+    rejected = table.with_rows(others).declare(columns=[*table.spec.columns, ColumnSpec(REASON)])
+    return table.with_rows(shares["good"].drop(REASON)), as_quarantine(rejected)
+
+
 def as_quarantine(rejected: Table) -> Table:
     """Key rejected rows by their content, so that a repeated load does not list them twice."""
     columns = [ColumnSpec(c.name, c.data_type) for c in rejected.spec.columns]

@@ -17,7 +17,7 @@ from instep.functions.text_forms import text_form
 from instep.functions.times import period_label
 from instep.model import SOURCE_NAME, SYNC_TIME, ColumnSpec, Table, TableSpec
 from instep.operators.lineage import with_random_id
-from instep.operators.quarantine import split_rejects
+from instep.operators.quarantine import check_once
 from instep.operators.records import row_json
 
 DOC_ID = "doc_id"
@@ -72,7 +72,7 @@ def nested_documents(table: Table, columns: Sequence[str] | None = None) -> tupl
         for name in columns
         if table.spec[name].data_type == "json"
     }
-    valid, rejected = split_rejects(table, checks)
+    valid, rejected = check_once(table, checks)
     documents = valid.with_column(ColumnSpec("document", "json"), row_json(valid, columns))
     beside = dict.fromkeys([*table.spec.key, *_bookkeeping(table)])
     return documents.select(*beside, "document"), rejected

@@ -77,6 +77,9 @@ class StoredTable:
         """
         if not self.parts:
             return None if arriving is None else []
+        is_one_part = self.spec.key and self._buckets == 1 and not self.spec.partition_by
+        if is_one_part and arriving is not None and not arriving.isEmpty():
+            return list(self.parts)
         sides = [(arriving, self._place()), (leaving, _PART)]
         names = (rows.selectExpr(f"{name} AS name") for rows, name in sides if rows is not None)
         found = set(union_all(names).distinct().toArrow()["name"].to_pylist())

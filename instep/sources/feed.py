@@ -181,6 +181,7 @@ class MessageFeed:
         fields = ["kind", *_INSERT_FIELDS, *(["where_groups"] if self.with_deletes else [])]
         stamps = self.runs.selectExpr("run_id", *_STAMPS, f"sync_id AS {SYNC_ID}")
         messages = self.messages.where(in_scope).selectExpr(*fields).join(stamps, "run_id", "left")
+        messages = messages.hint("rebalance", "table_name")
         is_insert = F.col("kind") == "insert"
         messages = evaluate_once(messages, **{REASON: F.when(is_insert, first_failure(checks))})
         target = F.when(is_insert & F.isnull(REASON), table_name)

@@ -141,7 +141,7 @@ class ListApi:
             .fillna({"ending": "absent", "pages": 0})
             .select(*LIST, "ending", "pages")
         )
-        records = list_records(parsed, walked)
+        records = list_records(parsed, walked).hint("rebalance")
         return stage(records.withColumn("members", json_values.members(F.col("record")))), ended
 
     def _with_lineage(

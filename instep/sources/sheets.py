@@ -127,7 +127,7 @@ class SheetSource:
             "unknown sheet": ~sheet_id.isin(ids),
             "cells are no JSON object": ~json_values.is_object(F.col("cells")),
         }
-        records = self.records.where(~sheet_id.isin(unwanted))
+        records = self.records.where(~sheet_id.isin(unwanted)).hint("rebalance", "sheet_id")
         records = records.withColumn(REASON, first_failure(checks))
         shares, rejected, _ = route(records, F.when(F.isnull(REASON), sheet_id), ids)
         return Extract(

@@ -4,11 +4,14 @@ import re
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from instep.frames import join_lookup
-from instep.jobs import apis, exports, reports, schemas, transforms, upkeep, vectors
+from instep.frames import join_lookup, stage
+from instep.jobs import apis, exports, reports, schemas, syncs, transforms, upkeep, vectors
+from instep.model import SOURCE_NAME, SYNC_TIME
 from instep.operators.merge import upsert
+from instep.operators.retention import delete_stale_by
 from tests.support import physical_plan, session_setting
 
 JVM_ONLY_JOBS = [
@@ -85,3 +88,45 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, as_if_large)
 
     assert len(joined.collect()) == 30_000
     assert "skew=true" in physical_plan(joined)
+
+
+@pytest.fixture
+def write_plans(monkeypatch):
+    """Record the plan of everything that is written as Parquet, by its folder."""
+    plans, parquet = {}, DataFrameWriter.parquet
+
+    def recording(writer, folder, **options):
+        plans[folder] = writer._df._jdf.queryExecution().executedPlan().toString()
+        parquet(writer, folder, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def test_a_sync_merges_and_deletes_stale_rows_with_one_shuffle(spark, built_dir, write_plans):
+    syncs.sync_restart_after_failure(spark, built_dir)
+
+    merges = [plan for folder, plan in write_plans.items() if "/tables/instances/" in folder]
+    assert merges
+    for plan in merges:
+        assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["arn"]
+        assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "column"), [(transforms.flatten_json, "details"), (apis.sync_payments, "body")]
+)
+def test_documents_are_checked_in_one_plan_only(spark, built_dir, write_plans, job, column):
+    result = job(spark, built_dir)
+
+    plans = [*write_plans.values(), physical_plan(result)]
+    assert sum(f"{column}#" in plan and "parseJson" in plan for plan in plans) == 1
+
+
+def test_a_hot_source_is_split_if_its_cutoffs_cannot_be_broadcast(spark, as_if_large):
+    stamps = [f"string(IF(id % 3 = 0, 0, id)) {SOURCE_NAME}", f"timestamp(id) {SYNC_TIME}"]
+    rows = spark.range(0, 30_000, 1, 8).selectExpr(*stamps, "md5(string(id))")
+    fresh = delete_stale_by(rows, stage(spark.range(3, 4).selectExpr(*stamps)))
+
+    assert len(fresh.collect()) == 29_999
+    assert "skew=true" in physical_plan(fresh)
