@@ -88,7 +88,7 @@ def training_sample(rows: DataFrame, key: str, limit: int, per: Sequence[str]) -
 
     Rows are thinned where they are read, to about twice the limit, so no large group is shuffled.
     """
-    chances = rows.groupBy(*per).agg((2 * limit / F.count("*")).alias("chance"))
+    chances = rows.groupBy(*per).agg((2 * limit / F.approx_count_distinct(key)).alias("chance"))
     thinned = rows.join(materialize(chances), list(per)).where(uniform(key) < F.col("chance"))
     rank = F.row_number().over(Window.partitionBy(*per).orderBy(uniform(key)))
     ranked = thinned.dropDuplicates([*per, key]).withColumn("rank", rank)

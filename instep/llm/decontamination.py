@@ -51,8 +51,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule(
     """
     searched = _with_findings(docs.select("doc_id", "text"), "found", benchmark, rule)
     found = F.col("found")
-    verdict = _is_contaminated(found, rule).alias("contaminated")
-    return searched.select("doc_id", "found.*", _n_hit(found).alias("n_hit"), verdict)
+    contaminated = _is_contaminated(found, rule).alias("contaminated")
+    return searched.select("doc_id", "found.*", _n_hit(found).alias("n_hit"), contaminated)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:

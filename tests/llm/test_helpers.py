@@ -77,7 +77,7 @@ def test_ids_are_broadcast_only_up_to_a_counted_number(spark, most, join):
 
 
 def test_a_training_sample_bounds_large_groups_and_keeps_small_ones(spark):
-    rows = [("large", str(n)) for n in range(2000)] + [("small", "x"), ("small", "y")] * 2
+    rows = [("large", str(n)) for n in range(2000)] + [("small", "x"), ("small", "y")] * 900
 
     sample = training_sample(frame(spark, "kind string, key string", rows), "key", 50, ["kind"])
 

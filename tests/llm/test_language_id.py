@@ -40,8 +40,8 @@ def test_new_texts_of_any_length_are_recognised_and_accepted(spark, model):
 
     found = identify_languages(frame(spark, LABELLED, rows), model)
 
-    verdicts = found.selectExpr("lang = lang_pred", "score BETWEEN 0 AND 1", "rejected")
-    assert_same_rows(verdicts, [(True, True, False)] * len(rows))
+    outcomes = found.selectExpr("lang = lang_pred", "score BETWEEN 0 AND 1", "rejected")
+    assert_same_rows(outcomes, [(True, True, False)] * len(rows))
 
 
 def test_the_whole_text_decides(spark, model):
