@@ -18,7 +18,6 @@ STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 _STRICT_STRING = r'"(?:(?>[^"\\\x00-\x1F]+)|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null"
 _ONLY_TOKENS = rf"\A(?:[\[\]{{}}:, \t\n\r]|{_STRICT_STRING}|{_SCALAR})*+\z"
-_FLAT = rf'{STRING}|(?>[^"\[\]{{}},]+)'
 _SPACE = " \t\n\r"
 
 # No text can contain this mark, which therefore shows that a parser got to the very end.
@@ -59,21 +58,21 @@ def _grammar_check() -> str:
     return f"text RLIKE r'{_ONLY_TOKENS}' AND {_let('outline', outline, is_well_formed)}"
 
 
-def _shallow_value(levels: int = 8) -> str:
-    """Build the pattern of a value with up to so many levels of nesting."""
+def _children(matched_levels: int = 8) -> str:
+    """List an array's values, or an object's keys and values in turn.
+
+    One pattern matches them, unless one is too deep and comes out empty. Then brackets are counted.
+    """
     nested = "(?!)"
-    for _ in range(levels):
+    for _ in range(matched_levels):
         nested = rf'[\[{{](?:{STRING}|(?>[^"\[\]{{}}]+)|{nested})*+[]}}]'
-    return rf"{STRING}|(?>[\w.+-]+)|{nested}"
-
+    child = rf"(?:\A[\[{{]|\G[,:])\s*+(?:({STRING}|(?>[\w.+-]+)|{nested})\s*+|(?![]}}]))"
 
-def _deep_children(text: str) -> str:
-    """Cut a container of any depth at its own commas, by counting brackets."""
-    # How many tokens lead up to each of the container's own commas and brackets.
+    # How many tokens lead up to each of the container's own separators and brackets.
     gaps = """
         aggregate(tokens, named_struct('depth', 0, 'run', 0, 'gaps', array_repeat(0, 0)),
             (seen, token) -> IF(
-                seen.depth = 0 OR seen.depth = 1 AND token IN (',', ']', '}'),
+                seen.depth = 0 OR seen.depth = 1 AND token IN (',', ':', ']', '}'),
                 named_struct('depth', 1, 'run', 0, 'gaps', seen.gaps || array(seen.run)),
                 named_struct(
                     'depth', seen.depth + int(token IN ('[', '{')) - int(token IN (']', '}')),
@@ -81,9 +80,12 @@ def _deep_children(text: str) -> str:
                     'gaps', seen.gaps))).gaps"""
     is_own = f"flatten(transform({gaps}, gap -> array_repeat(false, gap) || array(true)))"
     marked = f"array_join(zip_with(tokens, {is_own}, (token, own) -> IF(own, char(1), token)), '')"
-    tokens = f"regexp_extract_all(btrim({text}, '{_SPACE}'), r'(?:{_FLAT})++|.', 0)"
-    children = _let("tokens", tokens, f"split(btrim({marked}, char(1)), char(1))")
-    return f"transform({children}, child -> btrim(child, '{_SPACE}'))"
+    token = rf'(?:{STRING}|(?>[^"\[\]{{}},:]+))++|.'
+    tokens = f"regexp_extract_all(btrim(found.text, '{_SPACE}'), r'{token}', 0)"
+    pieces = _let("tokens", tokens, f"split(btrim({marked}, char(1)), char(1))")
+    counted = f"transform({pieces}, piece -> btrim(piece, '{_SPACE}'))"
+    found = f"named_struct('text', text, 'items', regexp_extract_all(text, r'{child}'))"
+    return _let("found", found, f"IF(array_contains(found.items, ''), {counted}, found.items)")
 
 
 def _unquoted(quoted: str) -> str:
@@ -99,27 +101,11 @@ def _with_nulls(values: str) -> str:
     return f"transform({values}, item -> IF(item = 'null', NULL, item))"
 
 
-def _elements() -> str:
-    """Match an array's values. One that is too deep for the pattern comes out empty."""
-    element = rf"(?:\A\[|\G,)\s*+(?:({_shallow_value()})\s*+|(?!]))"
-    matched = f"named_struct('text', text, 'items', regexp_extract_all(text, r'{element}'))"
-    items = f"IF(array_contains(found.items, ''), {_deep_children('found.text')}, found.items)"
-    return _with_nulls(_let("found", matched, items))
-
-
 def _members() -> str:
-    """Match an object's keys and values likewise. With a repeated key it is built one by one."""
-    member = rf"(?:\A\{{|\G,)\s*+({STRING})\s*+:\s*+({_shallow_value()}|)\s*+"
-    keys, items = (f"regexp_extract_all(text, r'{member}', {group})" for group in (1, 2))
-    matched = f"named_struct('text', text, 'own', named_struct('keys', {keys}, 'items', {items}))"
-    halves = rf"""named_struct(
-        'keys', transform(children, child -> regexp_extract(child, r'{STRING}', 0)),
-        'items', transform(children, child -> regexp_replace(child, r'\A{STRING}\s*:\s*', '')))"""
-    counted = _let("children", _deep_children("found.text"), halves)
-    own = _let("found", matched, f"IF(array_contains(found.own.items, ''), {counted}, found.own)")
-
-    names = f"transform(own.keys, quoted -> {_unquoted('quoted')})"
-    decoded = f"named_struct('keys', {names}, 'items', {_with_nulls('own.items')})"
+    """Map keys to values. Only an object with a repeated key is built one member at a time."""
+    keys, items = (f"filter(children, (child, n) -> n % 2 = {odd})" for odd in (0, 1))
+    keys = f"transform({keys}, quoted -> {_unquoted('quoted')})"
+    halves = f"named_struct('keys', {keys}, 'items', {_with_nulls(items)})"
     as_map = """
         IF(size(array_distinct(own.keys)) = size(own.keys), map_from_arrays(own.keys, own.items),
             transform_values(
@@ -129,7 +115,7 @@ def _members() -> str:
                     (built, one) -> map_zip_with(built, one, (key, old, new) -> coalesce(new, old))
                 ),
                 (key, boxed) -> boxed[0]))"""
-    return _let("own", _let("own", own, decoded), as_map)
+    return _let("own", _let("children", _children(), halves), as_map)
 
 
 # Spark's parser settles nearly every text. What it refuses may be broken or merely large.
@@ -140,5 +126,5 @@ IS_VALID = f"""text -> text IS NOT NULL AND (
 
 # These take valid JSON without leading space, and give null for a value of another kind.
 MEMBERS = f"text -> IF(startswith(text, '{{'), {_members()}, NULL)"
-ELEMENTS = f"text -> IF(startswith(text, '['), {_elements()}, NULL)"
+ELEMENTS = f"text -> IF(startswith(text, '['), {_with_nulls(_children())}, NULL)"
 UNQUOTED = f"""text -> IF(startswith(text, '"'), {_unquoted("text")}, NULL)"""

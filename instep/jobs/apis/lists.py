@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from instep.frames import union_all
+from instep.frames import spread, union_all
 from instep.functions.times import utc
 from instep.jobs.apis import endpoints
 from instep.jobs.datasets import (
@@ -169,5 +169,5 @@ def _sync_lists(
     """Sync recorded lists for every client that asked `clients_of`, or else the first list."""
     pages = data.rows(PAGES)
     asked = pages.where(F.col("endpoint") == (clients_of or lists[0].spec.name))
-    source = ListApi(recorded_pages(pages), lists, asked.select("scope_id"), run)
+    source = ListApi(recorded_pages(spread(pages)), lists, asked.select("scope_id"), run)
     return sync(data.spark, [source], [Destination(warehouse, WriteMode.OVERWRITE)])
