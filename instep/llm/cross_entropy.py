@@ -7,7 +7,7 @@ target.
 
 The counts grow with the corpus, so they are neither collected nor broadcast. Documents are encoded
 in blocks. A block sends each of its distinct n-grams once, with its counts, to that n-gram's
-shard; the shard adds them up and answers with the totals.
+shard; the shard adds them up and answers with just the totals, in the order of the questions.
 """
 
 import math
@@ -84,10 +84,10 @@ def score_cross_entropy(
     counters = Shards(math.ceil((totals[1] + 1) * model.order / model.ngrams_per_shard))
     # With more addresses than blocks, few blocks have to share one.
     senders = Shards(4 * n_blocks + 1)
-    scorer = _Scorer(model, len(vocabulary) + 2, *totals, arrow_schema(_LOSSES))
+    scorer = _Scorer(model, len(vocabulary) + 2, *totals, counters, senders, arrow_schema(_LOSSES))
     blocks = blocks.withColumn("sender", F.pmod(F.xxhash64("block"), F.lit(senders.count)))
-    questions = counters.grouped(blocks.mapInArrow(partial(scorer.ask, counters), PACKETS))
-    answers = senders.grouped(questions.applyInArrow(lambda sent: _add_up(senders, sent), PACKETS))
+    questions = counters.grouped(blocks.mapInArrow(scorer.ask, PACKETS))
+    answers = senders.grouped(questions.applyInArrow(lambda sent: scorer.answer(sent), PACKETS))
     answered = blocks.toDF(*blocks.columns).groupBy("sender").cogroup(answers)
     losses = answered.applyInArrow(lambda own, counts: scorer.score(own, counts), _LOSSES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
@@ -127,18 +127,11 @@ def _encode(
         yield pa.record_batch(fields)
 
 
-def _add_up(senders: Shards, packets: pa.Table) -> pa.Table:
-    sender, ngram, *counts = received(packets)
-    order = stable_order(ngram)
-    heads, sizes = runs(ngram[order])
-    totals = (np.repeat(np.add.reduceat(count[order], heads), sizes) for count in counts)
-    return pa.table(senders.send(sender[order], ngram[order], *totals))
-
-
 class _Block:
     """The tokens of some documents in one array."""
 
     def __init__(self, rows: pa.Table | pa.RecordBatch, place: int) -> None:
+        self.number = rows["block"][place].as_py()
         self.doc_ids = rows["doc_ids"][place].values
         self.lengths = rows["lengths"][place].values.to_numpy()
         self.is_target = rows["is_target"][place].values.to_numpy(zero_copy_only=False)
@@ -170,35 +163,53 @@ class _Scorer:
     n_symbols: int
     target_tokens: int
     all_tokens: int
+    counters: Shards
+    senders: Shards
     schema: pa.Schema
 
-    def ask(self, counters: Shards, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for place, sender in enumerate(batch["sender"].to_pylist()):
                 block = _Block(batch, place)
                 in_target = block.is_target[block.document]
-                for ngrams in block.ngrams(self.model.order, self.n_symbols + 1):
+                for question, ngrams in self._questions(block):
                     order = stable_order(ngrams)
                     heads, count = runs(ngrams[order])
                     target_count = np.add.reduceat(in_target[order], heads, dtype=np.int64)
-                    ngram, address = ngrams[order[heads]], np.full(len(heads), sender)
-                    yield counters.send(counters.of(ngram), address, ngram, target_count, count)
-
-    def score(self, blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        known = received(answers)
-        known = known[:, stable_order(known[0])]
-        scored = [self._losses(_Block(blocks, place), known) for place in range(len(blocks))]
+                    ngram = ngrams[order[heads]]
+                    reply_to = np.full(len(heads), sender), np.full(len(heads), question)
+                    shard = self.counters.of(ngram)
+                    yield self.counters.send(shard, *reply_to, ngram, target_count, count)
+
+    def answer(self, packets: pa.Table) -> pa.Table:
+        sender, question, ngram, *counts = received(packets)
+        order = stable_order(ngram)
+        heads, sizes = runs(ngram[order])
+        for count in counts:
+            count[order] = np.repeat(np.add.reduceat(count[order], heads), sizes)
+        shard = np.full(len(ngram), packets["route"][0].as_py())
+        return pa.table(self.senders.send(sender, question, shard, *counts))
+
+    def score(self, blocks: pa.Table, packets: pa.Table) -> pa.Table:
+        answers = received(packets)
+        scored = [self._losses(_Block(blocks, place), answers) for place in range(len(blocks))]
         return pa.Table.from_batches(scored, self.schema)
 
-    def _losses(self, block: _Block, known: np.ndarray) -> pa.RecordBatch:
+    def _questions(self, block: _Block) -> Iterator[tuple[int, np.ndarray]]:
+        """Give a block's n-grams of each order, under a number that no other question has."""
+        order = self.model.order
+        return enumerate(block.ngrams(order, self.n_symbols + 1), block.number * order)
+
+    def _losses(self, block: _Block, answers: np.ndarray) -> pa.RecordBatch:
         scale = np.array([[1.0], [self.target_tokens / self.all_tokens]])
         counted_in = np.stack([block.is_target, np.ones_like(block.is_target)])
         totals = np.array([[self.target_tokens], [self.all_tokens]]) - counted_in * block.lengths
 
         chance, prior = 1 / self.n_symbols, self.n_symbols
         contexts, n_documents = (totals * scale)[:, block.document], None
-        for ngrams in block.ngrams(self.model.order, self.n_symbols + 1):
-            counts = _counts_elsewhere(block, ngrams, known, counted_in) * scale
+        for question, ngrams in self._questions(block):
+            answer = answers[1:].compress(answers[0] == question, axis=1)
+            counts = self._counts_elsewhere(block, ngrams, answer, counted_in) * scale
             chance = (counts + prior * chance) / (contexts + prior)
             if n_documents is None:
                 n_documents = counts[:, block.firsts + block.lengths - 1]
@@ -206,15 +217,17 @@ class _Scorer:
         losses = np.add.reduceat(-np.log2(chance), block.firsts, axis=1) / block.lengths
         return pa.record_batch([block.doc_ids, block.lengths, *losses], schema=self.schema)
 
-
-def _counts_elsewhere(
-    block: _Block, ngrams: np.ndarray, known: np.ndarray, counted_in: np.ndarray
-) -> np.ndarray:
-    """Look up how often each token's n-gram occurs outside its own document."""
-    order = stable_order(ngrams)
-    ngram, document = ngrams[order], block.document[order]
-    heads, own = runs(ngram, document)
-    totals = known[1:, np.searchsorted(known[0], ngram[heads])]
-    run = np.empty_like(order)
-    run[order] = owners(own)
-    return (totals - counted_in[:, document[heads]] * own).take(run, axis=1)
+    def _counts_elsewhere(
+        self, block: _Block, ngrams: np.ndarray, answer: np.ndarray, counted_in: np.ndarray
+    ) -> np.ndarray:
+        """Look up how often each token's n-gram occurs outside its own document."""
+        order = stable_order(ngrams)
+        ngram, document = ngrams[order], block.document[order]
+        heads, sizes = runs(ngram)
+        answered_at = np.empty_like(heads)
+        answered_at[stable_order(self.counters.of(ngram[heads]))] = stable_order(answer[0])
+        _, in_document = runs(ngram, document)
+        place, own = np.empty((2, len(order)), np.int64)
+        place[order] = np.repeat(answered_at, sizes)
+        own[order] = np.repeat(in_document, in_document)
+        return answer[1:].take(place, axis=1) - counted_in.take(block.document, axis=1) * own

@@ -19,15 +19,21 @@ _RECORDS_PER_HOP = 1 << 20
 
 
 def pack(records: np.ndarray) -> bytes:
-    """Compress a matrix of integers that has one row per field."""
-    plain = records.astype("<i8", copy=False).tobytes()
-    return bytes([len(records)]) + pa.compress(plain, "zstd", asbytes=True)
+    """Compress a matrix of integers that has one row per field.
+
+    Each field is stored as its lowest bytes, then the next higher ones, which are mostly alike.
+    """
+    digits = np.ascontiguousarray(records, "<i8").view(np.uint8).reshape(len(records), -1, 8)
+    return bytes([len(records)]) + pa.compress(digits.mT.copy(), "zstd", asbytes=True)
 
 
 def unpack(packet: bytes, records: int) -> np.ndarray:
     fields = packet[0]
-    plain = pa.decompress(packet[1:], 8 * fields * records, "zstd", asbytes=True)
-    return np.frombuffer(plain, "<i8").reshape(fields, records)
+    planes = np.frombuffer(pa.decompress(packet[1:], 8 * fields * records, "zstd"), np.uint8)
+    digits = np.empty((fields, records, 8), np.uint8)
+    for place, plane in enumerate(planes.reshape(fields, 8, records).swapaxes(0, 1)):
+        digits[..., place] = plane
+    return digits.view("<i8")[..., 0]
 
 
 @dataclass(frozen=True)
@@ -64,7 +70,7 @@ class Shards:
 
 
 def received(packets: pa.Table) -> np.ndarray:
-    """Return the fields of all records that were sent to one shard."""
+    """Return the fields of a shard's records. Those that were sent together keep their order."""
     return _records(packets)[1:]
 
 
