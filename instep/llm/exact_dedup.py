@@ -66,7 +66,8 @@ class DigestIndex:
         """
         digest = text_digest(F.col("text")).alias("digest")
         digests = materialize(identified_rows(docs).select("doc_id", digest).distinct())
-        firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+        # Stored, or Spark would join before it aggregates and send a frequent text to one task.
+        firsts = materialize(digests.groupBy("digest").agg(F.min("doc_id").alias("first_id")))
         # A task per bucket, so that a batch adds one sorted file to each.
         self.unseen(firsts).repartition(self.buckets, "digest").write.insertInto(self._table)
         keepers = materialize(self._merge(firsts.select("digest"), "inner"))
@@ -80,6 +81,8 @@ class DigestIndex:
 
 def with_group_sizes(decisions: DataFrame) -> DataFrame:
     """Add `group_size`, the number of these documents that have the same text."""
+    # Counted straight after the join that made them, a frequent text would stay in one task.
+    decisions = materialize(decisions)
     sizes = decisions.groupBy("digest").agg(F.count("*").alias("group_size"))
     return decisions.join(materialize(sizes), "digest")
 
@@ -89,8 +92,8 @@ def drop_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
     One row is kept per id. Rows without an id pass.
     """
-    verdicts = index.add(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
-    kept = without_documents(docs, verdicts.where("NOT kept"))
+    fates = index.add(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    kept = without_documents(docs, fates.where("NOT kept"))
     if not ids_repeat(docs):
         return kept
     named = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
