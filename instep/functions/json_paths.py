@@ -114,13 +114,18 @@ def _may_hold(text: Column, paths: Iterable[Path]) -> Column:
 
 
 class _Document:
-    """Finds values in valid JSON text, scanning each container at most once."""
+    """Finds values in valid JSON text, scanning each container at most once.
+
+    Of members with the same key the last is the child, and the others are `shadowed`. A path
+    matches those too, or a secret could hide in one.
+    """
 
     def __init__(self, text: str) -> None:
         self.text = text
         start = len(text) - len(text.lstrip())
         self.root = (start, start, len(text))
         self._scanned: dict[int, dict[str | int, Span]] = {}
+        self.shadowed: dict[int, list[tuple[str, Span]]] = {}
         self._ends: dict[int, int] = {}
         self._decode = json.JSONDecoder(parse_int=str).raw_decode
 
@@ -136,21 +141,25 @@ class _Document:
                 end = self._end_of(start)
             if key:
                 key = json.loads(key) if "\\" in key else key[1:-1]
+            if key in found:
+                self.shadowed.setdefault(opening, []).append((key, found[key]))
             found[len(found) if key is None else key] = (child.start(1), start, end)
         return found
 
     def find(self, path: Path, at: Span | None = None) -> tuple[list[Span], str]:
         """Return a path's matches and their raw text, with one array level for each EVERY."""
         _, start, end = at = at or self.root
-        for depth, step in enumerate(path, start=1):
-            if step is EVERY and self.text[start] == "[":
-                found = [self.find(path[depth:], child) for child in self.children(start).values()]
-                texts = ",".join(raw for _, raw in found if raw)
-                return [span for spans, _ in found for span in spans], f"[{texts}]"
-            if (at := self.children(start).get(step)) is None:
-                return [], ""
-            _, start, end = at
-        return [at], self.text[start:end]
+        if not path:
+            return [at], self.text[start:end]
+        step, rest, children = path[0], path[1:], self.children(start)
+        if step is EVERY and self.text[start] == "[":
+            found = [self.find(rest, child) for child in children.values()]
+            texts = ",".join(raw for _, raw in found if raw)
+            return [span for spans, _ in found for span in spans], f"[{texts}]"
+        spans, raw = self.find(rest, children[step]) if step in children else ([], "")
+        for key, earlier in self.shadowed.get(start, ()):
+            spans += self.find(rest, earlier)[0] if key == step else []
+        return spans, raw
 
     def _end_of(self, opening: int) -> int:
         """Skip a container. One too deep for the decoder has its brackets matched on a stack."""
@@ -188,8 +197,10 @@ def _sanitize(text: str) -> str:
 def _key_splices(document: _Document) -> Iterator[Splice]:
     unvisited = [0]
     while unvisited:
-        taken = set()
-        for name, (head, start, end) in reversed(document.children(unvisited.pop()).items()):
+        taken, opening = set(), unvisited.pop()
+        last_first = sorted(document.children(opening).items(), key=lambda child: -child[1][0])
+        yield from ((head, end, "") for _, (head, _, end) in document.shadowed.get(opening, ()))
+        for name, (head, start, end) in last_first:
             if isinstance(name, str):
                 name = re.sub(r"\W", "_", name, flags=re.ASCII)
                 if name in taken:

@@ -132,6 +132,17 @@ def test_validity_is_also_exact_where_sparks_parser_gives_up(spark, documents):
     assert evaluate(spark, json_values.is_json, texts) == expected
 
 
+def test_every_use_of_a_repeated_key_is_edited(spark):
+    def edited(text):
+        hidden = json_paths.edit_paths(text, [Edit(("a-", "b"), lambda _: "0")])
+        pruned = json_paths.remove_paths(text, [("a-",)])
+        return F.array(hidden, pruned, json_paths.sanitize_keys(text))
+
+    (results,) = evaluate(spark, edited, ['{"a-":{"b":1,"b":2},"a_":3,"a-":{"b":4}}'])
+
+    assert results == ['{"a-":{"b":0,"b":0},"a_":3,"a-":{"b":0}}', '{"a_":3}', '{"a_":{"b":4}}']
+
+
 def test_text_after_a_value_cannot_pass_for_its_end(spark):
     texts = ['{"a":2},"end of document"', '{"a":2},"end of document"]', "1],[2", " {} ", None]
 
