@@ -31,7 +31,7 @@ def link_quotations(messages: DataFrame, min_share: float = 0.25) -> DataFrame:
     that the turn wrote. The greatest share wins, and of equal ones the later turn. A level whose
     best share is below `min_share` quotes something from outside and gives no row.
     """
-    links = _quote_links(_parsed(messages), min_share)
+    links = _quote_links(_with_lines(_identified(messages)), min_share)
     return links.selectExpr(
         "id.conv_id", "id.turn", "depth", "original.turn AS quoted_turn", "share"
     )
@@ -50,10 +50,11 @@ def build_conversations(
     text in ChatML. A branch continues in a new part after every `max_messages` messages. Quotes
     and their "... wrote:" lines are gone; every message is in exactly one row as its own.
     """
-    parsed = _parsed(messages)
+    identified = _identified(messages)
+    parsed, ids = _with_lines(identified), materialize(identified.select("id").distinct())
     links = _quote_links(parsed, min_share).groupBy("id")
     quoted = links.agg(F.min_by("original", "depth").alias("quoted"))
-    parents = _with_previous(materialize(parsed.select("id").distinct())).join(quoted, "id", "left")
+    parents = _with_previous(ids).join(quoted, "id", "left")
     parents = parents.selectExpr(
         "id", "coalesce(quoted, previous) AS parent", "quoted IS NOT NULL AS by_quote"
     )
@@ -75,8 +76,8 @@ def build_conversations(
     )
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    """Give each message an `id` that sorts in thread order, and its `lines` with their depth."""
+def _identified(messages: DataFrame) -> DataFrame:
+    """Give each message an `id` that sorts in thread order."""
     role, text, turn = F.coalesce("role", F.lit("unknown")), text_or_empty(), F.col("turn")
     identity = F.struct(
         F.col("conv_id").alias("conv_id"),
@@ -84,14 +85,18 @@ def _parsed(messages: DataFrame) -> DataFrame:
         turn.cast("long").alias("turn"),
         F.xxhash64(role, text).alias("content"),
     )
+    return messages.select(identity.alias("id"), role.alias("role"), text.alias("text"))
+
+
+def _with_lines(identified: DataFrame) -> DataFrame:
+    """Add the `lines` of each message, with their depth of quoting."""
 
     def parse_line(line: Column) -> Column:
         marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
         depth = F.length(F.translate(marks, " \t", ""))
         return F.struct(depth.alias("depth"), F.substr(line, F.length(marks) + 1).alias("body"))
 
-    rows = messages.select(identity.alias("id"), role.alias("role"), text.alias("text"))
-    return evaluate_once(rows, lines=F.transform(F.split("text", r"\r?\n"), parse_line))
+    return evaluate_once(identified, lines=F.transform(F.split("text", r"\r?\n"), parse_line))
 
 
 def _own_text() -> Column:
@@ -126,7 +131,7 @@ def _hashed_passages(parsed: DataFrame) -> DataFrame:
     marked = evaluate_once(parsed, starts=F.array_compact(F.transform("lines", start_of_paragraph)))
     paragraphs = marked.select("id", F.explode(F.transform("starts", paragraph)).alias("lines"))
     sentences = F.split(F.array_join("lines.body", " "), _SENTENCE_END)
-    passages = F.array_distinct(F.transform(F.concat("lines.body", sentences), _normalised))
+    passages = F.array_distinct(F.transform(F.array_union("lines.body", sentences), _normalised))
     depth = F.col("lines")[0]["depth"].alias("depth")
     found = paragraphs.select("id", depth, F.explode(passages).alias("text")).where("text != ''")
     passage = F.struct("id.conv_id", F.xxhash64("text").alias("hash"))
@@ -134,7 +139,8 @@ def _hashed_passages(parsed: DataFrame) -> DataFrame:
 
 
 def _normalised(passage: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", " "))
+    """Keep only letters and digits, in lower case. Spaces go first, which needs no pattern."""
+    return F.lower(F.regexp_replace(F.replace(passage, F.lit(" ")), r"[^\p{L}\p{N}]+", ""))
 
 
 def _quote_links(parsed: DataFrame, min_share: float) -> DataFrame:
