@@ -132,8 +132,13 @@ def calibrate(
 
 def topic_by_keywords(text: Column, topics: Mapping[str, Sequence[str]], default: str) -> Column:
     """Name the first topic that has one of its keywords in the text, ignoring ASCII case."""
-    patterns = {topic: "|".join(map(re.escape, words)) for topic, words in topics.items() if words}
-    found = (F.when(text.rlike(rf"(?i)\b(?:{p})\b"), topic) for topic, p in patterns.items())
+
+    def has_one_of(words: Sequence[str]) -> Column:
+        # Testing the first letter rules out most positions faster than testing for a word's start.
+        initials = re.escape("".join(word[0] for word in words))
+        return text.rlike(rf"(?i)(?=[{initials}])\b(?:{'|'.join(map(re.escape, words))})\b")
+
+    found = (F.when(has_one_of(words), topic) for topic, words in topics.items() if words)
     return F.coalesce(*found, F.lit(default))
 
 
