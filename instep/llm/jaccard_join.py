@@ -215,30 +215,37 @@ def _trips_to_first_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def _pairs(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    one, other, jaccard = _verify(similarity, tile)
-    ids = tile["set_id"].to_numpy()
-    left, right = np.minimum(ids[one], ids[other]), np.maximum(ids[one], ids[other])
-    return pa.table({"left_id": left, "right_id": right, "jaccard": jaccard})
+    left, right, jaccard = _verify(similarity, tile)
+    rows, columns = np.nonzero(jaccard)
+    low, high = np.sort(tile["set_id"].to_numpy()[np.stack([left[rows], right[columns]])], axis=0)
+    return pa.table({"left_id": low, "right_id": high, "jaccard": jaccard[rows, columns]})
 
 
 def _forest(similarity: Similarity, tile: pa.Table) -> pa.Table:
     """Sum a tile up in one row per linked set: its partners here, and the root of their tree."""
     tile = tile.sort_by("set_id")
-    one, other, _ = _verify(similarity, tile)
-    ends, far_ends = np.concatenate([one, other]), np.concatenate([other, one])
+    left, right, jaccard = _verify(similarity, tile)
+    linked = jaccard > 0
+    sides = (left, right, linked), (right, left, linked.T)
     ids, copies = tile["set_id"].to_numpy(), tile["copies"].to_numpy()
-    partners = np.bincount(ends, copies[far_ends], len(ids)).astype(np.int64)
-
-    root = np.arange(len(ids))
-    while (root[one] != root[other]).any():
-        np.minimum.at(root, root[ends], root[far_ends])
-        while (root[root] != root).any():
-            root = root[root]
+    partners = np.zeros(len(ids), np.int64)
+    for own, others, links in sides:
+        partners[own] += links @ copies[others]
+
+    root, before = np.arange(len(ids), dtype=np.int32), None
+    while not np.array_equal(root, before):
+        before, root = root, root[root]
+        for own, others, links in sides:
+            nearest = np.where(links, root[others], len(ids)).min(axis=1, initial=len(ids))
+            root[own] = np.minimum(root[own], nearest)
     return pa.table({"set_id": ids, "root": ids[root], "partners": partners}).filter(partners > 0)
 
 
 def _verify(similarity: Similarity, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return both rows and the similarity of each pair that shares a band and is similar enough."""
+    """Return the rows of a tile's two blocks, and the matrix of their similarities.
+
+    It has 0 for pairs that share no band or are not similar enough.
+    """
     is_high = tile["is_high"].to_numpy()
     left = np.flatnonzero(~is_high)
     right = left if tile["at_home"][0].as_py() else np.flatnonzero(is_high)
@@ -246,16 +253,15 @@ def _verify(similarity: Similarity, tile: pa.Table) -> tuple[np.ndarray, np.ndar
     candidates = np.zeros((len(left), len(right)), bool)
     for left_band, right_band in zip(bands[left].T, bands[right].T.copy(), strict=True):
         candidates |= left_band[:, None] == right_band
-    rows, columns = np.nonzero(np.triu(candidates, 1) if right is left else candidates)
+    candidates = np.triu(candidates, 1) if right is left else candidates
 
     texts = tile["text"].combine_chunks()
     parts = [ngram_sets(texts[part], similarity.n) for part in text_slices(texts)]
     sets = NgramSets(*map(np.concatenate, zip(*parts, strict=True)))
-    common = _intersection_sizes(sets, left, right)[rows, columns]
-    one, other = left[rows], right[columns]
-    jaccard = common / (sets.sizes[one] + sets.sizes[other] - common)
-    linked = jaccard >= similarity.threshold
-    return one[linked], other[linked], jaccard[linked]
+    jaccard = _intersection_sizes(sets, left, right)
+    jaccard /= sets.sizes[left, None] + (sets.sizes[right] - jaccard)
+    jaccard *= candidates & (jaccard >= similarity.threshold)
+    return left, right, jaccard
 
 
 def _intersection_sizes(sets: NgramSets, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -266,10 +272,10 @@ def _intersection_sizes(sets: NgramSets, left: np.ndarray, right: np.ndarray) ->
     counts = counts[counts > 1]
     bounds = offsets_of(counts)
 
-    common = np.zeros((len(left), len(right)), np.int64)
+    common = np.zeros((len(left), len(right)))
     for first in range(0, len(counts), _NGRAMS_PER_PRODUCT):
         part = counts[first : first + _NGRAMS_PER_PRODUCT]
         incidence = np.zeros((len(sets.sizes), len(part)), np.float32)
         incidence[holder[bounds[first] : bounds[first + len(part)]], owners(part)] = 1
-        common += (incidence[left] @ incidence[right].T).astype(np.int64)
+        common += incidence[left] @ incidence[right].T
     return common

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.frames import arrow_schema
-from instep.llm.arrays import offsets_of, owners, runs
+from instep.llm.arrays import runs
 from instep.llm.corpus import materialize, training_sample
 from instep.llm.texts import decoded
 
@@ -186,16 +186,19 @@ def _fit(sample: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
 
 def _spherical_kmeans(vectors: list[Vector], clusters: int) -> np.ndarray:
     """Return a unit column for each cluster that has members."""
-    features, weights = map(np.concatenate, zip(*vectors, strict=True))
-    sizes = np.array([len(own) for own, _ in vectors])
-    owner, firsts = owners(sizes), offsets_of(sizes)[:-1]
-    centroids = np.zeros((clusters, _FEATURES), np.float32)
-    for centroid, seed in zip(centroids, np.random.default_rng(0).permutation(len(vectors))):
-        centroid[vectors[seed][0]] = vectors[seed][1]
+    groups = [[vectors[n]] for n in np.random.default_rng(0).permutation(len(vectors))[:clusters]]
     for _ in range(_KMEANS_STEPS):
-        cosines = [np.add.reduceat(centroid[features] * weights, firsts) for centroid in centroids]
-        _, nearest = np.unique(np.argmax(cosines, axis=0), return_inverse=True)
-        cells = nearest[owner] * _FEATURES + features
-        sums = np.bincount(cells, weights, (nearest.max() + 1) * _FEATURES).reshape(-1, _FEATURES)
-        centroids = (sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32)
-    return centroids.T.copy()
+        centroids = _mean_directions(groups)
+        groups = [[] for _ in groups]
+        for features, weights in vectors:
+            groups[(weights @ centroids[features]).argmax()].append((features, weights))
+        groups = list(filter(None, groups))
+    return _mean_directions(groups)
+
+
+def _mean_directions(groups: list[list[Vector]]) -> np.ndarray:
+    sums = np.zeros((len(groups), _FEATURES))
+    for total, group in zip(sums, groups, strict=True):
+        for features, weights in group:
+            total[features] += weights
+    return np.ascontiguousarray(sums.T / np.linalg.norm(sums, axis=1), np.float32)
