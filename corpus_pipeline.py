@@ -7,7 +7,7 @@ texts are read whole, and an empty table passes through every stage.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from instep.llm.corpus import materialize
+from instep.llm.corpus import materialize, prefer_small_batches
 from instep.llm.decontamination import drop_contaminated
 from instep.llm.exact_dedup import DigestIndex, drop_exact_copies
 from instep.llm.jaccard_join import drop_near_copies
@@ -18,6 +18,7 @@ from instep.session import scratch_dir
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are far from every labelled language."""
+    prefer_small_batches(spark)
     return drop_unidentified(docs, fit_language_model(docs))
 
 
@@ -28,11 +29,13 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies. Rows without an id or words pass."""
+    prefer_small_batches(spark)
     return drop_near_copies(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop rows that have a twentieth or more of their words from the benchmark."""
+    prefer_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

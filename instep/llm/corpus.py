@@ -7,7 +7,7 @@ apart: their reports leave out rows without an id, and their filters let such ro
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from instep.session import scratch_dir
@@ -15,6 +15,17 @@ from instep.session import scratch_dir
 MAX_BROADCAST_IDS = 2_000_000
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 2 MiB at a time from now on, unless the session names a size itself.
+
+    Spark's default is 64 MiB. Both the JVM and the Python workers tend to keep the memory of their
+    largest batch, outside the heap. Results stay the same, and a longer text still travels whole.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

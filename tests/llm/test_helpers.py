@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from instep.llm.arrays import slices, stable_order
-from instep.llm.corpus import id_list, materialize, training_sample
+from instep.llm.corpus import id_list, materialize, prefer_small_batches, training_sample
 from instep.llm.graphs import chain_positions, connected_components
 from instep.llm.packets import PACKETS, Shards, received
 from instep.llm.texts import split_words
@@ -101,3 +101,25 @@ def test_positions_in_chains(spark):
     places = chain_positions(frame(spark, "node long, previous long", links))
 
     assert_same_rows(places, [*((n, chain[0], i) for i, n in enumerate(chain)), (99, 99, 0)])
+
+
+def test_small_batches_keep_every_text_whole(spark):
+    session = spark.newSession()
+    prefer_small_batches(session)
+    sizes = "IF(id = 40, 3000000, 100000)"
+    texts = session.range(100, numPartitions=1).selectExpr(f"repeat('x', {sizes}) AS text")
+
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [sum(map(len, batch["text"].to_pylist()))]})
+
+    batches = [row.size for row in texts.mapInArrow(measure, "size long").collect()]
+    assert sum(batches) == 12_900_000
+    assert 3_000_000 <= max(batches) <= 3_000_000 + (2 << 20)
+
+
+def test_small_batches_yield_to_the_sessions_own_setting(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set(setting, "16m")
+    prefer_small_batches(session)
+    assert session.conf.get(setting) == "16m"
