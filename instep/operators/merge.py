@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from instep.datatypes import quote
 from instep.frames import union_all
 from instep.model import Table
-from instep.operators.retention import blank_stale, mark_stale
+from instep.operators.retention import mark_stale
 
 # Marks a tombstone: the key and version of a deleted row, kept so that no older version returns.
 DELETED = "_deleted"
@@ -76,15 +76,11 @@ def upsert_with_tombstones(
     """Merge a batch into rows and tombstones, and mark what `cutoffs` make stale as `_deleted`.
 
     Only a greater version replaces a tombstone, so the order of the batches does not matter.
-
-    A stored row that is already stale will be replaced or deleted, so it enters the merge without
-    its values. In a full re-sync that is every stored row of the source, which halves the shuffle.
     """
     rank = [*version, DELETED] if version else []
+    merged = upsert(stored, as_live(batch), key, rank, order_by)
     if cutoffs is None:
-        return upsert(stored, as_live(batch), key, rank, order_by)
-    values = set(batch.columns) - {*key, *version, *cutoffs.columns}
-    merged = upsert(blank_stale(stored, cutoffs, values), as_live(batch), key, rank, order_by)
+        return merged
     marked = mark_stale(merged, cutoffs, "_is_stale")
     return marked.withColumn(DELETED, F.expr(f"{DELETED} OR _is_stale")).drop("_is_stale")
 

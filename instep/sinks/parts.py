@@ -8,7 +8,7 @@ which names its spec and its folders. Any Parquet reader finds one row per key i
 import math
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,9 @@ _LOAD = "_load"
 _PART = "_part"
 _MAX_BUCKETS = 1 << 22
 
+# Adds the column `_deleted` to stored rows.
+Mark = Callable[[DataFrame], DataFrame]
+
 
 class Part(NamedTuple):
     """What a folder holds: the rows, or tombstones, of one partition and one of so many buckets."""
@@ -66,23 +69,21 @@ class StoredTable:
     def rows_and_tombstones(self, folders: Collection[str]) -> DataFrame:
         return self._scan(folders, f"endswith({_PART}, 'deleted') AS {DELETED}")
 
-    def located_rows(self) -> DataFrame:
-        """Read the rows with the folder of each, for `touched`."""
-        return self._scan(self.live, f"'{_LOAD}=' || {_LOAD} || '/{_PART}=' || {_PART} AS {_PART}")
-
-    def touched(self, arriving: DataFrame | None, leaving: DataFrame | None) -> list[str] | None:
-        """List the folders that may hold a key of `arriving` or do hold a row of `leaving`.
+    def touched(self, arriving: DataFrame | None, mark: Mark | None) -> list[str] | None:
+        """List the folders that may hold a key of `arriving` or do hold a row that `mark` deletes.
 
-        Gives None if both are found to be empty. Only names of parts are fetched, never rows.
+        Gives None if no row is found to come or go. Only names of parts are fetched, never rows.
         """
         if not self.parts:
             return None if arriving is None else []
         is_one_part = self.spec.key and self._buckets == 1 and not self.spec.partition_by
         if is_one_part and arriving is not None and not arriving.isEmpty():
             return list(self.parts)
-        sides = [(arriving, self._place()), (leaving, _PART)]
-        names = (rows.selectExpr(f"{name} AS name") for rows, name in sides if rows is not None)
-        found = set(union_all(names).distinct().toArrow()["name"].to_pylist())
+        names = [] if arriving is None else [arriving.selectExpr(f"{self._place()} AS {_PART}")]
+        if mark and self.live:
+            location = f"'{_LOAD}=' || {_LOAD} || '/{_PART}=' || {_PART} AS {_PART}"
+            names.append(mark(self._scan(self.live, location)).where(DELETED).select(_PART))
+        found = names and set(union_all(names).distinct().toArrow()[_PART].to_pylist())
         if not found:
             return None
 

@@ -22,9 +22,9 @@ from instep.model import Table, TableSpec
 from instep.operators.deletes import Group, matches
 from instep.operators.merge import DELETED, as_live, upsert_with_tombstones
 from instep.operators.migration import Action, plan_migration, refuse_unsafe
-from instep.operators.retention import mark_stale
+from instep.operators.retention import blank_stale, mark_stale
 from instep.session import concurrently
-from instep.sinks.parts import StoredTable
+from instep.sinks.parts import Mark, StoredTable
 
 DEFAULT_BUCKET_BYTES = 256 << 20
 MAX_WRITE_ATTEMPTS = 10
@@ -41,6 +41,10 @@ def _retry_on_conflict(write: Callable[..., Any]) -> Callable[..., Any]:
     return retrying
 
 
+def _stale(cutoffs: DataFrame) -> Mark:
+    return lambda rows: mark_stale(rows, cutoffs, DELETED)
+
+
 class Warehouse:
     """The tables under one folder.
 
@@ -139,19 +143,22 @@ class Warehouse:
             self.append(table)
             return
         stored = self._open_for(table.spec)
-        stale = None
-        if cutoffs is not None and stored.live:
-            stale = mark_stale(stored.located_rows(), cutoffs, DELETED).where(DELETED)
-        if (folders := stored.touched(table.rows, stale)) is None:
+        mark = None if cutoffs is None else _stale(cutoffs)
+        if (folders := stored.touched(table.rows, mark)) is None:
             stored.publish()
             return
         before = stored.rows_and_tombstones(folders)
+        if folders and cutoffs is not None:
+            # A stale row will be replaced or deleted, so it needs no values in the merge. In a
+            # full re-sync that is every stored row of the source, which halves the shuffle.
+            values = set(table.rows.columns) - {*key, *version, *cutoffs.columns}
+            before = blank_stale(before, cutoffs, values)
         merged = upsert_with_tombstones(before, table.rows, key, version, order_by, cutoffs)
         stored.rewrite(folders, merged)
 
     def delete_stale(self, name: str, cutoffs: DataFrame) -> None:
         """Delete the rows that are older than the latest completed sync of their source."""
-        self._delete(name, lambda rows: mark_stale(rows, cutoffs, DELETED))
+        self._delete(name, _stale(cutoffs))
 
     def delete_records(self, name: str, groups: Sequence[Group]) -> None:
         """Delete the rows that satisfy all groups."""
@@ -190,9 +197,9 @@ class Warehouse:
         return SavedState(self.folder, f"state/{folder_name(name)}")
 
     @_retry_on_conflict
-    def _delete(self, name: str, mark: Callable[[DataFrame], DataFrame]) -> None:
+    def _delete(self, name: str, mark: Mark) -> None:
         stored = self._open_existing(name)
-        if folders := stored.touched(None, mark(stored.located_rows()).where(DELETED)):
+        if folders := stored.touched(None, mark):
             stored.rewrite(folders, mark(stored.rows_and_tombstones(folders).drop(DELETED)))
 
     def _open(self, name: str) -> StoredTable:

@@ -141,8 +141,8 @@ def run_figures(
 class MessageFeed:
     """A feed as a source of typed tables.
 
-    The feed is scanned once, however many tables it has: messages are checked, stamped and
-    routed to their tables in one pass, and bad inserts go to `messages_quarantine`.
+    The feed is scanned once, however many tables it has: messages are checked, stamped, split
+    into members and routed to their tables in one pass. Bad inserts go to `messages_quarantine`.
 
     Attributes:
         declared: the tables' schemas. If None, every table that the feed or the run log names
@@ -184,8 +184,11 @@ class MessageFeed:
         messages = messages.hint("rebalance", "table_name")
         is_insert = F.col("kind") == "insert"
         messages = evaluate_once(messages, **{REASON: F.when(is_insert, first_failure(checks))})
-        target = F.when(is_insert & F.isnull(REASON), table_name)
-        shares, others, everything = route(messages, target, names)
+        is_good = is_insert & F.isnull(REASON)
+        if self.declared is not None:
+            messages = self._opened(messages, is_good)
+        shares, others, everything = route(messages, F.when(is_good, table_name), names)
+        others = others.drop("record")
         rejected = others.where(is_insert).drop("kind", "where_groups", SYNC_ID)
         deletes = others.where(f"kind = 'delete' AND {SYNC_TIME} IS NOT NULL").where(is_wanted)
 
@@ -211,14 +214,18 @@ class MessageFeed:
             columns.append(ColumnSpec(UNREADABLE))
         return replace(spec, columns=columns, key=spec.key or [ROW_ID], version=[SYNC_TIME, SEQ])
 
+    def _opened(self, messages: DataFrame, is_good: Column) -> DataFrame:
+        """Trade each good payload for its members, as `record`. Any other payload stays."""
+        parse = json_values.members if self.needs_object else json_values.parse_object
+        opened = evaluate_once(messages, record=parse(F.when(is_good, F.col("payload"))))
+        return opened.withColumn("payload", F.when(F.isnull("record"), F.col("payload")))
+
     def _decode(self, records: DataFrame, spec: TableSpec) -> Table:
         lineage = [RECORD_FIELDS[column.name] for column in _LINEAGE]
         if self.declared is None:
             return Table(spec, records.selectExpr(*lineage, "payload").toDF(*spec.names))
-        parse = json_values.members if self.needs_object else json_values.parse_object
-        parsed = records.withColumn("record", parse(F.col("payload")))
         declared = [c for c in spec.columns[len(_LINEAGE) :] if c.name != UNREADABLE]
         values = project(F.col("record"), declared)
         if UNREADABLE in spec:
             values.append(F.when(F.isnull("record"), F.col("payload")))
-        return Table(spec, parsed.select(*lineage, *values).toDF(*spec.names))
+        return Table(spec, records.select(*lineage, *values).toDF(*spec.names))
