@@ -5,9 +5,11 @@ the same vocabulary, order and smoothing, and background counts scaled to the ta
 lower a document's loss under the target model against the background, the more it is like the
 target.
 
-The counts grow with the corpus, so they are neither collected nor broadcast. Documents are encoded
-in blocks. A block sends each of its distinct n-grams once, with its counts, to that n-gram's
-shard; the shard adds them up and answers with just the totals, in the order of the questions.
+The vocabulary and the counts grow with the corpus, so they are neither collected nor broadcast.
+Documents are encoded in blocks. A block sends the 64-bit hash of each of its distinct words to that
+word's shard, which answers with the word's number. Then it sends each of its distinct n-grams once,
+with its counts, to that n-gram's shard; the shard adds them up and answers with just the totals.
+Answers come in the order of the questions.
 """
 
 import math
@@ -22,17 +24,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.frames import arrow_schema
-from instep.llm.arrays import offsets_of, owners, ranges, runs, stable_order
+from instep.llm.arrays import mix, offsets_of, owners, ranges, runs, stable_order
 from instep.llm.corpus import materialize
 from instep.llm.packets import PACKETS, Shards, pack, received, unpack
 from instep.llm.texts import chunks, split_tokens
 
-# This token ends each document and pads the context at its start. Words are numbered after it.
+# This token ends each document and pads the context at its start.
 _BOUNDARY = 1
-_BLOCKS = (
+_UNKNOWN = 2
+_FIRST_WORD = 3
+# A stored token is 0 for a boundary, or else its word's place in the block's own list, from 1.
+_DOCUMENTS = (
     "doc_ids array<long>, is_target array<boolean>, lengths array<long>, "
-    "n_tokens long, n_target_tokens long, tokens binary"
+    "n_tokens long, n_target_tokens long, tokens binary, n_words long"
 )
+_HASHED_BLOCKS = f"{_DOCUMENTS}, words binary"
+_NUMBERS = "block long, numbers binary, last_number long, n_new_words long"
 _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
@@ -40,21 +47,20 @@ _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss doubl
 class NgramModel:
     """The settings that both models share.
 
-    The vocabulary is the `max_words` most frequent words that the target has at least `min_count`
-    times. Every other word is counted and scored as one unknown word. Each order is smoothed
-    towards the next lower one by `prior` pseudo-counts; single words get one pseudo-count each.
+    The vocabulary is all words that the target has at least `min_count` times, however many.
+    Every other word is counted and scored as one unknown word. Each order is smoothed towards the
+    next lower one by `prior` pseudo-counts; single words get one pseudo-count each.
     """
 
     order: int = 2
-    max_words: int = 250_000
     min_count: int = 2
     prior: float = 500.0
     bytes_per_block: int = 3 << 20
     ngrams_per_shard: int = 2 << 20
 
     def __post_init__(self) -> None:
-        if self.order < 1 or (self.max_words + 3) ** self.order >= 1 << 63:
-            raise ValueError("the order must be positive, and an n-gram must fit 63 bits")
+        if self.order < 1:
+            raise ValueError("the order must be positive")
 
 
 def score_cross_entropy(
@@ -75,8 +81,7 @@ def score_cross_entropy(
         "text",
         F.coalesce(is_target, F.lit(False)).alias("is_target"),
     )
-    vocabulary = _vocabulary(rows.where("is_target").select("text"), model)
-    encoded = rows.mapInArrow(partial(_encode, vocabulary, model.bytes_per_block), _BLOCKS)
+    encoded = rows.mapInArrow(partial(_encode, model.bytes_per_block), _HASHED_BLOCKS)
     blocks = materialize(encoded.withColumn("block", F.monotonically_increasing_id()))
     sums = (F.zeroifnull(F.sum(name)) for name in ("n_target_tokens", "n_tokens"))
     n_blocks, *totals = blocks.agg(F.count("*"), *sums).first()
@@ -84,8 +89,12 @@ def score_cross_entropy(
     counters = Shards(math.ceil((totals[1] + 1) * model.order / model.ngrams_per_shard))
     # With more addresses than blocks, few blocks have to share one.
     senders = Shards(4 * n_blocks + 1)
-    scorer = _Scorer(model, len(vocabulary) + 2, *totals, counters, senders, arrow_schema(_LOSSES))
     blocks = blocks.withColumn("sender", F.pmod(F.xxhash64("block"), F.lit(senders.count)))
+    blocks = materialize(_Vocabulary(model.min_count, counters, senders).numbered(blocks))
+    n_words, last_number = blocks.agg(F.sum("n_new_words"), F.max("last_number")).first()
+    n_symbols, base = (n_words or 0) + 2, (last_number or _UNKNOWN) + 1
+
+    scorer = _Scorer(model, n_symbols, base, *totals, counters, senders, arrow_schema(_LOSSES))
     questions = counters.grouped(blocks.mapInArrow(scorer.ask, PACKETS))
     answers = senders.grouped(questions.applyInArrow(lambda sent: scorer.answer(sent), PACKETS))
     answered = blocks.toDF(*blocks.columns).groupBy("sender").cogroup(answers)
@@ -93,29 +102,16 @@ def score_cross_entropy(
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _vocabulary(texts: DataFrame, model: NgramModel) -> pa.Array:
-    counted = texts.mapInArrow(_count_words, "word binary, count long")
-    totals = counted.groupBy("word").agg(F.sum("count").alias("count"))
-    ranked = totals.where(F.col("count") >= model.min_count).orderBy(F.desc("count"), "word")
-    return ranked.limit(model.max_words).toArrow()["word"].combine_chunks()
-
-
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, 8 << 20):
-        words, counts = pc.value_counts(split_tokens(chunk["text"]).values).flatten()
-        yield pa.record_batch({"word": words.cast(pa.binary()), "count": counts})
-
-
-def _encode(
-    vocabulary: pa.Array, max_bytes: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _encode(max_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, max_bytes):
         words = split_tokens(chunk["text"])
+        listed = pc.dictionary_encode(words.values)
+        hashes = words._replace(values=listed.dictionary).hashes().view(np.int64)
         lengths = words.counts + 1
-        tokens = np.full(lengths.sum(), _BOUNDARY)
-        places = ranges(offsets_of(lengths)[:-1], words.counts)
-        tokens[places] = words.ids(vocabulary) + _BOUNDARY + 1
+        tokens = np.zeros(lengths.sum(), np.int64)
+        tokens[ranges(offsets_of(lengths)[:-1], words.counts)] = listed.indices.to_numpy() + 1
         is_target = chunk["is_target"].to_numpy(zero_copy_only=False)
+        counts = np.bincount(tokens[is_target.repeat(lengths)], minlength=len(hashes) + 1)[1:]
         fields = {
             "doc_ids": pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"]),
             "is_target": [is_target],
@@ -123,10 +119,84 @@ def _encode(
             "n_tokens": [len(tokens)],
             "n_target_tokens": [lengths[is_target].sum()],
             "tokens": [pack(tokens[None])],
+            "n_words": [len(hashes)],
+            "words": [pack(np.stack([hashes, counts]))],
         }
         yield pa.record_batch(fields)
 
 
+def _unpacked(rows: pa.Table | pa.RecordBatch, place: int, name: str, size: str) -> np.ndarray:
+    return unpack(rows[name][place].as_py(), rows[size][place].as_py())
+
+
+@dataclass(frozen=True)
+class _Vocabulary:
+    """Numbers for words, each given out by the shard in which the word's counts meet."""
+
+    min_count: int
+    counters: Shards
+    senders: Shards
+
+    def numbered(self, blocks: DataFrame) -> DataFrame:
+        """Replace each block's `words` by their `numbers`.
+
+        A word of the vocabulary is new in the first block that has it, so `n_new_words` adds up to
+        the vocabulary's size.
+        """
+        asking = blocks.select("block", "sender", "n_words", "words").where("n_words > 0")
+        questions = self.counters.grouped(asking.mapInArrow(self.ask, PACKETS))
+        answers = questions.applyInArrow(lambda sent: self.answer(sent), PACKETS)
+        own = blocks.toDF(*blocks.columns).groupBy("sender")
+        return own.cogroup(self.senders.grouped(answers)).applyInArrow(
+            lambda rows, sent: self.adopt(rows, sent), f"{_DOCUMENTS}, sender long, {_NUMBERS}"
+        )
+
+    def ask(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, sender in enumerate(batch["sender"].to_pylist()):
+                word, count = _unpacked(batch, place, "words", "n_words")
+                block = batch["block"][place].as_py()
+                reply_to = np.full(len(word), sender), np.full(len(word), block)
+                yield self.counters.send(self.counters.of(word), *reply_to, word, count)
+
+    def answer(self, packets: pa.Table) -> pa.Table:
+        sender, block, word, count = received(packets)
+        shard = packets["route"][0].as_py()
+        order = np.argsort(word)
+        heads, sizes = runs(word[order])
+        is_known = np.add.reduceat(count[order], heads) >= max(self.min_count, 1)
+        # The shards take turns at the numbers, which keeps them small and apart.
+        own_numbers = _FIRST_WORD + (np.cumsum(is_known) - 1) * self.counters.count + shard
+        number, first_block = np.empty((2, len(word)), np.int64)
+        number[order] = np.repeat(np.where(is_known, own_numbers, _UNKNOWN), sizes)
+        first_block[order] = np.repeat(np.minimum.reduceat(block[order], heads), sizes)
+        is_new = (block == first_block) & (number != _UNKNOWN)
+        return pa.table(self.senders.send(sender, block, np.full(len(word), shard), number, is_new))
+
+    def adopt(self, blocks: pa.Table, packets: pa.Table) -> pa.Table:
+        # A block of empty texts asks nothing.
+        answers = received(packets) if len(packets) else np.empty((4, 0), np.int64)
+        found = [self._numbers(blocks, place, answers) for place in range(len(blocks))]
+        for name, values in zip(("numbers", "last_number", "n_new_words"), zip(*found)):
+            blocks = blocks.append_column(name, pa.array(values))
+        return blocks.drop_columns("words")
+
+    def _numbers(self, blocks: pa.Table, place: int, answers: np.ndarray) -> tuple[bytes, int, int]:
+        word, _ = _unpacked(blocks, place, "words", "n_words")
+        is_own = answers[0] == blocks["block"][place].as_py()
+        shard, number, is_new = answers[1:].compress(is_own, axis=1)
+        numbers = np.empty_like(word)
+        numbers[stable_order(self.counters.of(word))] = number[stable_order(shard)]
+        return pack(numbers[None]), numbers.max(initial=_UNKNOWN), is_new.sum()
+
+
+def _extended(contexts: np.ndarray, tokens: np.ndarray, base: int, order: int) -> np.ndarray:
+    """Number n-grams by their context and last token: exactly if 63 bits do, or else by a hash."""
+    if base**order <= 1 << 63:
+        return contexts * base + tokens
+    return (mix(mix(contexts) + tokens.astype(np.uint64)) >> 1).view(np.int64)
+
+
 class _Block:
     """The tokens of some documents in one array."""
 
@@ -135,20 +205,22 @@ class _Block:
         self.doc_ids = rows["doc_ids"][place].values
         self.lengths = rows["lengths"][place].values.to_numpy()
         self.is_target = rows["is_target"][place].values.to_numpy(zero_copy_only=False)
-        self.tokens = unpack(rows["tokens"][place].as_py(), rows["n_tokens"][place].as_py())[0]
+        numbers = np.append(_BOUNDARY, _unpacked(rows, place, "numbers", "n_words"))
+        self.tokens = numbers[_unpacked(rows, place, "tokens", "n_tokens")[0]]
         self.document = owners(self.lengths)
         self.firsts = offsets_of(self.lengths)[:-1]
 
     def ngrams(self, order: int, base: int) -> Iterator[np.ndarray]:
         """Number the n-gram that ends at each token, for one order after another."""
-        ngrams, padding = self.tokens, _BOUNDARY
+        boundary = np.array([_BOUNDARY])
+        ngrams, padding = self.tokens, boundary
         yield ngrams
-        for _ in range(order - 1):
-            ngrams = self.before(ngrams, padding) * base + self.tokens
-            padding = padding * base + _BOUNDARY
+        for length in range(2, order + 1):
+            ngrams = _extended(self.before(ngrams, padding), self.tokens, base, length)
+            padding = _extended(padding, boundary, base, length)
             yield ngrams
 
-    def before(self, values: np.ndarray, at_start: np.ndarray | int) -> np.ndarray:
+    def before(self, values: np.ndarray, at_start: np.ndarray) -> np.ndarray:
         """Give each token the value of the one before it."""
         shifted = np.roll(values, 1, axis=-1)
         shifted[..., self.firsts] = at_start
@@ -161,6 +233,7 @@ class _Scorer:
 
     model: NgramModel
     n_symbols: int
+    base: int
     target_tokens: int
     all_tokens: int
     counters: Shards
@@ -198,7 +271,7 @@ class _Scorer:
     def _questions(self, block: _Block) -> Iterator[tuple[int, np.ndarray]]:
         """Give a block's n-grams of each order, under a number that no other question has."""
         order = self.model.order
-        return enumerate(block.ngrams(order, self.n_symbols + 1), block.number * order)
+        return enumerate(block.ngrams(order, self.base), block.number * order)
 
     def _losses(self, block: _Block, answers: np.ndarray) -> pa.RecordBatch:
         scale = np.array([[1.0], [self.target_tokens / self.all_tokens]])

@@ -19,8 +19,7 @@ FLAGGED = "doc_id long, text string, wanted boolean"
 def brute_force(rows: list[tuple], model: NgramModel) -> list[tuple]:
     texts = [re.findall(r"\w+|[!?.,]+", text or "") for _, text, _ in rows]
     seen = Counter(word for row, own in zip(rows, texts, strict=True) if row[2] for word in own)
-    ranked = sorted(seen, key=lambda word: (-seen[word], word.encode()))
-    vocabulary = [word for word in ranked if seen[word] >= model.min_count][: model.max_words]
+    vocabulary = {word for word in seen if seen[word] >= model.min_count}
     events = []
     for own in texts:
         tokens = [*["^"] * model.order, *(w if w in vocabulary else "*" for w in own), "^"]
@@ -53,7 +52,9 @@ def brute_force(rows: list[tuple], model: NgramModel) -> list[tuple]:
     [
         NgramModel(),
         NgramModel(order=1, min_count=1),
-        NgramModel(order=3, max_words=12, prior=2, bytes_per_block=500, ngrams_per_shard=300),
+        NgramModel(order=3, prior=2, bytes_per_block=500, ngrams_per_shard=300),
+        NgramModel(order=3, min_count=6, prior=2, bytes_per_block=1, ngrams_per_shard=300),
+        NgramModel(order=14, prior=2, bytes_per_block=500, ngrams_per_shard=3000),
     ],
 )
 def test_odd_rows_match_brute_force(spark, model):
@@ -68,6 +69,19 @@ def test_odd_rows_match_brute_force(spark, model):
         assert got == pytest.approx(wanted)
 
 
+def test_every_word_of_a_large_vocabulary_keeps_its_own_counts(spark):
+    n_words = 260_000
+    listing = " ".join(f"w{n:06d}" for n in range(n_words))
+    texts = [listing, listing, "w000001 w000002", "w259997 w259998", "never used"]
+
+    scored = by_id(score_cross_entropy(documents(spark, texts), F.col("doc_id") < 2))
+
+    single, prior = 3 / (2 * (n_words + 1) + n_words + 2), NgramModel().prior
+    loss = mean(-math.log2((pairs + prior * single) / (2 + prior)) for pairs in (0, 2, 0))
+    assert [scored[n]["target_loss"] for n in (2, 3)] == pytest.approx([loss, loss], rel=1e-12)
+    assert scored[3]["target_loss"] < scored[4]["target_loss"]
+
+
 def test_unlabelled_texts_of_the_target_domain_score_lowest(spark):
     domains = ["ka", "lo", "mi"], ["ka", "su", "te"]
     texts = [prose(n, 300_000 if n == 150 else 80, domains[n % 2]) for n in range(200)]
@@ -87,6 +101,13 @@ def test_without_a_target_or_any_rows(spark):
     assert score_cross_entropy(documents(spark, []), F.lit(True)).count() == 0
 
 
+def test_texts_without_any_words(spark):
+    scored = records(score_cross_entropy(documents(spark, ["", None, " "]), F.lit(True)))
+
+    expected = brute_force([(n, "", True) for n in range(3)], NgramModel())
+    assert sorted(tuple(row.values()) for row in scored) == [pytest.approx(row) for row in expected]
+
+
 def test_the_job_ranks_good_documents_before_junk(spark, corpus_dir):
     scored = by_id(jobs.score_documents(spark, corpus_dir))
 
