@@ -47,9 +47,9 @@ _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss doubl
 class NgramModel:
     """The settings that both models share.
 
-    The vocabulary is all words that the target has at least `min_count` times, however many.
-    Every other word is counted and scored as one unknown word. Each order is smoothed towards the
-    next lower one by `prior` pseudo-counts; single words get one pseudo-count each.
+    The vocabulary is all words that the documents have at least `min_count` times, in the target
+    or not. Every rarer word is counted and scored as one unknown word. Each order is smoothed
+    towards the next lower one by `prior` pseudo-counts; single words get one pseudo-count each.
     """
 
     order: int = 2
@@ -92,7 +92,7 @@ def score_cross_entropy(
     blocks = blocks.withColumn("sender", F.pmod(F.xxhash64("block"), F.lit(senders.count)))
     blocks = materialize(_Vocabulary(model.min_count, counters, senders).numbered(blocks))
     n_words, last_number = blocks.agg(F.sum("n_new_words"), F.max("last_number")).first()
-    n_symbols, base = (n_words or 0) + 2, (last_number or _UNKNOWN) + 1
+    n_symbols, base = (n_words or 0) + 2, 1 << (last_number or _UNKNOWN).bit_length()
 
     scorer = _Scorer(model, n_symbols, base, *totals, counters, senders, arrow_schema(_LOSSES))
     questions = counters.grouped(blocks.mapInArrow(scorer.ask, PACKETS))
@@ -107,11 +107,14 @@ def _encode(max_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         words = split_tokens(chunk["text"])
         listed = pc.dictionary_encode(words.values)
         hashes = words._replace(values=listed.dictionary).hashes().view(np.int64)
+        places = listed.indices.to_numpy()
+        counts = np.bincount(places)
+        # Frequent words come first, since small numbers compress better.
+        ranked = np.argsort(-counts, kind="stable")
         lengths = words.counts + 1
         tokens = np.zeros(lengths.sum(), np.int64)
-        tokens[ranges(offsets_of(lengths)[:-1], words.counts)] = listed.indices.to_numpy() + 1
+        tokens[ranges(offsets_of(lengths)[:-1], words.counts)] = stable_order(ranked)[places] + 1
         is_target = chunk["is_target"].to_numpy(zero_copy_only=False)
-        counts = np.bincount(tokens[is_target.repeat(lengths)], minlength=len(hashes) + 1)[1:]
         fields = {
             "doc_ids": pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"]),
             "is_target": [is_target],
@@ -120,7 +123,7 @@ def _encode(max_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
             "n_target_tokens": [lengths[is_target].sum()],
             "tokens": [pack(tokens[None])],
             "n_words": [len(hashes)],
-            "words": [pack(np.stack([hashes, counts]))],
+            "words": [pack(np.stack([hashes[ranked], counts[ranked]]))],
         }
         yield pa.record_batch(fields)
 
@@ -164,9 +167,11 @@ class _Vocabulary:
         shard = packets["route"][0].as_py()
         order = np.argsort(word)
         heads, sizes = runs(word[order])
-        is_known = np.add.reduceat(count[order], heads) >= max(self.min_count, 1)
-        # The shards take turns at the numbers, which keeps them small and apart.
-        own_numbers = _FIRST_WORD + (np.cumsum(is_known) - 1) * self.counters.count + shard
+        totals = np.add.reduceat(count[order], heads)
+        is_known = totals >= self.min_count
+        # The shards take turns at the numbers, each starting with its most frequent words.
+        rank = stable_order(np.argsort(-totals, kind="stable"))
+        own_numbers = _FIRST_WORD + rank * self.counters.count + shard
         number, first_block = np.empty((2, len(word)), np.int64)
         number[order] = np.repeat(np.where(is_known, own_numbers, _UNKNOWN), sizes)
         first_block[order] = np.repeat(np.minimum.reduceat(block[order], heads), sizes)

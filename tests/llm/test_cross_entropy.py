@@ -18,7 +18,7 @@ FLAGGED = "doc_id long, text string, wanted boolean"
 
 def brute_force(rows: list[tuple], model: NgramModel) -> list[tuple]:
     texts = [re.findall(r"\w+|[!?.,]+", text or "") for _, text, _ in rows]
-    seen = Counter(word for row, own in zip(rows, texts, strict=True) if row[2] for word in own)
+    seen = Counter(word for own in texts for word in own)
     vocabulary = {word for word in seen if seen[word] >= model.min_count}
     events = []
     for own in texts:
@@ -82,6 +82,17 @@ def test_every_word_of_a_large_vocabulary_keeps_its_own_counts(spark):
     assert scored[3]["target_loss"] < scored[4]["target_loss"]
 
 
+def test_a_word_that_only_the_background_has_keeps_its_own_counts(spark):
+    # The junk is made up for the test.
+    texts = ["a b a b"] * 4 + ["$$$ $$$ $$$"] * 8 + ["a $$$", "a rare"]
+
+    scored = by_id(score_cross_entropy(documents(spark, texts), F.col("doc_id") < 4))
+
+    junk, rare = scored[12], scored[13]
+    assert junk["target_loss"] == pytest.approx(rare["target_loss"])
+    assert junk["score"] > rare["score"] + 0.5
+
+
 def test_unlabelled_texts_of_the_target_domain_score_lowest(spark):
     domains = ["ka", "lo", "mi"], ["ka", "su", "te"]
     texts = [prose(n, 300_000 if n == 150 else 80, domains[n % 2]) for n in range(200)]
