@@ -7,7 +7,7 @@ WITH split AS (
         FROM split
     )
 ), spread AS (
-    SELECT bare, bare <> '' AND count(DISTINCT source) >= 10 AS removed FROM lines GROUP BY bare
+    SELECT bare, bare <> '' AND count(DISTINCT source) >= 5 AS removed FROM lines GROUP BY bare
 )
 SELECT doc_id,
        coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), '') AS text,

@@ -84,7 +84,7 @@ def dedup_exact(spark: SparkSession, data_dir: str, index_dir: str | None = None
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove from every document the lines that ten or more sources have."""
+    """Remove from every document the lines that five or more sources have."""
     return remove_boilerplate_lines(read_table(spark, data_dir, "documents"))
 
 

@@ -18,7 +18,7 @@ _SAFE_ERRORS = 8
 
 
 def remove_boilerplate_lines(
-    docs: DataFrame, site: str = "source", min_sites: int = 10, precision: int = 12
+    docs: DataFrame, site: str = "source", min_sites: int = 5, precision: int = 12
 ) -> DataFrame:
     """Remove every line that occurs in at least `min_sites` distinct values of the column `site`.
 

@@ -70,6 +70,15 @@ def test_an_empty_table_gives_no_rows(spark):
     assert remove_boilerplate_lines(frame(spark, SOURCED, [])).count() == 0
 
 
+def test_the_job_removes_a_line_on_five_sources_and_keeps_one_on_four(spark, tmp_path):
+    rows = [(n, "licence\nquote", f"site{n}") for n in range(4)] + [(4, "licence\nown", "site4")]
+    frame(spark, SOURCED, rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    cleaned = jobs.dedup_lines(spark, str(tmp_path))
+
+    assert_same_rows(cleaned, [*((n, "quote", 2, 1) for n in range(4)), (4, "own", 2, 1)])
+
+
 def test_the_job_matches_its_sql(spark, corpus_dir):
     expected = run_sql(corpus_dir, (files("instep.llm") / "dedup_lines.sql").read_text())
 
