change_case_json_paths: read the shown strings with Spark's parser

Symptom: Showing three strings after the edit took most of the query's JVM time.
Evidence: Every document was validated, then split into a map of all its members by regular expressions, again for each level of each path. On 517,247 rows: 883 JVM, 423 Python and 57 GC seconds a GB.
Fix: Parse each document once into a variant and take the strings from it. Documents that Spark refuses (repeated keys, very deep or large) are still split as before. strip_nul shares the helper.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1042 -> 600 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 87 -> 50 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4668 -> 2965 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 155 -> 97 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1121 -> 660 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 94 -> 52 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -124,6 +124,14 @@ IS_VALID = f"""text -> text IS NOT NULL AND (
         <=> '{_END_MARK}'
     OR {_grammar_check()})"""
 
+# What Spark's parser makes of a text that is one value; null if it refuses the text.
+VARIANT = "text -> " + _let(
+    "marked",
+    f"""try_parse_json('[' || text || ',"{_END_MARK}"]')""",
+    f"""IF(try_variant_get(marked, '$[1]', 'string') = '{_END_MARK}',
+        variant_get(marked, '$[0]'), NULL)""",
+)
+
 # These take valid JSON without leading space, and give null for a value of another kind.
 MEMBERS = f"text -> IF(startswith(text, '{{'), {_members()}, NULL)"
 ELEMENTS = f"text -> IF(startswith(text, '['), {_with_nulls(_children())}, NULL)"

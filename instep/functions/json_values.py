@@ -64,6 +64,21 @@ def parse_object(text: Column) -> Column:
     return members(F.when(is_json(text), text))
 
 
+def parse_variant(text: Column) -> Column:
+    """Parse a text with Spark's parser, which is quick but rounds numbers.
+
+    Invalid JSON gives null, and so does a document that is very large or deep, or repeats a key.
+    """
+    return apply(json_syntax.VARIANT, text)
+
+
+def variant_string(variant: Column, path: Path) -> Column:
+    """Read the string at a path of a variant; null if it is missing or of another kind."""
+    steps = "".join(f"[{step}]" if isinstance(step, int) else f'["{step}"]' for step in path)
+    # Every kind of value can be cast to a string, but only a string can be cast to bytes.
+    return F.try_variant_get(variant, f"${steps}", "binary").cast("string")
+
+
 def members(document: Column, path: Path = ()) -> Column:
     """Map the keys of the object at a path to their values, in order; null if there is none.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from instep.frames import stage
 from instep.functions import json_text, json_values
+from instep.functions.json_paths import parse_path
 from instep.functions.times import parse_timestamp
 from instep.jobs.datasets import INSTANCES, MESSAGES, Landed, open_warehouse
 from instep.model import ColumnSpec, Table, TableSpec
@@ -110,7 +111,16 @@ def _documents(spark: SparkSession, data_dir: str) -> Table:
 
 
 def _with_strings(rows: DataFrame, document: str, **paths: str) -> DataFrame:
-    """Add the strings at some paths of a JSON column, parsing it once."""
-    strings = project(F.col("parsed"), [ColumnSpec(name, path=p) for name, p in paths.items()])
-    parsed = rows.withColumn("parsed", json_values.parse_object(F.col(document)))
+    """Add the strings at some paths of a JSON column, parsing it once.
+
+    Only a document that Spark's parser refuses has to be split into its members.
+    """
+    text, variant = F.col(document), F.col("variant")
+    parsed = rows.withColumn("variant", json_values.parse_variant(text))
+    parsed = parsed.withColumn("members", F.when(variant.isNull(), json_values.parse_object(text)))
+    projected = project(F.col("members"), [ColumnSpec(name, path=p) for name, p in paths.items()])
+    strings = [
+        F.coalesce(json_values.variant_string(variant, parse_path(path)), member).alias(name)
+        for (name, path), member in zip(paths.items(), projected, strict=True)
+    ]
     return parsed.select(*rows.columns, *strings)

@@ -5,11 +5,14 @@ import re
 from datetime import UTC, datetime
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from instep.functions import json_values
 from instep.functions.times import utc
 from instep.jobs import transforms
 from tests.json_tokens import masked, removed, rewritten, sha256
 from tests.plain import UUID, is_sanitized_form, keys_of, lower, upper, without_nul
-from tests.support import INVALID, assert_same_rows, decode, landed, member, records
+from tests.support import INVALID, assert_same_rows, decode, frame, landed, member, records
 
 PRIVATE_TAGS = [("owner",), ("deploy.example/last-applied",)]
 FIRST_ALARM = ("monitoring", "alarms", 0)
@@ -109,6 +112,45 @@ def test_change_case_json_paths(spark, data_dir):
             assert blanked(row[name], paths) == blanked(machine[name], paths)
 
 
+def test_only_strings_of_valid_documents_are_shown(spark, tmp_path):
+    # These documents are made up for the test, and some are broken on purpose.
+    others = ["1", "1.5", "1e999", "9" * 50, "true", "null", '["a"]', '{"a":"b"}']
+    cases = {f'{{"env":{value}}}': None for value in others} | {
+        ' { "env" : " A " } ': " a ",
+        '{"env":""}': "",
+        '{"env":"12"}': "12",
+        r'{"env":"É\"\u0000🙂"}': 'é"\0🙂',
+        r'{"env":"\ud800"}': "?",
+        '{"env":"A","env":"B"}': "b",
+        '{"env":"A","env":1}': None,
+        '{"x":' + "[" * 2000 + "]" * 2000 + ',"env":"DEEP"}': "deep",
+        '{"Env":"A","x":{"env":"A"}}': None,
+        '[{"env":"A"}]': None,
+        '{"env":"A"': None,
+        '{"env":"A"},"more"': None,
+        '{"env":"A"}]': None,
+        "null": None,
+        "": None,
+        None: None,
+    }
+    rows = frame(spark, "seq long, tags string", [*enumerate(cases)] * 2)
+    rows.write.parquet(str(tmp_path / "instance_extracts.parquet"))
+
+    shown = transforms.change_case_json_paths(spark, str(tmp_path)).select("seq", "env")
+
+    assert_same_rows(shown, [*enumerate(cases.values())] * 2)
+
+
+def test_only_documents_that_spark_refuses_are_split_to_show_a_string(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_values, "parse_object", lambda _: F.expr("""map('env', '"split"')"""))
+    rows = frame(spark, "seq long, tags string", enumerate(['{"env":"A"}', "{}", '{"k":1,"k":2}']))
+    rows.write.parquet(str(tmp_path / "instance_extracts.parquet"))
+
+    shown = transforms.change_case_json_paths(spark, str(tmp_path)).select("seq", "env")
+
+    assert_same_rows(shown, enumerate(["a", None, "split"]))
+
+
 def test_flatten_json(spark, data_dir, warehouse):
     declared = {"core_count", "cpu_credits", "disk_optimized", "host_id", "image_id", "monitoring"}
     result = transforms.flatten_json(spark, data_dir, warehouse.folder.uri)
