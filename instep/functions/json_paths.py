change_case_json_paths: skip the JSON that lies on no edited path

Symptom: Editing one or two strings in a document cost nearly as much in Python as everything else did in the JVM.
Evidence: Python built a decoder for every document and listed each member of every object on the way, also in documents that lack a key of the path. On 517,247 rows: 502 JVM, 422 Python and 48 GC seconds a GB.
Fix: One pattern passes over the members that are on no path, documents without a path's keys stay in the JVM, and the decoder runs only for deep values and escaped strings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1042 -> 600 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 87 -> 50 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4668 -> 2965 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 155 -> 97 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1121 -> 660 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 94 -> 52 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,6 +8,8 @@ import json
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -29,8 +31,12 @@ Splice = tuple[int, int, str]
 _SEGMENT = re.compile(r"(?:^|\.)((?:[^.\\]|\\.)*)", re.DOTALL)
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
-# The next child of a container: its key, if any, and its value, unless that is a container.
-_CHILD = re.compile(rf"[\s,]*+(?![]}}])((?:({_STRING})\s*+:\s*+)?)({_STRING}|[\w.+-]*+)")
+_FLAT_CONTAINER = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[]}}]'
+_SHALLOW_CONTAINER = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{_FLAT_CONTAINER})*+[]}}]'
+_SHALLOW_VALUE = rf"{_STRING}|[\w.+-]++|{_SHALLOW_CONTAINER}"
+
+# The next child of a container: its key, if any, and its value, unless that is nested deeper.
+_CHILD = re.compile(rf"[\s,]*+(?![]}}])((?:({_STRING})\s*+:\s*+)?)({_SHALLOW_VALUE}|)")
 
 _NEXT_BRACKET = re.compile(rf'(?:{_STRING}|[^"\[\]{{}}]++)*+(.)')
 
@@ -70,8 +76,9 @@ def edit_paths_by(group: Column, text: Column, edits: Mapping[str, Sequence[Edit
     """Apply to each document the edits that are listed for its group."""
     paths = [edit.path for listed in edits.values() for edit in listed]
     affected = group.isin(*edits) & _may_hold(text, paths) & json_values.is_json(text)
+    next_child = _skipping_pattern(paths)
     edited = map_values(
-        lambda name, document: document and _edit(document, edits[name]),
+        lambda name, document: document and _edit(document, edits[name], next_child),
         "string",
         group,
         F.when(affected, text),
@@ -105,29 +112,37 @@ def sanitize_keys(text: Column) -> Column:
 
 
 def _may_hold(text: Column, paths: Iterable[Path]) -> Column:
-    """Rule out documents that spell no path's last key, unless an escape could be hiding it."""
+    """Rule out documents that lack a key of every path, unless an escape could be hiding it."""
     possible = text.contains("\\")
     for path in paths:
-        keys = [step for step in path if isinstance(step, str)]
-        possible |= text.contains(f'"{keys[-1]}"' if keys else "[")
+        keys = [f'"{step}"' for step in path if isinstance(step, str)]
+        possible |= reduce(and_, map(text.contains, keys or ["["]))
     return possible
 
 
+def _skipping_pattern(paths: Iterable[Path]) -> re.Pattern:
+    """Like `_CHILD`, but first pass over the members whose key is plainly on no path."""
+    keys = {step for path in paths for step in path if isinstance(step, str)}
+    unwanted = "".join(f'(?!"{re.escape(key)}")' for key in sorted(keys))
+    member = rf'[\s,]*+{unwanted}"[^"\\]*+"\s*+:\s*+(?:{_SHALLOW_VALUE})'
+    return re.compile(f"(?:{member})*+{_CHILD.pattern}")
+
+
 class _Document:
     """Finds values in valid JSON text, scanning each container at most once.
 
     Of members with the same key the last is the child, and the others are `shadowed`. A path
-    matches those too, or a secret could hide in one.
+    matches those too, or a secret could hide in one. Members that `next_child` passes over are
+    not listed.
     """
 
-    def __init__(self, text: str) -> None:
-        self.text = text
+    def __init__(self, text: str, next_child: re.Pattern = _CHILD) -> None:
+        self.text, self._next_child = text, next_child
         start = len(text) - len(text.lstrip())
         self.root = (start, start, len(text))
         self._scanned: dict[int, dict[str | int, Span]] = {}
         self.shadowed: dict[int, list[tuple[str, Span]]] = {}
         self._ends: dict[int, int] = {}
-        self._decode = json.JSONDecoder(parse_int=str).raw_decode
 
     def children(self, opening: int) -> dict[str | int, Span]:
         """Locate the members or elements of the value that starts at `opening`."""
@@ -135,7 +150,7 @@ class _Document:
             return self._scanned[opening]
         text, end = self.text, opening + 1
         found = self._scanned[opening] = {}
-        while text[opening] in "{[" and (child := _CHILD.match(text, end)):
+        while text[opening] in "{[" and (child := self._next_child.match(text, end)):
             key, (start, end) = child[2], child.span(3)
             if start == end:
                 end = self._end_of(start)
@@ -164,7 +179,8 @@ class _Document:
     def _end_of(self, opening: int) -> int:
         """Skip a container. One too deep for the decoder has its brackets matched on a stack."""
         with suppress(RecursionError):
-            return self._ends.get(opening) or self._decode(self.text, opening)[1]
+            decode = json.JSONDecoder(parse_int=str).raw_decode
+            return self._ends.get(opening) or decode(self.text, opening)[1]
         unclosed, position = [opening], opening + 1
         while unclosed:
             position = _NEXT_BRACKET.match(self.text, position).end()
@@ -175,8 +191,8 @@ class _Document:
         return position
 
 
-def _edit(text: str, edits: Sequence[Edit]) -> str:
-    document, splices = _Document(text), []
+def _edit(text: str, edits: Sequence[Edit], next_child: re.Pattern) -> str:
+    document, splices = _Document(text, next_child), []
     for path, rewrite, shared in edits:
         spans, all_matches = document.find(path)
         common = rewrite(all_matches) if shared and spans else None

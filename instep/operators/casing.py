@@ -29,7 +29,7 @@ def _change_case(table: Table, columns: Sequence[str], upper: bool) -> Table:
     def recased(raw: str) -> str:
         if raw[0] != '"':
             return raw
-        old = json.loads(raw)
+        old = json.loads(raw) if "\\" in raw else raw[1:-1]
         new = old.translate(letters)
         return raw if new == old else json.dumps(new)
 

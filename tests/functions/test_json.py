@@ -143,6 +143,31 @@ def test_every_use_of_a_repeated_key_is_edited(spark):
     assert results == ['{"a-":{"b":0,"b":0},"a_":3,"a-":{"b":0}}', '{"a_":3}', '{"a_":{"b":4}}']
 
 
+def test_an_edit_lists_only_the_members_that_may_be_on_its_path():
+    text = r'{"x":"\"a\":1", "y":{"a":[1]}, "aa":2, "a":{"b":3}, "\u007a":4, "last":[]}'
+    document = json_paths._Document(text, json_paths._skipping_pattern([("a", "b")]))
+
+    assert list(document.children(0)) == ["a", "z"]
+
+
+def test_passing_over_other_members_misses_no_match(spark):
+    templates = [
+        r'{"x":"\"a+\":{\"b\":[1]}", "y":{"a+":{"b":[1]}}, "a+":{"":{}, "b":[%s,1]}}',
+        r'{"x":[[[["]"]]]], "\u0061+":{"\u0062":[%s]}, "aa":{"b":[1]}}',
+        '{"a+":{"b":[%s]}, "x":-1.5e+3, "a+":{"b":[%s], "b":{"0":1}}, "a+":null}',
+        '{"A+":{"b":[1]}}',
+        '["a+", {"b":[1]}]',
+        '{"a+":{"b":[1]}',
+        "",
+    ]
+    edit = Edit(("a+", "b", 0), lambda _: "0")
+    texts = [template.replace("%s", "[[[7]]]") for template in templates]
+
+    results = evaluate(spark, lambda text: json_paths.edit_paths(text, [edit]), [*texts, None])
+
+    assert results == [*(template.replace("%s", "0") for template in templates), None]
+
+
 def test_text_after_a_value_cannot_pass_for_its_end(spark):
     texts = ['{"a":2},"end of document"', '{"a":2},"end of document"]', "1],[2", " {} ", None]
 
