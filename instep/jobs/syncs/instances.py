@@ -76,7 +76,11 @@ def sync_fan_out(spark: SparkSession, data_dir: str, output_dir: str | None = No
     }
     stores = {name: Warehouse(spark, f"{root}/{name}") for name in setups}
     source = _identified_source(_extracts(data), data.rows(RUNS))
-    sync(spark, [source], [Destination(stores[name], *setup) for name, setup in setups.items()])
+    destinations = [
+        Destination(stores[name], mode, steps, newest_only=mode is not WriteMode.APPEND)
+        for name, (mode, steps) in setups.items()
+    ]
+    sync(spark, [source], destinations)
 
     stored = union_all(
         store.read("instances").withColumn("destination", F.lit(name))

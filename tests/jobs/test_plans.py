@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from instep.frames import join_lookup, stage
 from instep.jobs import apis, exports, reports, schemas, syncs, transforms, upkeep, vectors
-from instep.model import SOURCE_NAME, SYNC_TIME
-from instep.operators.merge import upsert
+from instep.model import SOURCE_NAME, SYNC_TIME, Table
+from instep.operators.merge import drop_superseded, upsert
 from instep.operators.retention import delete_stale_by
 from tests.support import physical_plan, session_setting
 
@@ -82,6 +82,15 @@ def test_a_merge_is_one_shuffle_of_rows_that_each_task_has_already_reduced(spark
     assert "partial_max_by" in plan
 
 
+def test_superseded_rows_of_a_hot_key_are_dropped_before_the_shuffle(spark):
+    rows = spark.range(0, 100, 1, 4).selectExpr("least(id, 1) AS k", "id AS v")
+
+    newest = drop_superseded(Table.of("t", rows, key=["k"], version=["v"])).rows
+
+    assert re.search(r"Exchange \(\d+\)\W+WindowGroupLimit", physical_plan(newest))
+    assert sorted(newest.collect()) == [(0, 0), (1, 99)]
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, as_if_large):
     rows = spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS k", "md5(string(id))")
     joined = join_lookup(rows, rows.groupBy("k").count(), ["k"], "inner")

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 
 from instep.jobs import streams, syncs, upkeep
+from instep.sinks.warehouse import Warehouse
 from tests.plain import UUID
 from tests.support import assert_same_rows, bag, frame, landed, newest, records
 
@@ -93,6 +94,30 @@ def test_files_that_land_between_two_starts_are_loaded_once(spark, tmp_path, job
     assert_same_rows(stored.select("seq"), zip([1, 2]))
 
 
+@pytest.mark.parametrize(("rows", "machines", "merged"), [(60, 5, 5), (60, 50, 60), (0, 1, 0)])
+def test_the_fan_out_finds_newest_rows_once_where_that_pays(
+    spark, tmp_path, monkeypatch, rows, machines, merged
+):
+    stamps = ["'a' AS source_name", "timestamp(0) AS sync_time"]
+    extracts = spark.range(rows).selectExpr("id AS seq", f"string(id % {machines}) AS arn", *stamps)
+    extracts.write.parquet(str(tmp_path / "instance_extracts.parquet"))
+    runs = spark.range(1).selectExpr(*stamps, "true AS completed")
+    runs.write.parquet(str(tmp_path / "sync_runs.parquet"))
+    sent, upsert = [], Warehouse.upsert
+
+    def recording(warehouse, table, **options):
+        sent.append(table)
+        upsert(warehouse, table, **options)
+
+    monkeypatch.setattr(Warehouse, "upsert", recording)
+
+    stored = syncs.sync_fan_out(spark, str(tmp_path)).select("destination", "seq")
+
+    assert [table.rows.count() for table in sent if table.name == "instances"] == [merged] * 2
+    winners = [(name, seq) for name in ("latest", "live") for seq in range(rows)[-machines:]]
+    assert_same_rows(stored, [*(("archive", seq) for seq in range(rows)), *winners])
+
+
 def test_each_run_is_logged_once_as_a_json_line(spark, built_dir, tmp_path):
     for _ in range(2):
         syncs.sync_summary(spark, built_dir, str(tmp_path))

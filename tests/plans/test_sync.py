@@ -10,6 +10,7 @@ from instep.model import SOURCE_NAME, SYNC_TIME, ColumnSpec, TableSpec
 from instep.operators.columns import add_primary_keys, change_table_name, drop_rows
 from instep.operators.embeddings import VectorIndex
 from instep.operators.lineage import Run
+from instep.operators.masking import obfuscate_columns
 from instep.operators.migration import Action
 from instep.operators.models import digest_model
 from instep.plans.destination import Destination, WriteMode
@@ -79,6 +80,35 @@ def test_settings_that_contradict_each_other_are_refused(spark, warehouse):
         Destination(warehouse, group_template="{{DAY}}")
     with pytest.raises(ValueError, match="only the write mode append"):
         Destination(FileLake(spark, "nowhere"))
+    with pytest.raises(ValueError, match="older versions"):
+        Destination(warehouse, WriteMode.APPEND, newest_only=True)
+
+
+@pytest.mark.parametrize("is_screened", [True, False])
+def test_destinations_that_share_newest_rows_hold_what_they_would_alone(
+    spark, tmp_path, is_screened
+):
+    types = {SOURCE_NAME: "utf8", SYNC_TIME: "timestamp", "k": "utf8", "seq": "int64", "v": "utf8"}
+    rows = [("a", T1, key, seq, "old") for key in ("stale", "tied", "copy") for seq in range(30)]
+    rows += [("a", T2, "tied", 1, value) for value in "pqrstu"]
+    rows += [("a", T2, "copy", 1, None)] * 2 + [("a", T2, "copy", None, "no version")]
+    rows += [] if is_screened else [("a", T1, None, seq, "keyless") for seq in range(2)]
+    sent = table(spark, types, rows, key=["k"], version=[SYNC_TIME, "seq"])
+    never_null = ["k", SOURCE_NAME, SYNC_TIME] if is_screened else []
+    source = TableSource([sent], Run("a", T2).covering(spark, ["t"]), never_null)
+
+    def destinations(folder, **options):
+        latest, live = (Warehouse(spark, str(tmp_path / folder / name)) for name in "12")
+        masking = Destination(live, steps=[Step(obfuscate_columns, ["v"])], **options)
+        return [Destination(latest, WriteMode.OVERWRITE, **options), masking]
+
+    sharing = destinations("sharing", newest_only=True)
+    sync(spark, [source], sharing)
+
+    for shared, alone in zip(sharing, destinations("alone"), strict=True):
+        sync(spark, [source], [alone])
+        for name in alone.store.names():
+            assert_same_rows(shared.store.read(name), alone.store.read(name))
 
 
 def test_two_sources_sync_twice_to_two_kinds_of_store_under_a_new_name(spark, warehouse):
