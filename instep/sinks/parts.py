stream_upsert_instances: stop rescanning each batch

Symptom: Every batch was decoded and masked once for the merge and again for the quarantine, and two tests for emptiness opened all its partitions.
Fix: The merge's own write sets keyless rows aside (Warehouse.upsert with on_keyless), and the quarantine reads only those. The test for emptiness stops at the first partition with a row.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 755 -> 582 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 1.75 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 2477 -> 2279 s, shuffle 19.55 -> 19.62 GB, spill 0.00 -> 0.00 GB, read 21.51 -> 14.80 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 552 -> 591 s, shuffle 2.43 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.74 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -23,6 +23,10 @@ _LOAD = "_load"
 _PART = "_part"
 _MAX_BUCKETS = 1 << 22
 
+# Stands in for the key of a row that has none. Such a row is written beside the table's parts.
+KEYLESS_ID = "_keyless_id"
+_KEYLESS = "keyless"
+
 # Adds the column `_deleted` to stored rows.
 Mark = Callable[[DataFrame], DataFrame]
 
@@ -50,6 +54,7 @@ class StoredTable:
         self.spec = saved["spec"] and TableSpec.from_dict(saved["spec"])
         self._buckets = saved["buckets"]
         self.parts = {folder: Part(*fields) for folder, fields in saved["parts"].items()}
+        self._keyless: list[str] = []
 
     @property
     def live(self) -> list[str]:
@@ -69,6 +74,10 @@ class StoredTable:
     def rows_and_tombstones(self, folders: Collection[str]) -> DataFrame:
         return self._scan(folders, f"endswith({_PART}, 'deleted') AS {DELETED}")
 
+    def keyless_rows(self) -> DataFrame:
+        """Read the rows with a `KEYLESS_ID` that were written since the table was opened."""
+        return self._scan(self._keyless)
+
     def touched(self, arriving: DataFrame | None, mark: Mark | None) -> list[str] | None:
         """List the folders that may hold a key of `arriving` or do hold a row that `mark` deletes.
 
@@ -77,7 +86,8 @@ class StoredTable:
         if not self.parts:
             return None if arriving is None else []
         is_one_part = self.spec.key and self._buckets == 1 and not self.spec.partition_by
-        if is_one_part and arriving is not None and not arriving.isEmpty():
+        # `take` stops at the first partition that has a row, where `isEmpty` opens them all.
+        if is_one_part and arriving is not None and arriving.select().take(1):
             return list(self.parts)
         names = [] if arriving is None else [arriving.selectExpr(f"{self._place()} AS {_PART}")]
         if mark and self.live:
@@ -137,9 +147,11 @@ class StoredTable:
         if not (spec.key and spec.version):
             rows = rows.where(f"NOT {DELETED}")
         kept = {*spec.key, *spec.version, *spec.partition_by}
-        names = [name for name in rows.columns if name != DELETED]
+        names = [name for name in rows.columns if name not in (DELETED, KEYLESS_ID)]
         values = [quote(n) if n in kept else f"IF({DELETED}, NULL, {quote(n)})" for n in names]
         part = f"{self._place()} || '-{buckets}-' || IF({DELETED}, 'deleted', 'rows')"
+        if KEYLESS_ID in rows.columns:
+            part = f"IF({KEYLESS_ID} IS NULL, {part}, '{_KEYLESS}')"
         placed = rows.selectExpr(*values, part).toDF(*names, _PART)
         if buckets > 1:
             placed = placed.hint("rebalance", _PART)
@@ -147,7 +159,9 @@ class StoredTable:
         load = f"{_LOAD}={self._pointer.edition + 1:010d}-{uuid.uuid4().hex[:12]}"
         writer = pad_partitions(placed, spec.partition_by).write
         writer.partitionBy(_PART, *spec.partition_by).parquet(self.uri(load))
-        written = {folder: self._describe(folder) for folder in self._list(load)}
+        folders = self._list(load)
+        self._keyless += [folder for folder in folders if folder.endswith(_KEYLESS)]
+        written = {f: self._describe(f) for f in folders if f not in self._keyless}
         self.parts = {f: self.parts[f] for f in self.parts.keys() - set(replaced)} | written
         return written
 

@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from instep.datatypes import quote
 from instep.filesystem import Folder, SavedState, folder_name
-from instep.frames import union_all
+from instep.frames import column, union_all
+from instep.functions.identifiers import content_uuid
 from instep.model import Table, TableSpec
 from instep.operators.deletes import Group, matches
 from instep.operators.merge import DELETED, as_live, upsert_with_tombstones
 from instep.operators.migration import Action, plan_migration, refuse_unsafe
 from instep.operators.retention import blank_stale, mark_stale
 from instep.session import concurrently
-from instep.sinks.parts import Mark, StoredTable
+from instep.sinks.parts import KEYLESS_ID, Mark, StoredTable
 
 DEFAULT_BUCKET_BYTES = 256 << 20
 MAX_WRITE_ATTEMPTS = 10
@@ -45,6 +46,13 @@ def _stale(cutoffs: DataFrame) -> Mark:
     return lambda rows: mark_stale(rows, cutoffs, DELETED)
 
 
+def _with_keyless_id(table: Table) -> DataFrame:
+    """Tell rows without a key apart by their content, so that a merge lets each of them through."""
+    is_keyless = F.expr(" OR ".join(f"{quote(name)} IS NULL" for name in table.spec.key))
+    content = content_uuid(*map(column, table.spec.names))
+    return table.rows.withColumn(KEYLESS_ID, F.when(is_keyless, content))
+
+
 class Warehouse:
     """The tables under one folder.
 
@@ -130,31 +138,46 @@ class Warehouse:
 
     @_retry_on_conflict
     def upsert(
-        self, table: Table, order_by: Sequence[str] = (), cutoffs: DataFrame | None = None
+        self,
+        table: Table,
+        order_by: Sequence[str] = (),
+        cutoffs: DataFrame | None = None,
+        on_keyless: Callable[[Table], None] | None = None,
     ) -> None:
         """Merge rows by key and delete stale rows, in one write. Without a key, append them.
 
         Args:
             order_by: decides between rows of the batch that have the same key and version.
             cutoffs: per source, the stamps of its latest completed sync of this table.
+            on_keyless: receives the distinct rows with a null in their key, which then stay out of
+                the table. The same write sets them aside, so they cost no second scan.
         """
         key, version = table.spec.key, table.spec.version
+        batch = arriving = table.rows
+        if on_keyless:
+            if not key or cutoffs is not None:
+                raise ValueError("setting keyless rows aside needs a key, and no cutoffs")
+            batch, key = _with_keyless_id(table), [*key, KEYLESS_ID]
+            arriving = batch.where(F.isnull(KEYLESS_ID))
         if not key and cutoffs is None:
             self.append(table)
             return
         stored = self._open_for(table.spec)
         mark = None if cutoffs is None else _stale(cutoffs)
-        if (folders := stored.touched(table.rows, mark)) is None:
+        if (folders := stored.touched(arriving, mark)) is None and not on_keyless:
             stored.publish()
             return
+        folders = folders or []
         before = stored.rows_and_tombstones(folders)
         if folders and cutoffs is not None:
             # A stale row will be replaced or deleted, so it needs no values in the merge. In a
             # full re-sync that is every stored row of the source, which halves the shuffle.
             values = set(table.rows.columns) - {*key, *version, *cutoffs.columns}
             before = blank_stale(before, cutoffs, values)
-        merged = upsert_with_tombstones(before, table.rows, key, version, order_by, cutoffs)
+        merged = upsert_with_tombstones(before, batch, key, version, order_by, cutoffs)
         stored.rewrite(folders, merged)
+        if on_keyless:
+            on_keyless(table.with_rows(stored.keyless_rows()).select(*table.spec.names))
 
     def delete_stale(self, name: str, cutoffs: DataFrame) -> None:
         """Delete the rows that are older than the latest completed sync of their source."""
